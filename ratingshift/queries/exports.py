@@ -1,7 +1,5 @@
 """Checks and accounts of the raw exports of both experiments."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingshift.functions.sql import derive, literal, recode

@@ -33,10 +33,13 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table with its declared schema.
 
     Raises:
+        FileNotFoundError: If the folder does not have it.
         SchemaError: If a needed column is absent or has another type.
     """
     path = parquet_path(data_dir, table)
-    if not files.exists(spark, path) and files.exists(spark, csv_path(data_dir, table)):
+    if not files.exists(spark, path):
+        if not files.exists(spark, csv_path(data_dir, table)):
+            raise FileNotFoundError(f"{data_dir} has neither {table.name}.parquet nor {table.name}.csv")
         return _read_delivered_csv(spark, csv_path(data_dir, table), table)
     table.check(read_undeclared(spark, data_dir, table).schema)
     return spark.read.schema(table.schema).parquet(path)
