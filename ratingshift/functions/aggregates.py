@@ -40,4 +40,4 @@ def row_mean(values: Iterable[str]) -> str:
     """Average the expressions that are not null; null if all are."""
     values = list(values)
     present = row_sum(f"int({value} IS NOT NULL)" for value in values)
-    return f"try_divide({row_sum(values, skip_nulls=True)}, {present})"
+    return f"coalesce({row_sum(values)} / {len(values)}, try_divide({row_sum(values, skip_nulls=True)}, {present}))"

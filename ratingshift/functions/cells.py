@@ -4,7 +4,9 @@ A cell is *blank* if it is null, or empty or ``NA`` once trimmed. It is *unanswe
 the question was seen but skipped. None of these expressions fails on bad text, even in ANSI mode.
 """
 
-from ratingshift.functions.sql import literal
+from string import digits
+
+from ratingshift.functions.sql import array, literal
 
 MISSING = "NA"
 UNANSWERED = "-1"
@@ -40,11 +42,6 @@ def answer_number(cell: str) -> str:
     return _number_matching(cell, rf"(?!{UNANSWERED}[{_PADDING}]*+\z){_NUMBER}")
 
 
-def is_digit(cell: str, highest: int = 9) -> str:
-    """Test for a lone digit, which is what nearly every filled cell holds."""
-    return f"(octet_length({cell}) = 1 AND {cell} >= '0' AND {cell} <= '{highest}')"
-
-
 def leading_number(cell: str) -> str:
     """Read the number that a labelled answer starts with, such as the 4 of ``4 - In between``."""
     pattern = literal(rf"\A[{_PADDING}]*+([0-9]++\.?+[0-9]*+|\.[0-9]++)(?!\.)")
@@ -64,8 +61,7 @@ def _trimmed_unless(cell: str, *null_values: str) -> str:
 
 def _number_matching(cell: str, pattern: str) -> str:
     padded = literal(rf"\A[{_PADDING}]*+{pattern}[{_PADDING}]*+\z")
-    # The first branch only spares the common case a regular expression and a cast.
-    return (
-        f"CASE WHEN {is_digit(cell)} THEN double(ascii({cell}) - {ord('0')})"
-        f" WHEN {cell} RLIKE {padded} THEN try_cast({cell} AS DOUBLE) END"
-    )
+    # Looking lone digits up only spares the common case a regular expression and a cast.
+    digit_values = array(["NULL", *(f"{digit}D" for digit in digits)])
+    lone_digit = f"{digit_values}[find_in_set({cell}, {literal(','.join(digits))})]"
+    return f"coalesce({lone_digit}, IF({cell} RLIKE {padded}, try_cast({cell} AS DOUBLE), NULL))"

@@ -1,6 +1,6 @@
 """Building blocks for expression text: safe names and literals, and the common constructors."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,12 @@ def level_position(expression: str, levels: Iterable[Value], start: int = 1) ->
     return recode(expression, {level: place for place, level in enumerate(levels, start)}, "CAST(NULL AS INT)")
 
 
+def over(by: Sequence[str], order: str | None = None, frame: str = "") -> str:
+    """Return the ``OVER`` clause of a window function."""
+    partition = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
+    return f"OVER ({partition} ORDER BY {quoted(order)} {frame})" if order else f"OVER ({partition})"
+
+
 def named(**expressions: str) -> list[Column]:
     """Return aliased columns for ``select`` or ``agg``."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

@@ -1,40 +1,59 @@
 """Pairing baseline with push scores. Both phases lie in the same response, so no join is needed."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ratingshift.design import Design
-from ratingshift.functions.aggregates import rounded, strict_mean, strict_sum
+from ratingshift.design import BASELINE, PUSH, Design
+from ratingshift.functions.aggregates import rounded, row_sum, strict_mean, strict_sum
 from ratingshift.functions.sql import array, derive, literal, named, relabel, struct
 from ratingshift.operators.flow import position_word, shown_position
 
 
-def phase_pairs(keep_lost_baselines: bool = False) -> str:
-    """Return the array that pairs each push block of ``scored`` with the baseline blocks of its letter.
+class _Pair(NamedTuple):
+    """A baseline block and the push block of its letter, by their index in the design."""
 
-    With ``keep_lost_baselines``, a push block that has no baseline is paired with null instead of left out.
-    """
-    baselines = "filter(scored, entry -> entry.scenario_num IS NOT NULL AND entry.scenario = pushed.scenario)"
-    if keep_lost_baselines:
-        baselines = f"IF(array_size({baselines}) = 0, array(NULL), {baselines})"
-    pair = struct(
-        scenario="pushed.scenario",
-        scenario_num="base.scenario_num",
-        baseline_scores="base.scores",
-        push_scores="pushed.scores",
+    scenario: str
+    scenario_num: int | None
+    baseline_block: int | None
+    push_block: int
+
+
+def complete_stories(design: Design) -> str:
+    """Count a ``scored`` response's baseline blocks that have a push block of their letter."""
+    return row_sum(
+        f"int(scored[{pair.baseline_block}] IS NOT NULL AND scored[{pair.push_block}] IS NOT NULL)"
+        for pair in _pairs(design)
     )
-    pushes = "filter(scored, entry -> entry.scenario_num IS NULL)"
-    return f"flatten(transform({pushes}, pushed -> transform({baselines}, base -> {pair})))"
 
 
 def change_scores(responses: DataFrame, design: Design, keep_lost_baselines: bool = False) -> DataFrame:
-    """Return one row per scored response, pair of blocks and subscale, with the change from baseline to push."""
-    pairs = responses.selectExpr("* EXCEPT (scored)", f"inline({phase_pairs(keep_lost_baselines)})")
+    """Return one row per ``scored`` response, complete story and subscale, with the change from baseline to push.
+
+    With ``keep_lost_baselines``, a push block whose letter has no baseline left gets rows with nulls for it.
+    """
+    pairs, wanted = _pairs(design), "baseline_scores IS NOT NULL"
+    if keep_lost_baselines:
+        any_baseline = " OR ".join(
+            f"(push_block = {pair.push_block} AND scored[{pair.baseline_block}] IS NOT NULL)" for pair in pairs
+        )
+        wanted = f"IF(baseline_block IS NULL, NOT ({any_baseline}), {wanted})"
+        pairs += dict.fromkeys(pair._replace(scenario_num=None, baseline_block=None) for pair in pairs)
+    candidates = array(struct(**{name: literal(value) for name, value in pair._asdict().items()}) for pair in pairs)
+    stories = derive(
+        responses.selectExpr("*", f"inline({candidates})"),
+        baseline_scores="scored[baseline_block]",
+        push_scores="scored[push_block]",
+    ).where(f"push_scores IS NOT NULL AND {wanted}")
     letters = array(literal(subscale.letter) for subscale in design.subscales)
-    measured = pairs.selectExpr("*", f"posexplode({letters}) AS (index, measured_dimension)")
-    scores = derive(measured, baseline="baseline_scores[index]", push="push_scores[index]").drop("index")
-    return derive(scores, delta="push - baseline", change_magnitude="abs(push - baseline)")
+    return stories.selectExpr("*", f"posexplode({letters}) AS (index, measured_dimension)").selectExpr(
+        "* EXCEPT (scored, baseline_block, push_block, index)",
+        "baseline_scores[index] AS baseline",
+        "push_scores[index] AS push",
+        "push_scores[index] - baseline_scores[index] AS delta",
+        "abs(push_scores[index] - baseline_scores[index]) AS change_magnitude",
+    )
 
 
 def complete_case_summary(changes: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -67,3 +86,13 @@ def fact_rows(responses: DataFrame, design: Design) -> DataFrame:
         pushed_dimension=pushed,
     )
     return facts.drop("shown", "baseline_scores", "push_scores", "baseline", "push")
+
+
+def _pairs(design: Design) -> list[_Pair]:
+    blocks = list(enumerate(design.blocks))
+    pushes = {block.letter: index for index, block in blocks if block.phase == PUSH}
+    return [
+        _Pair(block.letter, block.story, index, pushes[block.letter])
+        for index, block in blocks
+        if block.phase == BASELINE
+    ]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from ratingshift.design import Design
 from ratingshift.functions.cells import UNANSWERED, text
 from ratingshift.functions.sql import array, derive, literal, named, one_of, quoted, recode, relabel
-from ratingshift.operators.reshape import spread_rows
 
 Codebook = Mapping[str, str | None]
 
@@ -72,15 +71,9 @@ def decoded_cell_list(
     responses: DataFrame, columns: Sequence[str], codebook: Codebook, key: Sequence[str]
 ) -> DataFrame:
     """List the given cells of each distinct response with their decoded header and value."""
-    records = (
-        {
-            "column_name": literal(column),
-            "decoded_name": f"string({literal(codebook.get(column, column))})",
-            "decoded_value": quoted(column),
-        }
-        for column in columns
-    )
-    return spread_rows(decode_cells(responses.select(*key, *columns).distinct(), columns, codebook), key, records)
+    cells = responses.select(*key, *columns).distinct().unpivot(list(key), list(columns), "column_name", "cell")
+    meanings = named(decoded_name=relabel("column_name", codebook), decoded_value=decoded("cell", codebook))
+    return derive(cells, cell=text("cell")).select(*key, "column_name", *meanings)
 
 
 def shown_sequence(design: Design, codebook: Codebook) -> str:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ratingshift.design import Design
-from ratingshift.functions.cells import UNANSWERED, is_digit, number, text
+from ratingshift.functions.cells import UNANSWERED, answer_number, number, text
 from ratingshift.functions.sql import array, derive, literal, named, one_of, quoted
 from ratingshift.operators.columns import text_columns
 
@@ -14,23 +14,26 @@ BOOLEAN_WORDS = ("TRUE", "FALSE", "True", "False", "true", "false", "T", "F")
 
 
 def profile_text_columns(rows: DataFrame) -> DataFrame:
-    """Count each text column's blank, unanswered, numeric and other cells, and guess its type from all of them."""
+    """Count each text column's blank, unanswered, numeric and other cells, and guess its type from all of them.
+
+    Equal cells are counted first, so each distinct value of a column is trimmed and parsed only once.
+    """
     columns = text_columns(rows)
-    cells = _cells(rows, columns).selectExpr("index", "cell", "true AS counted")
-    # An uncounted cell per column gives it a row even if the table is empty.
-    placeholders = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "false")
-    cleaned = derive(cells.union(placeholders), cell=f"IF({is_digit('cell')}, cell, {text('cell')})")
-    parsed = derive(cleaned, value=f"IF(cell <> {literal(UNANSWERED)}, {number('cell')}, NULL)")
-    counts = parsed.groupBy("index").agg(
-        *named(
-            n_cells="count_if(counted)",
-            n_filled="count(cell)",
-            n_sentinel=f"count_if(cell = {literal(UNANSWERED)})",
-            n_number="count(value)",
-            n_boolean=f"count_if(value IS NULL AND {one_of('cell', BOOLEAN_WORDS)})",
-            min_number="min(value)",
-            max_number="max(value)",
-        )
+    values = _cells(rows, columns).where("cell IS NOT NULL").groupBy("index", "cell").agg(*named(n="count(*)"))
+    # An uncounted cell per column gives it a row even if it is null throughout.
+    placeholders = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0L")
+    parsed = derive(values.union(placeholders), cell=text("cell"), value=answer_number("cell"))
+    classes = {
+        "n_filled": "cell IS NOT NULL",
+        "n_sentinel": f"cell = {literal(UNANSWERED)}",
+        "n_number": "value IS NOT NULL",
+        "n_boolean": one_of("cell", BOOLEAN_WORDS),
+    }
+    sizes = {name: f"sum(IF({condition}, n, 0))" for name, condition in classes.items()}
+    counts = (
+        parsed.groupBy("index")
+        .agg(*named(**sizes, min_number="min(value)", max_number="max(value)"))
+        .withColumn("n_cells", rows.groupBy().count().scalar())
     )
     return counts.selectExpr(
         f"{array(map(literal, columns))}[index] AS column_name",
@@ -45,11 +48,6 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_filled_cells(rows: DataFrame) -> DataFrame:
-    """Add ``filled_cells``, the number of a row's text cells that are not null."""
-    return derive(rows, filled_cells=f"array_size(array_compact({array(map(quoted, text_columns(rows)))}))")
-
-
 def invalid_ratings(responses: DataFrame, design: Design, key: Sequence[str]) -> DataFrame:
     """List, once per distinct response, the rating cells that are filled but no whole number on the scale."""
     columns = design.rating_columns

@@ -5,16 +5,24 @@ task is then cut into ranges, each of which only needs to know how much lies bef
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ratingshift.functions.sql import derive, literal, named, quoted
+from ratingshift.functions.sql import derive, literal, named, over, quoted
 from ratingshift.operators.joins import join_lookup, join_null_safe
-from ratingshift.sources.scratch import cut_lineage, measure
+from ratingshift.sources.scratch import Measured, cut_lineage, measure
 
 WINDOW_ROWS = 1_000_000
 
 
+class Ranking(NamedTuple):
+    """The ascending order of ``value`` within each group of the ``by`` columns."""
+
+    value: str
+    by: Sequence[str] = ()
+
+
 def running_counts(counts: DataFrame, value: str, by: Sequence[str] = (), count: str = "n") -> DataFrame:
     """Add ``below``, the summed count of a group's smaller values, and ``total``, that of all its values.
 
@@ -25,7 +33,7 @@ def running_counts(counts: DataFrame, value: str, by: Sequence[str] = (), count:
         count: An expression for what each row adds.
     """
     measured = measure(counts)
-    if measured.rows <= WINDOW_ROWS or (by and _largest_group(measured.table, by) <= WINDOW_ROWS):
+    if _groups_fit_one_task(measured, by):
         return _accumulate(measured.table, value, by, count)
     # Range boundaries differ from run to run, so the slices are fixed before both branches below read them.
     sliced = cut_lineage(derive(measured.table.repartitionByRange(*by, value), _slice="spark_partition_id()"))
@@ -36,11 +44,20 @@ def running_counts(counts: DataFrame, value: str, by: Sequence[str] = (), count:
     return derive(join_null_safe(within, offsets, slice_key), below="below + _offset").drop("_slice", "_offset")
 
 
-def with_average_rank(rows: DataFrame, value: str, name: str, by: Sequence[str] = (), count: str = "1") -> DataFrame:
-    """Add each row's rank within its group, with ties sharing their average. ``count`` weights the rows."""
-    counts = rows.groupBy(*by, value).agg(*named(_ties=f"sum({count})"))
-    ranks = running_counts(counts, value, by, "_ties").select(*by, value, *named(**{name: "below + (_ties + 1) / 2"}))
-    return join_lookup(rows, ranks, [*by, value])
+def with_average_ranks(rows: DataFrame, rankings: Mapping[str, Ranking], count: str = "1") -> DataFrame:
+    """Add a column per ranking, in which ties share their average rank. A row stands for ``count`` observations."""
+    measured = measure(rows)
+    ranked = measured.table
+    for name, (value, by) in rankings.items():
+        if _groups_fit_one_task(measured, by):
+            through = f"sum({count}) {over(by, value, 'RANGE UNBOUNDED PRECEDING')}"
+            ties = f"sum({count}) {over(by, value, 'RANGE CURRENT ROW')}"
+            ranked = derive(ranked, **{name: f"{through} - ({ties} - 1) / 2"})
+        else:
+            counts = measured.table.groupBy(*by, value).agg(*named(_ties=f"sum({count})"))
+            ranks = derive(running_counts(counts, value, by, "_ties"), **{name: "below + (_ties + 1) / 2"})
+            ranked = join_lookup(ranked, ranks.select(*by, value, name), [*by, value])
+    return ranked
 
 
 def exact_quantiles(rows: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
@@ -60,15 +77,15 @@ def exact_quantiles(rows: DataFrame, value: str, shares: Mapping[str, float], by
     return summary.where("n_rows > 0")
 
 
-def _largest_group(rows: DataFrame, by: Sequence[str]) -> int:
-    return rows.groupBy(*by).count().agg({"count": "max"}).first()[0]
+def _groups_fit_one_task(measured: Measured, by: Sequence[str]) -> bool:
+    if measured.rows <= WINDOW_ROWS:
+        return True
+    return bool(by) and measured.table.groupBy(*by).count().where(f"count > {WINDOW_ROWS}").isEmpty()
 
 
 def _accumulate(rows: DataFrame, order: str, by: Sequence[str], count: str) -> DataFrame:
-    group = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
-    so_far = f"{group} ORDER BY {quoted(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return derive(
         rows,
-        below=f"sum({count}) OVER ({so_far} CURRENT ROW) - {count}",
-        total=f"sum({count}) OVER ({so_far} UNBOUNDED FOLLOWING)",
+        below=f"sum({count}) {over(by, order, 'ROWS UNBOUNDED PRECEDING')} - {count}",
+        total=f"sum({count}) {over(by, order, 'ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}",
     )

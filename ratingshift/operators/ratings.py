@@ -1,114 +1,106 @@
 """From hundreds of rating columns to subscale scores, without a shuffle.
 
-Each response fills only a few of an export's blocks. ``pack_ratings`` folds the filled ones into one nested
-column, so that masking and scoring are expressions on a narrow row and nothing is unpivoted and regrouped.
+Each response fills only a few of an export's blocks. ``pack_ratings`` folds them into one nested column, so that
+masking and scoring are expressions on a narrow row and nothing has to be unpivoted and regrouped.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ratingshift.design import BASELINE, PUSH, Design
+from ratingshift.design import Block, Design
 from ratingshift.functions.aggregates import row_mean, row_sum
 from ratingshift.functions.cells import answer_number
-from ratingshift.functions.sql import array, derive, literal, named, quoted, struct
+from ratingshift.functions.sql import array, derive, literal, named, quoted
 from ratingshift.operators.attention import story_passed
 
 
 def pack_ratings(export: DataFrame, design: Design) -> DataFrame:
-    """Replace the rating columns by ``ratings``, an array with an entry per block that has any cell.
+    """Replace the rating columns by ``ratings``: for each of ``design.blocks`` its answers, or null if it is empty."""
 
-    An entry holds the index of its ``block`` in the design, its ``scenario`` letter, its ``scenario_num`` (null
-    after the push), its ``answers`` as numbers, and whether it is ``masked``: the baseline of a failed story.
-    """
-    cells = array(array(map(quoted, block.columns)) for block in design.blocks)
-    story = _block_attribute(design, "story")
-    failed = " ".join(f"WHEN {number} THEN NOT {story_passed(design, number)}" for number in design.stories)
-    entry = struct(
-        block="block",
-        scenario=_block_attribute(design, "letter"),
-        scenario_num=story,
-        masked=f"CASE {story} {failed} ELSE false END",
-        answers=f"transform(cells, cell -> {answer_number('cell')})",
-    )
-    ratings = f"array_compact(transform({cells}, (cells, block) -> IF(array_max(cells) IS NULL, NULL, {entry})))"
+    def cells(block: Block) -> str:
+        columns = ", ".join(map(quoted, block.columns))
+        return f"IF(coalesce({columns}) IS NULL, NULL, array({columns}))"
+
+    read_block = f"cells -> transform(cells, cell -> {answer_number('cell')})"
     packed = set(design.rating_columns)
     others = (quoted(column) for column in export.columns if column not in packed)
-    return export.selectExpr(*others, f"{ratings} AS ratings")
+    return export.selectExpr(*others, f"transform({array(map(cells, design.blocks))}, {read_block}) AS ratings")
 
 
-def mask_failed_stories(responses: DataFrame) -> DataFrame:
-    """Blank the baseline ratings of stories with a failed attention check. Push ratings always stay."""
-    return derive(responses, ratings="filter(ratings, entry -> NOT entry.masked)")
+def mask_failed_stories(responses: DataFrame, design: Design) -> DataFrame:
+    """Blank the baseline ``ratings`` of stories with a failed attention check. Push ratings always stay."""
+    passed = " ".join(f"WHEN {story} THEN {story_passed(design, story)}" for story in design.stories)
+    counts = f"answers IS NOT NULL AND CASE {_of_block(design, 'story')} {passed} ELSE true END"
+    return derive(responses, ratings=f"transform(ratings, (answers, block) -> IF({counts}, answers, NULL))")
 
 
 def unpack_ratings(responses: DataFrame, design: Design) -> DataFrame:
     """Turn ``ratings`` back into the export's rating columns, now holding numbers."""
-    by_block = derive(responses, ratings="map_from_arrays(ratings.block, ratings.answers)")
     cells = (
         f"ratings[{index}][{item}] AS {quoted(column)}"
         for index, block in enumerate(design.blocks)
         for item, column in enumerate(block.columns)
     )
-    return by_block.selectExpr("* EXCEPT (ratings)", *cells)
+    return responses.selectExpr("* EXCEPT (ratings)", *cells)
 
 
-def answer_count(phase: str) -> str:
-    """Count the ratings of one phase that hold a number."""
-    entries = f"filter(ratings, entry -> {_phase('entry.scenario_num')} = {literal(phase)})"
-    return f"array_size(array_compact(flatten({entries}.answers)))"
+def answer_count(design: Design, phase: str) -> str:
+    """Count the ``ratings`` of one phase that hold a number."""
+    blocks = array(f"ratings[{index}]" for index, block in enumerate(design.blocks) if block.phase == phase)
+    return f"array_size(array_compact(flatten(array_compact({blocks}))))"
 
 
 def long_items(responses: DataFrame, design: Design, key: Sequence[str]) -> DataFrame:
-    """Return one row per distinct response and answered rating, with the design that its header encodes."""
-    distinct = responses.select(*key, "ratings").dropDuplicates(list(key))
-    blocks = distinct.selectExpr(*map(quoted, key), "inline(ratings)")
+    """Return one row per distinct response and answered rating, with the design that its header encodes.
+
+    A rating is ``masked`` if ``mask_failed_stories`` would blank it.
+    """
+    failed = array(f"IF({story_passed(design, story)}, NULL, {story})" for story in design.stories)
+    distinct = responses.select(*key, "ratings", *named(failed=failed)).dropDuplicates(list(key))
+    blocks = _block_rows(distinct, design, "ratings", "answers")
     answers = blocks.selectExpr("*", "posexplode(answers) AS (index, rating)").where("rating IS NOT NULL")
     subscale_of = {item: subscale.name for subscale in design.subscales for item in subscale.items}
-    return answers.select(
-        *key,
-        *named(
-            column_name=f"{array(map(literal, design.rating_columns))}[block * {len(design.items)} + index]",
-            phase=_phase("scenario_num"),
-            scenario="scenario",
-            scenario_num="scenario_num",
-            item=f"{array(map(literal, design.items))}[index]",
-            subscale=f"{array(literal(subscale_of.get(item)) for item in design.items)}[index]",
-            rating="rating",
-            masked="masked",
-        ),
+    return answers.selectExpr(
+        *map(quoted, key),
+        f"{array(map(literal, design.rating_columns))}[block * {len(design.items)} + index] AS column_name",
+        *("phase", "scenario", "scenario_num"),
+        f"{array(map(literal, design.items))}[index] AS item",
+        f"{array(literal(subscale_of.get(item)) for item in design.items)}[index] AS subscale",
+        "rating",
+        "array_contains(failed, scenario_num) IS TRUE AS masked",
     )
 
 
 def score_blocks(responses: DataFrame, design: Design) -> DataFrame:
-    """Replace ``ratings`` by ``scored``: the blocks with an answer in every subscale, and their mean ``scores``."""
-    means = (
-        row_mean(f"entry.answers[{design.items.index(item)}]" for item in subscale.items)
-        for subscale in design.subscales
-    )
-    entry = struct(
-        block="entry.block", scenario="entry.scenario", scenario_num="entry.scenario_num", scores=array(means)
+    """Replace ``ratings`` by ``scored``: each block's subscale means, or null unless every subscale has an answer."""
+    means = array(
+        row_mean(f"answers[{design.items.index(item)}]" for item in subscale.items) for subscale in design.subscales
     )
-    total = row_sum(f"entry.scores[{index}]" for index in range(len(design.subscales)))
-    scored = f"filter(transform(ratings, entry -> {entry}), entry -> {total} IS NOT NULL)"
-    return derive(responses, scored=scored).drop("ratings")
+    averaged = f"transform(ratings, answers -> IF(answers IS NULL, NULL, {means}))"
+    total = row_sum(f"means[{index}]" for index in range(len(design.subscales)))
+    complete = f"transform({averaged}, means -> IF(means IS NULL OR {total} IS NULL, NULL, means))"
+    return derive(responses, scored=complete).drop("ratings")
 
 
 def subscale_scores(responses: DataFrame, design: Design, key: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Return one row per distinct response and scored block, with a column per subscale."""
     distinct = score_blocks(responses.select(*key, *carry, "ratings"), design).dropDuplicates(list(key))
-    scores = {subscale.score: f"scores[{index}]" for index, subscale in enumerate(design.subscales)}
-    return distinct.selectExpr("*", "inline(scored)").select(
-        *key,
-        *named(block=_block_attribute(design, "name")),
-        *carry,
-        *named(phase=_phase("scenario_num"), scenario="scenario", scenario_num="scenario_num", **scores),
+    return _block_rows(distinct, design, "scored", "scores").selectExpr(
+        *map(quoted, key),
+        f"{_of_block(design, 'name')} AS block",
+        *map(quoted, carry),
+        *("phase", "scenario", "scenario_num"),
+        *(f"scores[{index}] AS {quoted(subscale.score)}" for index, subscale in enumerate(design.subscales)),
     )
 
 
-def _block_attribute(design: Design, attribute: str) -> str:
-    return f"{array(literal(getattr(block, attribute)) for block in design.blocks)}[block]"
+def _block_rows(responses: DataFrame, design: Design, per_block: str, name: str) -> DataFrame:
+    """Give each non-null entry of an array over the blocks a row, with the block's place in the design."""
+    blocks = responses.selectExpr("*", f"posexplode({per_block}) AS (block, {name})").where(f"{name} IS NOT NULL")
+    attributes = {"phase": "phase", "scenario": "letter", "scenario_num": "story"}
+    return derive(blocks, **{column: _of_block(design, attribute) for column, attribute in attributes.items()})
 
 
-def _phase(story: str) -> str:
-    return f"IF({story} IS NULL, {literal(PUSH)}, {literal(BASELINE)})"
+def _of_block(design: Design, attribute: str) -> str:
+    return f"{array(literal(getattr(block, attribute)) for block in design.blocks)}[block]"

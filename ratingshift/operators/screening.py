@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ratingshift.design import Design
 from ratingshift.functions.cells import answer_text
 from ratingshift.functions.sql import derive, literal, named
-from ratingshift.operators.changes import phase_pairs
+from ratingshift.operators.changes import complete_stories
 from ratingshift.operators.identity import with_id_problem
 from ratingshift.operators.ratings import mask_failed_stories, pack_ratings, score_blocks
 
@@ -28,12 +28,12 @@ def dispositions(export: DataFrame, design: Design, requirements: Mapping[str, s
     ``used``.
     """
     unmet = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN {literal(reason)}" for reason, rule in requirements.items())
-    scored = score_blocks(mask_failed_stories(pack_ratings(export, design)), design)
+    scored = score_blocks(mask_failed_stories(pack_ratings(export, design), design), design)
     judged = derive(
         scored,
         participant_id=answer_text("participant_id"),
         unmet=f"CASE {unmet} END",
-        stories=f"array_size({phase_pairs()})",
+        stories=complete_stories(design),
     )
     responses = judged.groupBy(*key, "participant_id", "unmet").agg(*named(copies="count(*)", stories="max(stories)"))
     settled = derive(

@@ -2,11 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ratingshift.functions.aggregates import rounded, row_sum, strict_mean, strict_sum
-from ratingshift.functions.sql import array, derive, literal, named, quoted, relabel
+from ratingshift.functions.sql import array, derive, literal, named, over, quoted, relabel
 from ratingshift.operators.joins import join_null_safe
 
 TOTALS = ("baseline_score", "final_score", "change_score", "magnitude_change_score")
@@ -52,7 +51,7 @@ def condition_means(totals: DataFrame, condition: str, measures: Sequence[str])
     means = totals.groupBy("participant_id", condition).agg(
         *named(n_stories="count(*)", **{measure: strict_mean(quoted(measure)) for measure in measures})
     )
-    counted = means.withColumn("conditions", F.count("*").over(Window.partitionBy("participant_id")))
+    counted = derive(means, conditions=f"count(*) {over(['participant_id'])}")
     return counted.where("conditions > 1").drop("conditions")
 
 
@@ -65,7 +64,7 @@ def pooled_over(rows: DataFrame, keys: Sequence[str], attribute: str, values: Se
     parts = rows.groupBy(*keys, attribute).agg(
         *named(n_rows="count(*)", **{value: strict_sum(quoted(value)) for value in values})
     )
-    key = f"OVER (PARTITION BY {', '.join(map(quoted, keys))})"
+    key = over(keys)
     sums = {value: f"IF(any({quoted(value)} IS NULL) {key}, NULL, sum({quoted(value)}) {key})" for value in values}
     return derive(parts, n_rows=f"sum(n_rows) {key}", **sums)
 

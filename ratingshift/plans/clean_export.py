@@ -39,8 +39,8 @@ class CleanExport:
     def overview(self, columns: Sequence[str]) -> DataFrame:
         """Return one row per response with some columns, its answer counts and its presentation order."""
         derived = named(
-            baseline_answers=answer_count(BASELINE),
-            push_answers=answer_count(PUSH),
+            baseline_answers=answer_count(self.design, BASELINE),
+            push_answers=answer_count(self.design, PUSH),
             shown_order=shown_letters(self.design, "shown"),
         )
         return self._distinct(self.responses.select(*self.key, *columns, *derived))

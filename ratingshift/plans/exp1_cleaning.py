@@ -36,7 +36,7 @@ def clean(export: DataFrame, codebook: Codebook) -> CleanExport:
 
     Nobody is dropped for inattention: a failed check costs only the story that it belongs to.
     """
-    masked = mask_failed_stories(pack_ratings(finished_responses(export), EXP1))
+    masked = mask_failed_stories(pack_ratings(finished_responses(export), EXP1), EXP1)
     described = derive(
         masked,
         original_sample=recode(f"left({trimmed('start_date')}, 1)", ORIGINAL_SAMPLE_BY_FIRST_CHARACTER),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ratingshift.functions.aggregates import rounded
 from ratingshift.functions.sql import derive, level_position, literal, named, one_of, quoted, relabel
 from ratingshift.operators.joins import join_null_safe
-from ratingshift.operators.reshape import spread_rows, stack_labelled
+from ratingshift.operators.reshape import stack_labelled, unpivot_distinct
 from ratingshift.operators.summaries import error_bars, frequencies, mean_and_sd, mean_and_se, without_noise
 from ratingshift.operators.totals import TOTALS, participant_profile, pooled_over, summed_scores
 from ratingshift.plans.analysis import TESTED_TOTALS, Analysis, shared
@@ -118,12 +118,11 @@ class Exp2Analysis(Analysis):
         each story once.
         """
         bar = [*self.by, "dimension", "agent"]
-        scores = spread_rows(
-            self.facts,
-            [*self.by, "agent", "participant_id", "scenario", "scenario_num"],
-            ({"dimension": literal(subscale.name), "score": subscale.score} for subscale in EXP2.subscales),
-        )
-        once = mean_and_se(scores.distinct(), "score", bar).select(*bar, *named(se_once="se"))
+        story = [*self.by, "agent", "participant_id", "scenario", "scenario_num"]
+        columns = {subscale.name: subscale.score for subscale in EXP2.subscales}
+        scores = self.facts.unpivot([*self.by, "agent"], named(**columns), "dimension", "score")
+        per_story = unpivot_distinct(self.facts, story, columns, "dimension", "score")
+        once = mean_and_se(per_story, "score", bar).select(*bar, *named(se_once="se"))
         bars = join_null_safe(error_bars(scores, "score", bar, "mean_score"), once, bar)
         return self._select(
             bars, "dimension", "agent", _AGENT_POSITION, "n", "mean_score", "se", "bar_low", "bar_high", "se_once"

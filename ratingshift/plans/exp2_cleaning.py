@@ -55,7 +55,7 @@ def merge(waves: Mapping[str, DataFrame]) -> DataFrame:
 
 def clean(waves: Mapping[str, DataFrame], codebook: Codebook) -> CleanExport:
     """Keep admitted responses that passed a check in each phase, and mask the stories that they failed."""
-    masked = mask_failed_stories(pack_ratings(screen(append_waves(waves), REQUIREMENTS), EXP2))
+    masked = mask_failed_stories(pack_ratings(screen(append_waves(waves), REQUIREMENTS), EXP2), EXP2)
     described = derive(
         masked,
         experience=answer_number("experience"),

@@ -27,7 +27,7 @@ from ratingshift.sources.schemas import (
     ROBOT_STUDY,
     Table,
 )
-from ratingshift.sources.scratch import stage
+from ratingshift.sources.scratch import staged
 from ratingshift.sources.tables import csv_path, parquet_path, read_table
 from ratingshift.sources.versions import find_version, new_version
 from ratingshift.studies import FAULTY_LETTER, FAULTY_STORY
@@ -74,13 +74,15 @@ def run_exp1(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
     """Clean experiment 1 into ``cleaned`` below ``location``, and report from that file into ``report``."""
     robots = read_table(spark, data_dir, ROBOT_STUDY)
     written = write_fact_table(clean_exp1(spark, data_dir), f"{location}/cleaned")
-    return write_exp1_report(stage(written.facts), robots, f"{location}/report")
+    with staged(written.facts) as facts:
+        return write_exp1_report(facts, robots, f"{location}/report")
 
 
 def run_exp2(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
     """Clean experiment 2 into ``cleaned`` below ``location``, and report from that file into ``report``."""
     written = write_fact_table(clean_exp2(spark, data_dir), f"{location}/cleaned")
-    return write_exp2_report(stage(written.facts), f"{location}/report")
+    with staged(written.facts) as facts:
+        return write_exp2_report(facts, f"{location}/report")
 
 
 def apply_replacement_wave(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
@@ -100,7 +102,8 @@ def apply_replacement_wave(spark: SparkSession, data_dir: str, location: str) ->
     saw_faulty_story = f"scenario = {literal(FAULTY_LETTER)} AND scenario_num = {FAULTY_STORY}"
 
     def write_merged(version: str) -> DataFrame:
-        new_rows = stage(replacement.fact_table())
+        replacement.fact_table().write.parquet(f"{version}/added_rows.parquet")
+        new_rows = spark.read.parquet(f"{version}/added_rows.parquet")
         upsert(stored, new_rows, "participant_id", saw_faulty_story).write.parquet(parquet_path(version, EXP2_ARCHIVE))
         return new_rows
 

@@ -15,7 +15,7 @@ from ratingshift.plans.exp1_analysis import Exp1Analysis
 from ratingshift.plans.exp2_analysis import CorrectedExp2Analysis, Exp2Analysis
 from ratingshift.plans.sites import SITE, at_known_sites, reportable_sites
 from ratingshift.session import concurrently
-from ratingshift.sources.scratch import stage
+from ratingshift.sources.scratch import staged
 from ratingshift.sources.versions import new_version
 
 
@@ -92,7 +92,8 @@ def write_exp2_report(facts: DataFrame, location: str, by_site: bool = False, co
     analyse = partial(CorrectedExp2Analysis if corrected else Exp2Analysis, reuse=True)
     if not by_site:
         return write_report(analyse(facts), EXP2_SECTIONS, location)
-    return write_report(analyse(at_known_sites(facts), SITE), EXP2_SECTIONS, location, stage(reportable_sites(facts)))
+    with staged(reportable_sites(facts)) as sites:
+        return write_report(analyse(at_known_sites(facts), SITE), EXP2_SECTIONS, location, sites)
 
 
 def write_report(

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from ratingshift.functions.aggregates import rounded
 from ratingshift.functions.sql import derive, named
 from ratingshift.operators.joins import join_lookup
-from ratingshift.operators.ranks import with_average_rank
+from ratingshift.operators.ranks import Ranking, with_average_ranks
 from ratingshift.plans.exp2_analysis import Exp2Analysis
-from ratingshift.sources.scratch import cut_lineage
 from ratingshift.stats.mixed import fit_mixed_model
 
 SITE = ("site_id",)
@@ -31,9 +30,9 @@ def change_ranks(facts: DataFrame) -> DataFrame:
     """Add each row's noise-free ``magnitude``, and its average rank overall and within its site."""
     keys = [*SITE, "change_magnitude"]
     counts = facts.groupBy(*keys).agg(*named(n="count(*)"))
-    values = cut_lineage(derive(counts, magnitude=rounded("change_magnitude")))
-    overall = with_average_rank(values, "magnitude", "overall_rank", count="n")
-    return join_lookup(facts, with_average_rank(overall, "magnitude", "site_rank", SITE, count="n").drop("n"), keys)
+    rankings = {"overall_rank": Ranking("magnitude"), "site_rank": Ranking("magnitude", SITE)}
+    ranks = with_average_ranks(derive(counts, magnitude=rounded("change_magnitude")), rankings, count="n")
+    return join_lookup(facts, ranks.drop("n"), keys)
 
 
 def experience_spearman(facts: DataFrame) -> DataFrame:

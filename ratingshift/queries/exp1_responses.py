@@ -50,7 +50,7 @@ def exp1_long_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exp1_subscale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the four subscale means of each response, story and phase."""
-    return subscale_scores(mask_failed_stories(pack_ratings(_finished(spark, data_dir), EXP1)), EXP1, KEY)
+    return subscale_scores(mask_failed_stories(pack_ratings(_finished(spark, data_dir), EXP1), EXP1), EXP1, KEY)
 
 
 def exp1_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:

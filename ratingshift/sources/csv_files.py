@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ratingshift.functions.cells import MISSING, text
+from ratingshift.functions.sql import array, derive, quoted
 from ratingshift.operators.columns import map_text_columns
 
 ROWS_PER_FILE = 1_000_000
@@ -28,13 +29,17 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
     The read fails on a file whose header differs from the schema and on a row that does not fit it.
     """
-    rows = _reader(spark).options(nullValue=MISSING, enforceSchema=False, mode="FAILFAST").schema(schema).csv(path)
-    return map_text_columns(rows, text)
+    return map_text_columns(_read_strictly(spark, path, schema), text)
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read raw exports, whose every column is text until cleaning decides what it means."""
-    return read_typed_csv(spark, path, StructType([StructField(column, StringType()) for column in columns]))
+    """Read raw exports like ``read_typed_csv``, with every column as text until cleaning decides what it means.
+
+    ``filled_cells`` is added: the number of a row's cells that are not blank, which shows how far a response got.
+    """
+    raw = _read_strictly(spark, path, StructType([StructField(column, StringType()) for column in columns]))
+    filled = f"filter({array(map(quoted, columns))}, cell -> cell IS NOT NULL AND {text('cell')} IS NOT NULL)"
+    return map_text_columns(derive(raw, filled_cells=f"array_size({filled})"), text)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -52,5 +57,9 @@ def read_codebook_csv(spark: SparkSession, path: str) -> DataFrame:
     return lines.select((F.monotonically_increasing_id() + 1).alias("line_no"), "flow_id", "flow_key")
 
 
+def _read_strictly(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return _reader(spark).options(nullValue=MISSING, enforceSchema=False, mode="FAILFAST").schema(schema).csv(path)
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=True)

@@ -5,13 +5,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names in a folder, which need not exist."""
-    file_system, located = _locate(spark, folder)
+    file_system, located = locate(spark, folder)
     if not file_system.exists(located):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(located)]
@@ -19,16 +19,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     file_system.mkdirs(located)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     file_system.createNewFile(located)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Return the Hadoop file system of a path, and the path as that file system takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from ratingshift.functions.aggregates import row_sum
-from ratingshift.functions.sql import named, quoted
+from ratingshift.functions.sql import quoted
+from ratingshift.sources import files
 
 _FOLDER_SETTING = "spark.checkpoint.dir"
 _WORD_BYTES = 8
@@ -50,19 +53,24 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like ``cut_lineage``, but as Parquet, for a wide table of which each reader needs only a few columns."""
-    path = scratch_path(rows.sparkSession, "staged")
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table as Parquet for the length of a block, so that its readers know its size and can prune it."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "staged")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        file_system, written_here = files.locate(spark, path)
+        file_system.delete(written_here, True)
 
 
 def measure(rows: DataFrame) -> Measured:
-    """Checkpoint a table and learn its size in the same pass, so that a plan can be chosen by it."""
-    size = Observation()
+    """Checkpoint a table and take its actual size, so that a plan can be chosen by that and not by an estimate."""
+    table = cut_lineage(rows)
     row_bytes = row_sum(map(_field_bytes, rows.schema.fields))
-    table = cut_lineage(rows.observe(size, *named(rows="count(*)", bytes=f"coalesce(sum({row_bytes}), 0)")))
-    return Measured(table, **size.get)
+    return Measured(table, *table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first())
 
 
 def _field_bytes(field: StructField) -> str:

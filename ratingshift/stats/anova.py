@@ -44,14 +44,14 @@ class OneWayAnova:
         testable = derive(self.moments, mse="ss_within / df_error").where(varies("mse", "grand_mean"))
         pairs = (
             testable.withColumn("critical", tukey_critical("means", "df_error"))
-            .selectExpr("*", "explode(levels) AS a")
-            .selectExpr("*", "explode(filter(levels, later -> later.level > a.level)) AS b")
+            .selectExpr("*", "explode(cells) AS a")
+            .selectExpr("*", "explode(filter(cells, later -> later.levels > a.levels)) AS b")
         )
         return derive(pairs, diff="b.mean - a.mean", spread="sqrt(mse / 2 * (1 / a.n + 1 / b.n))").select(
             *self.by,
             *named(
-                level_a="a.level",
-                level_b="b.level",
+                level_a="a.levels[0]",
+                level_b="b.levels[0]",
                 diff="diff",
                 ci_low="diff - critical * spread",
                 ci_high="diff + critical * spread",
@@ -62,19 +62,11 @@ class OneWayAnova:
 
 def one_way_anova(rows: DataFrame, value: str, factor: str, by: Sequence[str] = ()) -> OneWayAnova:
     """Explain ``value`` by one factor. A group needs two levels, and more observations than levels."""
-    moments = (
-        _cell_moments(rows, value, [factor], by)
-        .groupBy(*by)
-        .agg(
-            *named(
-                levels=f"collect_list({struct(level=quoted(factor), n='n', mean='mean')})",
-                means="count(*)",
-                df_error="sum(n) - count(*)",
-                grand_mean="max(grand_mean)",
-                ss_between="sum(n * pow(mean - grand_mean, 2))",
-                ss_within="sum(ss_within)",
-            )
-        )
+    moments = derive(
+        _cell_moments(rows, value, [factor], by),
+        means="bigint(array_size(cells))",
+        df_error="n - array_size(cells)",
+        ss_between="aggregate(cells, 0D, (total, cell) -> total + cell.n * pow(cell.mean - grand_mean, 2))",
     )
     return OneWayAnova(moments.where("means > 1 AND df_error > 0"), factor, tuple(by))
 
@@ -85,9 +77,9 @@ def additive_anova(rows: DataFrame, value: str, factors: Sequence[str], by: Sequ
     The design may be unbalanced. Least squares on the weighted cell means gives the same fit as on the rows.
     """
 
-    def sequential_terms(cells: pd.DataFrame) -> list[dict]:
+    def sequential_terms(cells: pd.DataFrame, ss_within: float) -> list[dict]:
         weights = np.sqrt(cells["n"].to_numpy(float))
-        target = weights * cells["deviation"].to_numpy()
+        target = weights * (cells["mean"].to_numpy() - np.average(cells["mean"], weights=cells["n"]))
         design, rank, left, terms = weights[:, None], 1, target, []
         for index, factor in enumerate(factors):
             indicators = pd.get_dummies(cells["levels"].str[index]).to_numpy(float)
@@ -96,34 +88,34 @@ def additive_anova(rows: DataFrame, value: str, factors: Sequence[str], by: Sequ
             new_left = target - design @ solution
             terms.append({"term": factor, "df": int(new_rank - rank), "sum_sq": np.sum((left - new_left) ** 2)})
             rank, left = new_rank, new_left
-        unexplained = cells["ss_within"].sum() + np.sum(left**2)
-        return [*terms, {"term": RESIDUALS, "df": int(cells["n"].sum() - rank), "sum_sq": unexplained}]
+        return [*terms, {"term": RESIDUALS, "df": int(cells["n"].sum() - rank), "sum_sq": ss_within + np.sum(left**2)}]
 
     @F.pandas_udf("array<struct<term: string, df: bigint, sum_sq: double>>")
-    def terms_of(groups: pd.Series) -> pd.Series:
-        return groups.map(lambda cells: sequential_terms(pd.DataFrame(list(cells))))
-
-    levels = array(f"string({quoted(factor)})" for factor in factors)
-    cell = struct(levels=levels, n="n", deviation="mean - grand_mean", ss_within="ss_within")
-    groups = (
-        _cell_moments(rows, value, factors, by)
-        .groupBy(*by)
-        .agg(*named(cells=f"sort_array(collect_list({cell}))", grand_mean="max(grand_mean)"))
-        .where("grand_mean IS NOT NULL")
-    )
-    return _anova_table(groups.withColumn("terms", terms_of("cells")), by)
+    def terms_of(cells: pd.Series, ss_within: pd.Series) -> pd.Series:
+        tables = (pd.DataFrame(list(group)) for group in cells)
+        return pd.Series(list(map(sequential_terms, tables, ss_within)))
+
+    return _anova_table(_cell_moments(rows, value, factors, by).withColumn("terms", terms_of("cells", "ss_within")), by)
 
 
 def _cell_moments(rows: DataFrame, value: str, factors: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Reduce the rows to one per group and combination of levels."""
+    """Reduce the rows to one per group, whose ``cells`` hold the count and mean of each combination of levels."""
     column = quoted(value)
     cells = (
         rows.dropna(subset=[value, *factors])
         .groupBy(*by, *factors)
         .agg(*named(n="count(*)", mean=f"avg({column})", ss_within=f"count(*) * var_pop({column})"))
     )
-    group = f"OVER (PARTITION BY {', '.join(map(quoted, by))})" if by else "OVER ()"
-    return derive(cells, grand_mean=f"sum(n * mean) {group} / sum(n) {group}")
+    cell = struct(levels=array(f"string({quoted(factor)})" for factor in factors), n="n", mean="mean")
+    groups = cells.groupBy(*by).agg(
+        *named(
+            cells=f"sort_array(collect_list({cell}))",
+            grand_mean="sum(n * mean) / sum(n)",
+            ss_within="sum(ss_within)",
+            n="sum(n)",
+        )
+    )
+    return groups.where("n > 0")
 
 
 def _anova_table(groups: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from ratingshift.functions.distributions import NORMAL_CRITICAL, SMALLEST_P, t_p_value
 from ratingshift.functions.sql import derive, literal, named, quoted
-from ratingshift.operators.ranks import with_average_rank
+from ratingshift.operators.ranks import Ranking, with_average_ranks
 from ratingshift.operators.reshape import spread_rows
-from ratingshift.sources.scratch import cut_lineage
 
 # A correlation this close to 1 or -1 is perfect but for floating-point noise.
 _PERFECT = 1 - 1e-14
@@ -49,8 +48,8 @@ def spearman_test(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Fewer than three pairs give no row, and a constant side gives nulls. Equal pairs are counted before they are
     ranked, so the work after the first aggregation depends on the distinct pairs only.
     """
-    counted = cut_lineage(pairs.dropna(subset=["x", "y"]).groupBy(*by, "x", "y").agg(*named(copies="count(*)")))
-    ranked = with_average_rank(with_average_rank(counted, "x", "x_rank", by, "copies"), "y", "y_rank", by, "copies")
+    counted = pairs.dropna(subset=["x", "y"]).groupBy(*by, "x", "y").agg(*named(copies="count(*)"))
+    ranked = with_average_ranks(counted, {"x_rank": Ranking("x", by), "y_rank": Ranking("y", by)}, count="copies")
 
     def centred(first: str, second: str) -> str:
         return f"(sum(copies * {first} * {second}) - sum(copies) * pow((sum(copies) + 1) / 2, 2))"

@@ -191,7 +191,7 @@ def fit_mixed_model(
     cheaper table that has at least the same levels.
     """
     columns = [spec.subject, *spec.factors, spec.response]
-    observations = rows.select(*by, *columns).where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+    observations = rows.select(*by, *columns).dropna(subset=columns)
     levels = factor_levels(observations if levels_from is None else levels_from, spec.factors)
     summary = _for_each_group(lambda group: group.summary(spec), SUMMARY_SCHEMA, levels)
     fits = group_moments(observations, spec, levels, by).withColumn("_fit", summary)

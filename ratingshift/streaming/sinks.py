@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ratingshift.session import default_settings
 from ratingshift.sources import files
 
+# State grows with the number of responses, so it is kept off the heap and checkpointed incrementally.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamedTable(ABC):
@@ -27,7 +36,8 @@ class StreamedTable(ABC):
         """
         files.create_folder(self.rows.sparkSession, f"{location}/rows")
         writer = self._writer(f"{location}/rows").option("checkpointLocation", f"{location}/progress")
-        return writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
+        with default_settings(self.rows.sparkSession, STATE_SETTINGS):
+            return writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
 
     def catch_up(self, location: str) -> DataFrame:
         """Process everything that has arrived, and return the stored table."""

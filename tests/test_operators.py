@@ -8,7 +8,7 @@ import pytest
 
 from ratingshift.operators import joins
 from ratingshift.operators.factors import level_codes
-from ratingshift.operators.ranks import exact_quantiles, with_average_rank
+from ratingshift.operators.ranks import Ranking, exact_quantiles, with_average_ranks
 from ratingshift.operators.reshape import pivot_unique
 from ratingshift.operators.totals import pooled_over
 from ratingshift.operators.waves import upsert
@@ -64,7 +64,7 @@ def test_a_dominant_key_is_spread_over_tasks(spark, as_if_huge):
 
 
 def test_average_ranks(spark, any_size, skewed):
-    ranked = with_average_rank(with_average_rank(as_table(spark, skewed), "x", "overall"), "x", "own", ["site"])
+    ranked = with_average_ranks(as_table(spark, skewed), {"overall": Ranking("x"), "own": Ranking("x", ["site"])})
     overall = pd.Series([row[1] for row in skewed]).rank()
     own = pd.concat(group["x"].rank() for group in by_site(skewed).values())
     assert_same_rows(ranked, [(*row, overall[at], own[at]) for at, row in enumerate(skewed)])

@@ -26,7 +26,8 @@ def test_any_text_survives_csv_but_for_padding(spark, tmp_path_factory, texts):
     rows = spark.createDataFrame([(text, str(at), text) for at, text in enumerate(texts)], "a STRING, b STRING, c STRING")
     write_csv(rows, path)
     read = [None if (text or "").strip(" \t") in ("", "NA") else text.strip(" \t") for text in texts]
-    assert_same_rows(read_text_csv(spark, path, "abc"), [(text, str(at), text) for at, text in enumerate(read)])
+    expected = [(text, str(at), text, 1 if text is None else 3) for at, text in enumerate(read)]
+    assert_same_rows(read_text_csv(spark, path, "abc"), expected)
 
 
 def test_numbers_survive_csv_exactly(spark, tmp_path):
