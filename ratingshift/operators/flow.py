@@ -16,8 +16,8 @@ LONGEST_CODEBOOK = 10_000
 
 def codebook_entries(lines: DataFrame) -> DataFrame:
     """Return each flow id's first meaning, how many lines list it, and whether they disagree."""
-    entries = _filled_lines(lines).groupBy("flow_id")
-    return entries.agg(
+    cleaned = derive(lines, flow_id=text("flow_id"), flow_key=text("flow_key")).where("flow_id IS NOT NULL")
+    return cleaned.groupBy("flow_id").agg(
         *named(
             flow_key="min_by(flow_key, line_no)",
             n_lines="count(*)",
@@ -33,12 +33,12 @@ def load_codebook(lines: DataFrame) -> Codebook:
     while the plan is built.
 
     Raises:
-        ValueError: If it has more than ``LONGEST_CODEBOOK`` lines, which no questionnaire's flow needs.
+        ValueError: If it has more than ``LONGEST_CODEBOOK`` ids, which no questionnaire's flow needs.
     """
-    entries = _filled_lines(lines).take(LONGEST_CODEBOOK + 1)
+    entries = codebook_entries(lines).select("flow_id", "flow_key").take(LONGEST_CODEBOOK + 1)
     if len(entries) > LONGEST_CODEBOOK:
-        raise ValueError(f"A flow codebook may have at most {LONGEST_CODEBOOK} lines")
-    return {entry.flow_id: entry.flow_key for entry in sorted(entries, key=lambda entry: -entry.line_no)}
+        raise ValueError(f"A flow codebook may have at most {LONGEST_CODEBOOK} ids")
+    return dict(entries)
 
 
 def decoded(value: str, codebook: Codebook, keep_unknown: bool = True) -> str:
@@ -112,7 +112,3 @@ def presentation_order(responses: DataFrame, design: Design, codebook: Codebook,
     letters = shown.selectExpr("*", f"explode({array(map(literal, design.letters))}) AS scenario")
     placed = derive(letters, position=shown_position("shown", "scenario")).drop("shown")
     return derive(placed, scenario_order=position_word(design, "position"))
-
-
-def _filled_lines(lines: DataFrame) -> DataFrame:
-    return derive(lines, flow_id=text("flow_id"), flow_key=text("flow_key")).where("flow_id IS NOT NULL")

@@ -1,11 +1,12 @@
 """The analysis of experiment 2: how trust and its change differ between dogs, robots and people."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from ratingshift.functions.aggregates import rounded
-from ratingshift.functions.sql import derive, level_position, literal, named, one_of, quoted, relabel
+from ratingshift.functions.sql import level_position, named, one_of, quoted, relabel
 from ratingshift.operators.joins import join_null_safe
 from ratingshift.operators.reshape import stack_labelled, unpivot_distinct
 from ratingshift.operators.summaries import error_bars, frequencies, mean_and_sd, mean_and_se, without_noise
@@ -13,7 +14,7 @@ from ratingshift.operators.totals import TOTALS, participant_profile, pooled_ove
 from ratingshift.plans.analysis import TESTED_TOTALS, Analysis, shared
 from ratingshift.stats.anova import OneWayAnova, one_way_anova
 from ratingshift.stats.correlation import covariate_pairs, spearman_test
-from ratingshift.stats.mixed import ModelSpec
+from ratingshift.stats.mixed import ModelSpec, fit_mixed_model
 from ratingshift.stats.repeated import RepeatedMeasures, WithinTest, repeated_measures
 from ratingshift.studies import (
     AGENTS,
@@ -160,6 +161,16 @@ class Exp2Analysis(Analysis):
         contrasts = self.subscale_model.contrasts(["agent"], within="measured_dimension")
         return contrasts.drop("factor").withColumnsRenamed(_AGENT_PAIR)
 
+    def marginal_means(self) -> DataFrame:
+        """Estimate the adjusted mean size of change at each level of each model's factors."""
+        return self._per_model(lambda model: model.marginal_means(model.spec.factors))
+
+    def direction_contrasts(self) -> DataFrame:
+        """Compare the agents in the size of total change within each direction, by the model with that interaction."""
+        spec = replace(self.TOTAL_MODEL, interactions=(("agent", "push_direction"),))
+        model = fit_mixed_model(self.totals, spec, self.by, levels_from=self.facts)
+        return model.contrasts(["agent"], within="push_direction").drop("factor").withColumnsRenamed(_AGENT_PAIR)
+
     def baseline_variants(self) -> DataFrame:
         """Give the mean totals without the transparent subscale at baseline, as written, and with it."""
         variants = {"as_written": self.summed_scores(), "corrected": self.summed_scores(EXP2_FINAL_TOTAL)}

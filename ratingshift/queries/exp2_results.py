@@ -170,6 +170,16 @@ def exp2_conditional_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _analysis(spark, data_dir).conditional_contrasts()
 
 
+def exp2_direction_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the agents within each push direction: the follow-up when the interaction test is significant."""
+    return _analysis(spark, data_dir).direction_contrasts()
+
+
+def exp2_marginal_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the model-adjusted mean size of change for each agent, direction and dimension, with intervals."""
+    return _analysis(spark, data_dir).marginal_means()
+
+
 def participant_intercepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how easily each participant is swayed: their random intercept in the model of total change."""
     return _analysis(spark, data_dir, reuse=True).total_model.random_intercepts()

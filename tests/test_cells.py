@@ -66,5 +66,5 @@ def test_missing_value_rules(spark):
     rows = spark.createDataFrame([(1.0, None), (3.0, 5.0)], "a DOUBLE, b DOUBLE")
     across = rows.selectExpr(row_sum("ab"), row_sum("ab", skip_nulls=True), row_mean("ab"), row_mean("b"))
     assert across.collect() == [(None, 1, 1, None), (8, 8, 4, 5)]
-    down = rows.selectExpr(*(summary(column) for summary in (strict_sum, strict_mean, standard_error) for column in "ab"))
+    down = rows.selectExpr(*(rule(column) for rule in (strict_sum, strict_mean, standard_error) for column in "ab"))
     assert down.first() == (4, None, 2, None, 1, None)

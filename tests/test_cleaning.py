@@ -77,7 +77,8 @@ def test_each_rule_removes_its_responses(spark, tmp_path):
 
 
 def test_two_stories_for_one_letter_give_two_pairs_and_a_lost_baseline_shows(spark, tmp_path):
-    cells = {**exp2_story(1, "b", 2, 6), **exp2_story(2, "b", 5, 6), **exp2_story(3, "r", 1, 1), "push_attention_3": "0"}
+    failed = {**exp2_story(3, "r", 1, 1), "push_attention_3": "0"}
+    cells = {**exp2_story(1, "b", 2, 6), **exp2_story(2, "b", 5, 6), **failed}
     pairs = exp2_responses.paired_phase_scores(spark, write_folder(tmp_path, exp2_export=[exp2_response("a", **cells)]))
     assert_same_rows(
         pairs.where("measured_dimension = 'E'").select("scenario", "scenario_num", "push", "delta"),
@@ -110,8 +111,8 @@ def test_the_first_line_of_a_flow_id_wins_even_if_blank(spark, monkeypatch):
     )
     assert flow.load_codebook(lines) == {"a": None, "b": "x"}
     assert_same_rows(flow.codebook_entries(lines), [("a", None, 2, True), ("b", "x", 1, False)])
-    monkeypatch.setattr(flow, "LONGEST_CODEBOOK", 2)
-    with pytest.raises(ValueError, match="at most 2 lines"):
+    monkeypatch.setattr(flow, "LONGEST_CODEBOOK", 1)
+    with pytest.raises(ValueError, match="at most 1 ids"):
         flow.load_codebook(lines)
 
 

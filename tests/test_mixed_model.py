@@ -25,7 +25,8 @@ def test_balanced_data_give_the_classical_answers(spark):
     fit = model.fits.select("residual_var", "participant_var", "reml_criterion")
     assert_same_rows(fit, [(29 / 30, 1.4, 58.012782)], margin=1e-6)
     assert_fits(model.wald_tests().where("effect = 'condition'").select("chisq", "df"), [(19.655172, 2)])
-    assert_fits(model.coefficient_tests().select("term", "df"), [("intercept", 5), ("condition=a", 10), ("condition=b", 10)])
+    classical_df = [("intercept", 5), ("condition=a", 10), ("condition=b", 10)]
+    assert_fits(model.coefficient_tests().select("term", "df"), classical_df)
     assert_same_rows(
         model.contrasts(["condition"]).select("estimate", "se", "df", "p_adj"),
         [(-1.0, 0.567646, 10, 0.2312), (-2.5, 0.567646, 10, 0.0034), (-1.5, 0.567646, 10, 0.0588)],
@@ -51,7 +52,7 @@ def unbalanced():
 def test_each_group_matches_its_own_dense_fit(spark, request, unbalanced, size):
     if size == "huge":
         request.getfixturevalue("as_if_huge")
-    rows = spark.createDataFrame(unbalanced, "site STRING, participant_id STRING, arm STRING, condition STRING, y DOUBLE")
+    rows = spark.createDataFrame(unbalanced, ["site", "participant_id", "arm", "condition", "y"])
     spec = ModelSpec("y", ("arm", "condition"), interactions=(("arm", "condition"),))
     model = fit_mixed_model(rows, spec, ["site"]).checkpointed()
     dense = {
@@ -99,7 +100,7 @@ def test_no_residual_variation_gives_no_fit(spark, subjects):
 def test_a_rank_deficient_design_gives_no_fit(spark):
     rows = long_scores(spark, SIX_SUBJECTS).selectExpr("*", "upper(condition) AS copy")
     model = fit_mixed_model(rows, ModelSpec("score", ("condition", "copy")))
-    assert model.fits.select("n_rows", "n_participants", "n_levels", "residual_var").collect() == [(18, 6, [3, 3], None)]
+    assert model.fits.select("n_rows", "n_participants", "n_levels", "residual_var").first() == (18, 6, [3, 3], None)
     assert model.interaction_test("condition", "copy").isEmpty()
 
 
@@ -114,9 +115,14 @@ def test_a_factor_with_one_level_adds_nothing(spark):
 
 def test_prediction_for_known_and_new_participants_and_levels(spark):
     model = fit_mixed_model(long_scores(spark, SIX_SUBJECTS), BY_CONDITION)
-    new = spark.createDataFrame([("p0", "a"), ("p9", "a"), ("p0", "z"), (None, None)], "participant_id STRING, condition STRING")
     intercept = (8 / 3 - 25 / 6) * 4.2 / (4.2 + 29 / 30)
-    expected = [("p0", "a", True, 3 + intercept), ("p9", "a", False, 3), ("p0", "z", True, None), (None, None, False, None)]
+    expected = [
+        ("p0", "a", True, 3 + intercept),
+        ("p9", "a", False, 3),
+        ("p0", "z", True, None),
+        (None, None, False, None),
+    ]
+    new = spark.createDataFrame([row[:2] for row in expected], ["participant_id", "condition"])
     assert_same_rows(model.predict(new), expected)
 
 

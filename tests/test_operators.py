@@ -58,7 +58,7 @@ def test_lookup_join_matches_null_keys_and_keeps_repeats(spark, any_size, skewed
 def test_a_dominant_key_is_spread_over_tasks(spark, as_if_huge):
     rows = spark.range(64_000, numPartitions=64).selectExpr("IF(id % 10 < 9, 0, id) AS key")
     joined = joins.join_lookup(rows, spark.range(64_000).toDF("key"), ["key"])
-    sizes = [row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    sizes = joined.selectExpr("spark_partition_id() AS task").toPandas().value_counts()
     assert sum(sizes) == 64_000
     assert max(sizes) < 64_000 / 3
 
@@ -81,13 +81,15 @@ def test_exact_quantiles(spark, any_size, skewed):
 
 def test_rank_correlation(spark, any_size, skewed):
     expected = [
-        (site, *result) for site, group in by_site(skewed).items() for result in textbook.spearman_test(group[["x", "y"]])
+        (site, *result)
+        for site, group in by_site(skewed).items()
+        for result in textbook.spearman_test(group[["x", "y"]])
     ]
     assert_same_rows(spearman_test(as_table(spark, [*skewed, ("a", None, 1.0)]), ["site"]), expected)
 
 
 def test_levels_are_numbered_by_code_point(spark, any_size):
-    levels = sorted(["", " a", "B", "a", "b", "é", "￿", "🙂", *(f"p{number}" for number in range(40))])
+    levels = sorted(["", " a", "B", "a", "b", "é", "\uffff", "🙂", *(f"p{number}" for number in range(40))])
     rows = spark.createDataFrame([(level, "cat") for level in levels] + [(None, "dog")], "id STRING, agent STRING")
     expected = [("id", level, code, 1) for code, level in enumerate(levels, 1)]
     expected += [("agent", "dog", 2, 1), ("agent", "cat", None, len(levels))]

@@ -146,7 +146,8 @@ def test_site_spearman(spark, folder):
 
 @pytest.mark.parametrize("model", ["total", "subscale"])
 def test_model_estimates(spark, folder, model):
-    first = [(cohort, *row) for cohort in ("all", "original") for row in exp1_models(folder)[model, cohort].coefficients()]
+    fits = exp1_models(folder)
+    first = [(cohort, *row) for cohort in ("all", "original") for row in fits[model, cohort].coefficients()]
     assert_fits(getattr(exp1_results, f"exp1_{model}_model")(spark, folder), first)
     assert_fits(getattr(exp2_results, f"exp2_{model}_model")(spark, folder), exp2_models(folder)[model].coefficients())
 
@@ -176,11 +177,11 @@ def test_interaction_tests(spark, folder):
 
 def test_exp1_marginal_means_and_contrasts(spark, folder):
     families = [
-        (cohort, factor, model) for (_, cohort), model in exp1_models(folder).items() for factor in list(model.levels)[1:]
+        (cohort, factor, fit) for (_, cohort), fit in exp1_models(folder).items() for factor in list(fit.levels)[1:]
     ]
-    means = [(cohort, *row) for cohort, factor, model in families for row in model.marginal_means(factor)]
+    means = [(cohort, *row) for cohort, factor, fit in families for row in fit.marginal_means(factor)]
     assert_fits(exp1_results.exp1_marginal_means(spark, folder), means)
-    pairs = [(cohort, factor, *row[:2], *row[4:]) for cohort, factor, model in families for row in model.contrasts(factor)]
+    pairs = [(cohort, factor, *row[:2], *row[4:]) for cohort, factor, fit in families for row in fit.contrasts(factor)]
     assert_fits(exp1_results.exp1_pairwise_contrasts(spark, folder), pairs)
 
 
@@ -195,6 +196,23 @@ def test_exp2_contrasts(spark, folder):
     assert_fits(exp2_results.exp2_conditional_contrasts(spark, folder), conditional)
 
 
+def test_exp2_marginal_means(spark, folder):
+    expected = [
+        (name, *row)
+        for name, model in exp2_models(folder).items()
+        for factor in model.levels
+        for row in model.marginal_means(factor)
+    ]
+    assert_fits(exp2_results.exp2_marginal_means(spark, folder), expected)
+
+
+def test_exp2_contrasts_within_directions(spark, folder):
+    source, response, factors = EXP2_MODELS["total"]
+    model = textbook.MixedModel(table(folder, source), response, factors, interaction=True)
+    expected = [(way, *row) for way in ("DOWN", "UP") for row in model.contrasts("agent", push_direction=way)]
+    assert_fits(exp2_results.exp2_direction_contrasts(spark, folder), expected)
+
+
 def test_participant_intercepts(spark, folder):
     expected = exp2_models(folder)["total"].random_intercepts().itertuples()
     assert_fits(exp2_results.participant_intercepts(spark, folder), expected)
@@ -203,7 +221,8 @@ def test_participant_intercepts(spark, folder):
 def test_predictions_match_and_beat_the_training_mean(spark, folder):
     model, new = exp2_models(folder)["subscale"], table(folder, "exp2_fact_table")
     intercept = new["participant_id"].map(model.random_intercepts()["intercept"])
-    predicted = (model.design(new) @ model.estimates + intercept.fillna(0)).where(new["agent"].isin(model.levels["agent"]))
+    known_agent = new["agent"].isin(model.levels["agent"])
+    predicted = (model.design(new) @ model.estimates + intercept.fillna(0)).where(known_agent)
     expected = new[["participant_id", "scenario", "scenario_num", "measured_dimension", "change_magnitude"]].assign(
         seen_before=intercept.notna(), predicted=predicted.astype(object).where(predicted.notna(), None)
     )
@@ -226,7 +245,8 @@ def test_site_mixed_models(spark, folder):
 
 def test_approximate_percentiles_are_within_a_thousandth_of_the_rows(spark, folder):
     model = exp2_models(folder)["subscale"]
-    residuals = {agent: np.sort(model.scaled_residuals()[at]) for agent, at in model.rows.groupby("agent").indices.items()}
+    agents = model.rows.groupby("agent").indices
+    residuals = {agent: np.sort(model.scaled_residuals()[rows]) for agent, rows in agents.items()}
     result = exp2_results.approx_residual_quantiles(spark, folder).toPandas().sort_values("percent")
     assert set(result["agent"]) == set(residuals)
     for agent, rows in result.groupby("agent"):

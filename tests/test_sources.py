@@ -19,12 +19,12 @@ AWKWARD = ['a,"b"', "ends\\", '\\"', '"', '""', "two\nlines", "cr\rlf\r\n", "\n"
 
 
 @settings(max_examples=8, deadline=None)
-@example([*AWKWARD, "", None, "-1", "﻿mark", "nul\0byte", "\0"])
+@example([*AWKWARD, "", None, "-1", "\ufeffmark", "nul\0byte", "\0"])
 @given(st.lists(st.none() | st.text('ab ,"\\\n\r\t#é', max_size=8), min_size=30))
 def test_any_text_survives_csv_but_for_padding(spark, tmp_path_factory, texts):
     path = str(tmp_path_factory.mktemp("csv") / "cells")
-    rows = spark.createDataFrame([(text, str(at), text) for at, text in enumerate(texts)], "a STRING, b STRING, c STRING")
-    write_csv(rows, path)
+    rows = [(text, str(at), text) for at, text in enumerate(texts)]
+    write_csv(spark.createDataFrame(rows, "a STRING, b STRING, c STRING"), path)
     read = [None if (text or "").strip(" \t") in ("", "NA") else text.strip(" \t") for text in texts]
     expected = [(text, str(at), text, 1 if text is None else 3) for at, text in enumerate(read)]
     assert_same_rows(read_text_csv(spark, path, "abc"), expected)
