@@ -55,11 +55,11 @@ def decode_cells(responses: DataFrame, columns: Sequence[str], codebook: Codeboo
     return derive(cleaned, **{column: decoded(quoted(column), codebook) for column in columns})
 
 
-def decode_headers(responses: DataFrame, codebook: Codebook) -> DataFrame:
-    """Rename the columns that the codebook lists. A column whose meaning is blank or taken keeps its name."""
+def decode_headers(responses: DataFrame, columns: Sequence[str], codebook: Codebook) -> DataFrame:
+    """Name columns after their meaning. One whose meaning is unknown, blank or taken keeps its name."""
     taken = {column.lower() for column in responses.columns}
     renames = {}
-    for column in responses.columns:
+    for column in columns:
         meaning = codebook.get(column)
         if meaning and meaning.lower() not in taken:
             renames[column] = meaning

@@ -14,6 +14,7 @@ from ratingshift.functions.sql import derive, literal, named
 from ratingshift.operators.changes import complete_stories
 from ratingshift.operators.identity import with_id_problem
 from ratingshift.operators.ratings import mask_failed_stories, pack_ratings, score_blocks
+from ratingshift.sources.scratch import cut_lineage
 
 
 def screen(export: DataFrame, requirements: Mapping[str, str]) -> DataFrame:
@@ -37,7 +38,7 @@ def dispositions(export: DataFrame, design: Design, requirements: Mapping[str, s
     )
     responses = judged.groupBy(*key, "participant_id", "unmet").agg(*named(copies="count(*)", stories="max(stories)"))
     settled = derive(
-        with_id_problem(responses, key, among="unmet IS NULL"),
+        with_id_problem(cut_lineage(responses), key, among="unmet IS NULL"),
         disposition="coalesce(unmet, id_problem, IF(stories = 0, 'no_complete_story', 'used'))",
     )
     return settled.select(*key, "copies", "disposition", *named(stories_used="IF(disposition = 'used', stories, 0)"))

@@ -1,9 +1,9 @@
 """What both experiments do with their responses once these are screened and cleaned."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ratingshift.design import BASELINE, PUSH, Design
 from ratingshift.functions.sql import named
@@ -12,6 +12,7 @@ from ratingshift.operators.flow import shown_letters
 from ratingshift.operators.identity import attributable_responses, with_id_problem
 from ratingshift.operators.ratings import answer_count, score_blocks, unpack_ratings
 from ratingshift.sources.schemas import Table
+from ratingshift.sources.scratch import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -24,45 +25,49 @@ class CleanExport:
             after it has narrowed the rows.
         design: The experiment's design.
         key: The columns that identify a response.
+        attributes: The conditions and covariates that go into the analysis table with the participant id.
         analysis_table: The declared form of the experiment's analysis table.
     """
 
     responses: DataFrame
     design: Design
     key: tuple[str, ...]
+    attributes: tuple[str, ...]
     analysis_table: Table
 
     def wide_table(self) -> DataFrame:
         """Return one row per response with every column, the ratings as numbers and masked ones null."""
         return unpack_ratings(self._distinct(self.responses.drop("shown")), self.design)
 
-    def overview(self, columns: Sequence[str]) -> DataFrame:
-        """Return one row per response with some columns, its answer counts and its presentation order."""
+    def overview(self) -> DataFrame:
+        """Return one row per response with its attributes, attention totals, answer counts and shown order."""
         derived = named(
             baseline_answers=answer_count(self.design, BASELINE),
             push_answers=answer_count(self.design, PUSH),
             shown_order=shown_letters(self.design, "shown"),
         )
-        return self._distinct(self.responses.select(*self.key, *columns, *derived))
+        return self._distinct(self._with_attributes("base_attn", "push_attn", *derived))
 
     def scored(self) -> DataFrame:
         """Return the responses with their blocks scored, and only the columns that the analysis table needs."""
-        carried = set(self.analysis_table.columns)
-        attributes = [column for column in self.responses.columns if column in carried]
-        return score_blocks(self.responses.select(*self.key, *attributes, "shown", "ratings"), self.design)
+        return score_blocks(self._with_attributes("shown", "ratings"), self.design)
 
     def fact_table(self) -> DataFrame:
         """Return the analysis table: a row per participant, complete story and measured dimension."""
         facts = fact_rows(attributable_responses(self.scored(), self.key), self.design)
         return facts.selectExpr(*self.analysis_table.columns)
 
+    @cached_property
     def identities(self) -> DataFrame:
-        """Return one row per response with its participant id."""
-        return self.responses.select(*self.key, "participant_id").distinct()
+        """One row per response with its participant id. Only the screening columns are read for it, and only once."""
+        return cut_lineage(self.responses.select(*self.key, "participant_id").distinct())
 
     def set_aside(self) -> DataFrame:
         """Return the responses that the analysis table leaves out, with their ``id_problem``."""
-        return with_id_problem(self.identities(), self.key).where("id_problem IS NOT NULL")
+        return with_id_problem(self.identities, self.key).where("id_problem IS NOT NULL")
+
+    def _with_attributes(self, *columns: str | Column) -> DataFrame:
+        return self.responses.select(*self.key, "participant_id", *self.attributes, *columns)
 
     def _distinct(self, rows: DataFrame) -> DataFrame:
         return rows.dropDuplicates(list(self.key))

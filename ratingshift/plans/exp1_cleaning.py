@@ -16,6 +16,7 @@ from ratingshift.sources.schemas import EXP1_ARCHIVE
 from ratingshift.studies import EXP1, ORIGINAL_SAMPLE_BY_FIRST_CHARACTER, PET_ATTITUDE
 
 KEY = ("response_id",)
+ATTRIBUTES = ("site_id", "original_sample", "push_direction", "pas_sum", "knowledgeable", "experience_rate")
 
 # The extra header rows of an export fail this rule too.
 REQUIREMENTS = {"unfinished": f"{trimmed('finished')} = 'TRUE'"}
@@ -47,6 +48,6 @@ def clean(export: DataFrame, codebook: Codebook) -> CleanExport:
         push_attn=strict_attention_total(EXP1, PUSH),
         shown=shown_sequence(EXP1, codebook),
     )
-    decoded = decode_cells(described, flow_id_columns(export), codebook)
-    responses = decode_headers(map_text_columns(decoded, answer_text, leave=KEY), codebook)
-    return CleanExport(responses, EXP1, KEY, EXP1_ARCHIVE)
+    flow_columns = flow_id_columns(export)
+    decoded = map_text_columns(decode_cells(described, flow_columns, codebook), answer_text, leave=KEY)
+    return CleanExport(decode_headers(decoded, flow_columns, codebook), EXP1, KEY, ATTRIBUTES, EXP1_ARCHIVE)

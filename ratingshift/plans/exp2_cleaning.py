@@ -22,6 +22,7 @@ REPLACEMENT = "replacement"
 WAVE_TABLES = {FIRST: EXP2_EXPORT, REPLACEMENT: EXP2_REPLACEMENT}
 
 KEY = ("wave", "response_id")
+ATTRIBUTES = ("site_id", "agent", "push_direction", "experience", "knowledge")
 
 _ASSIGNED_STORY = f"{FAULTY_LETTER.lower()}_scenario"
 _ATTENTION_TOTALS = {
@@ -63,4 +64,4 @@ def clean(waves: Mapping[str, DataFrame], codebook: Codebook) -> CleanExport:
         **_ATTENTION_TOTALS,
         shown=shown_sequence(EXP2, codebook),
     )
-    return CleanExport(map_text_columns(described, answer_text, leave=KEY), EXP2, KEY, EXP2_ARCHIVE)
+    return CleanExport(map_text_columns(described, answer_text, leave=KEY), EXP2, KEY, ATTRIBUTES, EXP2_ARCHIVE)

@@ -136,7 +136,7 @@ def _account(raw: list[DataFrame], export: CleanExport, written: CleanedFiles) -
     """Gather one-row counts of several tables into a single row."""
     counts = [
         *(table.selectExpr("count(*) AS rows_read") for table in raw),
-        export.identities().selectExpr("count(*) AS responses_kept"),
+        export.identities.selectExpr("count(*) AS responses_kept"),
         written.quarantine.selectExpr("count(*) AS responses_set_aside"),
         written.facts.selectExpr(
             "count(DISTINCT participant_id) AS participants",

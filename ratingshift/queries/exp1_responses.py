@@ -17,9 +17,7 @@ from ratingshift.studies import EXP1, PET_ATTITUDE
 
 def exp1_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each finished response after cleaning: cohort, covariates, attention, answers left and order."""
-    attributes = ("participant_id", "site_id", "original_sample", "push_direction")
-    scores = ("pas_sum", "knowledgeable", "experience_rate", "base_attn", "push_attn")
-    return clean_exp1(spark, data_dir).overview([*attributes, *scores])
+    return clean_exp1(spark, data_dir).overview()
 
 
 def exp1_masked_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,7 @@ def merge_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exp2_clean_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each kept response after cleaning: conditions, covariates, attention, answers left and order."""
-    attributes = ("participant_id", "site_id", "agent", "push_direction")
-    return clean_exp2(spark, data_dir).overview([*attributes, "experience", "knowledge", "base_attn", "push_attn"])
+    return clean_exp2(spark, data_dir).overview()
 
 
 def exp2_masked_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from ratingshift.plans import jobs, sites
 from ratingshift.plans.exp2_analysis import Exp2Analysis
 from ratingshift.plans.inputs import clean_exp2
 from ratingshift.plans.reports import write_exp2_report
+from ratingshift.session import concurrently
 from ratingshift.sources.schemas import EXP2_ARCHIVE
-from ratingshift.sources.scratch import scratch_path
+from ratingshift.sources.scratch import cut_lineage, scratch_path
 from ratingshift.sources.tables import read_table
 from ratingshift.studies import AGENTS, EXP2
 
@@ -187,11 +188,11 @@ def participant_intercepts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_new_wave_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the subscale model on the archive and predict the new waves, to see whether the findings carry over."""
-    predicted = _analysis(spark, data_dir).subscale_model.predict(clean_exp2(spark, data_dir).fact_table())
-    return predicted.selectExpr(
-        *("participant_id", "scenario", "scenario_num", "measured_dimension"),
-        *("change_magnitude AS observed", "seen_before", "predicted"),
-    )
+    key = ("participant_id", "scenario", "scenario_num", "measured_dimension")
+    new_rows = clean_exp2(spark, data_dir).fact_table().selectExpr(*key, "agent", "change_magnitude AS observed")
+    archive = _analysis(spark, data_dir, reuse=True)
+    ready = concurrently(spark, {"model": lambda: archive.subscale_model, "rows": lambda: cut_lineage(new_rows)})
+    return ready["model"].predict(ready["rows"]).drop("agent")
 
 
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,10 @@ def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_rating_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ratings that scoring would silently lose, or would use although they are off the scale."""
-    findings = {
-        table.name: invalid_ratings(read_table(spark, data_dir, table).where(_IS_RESPONSE), design, ["response_id"])
-        for table, design in _EXPORTS
-    }
+    findings = {}
+    for table, design in _EXPORTS:
+        responses = read_table(spark, data_dir, table.needing("recorded_at")).where(_IS_RESPONSE)
+        findings[table.name] = invalid_ratings(responses, design, ["response_id"])
     return stack_labelled("source", findings)
 
 

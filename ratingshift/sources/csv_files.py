@@ -14,14 +14,15 @@ from ratingshift.functions.cells import MISSING, text
 from ratingshift.functions.sql import array, derive, quoted
 from ratingshift.operators.columns import map_text_columns
 
-ROWS_PER_FILE = 1_000_000
+CELLS_PER_FILE = 25_000_000
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a table to a new folder with its cells unchanged and all digits of its numbers."""
-    rows.write.options(**_DIALECT, nullValue=MISSING, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows_per_file = CELLS_PER_FILE // len(rows.columns)
+    rows.write.options(**_DIALECT, nullValue=MISSING, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

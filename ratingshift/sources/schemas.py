@@ -1,7 +1,7 @@
 """The declared columns of every input table, and the check of a file against them."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -25,21 +25,40 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A named input. Its ``optional`` columns decide no score and read as null where a file lacks them."""
+    """A named input.
+
+    Attributes:
+        name: What its file or folder is called.
+        schema: Its declared columns.
+        optional: The columns that decide no score. They read as null where a file lacks them.
+        open_ended: Whether a file's undeclared columns are read as well.
+    """
 
     name: str
     schema: StructType
     optional: frozenset[str] = frozenset()
+    open_ended: bool = False
 
     @property
     def columns(self) -> list[str]:
         """The declared column names."""
         return self.schema.fieldNames()
 
-    def check(self, found: StructType) -> None:
-        """Raise a ``SchemaError`` that names every needed column that is absent or has another type."""
-        self.check_names(found.fieldNames())
+    def needing(self, column: str) -> "Table":
+        """Return the table for a job that cannot do without one of its optional columns."""
+        return replace(self, optional=self.optional - {column})
+
+    def checked_schema(self, found: StructType) -> StructType:
+        """Return the schema to read a file with, given the columns that it has.
+
+        Raises:
+            SchemaError: Naming every needed column that is absent, or else every column that has another type.
+        """
         declared = {field.name: field.dataType for field in self.schema}
+        accounted_for = self.optional.union(found.fieldNames())
+        absent = [column for column in declared if column not in accounted_for]
+        if absent:
+            raise SchemaError(f"{self.name} lacks needed columns: {', '.join(absent)}")
         mistyped = [
             f"{field.name} is {field.dataType.simpleString()}, not {declared[field.name].simpleString()}"
             for field in found
@@ -47,13 +66,7 @@ class Table:
         ]
         if mistyped:
             raise SchemaError(f"{self.name} has columns of the wrong type: {'; '.join(mistyped)}")
-
-    def check_names(self, found: Iterable[str]) -> None:
-        """Raise a ``SchemaError`` that names every needed column that is absent."""
-        accounted_for = self.optional.union(found)
-        absent = [column for column in self.columns if column not in accounted_for]
-        if absent:
-            raise SchemaError(f"{self.name} lacks needed columns: {', '.join(absent)}")
+        return StructType([*self.schema, *(field for field in found if self.open_ended and field.name not in declared)])
 
 
 def _readable_as(found: DataType, declared: DataType) -> bool:
@@ -77,7 +90,7 @@ def _export(name: str, design: Design, needed: Iterable[str], optional: tuple[st
         *_text(*design.attention_columns(BASELINE), *design.attention_columns(PUSH)),
         *_text("push_direction", *needed, *design.order_columns, *optional),
     ]
-    return Table(name, StructType(fields), frozenset({"site_id", "recorded_at", *optional}))
+    return Table(name, StructType(fields), frozenset({"site_id", "recorded_at", *optional}), open_ended=True)
 
 
 def _codebook(name: str) -> Table:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingshift.functions.sql import quoted
+from ratingshift.functions.sql import derive, quoted
 from ratingshift.sources import files
 from ratingshift.sources.csv_files import read_codebook_csv, read_header, read_text_csv
 from ratingshift.sources.schemas import Table
@@ -12,7 +12,6 @@ HEADER_ALIASES = {
     "responseid": "response_id",
     "participantid": "participant_id",
     "startdate": "start_date",
-    "recordeddate": "recorded_at",
     "exclude": "exclude_flag",
     "name": "delta_name",
     "value": "delta",
@@ -36,29 +35,34 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
         FileNotFoundError: If the folder does not have it.
         SchemaError: If a needed column is absent or has another type.
     """
-    path = parquet_path(data_dir, table)
-    if not files.exists(spark, path):
-        if not files.exists(spark, csv_path(data_dir, table)):
-            raise FileNotFoundError(f"{data_dir} has neither {table.name}.parquet nor {table.name}.csv")
-        return _read_delivered_csv(spark, csv_path(data_dir, table), table)
-    table.check(read_undeclared(spark, data_dir, table).schema)
-    return spark.read.schema(table.schema).parquet(path)
+    found = read_undeclared(spark, data_dir, table)
+    schema = table.checked_schema(found.schema)
+    if files.exists(spark, parquet_path(data_dir, table)):
+        return spark.read.schema(schema).parquet(parquet_path(data_dir, table))
+    return found.to(schema)
 
 
 def read_undeclared(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a Parquet table with whatever columns it has."""
-    return spark.read.parquet(parquet_path(data_dir, table))
+    """Read a table with whatever columns it has."""
+    if files.exists(spark, parquet_path(data_dir, table)):
+        return spark.read.parquet(parquet_path(data_dir, table))
+    if files.exists(spark, csv_path(data_dir, table)):
+        return _read_delivered_csv(spark, csv_path(data_dir, table), table)
+    raise FileNotFoundError(f"{data_dir} has neither {table.name}.parquet nor {table.name}.csv")
 
 
 def _read_delivered_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Give the columns that the table declares their declared names and types, and leave the others as text."""
     if "line_no" in table.columns:
         return read_codebook_csv(spark, path)
     header = read_header(spark, path)
-    found = {HEADER_ALIASES.get(name.lower(), name.lower()): quoted(name) for name in header}
-    table.check_names(found)
-    return read_text_csv(spark, path, header).selectExpr(
-        *(
-            f"try_cast({found.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for field in table.schema
-        )
-    )
+    types = {field.name: field.dataType.simpleString() for field in table.schema}
+    declared = {name: known for name in header if (known := HEADER_ALIASES.get(name.lower(), name.lower())) in types}
+    rows = read_text_csv(spark, path, header).drop("filled_cells").toDF(*(declared.get(name, name) for name in header))
+    # An export's extra header rows put text into its optional typed columns. Elsewhere a bad value is an error.
+    casts = {
+        name: f"{'try_cast' if name in table.optional else 'cast'}({quoted(name)} AS {types[name]})"
+        for name in declared.values()
+        if types[name] != "string"
+    }
+    return derive(rows, **casts)

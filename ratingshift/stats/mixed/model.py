@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -136,9 +137,8 @@ class MixedModel:
 
         The prediction is null for a row with a level that its group's fit does not have.
         """
-        model = self.checkpointed()
         keys = [*self.by, self.spec.subject]
-        known = join_lookup(model._with_fit(rows), model.random_intercepts().select(*keys, "intercept"), keys, "left")
+        known = join_lookup(self._with_fit(rows), self.random_intercepts().select(*keys, "intercept"), keys, "left")
         return known.selectExpr(
             *map(quoted, rows.columns),
             "intercept IS NOT NULL AS seen_before",
@@ -157,13 +157,16 @@ class MixedModel:
                 raise ValueError(f"The model has no effect {':'.join(filter(None, (factor, within)))}")
         return self._entries("comparisons").where(f"{one_of('factor', factors)} AND given_factor <=> {literal(within)}")
 
+    @cached_property
+    def _parameters(self) -> DataFrame:
+        return cut_lineage(self._select(self.fits, "struct(participant_var, residual_var, cell_means) AS _fit"))
+
     def _with_fit(self, rows: DataFrame) -> DataFrame:
         """Give each row its group's variances and its fixed-effect prediction, ``cell_mean``."""
-        parameters = self._select(self.fits, "struct(participant_var, residual_var, cell_means) AS _fit")
         if self.by:
-            fitted = join_lookup(rows, parameters, self.by, "left")
+            fitted = join_lookup(rows, self._parameters, self.by, "left")
         else:
-            fitted = rows.withColumn("_fit", cut_lineage(parameters).scalar())
+            fitted = rows.withColumn("_fit", self._parameters.scalar())
         cell_mean = f"get(_fit.cell_means, {cell_index(self.levels)}) AS cell_mean"
         return fitted.selectExpr("* EXCEPT (_fit)", "_fit.participant_var", "_fit.residual_var", cell_mean)
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingshift.sources.schemas import Table
-from ratingshift.sources.tables import read_undeclared
+from ratingshift.sources.tables import parquet_path
 
 # Bounds the work of one micro-batch when a stream starts on a large backlog.
 BYTES_PER_BATCH = 256 * 1024**3
@@ -18,12 +18,12 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
     Raises:
         SchemaError: If the files that are already there lack a needed column or hold it with another type.
     """
-    table.check(read_undeclared(spark, data_dir, table).schema)
+    schema = table.checked_schema(spark.read.parquet(parquet_path(data_dir, table)).schema)
     # The file source wants a folder or a pattern, and a pattern also matches a table that is a single file.
     pattern = f"{data_dir}/{{{table.name}.parquet}}"
     # By default a file would be skipped if it is a week older than the newest one seen.
     reader = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
-    return reader.schema(table.schema).parquet(pattern)
+    return reader.schema(schema).parquet(pattern)
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -118,7 +118,7 @@ def test_the_first_line_of_a_flow_id_wins_even_if_blank(spark, monkeypatch):
 
 def test_decoded_headers_never_collide(spark):
     rows = spark.createDataFrame([], "id INT, f1 INT, f2 INT, f3 INT, f4 INT")
-    renamed = flow.decode_headers(rows, {"f1": "branch", "f2": "Branch", "f3": "ID", "f4": None})
+    renamed = flow.decode_headers(rows, rows.columns, {"f1": "branch", "f2": "Branch", "f3": "ID", "f4": None})
     assert renamed.columns == ["id", "branch", "f2", "f3", "f4"]
 
 

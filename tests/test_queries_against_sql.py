@@ -2,7 +2,11 @@
 
 import pytest
 
+from ratingshift.operators.flow import codebook_entries
+from ratingshift.operators.reshape import stack_labelled
 from ratingshift.queries import sql
+from ratingshift.sources.schemas import EXP1_CODEBOOK, EXP2_CODEBOOK
+from ratingshift.sources.tables import read_table
 from tests.catalog import QUERIES, WITH_SQL
 from tests.compare import assert_matches_sql
 
@@ -16,6 +20,7 @@ def test_query_matches_its_sql(spark, data_dir, name):
     "name",
     [
         "clean_both_experiments",
+        "exp2_baseline_chart",
         "factor_level_codes",
         "replacement_wave_upsert",
         "response_dispositions",
@@ -24,3 +29,9 @@ def test_query_matches_its_sql(spark, data_dir, name):
 )
 def test_large_table_paths_give_the_same_rows(spark, small_dir, as_if_huge, name):
     assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, sql.statement(name))
+
+
+def test_codebook_entries_match_their_sql(spark, data_dir):
+    tables = {1: EXP1_CODEBOOK, 2: EXP2_CODEBOOK}
+    entries = {number: codebook_entries(read_table(spark, data_dir, table)) for number, table in tables.items()}
+    assert_matches_sql(stack_labelled("experiment", entries), data_dir, sql.statement("flow_meanings"))

@@ -55,11 +55,15 @@ def test_codebook_saved_by_a_spreadsheet(spark, tmp_path):
 def test_delivered_csv_files_give_the_same_analysis_table(spark, small_dir, tmp_path):
     export = sql_frame(small_dir, "exp1_export").astype({"site_id": "Int64"}).rename(columns=str.upper)
     delivered = export.rename(columns={"PARTICIPANT_ID": "ParticipantID", "START_DATE": "StartDate"})
-    delivered.assign(**{"Duration (in sec.)": "60"}).to_csv(tmp_path / "exp1_export.csv", index=False)
-    codebook = sql_frame(small_dir, "exp1_codebook").set_index("line_no").sort_index()
-    codebook.to_csv(tmp_path / "exp1_codebook.csv", index=False)
+    delivered[["Duration (in sec.)", "FL_9_DO"]] = [" 60", "FL_9"]
+    delivered.to_csv(tmp_path / "exp1_export.csv", index=False)
+    codebook = sql_frame(small_dir, "exp1_codebook").set_index("line_no").sort_index().to_csv(index=False)
+    (tmp_path / "exp1_codebook.csv").write_text(f"{codebook}FL_9_DO,scenario\nFL_9,extra")
+
     facts = exp1_responses.exp1_fact_table(spark, str(tmp_path))
     assert_matches_sql(facts, small_dir, sql.statement("exp1_fact_table"))
+    undeclared = exp1_responses.exp1_masked_wide_table(spark, str(tmp_path)).select("`Duration (in sec.)`", "scenario")
+    assert undeclared.distinct().collect() == [("60", "extra")]
 
 
 def test_absent_and_mistyped_columns_are_named(spark, small_dir, tmp_path):
