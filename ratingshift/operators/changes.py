@@ -43,7 +43,7 @@ def change_scores(responses: DataFrame, design: Design, keep_lost_baselines: boo
     candidates = array(struct(**{name: literal(value) for name, value in pair._asdict().items()}) for pair in pairs)
     stories = derive(
         responses.selectExpr("*", f"inline({candidates})"),
-        baseline_scores="scored[baseline_block]",
+        baseline_scores="get(scored, baseline_block)",
         push_scores="scored[push_block]",
     ).where(f"push_scores IS NOT NULL AND {wanted}")
     letters = array(literal(subscale.letter) for subscale in design.subscales)

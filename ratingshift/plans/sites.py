@@ -47,6 +47,6 @@ def additive_models(facts: DataFrame) -> DataFrame:
     fits = fit_mixed_model(at_known_sites(facts), spec, SITE).fits
     return fits.where(f"n_participants >= {FEWEST_PARTICIPANTS}").selectExpr(
         *(*SITE, "n_rows", "n_participants", "participant_var", "residual_var"),
-        f"bigint(n_levels[{spec.factors.index('agent')}] - 1) AS agent_df",
+        f"bigint(array_size(levels[{spec.factors.index('agent')}]) - 1) AS agent_df",
         "get(filter(effects, entry -> entry.effect = 'agent'), 0).chisq AS agent_chisq",
     )

@@ -8,6 +8,7 @@ import numpy as np
 
 INTERCEPT = "intercept"
 
+Cell = tuple[str, ...]
 Levels = Mapping[str, Sequence[str]]
 
 
@@ -27,7 +28,7 @@ class ModelSpec:
 
 
 def level_grid(levels: Levels) -> list[dict[str, str]]:
-    """List every combination of levels, with the last factor changing fastest. Its index numbers a *cell*."""
+    """List every combination of levels, with the last factor changing fastest."""
     return [dict(zip(levels, combination, strict=True)) for combination in product(*levels.values())]
 
 

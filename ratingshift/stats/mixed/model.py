@@ -15,8 +15,8 @@ from ratingshift.functions.sql import derive, literal, named, one_of, quoted
 from ratingshift.functions.studentized_range import tukey_p_value
 from ratingshift.operators.joins import join_lookup
 from ratingshift.sources.scratch import cut_lineage
-from ratingshift.stats.mixed.coding import Levels, ModelSpec
-from ratingshift.stats.mixed.moments import cell_index, factor_levels, group_moments
+from ratingshift.stats.mixed.coding import Cell, ModelSpec
+from ratingshift.stats.mixed.moments import group_moments, occupied_cells
 from ratingshift.stats.mixed.summary import DEVIANCES_SCHEMA, SUMMARY_SCHEMA, Group
 
 _FIT_STATISTICS = ("n_rows", "n_participants", "participant_var", "residual_var", "reml_criterion")
@@ -32,14 +32,14 @@ class MixedModel:
     Attributes:
         spec: The model's terms.
         by: The columns that identify a group.
-        levels: Each factor's levels over all groups. A group's own fit codes only those that it has.
+        cells: The combinations of levels over all groups. A group's own fit codes only the levels that it has.
         observations: The rows that are complete in the model's columns.
         fits: One row per group, with its sufficient statistics and the fields of ``SUMMARY_SCHEMA``.
     """
 
     spec: ModelSpec
     by: tuple[str, ...]
-    levels: Levels
+    cells: Sequence[Cell]
     observations: DataFrame
     fits: DataFrame
 
@@ -102,7 +102,7 @@ class MixedModel:
         Both are refitted by maximum likelihood from the same sufficient statistics.
         """
         specs = [replace(self.spec, interactions=()), replace(self.spec, interactions=((first, second),))]
-        deviances = _for_each_group(lambda group: group.deviances(specs), DEVIANCES_SCHEMA, self.levels)
+        deviances = _for_each_group(lambda group: group.deviances(specs), DEVIANCES_SCHEMA, self.spec, self.cells)
         variants = self.fits.withColumn("variants", deviances).selectExpr("*", "posexplode(variants) AS (step, own)")
         compared = derive(
             variants,
@@ -159,7 +159,7 @@ class MixedModel:
 
     @cached_property
     def _parameters(self) -> DataFrame:
-        return cut_lineage(self._select(self.fits, "struct(participant_var, residual_var, cell_means) AS _fit"))
+        return cut_lineage(self._select(self.fits, "struct(levels, cell_means, participant_var, residual_var) AS _fit"))
 
     def _with_fit(self, rows: DataFrame) -> DataFrame:
         """Give each row its group's variances and its fixed-effect prediction, ``cell_mean``."""
@@ -167,7 +167,12 @@ class MixedModel:
             fitted = join_lookup(rows, self._parameters, self.by, "left")
         else:
             fitted = rows.withColumn("_fit", self._parameters.scalar())
-        cell_mean = f"get(_fit.cell_means, {cell_index(self.levels)}) AS cell_mean"
+        index = "0"
+        for number, factor in enumerate(self.spec.factors):
+            levels = f"_fit.levels[{number}]"
+            position = f"nullif(array_position({levels}, string({quoted(factor)})), 0)"
+            index = f"({index}) * array_size({levels}) + {position} - 1"
+        cell_mean = f"get(_fit.cell_means, int({index})) AS cell_mean"
         return fitted.selectExpr("* EXCEPT (_fit)", "_fit.participant_var", "_fit.residual_var", cell_mean)
 
     def _marginal_residuals(self) -> DataFrame:
@@ -190,21 +195,21 @@ def fit_mixed_model(
 ) -> MixedModel:
     """Fit a model to each group's rows that are complete in its columns.
 
-    Only the factors' levels are read at once. If ``rows`` are costly to compute, ``levels_from`` can name a
-    cheaper table that has at least the same levels.
+    Only the combinations of levels are read at once. If ``rows`` are costly to compute, ``levels_from`` can name
+    a cheaper table that has at least the same combinations.
     """
     columns = [spec.subject, *spec.factors, spec.response]
     observations = rows.select(*by, *columns).dropna(subset=columns)
-    levels = factor_levels(observations if levels_from is None else levels_from, spec.factors)
-    summary = _for_each_group(lambda group: group.summary(spec), SUMMARY_SCHEMA, levels)
-    fits = group_moments(observations, spec, levels, by).withColumn("_fit", summary)
-    return MixedModel(spec, tuple(by), levels, observations, fits.selectExpr("* EXCEPT (_fit)", "_fit.*"))
+    cells = occupied_cells(observations if levels_from is None else levels_from, spec.factors)
+    summary = _for_each_group(lambda group: group.summary(spec), SUMMARY_SCHEMA, spec, cells)
+    fits = group_moments(observations, spec, cells, by).withColumn("_fit", summary)
+    return MixedModel(spec, tuple(by), cells, observations, fits.selectExpr("* EXCEPT (_fit)", "_fit.*"))
 
 
-def _for_each_group(compute: Callable[[Group], object], schema: str, levels: Levels) -> Column:
+def _for_each_group(compute: Callable[[Group], object], schema: str, spec: ModelSpec, cells: Sequence[Cell]) -> Column:
     def over_batch(size_moments: pa.Array, cell_moments: pa.Array) -> pa.Array:
         groups = (
-            Group(of_size.values.to_numpy(), of_cell.values.to_numpy(), levels)
+            Group(of_size.values.to_numpy(), of_cell.values.to_numpy(), spec.factors, cells)
             for of_size, of_cell in zip(size_moments, cell_moments, strict=True)
         )
         return pa.array([compute(group) for group in groups], arrow_type)

@@ -1,46 +1,41 @@
-"""The two aggregations that reduce a mixed model's observations to sufficient statistics.
+"""The aggregations that reduce a mixed model's observations to sufficient statistics.
 
-The first reduces each subject to their row count in every cell of the design and their mean response. The second
-sums the cross-products of those per number of rows that a subject has. Both combine on the map side into
-buffers of fixed width, so neither a dominant group nor a dominant subject lands on one task.
+A *cell* is a combination of factor levels. First each subject is reduced to their row count in every cell and
+their mean response. Then the cross-products of those are summed per number of rows that a subject has. Every step
+combines on the map side, so neither a dominant group nor a dominant subject lands on one task.
 """
 
-import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ratingshift.functions.sql import array, derive, level_position, named, quoted
-from ratingshift.stats.mixed.coding import Levels, ModelSpec
+from ratingshift.functions.sql import array, derive, literal, named, quoted
+from ratingshift.stats.mixed.coding import Cell, ModelSpec
 
-MOST_CELLS = 1024
+MOST_CELLS = 4096
 
+# Up to this many cells get an aggregate each, which compiles to the fastest code. More are summed as vectors.
+UNROLLED_CELLS = 128
 
-def factor_levels(rows: DataFrame, factors: Sequence[str]) -> Levels:
-    """List each factor's levels as text, sorted by code point.
+
+def occupied_cells(rows: DataFrame, factors: Sequence[str]) -> list[Cell]:
+    """List the combinations of levels that occur, as text and in order.
 
     Raises:
-        ValueError: If they make more than ``MOST_CELLS`` combinations, as when an id is taken for a factor.
+        ValueError: If there are more than ``MOST_CELLS``, as when an id is taken for a factor.
     """
-    if not factors:
-        return {}
     labels = rows.selectExpr(*(f"string({quoted(factor)}) AS {quoted(factor)}" for factor in factors))
     cells = labels.dropna().distinct().take(MOST_CELLS + 1)
-    levels = {factor: sorted({cell[index] for cell in cells}) for index, factor in enumerate(factors)}
-    if _cell_count(levels) > MOST_CELLS:
-        raise ValueError(f"The levels of {', '.join(factors)} make more than {MOST_CELLS} combinations")
-    return levels
-
+    if len(cells) > MOST_CELLS:
+        raise ValueError(f"The levels of {', '.join(factors)} occur in more than {MOST_CELLS} combinations")
+    return sorted(map(tuple, cells))
 
-def cell_index(levels: Levels) -> str:
-    """Return a row's index in ``level_grid(levels)``, or null if one of its levels is not listed."""
-    index = "0"
-    for factor, listed in levels.items():
-        index = f"({index}) * {len(listed)} + {level_position(f'string({quoted(factor)})', listed, start=0)}"
-    return index
 
-
-def group_moments(rows: DataFrame, spec: ModelSpec, levels: Levels, by: Sequence[str]) -> DataFrame:
+def group_moments(rows: DataFrame, spec: ModelSpec, cells: Sequence[Cell], by: Sequence[str]) -> DataFrame:
     """Return one row per group with ``n_rows``, ``n_participants`` and two matrices, flattened row by row.
 
     ``size_moments`` has a row per subject size: that size, the number of such subjects, the mean and variance of
@@ -48,39 +43,80 @@ def group_moments(rows: DataFrame, spec: ModelSpec, levels: Levels, by: Sequence
     two, then sums over the cell's observations of the deviation from the subject's mean, of the subject's mean,
     and of the subject's row count in each cell.
     """
-    cells = range(max(_cell_count(levels), 1))
-    observations = derive(rows, _cell=cell_index(levels), _response=f"double({quoted(spec.response)})")
-    subjects = observations.groupBy(*by, spec.subject).agg(
-        *named(
-            size="count(*)",
-            mean="avg(_response)",
-            squares="count(*) * var_pop(_response)",
-            counts=array(f"sum(IF(_cell = {cell}, 1D, 0D))" for cell in cells),
-            sums=array(f"sum(IF(_cell = {cell}, _response, 0D))" for cell in cells),
-        )
+    width = max(len(cells), 1)
+    observations = derive(
+        rows,
+        _cell=_cell_index(spec.factors, {cell: index for index, cell in enumerate(cells)}),
+        _response=f"double({quoted(spec.response)})",
     )
+    subjects = _subjects(observations, [*by, spec.subject], width)
 
     # A subject adds to the matrix row of each cell that they have, and to a row without a cell for their size.
-    shares = subjects.selectExpr("*", f"explode({array([*map(str, cells), 'NULL'])}) AS cell")
-    of_size = ["size", "count(*)", "avg(mean)", "var_pop(mean)", "sum(squares)"]
-    of_cell = ["size", "cell", "sum(sums[cell] - counts[cell] * mean)", "sum(counts[cell] * mean)"]
-    of_cell += [f"sum(counts[cell] * counts[{other}])" for other in cells]
+    shares = subjects.selectExpr("*", f"explode(array_append(sequence(0, {width - 1}), int(NULL))) AS cell")
     matrix_rows = (
-        shares.where("cell IS NULL OR counts[cell] > 0")
+        derive(shares, n="get(counts, cell)")
+        .where("cell IS NULL OR n > 0")
         .groupBy(*by, "size", "cell")
-        .agg(*named(subjects="IF(cell IS NULL, count(*), 0)", of_size=array(of_size), of_cell=array(of_cell)))
+        .agg(
+            *named(
+                subjects="IF(cell IS NULL, count(*), 0)",
+                of_size="array(size, count(*), avg(mean), var_pop(mean), sum(squares))",
+                of_cell="array(size, cell, sum(get(sums, cell) - n * mean), sum(n * mean))",
+            ),
+            _cross_products(width).alias("products"),
+        )
     )
-
     groups = matrix_rows.groupBy(*by).agg(
         *named(
             n_rows="sum(size * subjects)",
             n_participants="sum(subjects)",
             size_moments="flatten(sort_array(collect_list(IF(cell IS NULL, of_size, NULL))))",
-            cell_moments="flatten(sort_array(collect_list(IF(cell IS NULL, NULL, of_cell))))",
+            cell_moments="flatten(sort_array(collect_list(IF(cell IS NULL, NULL, concat(of_cell, products)))))",
         )
     )
     return groups.where("n_rows > 0")
 
 
-def _cell_count(levels: Levels) -> int:
-    return math.prod(map(len, levels.values()))
+def _cell_index(factors: Sequence[str], indexes: Mapping[Cell, int]) -> str:
+    """Find a row's cell by branching on one factor after the other."""
+    if len(indexes) <= 1:
+        return str(next(iter(indexes.values()), 0))
+    branches: dict[str, dict[Cell, int]] = defaultdict(dict)
+    for cell, index in indexes.items():
+        branches[cell[0]][cell[1:]] = index
+    cases = (f"WHEN {literal(level)} THEN {_cell_index(factors[1:], rest)}" for level, rest in branches.items())
+    return f"CASE string({quoted(factors[0])}) {' '.join(cases)} END"
+
+
+def _subjects(observations: DataFrame, key: Sequence[str], width: int) -> DataFrame:
+    """Reduce each subject to their ``size``, ``mean`` and ``squares``, and their ``counts`` and ``sums`` per cell."""
+    moments = named(size="count(*)", mean="avg(_response)", squares="count(*) * var_pop(_response)")
+    if width <= UNROLLED_CELLS:
+        per_cell = named(
+            counts=array(f"sum(IF(_cell = {cell}, 1D, 0D))" for cell in range(width)),
+            sums=array(f"sum(IF(_cell = {cell}, _response, 0D))" for cell in range(width)),
+        )
+        return observations.groupBy(*key).agg(*moments, *per_cell)
+
+    in_cells = observations.groupBy(*key, "_cell").agg(*moments)
+    subjects = in_cells.groupBy(*key).agg(
+        *named(
+            parts="map_from_entries(collect_list(struct(_cell, struct(size, mean))))",
+            size="sum(size)",
+            mean="sum(size * mean) / sum(size)",
+            squares="sum(squares)",
+        )
+    )
+    return derive(
+        subjects,
+        squares="aggregate(map_values(parts), squares, (total, part) -> total + part.size * pow(part.mean - mean, 2))",
+        counts=f"transform(sequence(0, {width - 1}), cell -> coalesce(parts[cell].size, 0D))",
+        sums=f"transform(sequence(0, {width - 1}), cell -> coalesce(parts[cell].size * parts[cell].mean, 0D))",
+    )
+
+
+def _cross_products(width: int) -> Column:
+    """Sum the subjects' ``counts``, each weighted by their count ``n`` in the row's cell."""
+    if width <= UNROLLED_CELLS:
+        return F.expr(array(f"sum(n * counts[{other}])" for other in range(width)))
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col("counts")), F.expr("coalesce(n, 1D)")))

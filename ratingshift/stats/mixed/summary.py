@@ -5,14 +5,15 @@ from itertools import combinations
 
 import numpy as np
 
-from ratingshift.stats.mixed.coding import Levels, ModelSpec, SumCoding, level_grid
+from ratingshift.stats.mixed.coding import Cell, ModelSpec, SumCoding, level_grid
 from ratingshift.stats.mixed.likelihood import Fit, Strata, kenward_roger, maximise, quadratic_forms, satterthwaite_df
 
 # Marginal means of larger fits get model-based standard errors and infinite degrees of freedom.
 KENWARD_ROGER_ROWS = 3000
 
+# ``levels`` lists those of each factor, and ``cell_means`` holds the prediction for each entry of their grid.
 SUMMARY_SCHEMA = """struct<
-    n_levels: array<int>,
+    levels: array<array<string>>,
     participant_var: double,
     residual_var: double,
     reml_criterion: double,
@@ -30,10 +31,11 @@ DEVIANCES_SCHEMA = "array<struct<npar: bigint, deviance: double>>"
 class Group:
     """The statistics of one group, as ``moments.group_moments`` lays them out, for the cells that it has."""
 
-    def __init__(self, size_moments: np.ndarray, cell_moments: np.ndarray, all_levels: Levels) -> None:
-        self._grid = level_grid(all_levels)
+    def __init__(
+        self, size_moments: np.ndarray, cell_moments: np.ndarray, factors: Sequence[str], cells: Sequence[Cell]
+    ) -> None:
         sizes, subjects, means, variances, within_squares = size_moments.reshape(-1, 5).T
-        cell_rows = cell_moments.reshape(-1, 4 + len(self._grid))
+        cell_rows = cell_moments.reshape(-1, 4 + len(cells))
         size, cell, deviations, weighted_means = cell_rows[:, :4].T
         present, row = np.unique(cell.astype(int), return_inverse=True)
         stratum, together = np.searchsorted(sizes, size), cell_rows[:, 4 + present] / size[:, None]
@@ -50,24 +52,23 @@ class Group:
 
         dimensions = np.r_[(sizes - 1) @ subjects, subjects]
         self._strata = Strata(np.r_[0, sizes], dimensions, np.concatenate([[within], between]), centre)
-        self._cells = [self._grid[index] for index in present]
-        self._levels = {factor: sorted({cell[factor] for cell in self._cells}) for factor in all_levels}
+        self._cells = [dict(zip(factors, cells[index], strict=True)) for index in present]
+        self._levels = {factor: sorted({cell[factor] for cell in self._cells}) for factor in factors}
 
     def summary(self, spec: ModelSpec) -> dict:
-        """Fit by REML and return a value of ``SUMMARY_SCHEMA``. If there is no fit, only ``n_levels`` is set."""
+        """Fit by REML and return a value of ``SUMMARY_SCHEMA``. If there is no fit, only ``levels`` is set."""
         coding = SumCoding(spec, self._levels)
-        n_levels = [len(levels) for levels in self._levels.values()]
+        levels = list(self._levels.values())
         fit = self._fit(coding, restricted=True)
         if fit is None:
-            return {"n_levels": n_levels}
-        known = [all(level in self._levels[factor] for factor, level in cell.items()) for cell in self._grid]
+            return {"levels": levels}
         errors, df = np.sqrt(np.diag(fit.covariance)), satterthwaite_df(fit, np.eye(len(fit.estimates)))
         return {
-            "n_levels": n_levels,
+            "levels": levels,
             "participant_var": fit.subject_var,
             "residual_var": fit.residual_var,
             "reml_criterion": fit.criterion,
-            "cell_means": np.where(known, coding.rows(self._grid) @ fit.estimates, None).tolist(),
+            "cell_means": coding.rows(level_grid(self._levels)) @ fit.estimates,
             "terms": list(zip(coding.term_names, fit.estimates, errors, df, fit.covariance, strict=True)),
             "effects": _wald_statistics(fit, coding),
             "comparisons": _comparisons(fit, coding, spec),

@@ -7,6 +7,7 @@ import pytest
 
 from ratingshift.operators import joins, ranks
 from ratingshift.session import build_session
+from ratingshift.stats.mixed import moments
 
 
 @pytest.fixture(scope="session")
@@ -43,11 +44,12 @@ def data_dir(request):
 
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
-    """Make small tables take the paths that are meant for tables too large to broadcast or to sort in one task."""
+    """Make small tables take the paths that are meant for very large tables and very wide designs."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(joins, "HOT_KEYS", 5)
     monkeypatch.setattr(ranks, "WINDOW_ROWS", 2)
+    monkeypatch.setattr(moments, "UNROLLED_CELLS", 0)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -100,7 +100,7 @@ def test_no_residual_variation_gives_no_fit(spark, subjects):
 def test_a_rank_deficient_design_gives_no_fit(spark):
     rows = long_scores(spark, SIX_SUBJECTS).selectExpr("*", "upper(condition) AS copy")
     model = fit_mixed_model(rows, ModelSpec("score", ("condition", "copy")))
-    assert model.fits.select("n_rows", "n_participants", "n_levels", "residual_var").first() == (18, 6, [3, 3], None)
+    assert model.fits.select("n_rows", "n_participants", "residual_var").collect() == [(18, 6, None)]
     assert model.interaction_test("condition", "copy").isEmpty()
 
 
@@ -126,6 +126,13 @@ def test_prediction_for_known_and_new_participants_and_levels(spark):
     assert_same_rows(model.predict(new), expected)
 
 
+def test_sites_with_levels_of_their_own_do_not_affect_each_other(spark):
+    copies = long_scores(spark, SIX_SUBJECTS).selectExpr("*", "explode(sequence(1, 400)) AS site")
+    rows = copies.selectExpr("site", "participant_id", "concat(site, condition) AS condition", "score * site AS score")
+    fits = fit_mixed_model(rows, BY_CONDITION, ["site"]).fits
+    assert_same_rows(fits.select("site", "participant_var"), [(site, 1.4 * site**2) for site in range(1, 401)])
+
+
 def test_an_id_is_refused_as_a_factor(spark, monkeypatch):
     monkeypatch.setattr(moments, "MOST_CELLS", 5)
     with pytest.raises(ValueError, match="participant_id"):
