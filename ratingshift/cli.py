@@ -1,4 +1,4 @@
-"""The command line: clean exports, write reports, merge a replacement wave, and follow fieldwork."""
+"""The command line: clean exports, write reports, merge a replacement wave, follow fieldwork, or run a query."""
 
 import argparse
 import sys
@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 
 from ratingshift.plans import jobs
 from ratingshift.plans.reports import write_exp1_report, write_exp2_report
+from ratingshift.queries.catalog import QUERIES
 from ratingshift.session import build_session
+from ratingshift.sources.csv_files import write_csv
 from ratingshift.sources.schemas import EXP1_ARCHIVE, EXP2_ARCHIVE, ROBOT_STUDY, SchemaError
 from ratingshift.sources.tables import read_table
-from ratingshift.sources.versions import current_version, find_version
+from ratingshift.sources.versions import current_version, find_version, new_version
 from ratingshift.streaming import fieldwork
 
 STREAMS = {
@@ -41,14 +43,14 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report_exp1(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write every result table of experiment 1, from a data folder or from the output of clean."""
-    facts = read_table(spark, find_version(spark, options.input) or options.input, EXP1_ARCHIVE)
+    facts = read_table(spark, _data_folder(spark, options), EXP1_ARCHIVE)
     write_exp1_report(facts, read_table(spark, options.robots or options.input, ROBOT_STUDY), options.output)
     print(current_version(spark, options.output))
 
 
 def _report_exp2(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write every result table of experiment 2, from a data folder or from the output of clean."""
-    facts = read_table(spark, find_version(spark, options.input) or options.input, EXP2_ARCHIVE)
+    facts = read_table(spark, _data_folder(spark, options), EXP2_ARCHIVE)
     write_exp2_report(facts, options.output, options.by_site, options.corrected_baseline)
     print(current_version(spark, options.output))
 
@@ -70,6 +72,19 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     STREAMS[options.table](spark, options.input).start(options.output, options.every).awaitTermination()
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the result of one ready-made query as CSV."""
+    result = QUERIES[options.name](spark, _data_folder(spark, options))
+    with new_version(spark, options.output) as version:
+        write_csv(result, f"{version}/{options.name}.csv")
+    print(version)
+
+
+def _data_folder(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Take the input as it is or, if it is the output of an earlier command, that output's current version."""
+    return find_version(spark, options.input) or options.input
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratingshift", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -91,4 +106,5 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream)
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
+    add("query", _query).add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     return parser

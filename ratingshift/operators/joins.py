@@ -36,14 +36,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     measured = measure(lookup)
     if measured.bytes <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(measured.table), keys, how)
+    # The hint keeps Spark from broadcasting after all, on an estimate that the measurement has just refuted.
+    shuffled = measured.table.hint("merge")
     fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
     hot = _hot_fingerprints(rows, fingerprint)
     if not hot:
-        return join_null_safe(rows, measured.table, keys, how)
+        return join_null_safe(rows, shuffled, keys, how)
     lanes = f"IF({fingerprint} IN ({', '.join(f'{value}L' for value in hot)}), {LANES}, 1)"
     # A retried task reads the same partition and so picks the same lane, which a random salt would not.
     spread = derive(rows, _lane=f"pmod(spark_partition_id(), {lanes})")
-    copied = measured.table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
+    copied = shuffled.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
     return join_null_safe(spread, copied, [*keys, "_lane"], how).drop("_lane")
 
 

@@ -10,11 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ratingshift.functions.sql import derive, literal, named, over, quoted
-from ratingshift.operators.joins import join_lookup, join_null_safe
+from ratingshift.operators.joins import join_lookup
+from ratingshift.operators.reshape import union_all
 from ratingshift.sources.scratch import Measured, cut_lineage, measure
 
 WINDOW_ROWS = 1_000_000
 
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 class Ranking(NamedTuple):
     """The ascending order of ``value`` within each group of the ``by`` columns."""
@@ -39,9 +43,14 @@ def running_counts(counts: DataFrame, value: str, by: Sequence[str] = (), count:
     sliced = cut_lineage(derive(measured.table.repartitionByRange(*by, value), _slice="spark_partition_id()"))
     slice_key = [*by, "_slice"]
     slices = _accumulate(sliced.groupBy(*slice_key).agg(*named(_size=f"sum({count})")), "_slice", by, "_size")
-    offsets = slices.drop("_size").withColumnRenamed("below", "_offset")
-    within = _accumulate(sliced, value, slice_key, count).drop("total")
-    return derive(join_null_safe(within, offsets, slice_key), below="below + _offset").drop("_slice", "_offset")
+    # What lies before a slice reaches its window as one extra row, which spares the values a join.
+    offsets = slices.select(*slice_key, *named(_offset="below", total="total"))
+    rows = union_all([derive(sliced, _count=count), offsets])
+    so_far, whole = (over(slice_key, value, frame) for frame in (_SO_FAR, _WHOLE))
+    accumulated = derive(
+        rows, below=f"max(_offset) {whole} + sum(_count) {so_far} - _count", total=f"max(total) {whole}"
+    )
+    return accumulated.where("_offset IS NULL").drop("_slice", "_count", "_offset")
 
 
 def with_average_ranks(rows: DataFrame, rankings: Mapping[str, Ranking], count: str = "1") -> DataFrame:
@@ -62,7 +71,7 @@ def with_average_ranks(rows: DataFrame, rankings: Mapping[str, Ranking], count:
 
 def exact_quantiles(rows: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Return, per group, ``n_rows`` and a column per share: the linearly interpolated quantile of ``value``."""
-    counts = rows.where(f"{quoted(value)} IS NOT NULL").groupBy(*by, value).agg(*named(_ties="count(*)"))
+    counts = rows.groupBy(*by, value).agg(*named(_ties=f"count({quoted(value)})"))
 
     def sorted_value(index: str) -> str:
         return f"max(IF({index} >= below AND {index} < below + _ties, {quoted(value)}, NULL))"
@@ -84,8 +93,5 @@ def _groups_fit_one_task(measured: Measured, by: Sequence[str]) -> bool:
 
 
 def _accumulate(rows: DataFrame, order: str, by: Sequence[str], count: str) -> DataFrame:
-    return derive(
-        rows,
-        below=f"sum({count}) {over(by, order, 'ROWS UNBOUNDED PRECEDING')} - {count}",
-        total=f"sum({count}) {over(by, order, 'ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}",
-    )
+    so_far, whole = (over(by, order, frame) for frame in (_SO_FAR, _WHOLE))
+    return derive(rows, below=f"sum({count}) {so_far} - {count}", total=f"sum({count}) {whole}")

@@ -74,7 +74,8 @@ def participant_profile(
 ) -> DataFrame:
     """Give each participant's distinct covariates the rounded means of all their story totals.
 
-    Both sides are reduced to participants before they meet, so the join multiplies nothing.
+    Both sides are reduced to participants before they meet, so the join multiplies nothing. Both grow with the
+    data, so neither is broadcast.
 
     Args:
         totals: Story totals.
@@ -89,7 +90,7 @@ def participant_profile(
         sums = totals.groupBy(*keys).agg(*named(n_rows="count(*)", **{total: strict_sum(total) for total in TOTALS}))
     means = derive(sums, **{total: rounded(f"{total} / n_rows") for total in TOTALS})
     described = [column for column in covariates.columns if column not in keys]
-    return join_null_safe(means, covariates.distinct(), keys).select(
+    return join_null_safe(means, covariates.distinct().hint("merge"), keys).select(
         *keys, *([condition] if condition else []), *described, *named(n_stories="n_rows"), *TOTALS
     )
 

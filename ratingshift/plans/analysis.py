@@ -1,8 +1,8 @@
 """What the analyses of both experiments have in common."""
 
-import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from functools import wraps
 from typing import ClassVar, TypeVar
 
@@ -51,18 +51,21 @@ class Analysis(ABC):
         self.facts = facts
         self.by = tuple(by)
         self._reuse = reuse
-        self._intermediates: dict[Callable, object] = {}
-        self._locks: dict[Callable, threading.Lock] = {}
+        self._intermediates: dict[Callable, Future] = {}
 
     def share(self, build: Callable[["Analysis"], Intermediate]) -> Intermediate:
-        """Return an intermediate result, building it on first use."""
-        with self._locks.setdefault(build, threading.Lock()):
-            if build not in self._intermediates:
+        """Return an intermediate result. The first caller builds it; the others wait and share its result or error."""
+        own = Future()
+        if self._intermediates.setdefault(build, own) is own:
+            try:
                 result = build(self)
                 if self._reuse:
                     result = cut_lineage(result) if isinstance(result, DataFrame) else result.checkpointed()
-                self._intermediates[build] = result
-        return self._intermediates[build]
+                own.set_result(result)
+            except BaseException as error:
+                own.set_exception(error)
+                raise
+        return self._intermediates[build].result()
 
     @property
     def changes(self) -> DataFrame:

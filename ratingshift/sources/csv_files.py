@@ -19,9 +19,9 @@ CELLS_PER_FILE = 25_000_000
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, cells_per_file: int = CELLS_PER_FILE) -> None:
     """Write a table to a new folder with its cells unchanged and all digits of its numbers."""
-    rows_per_file = CELLS_PER_FILE // len(rows.columns)
+    rows_per_file = cells_per_file // len(rows.columns)
     rows.write.options(**_DIALECT, nullValue=MISSING, maxRecordsPerFile=rows_per_file).csv(path)
 
 

@@ -86,7 +86,7 @@ def _export(name: str, design: Design, needed: Iterable[str], optional: tuple[st
         *_text("response_id", "participant_id"),
         StructField("site_id", LongType()),
         StructField("recorded_at", TimestampNTZType()),
-        *_text("start_date", *design.rating_columns),
+        *_text(*design.rating_columns),
         *_text(*design.attention_columns(BASELINE), *design.attention_columns(PUSH)),
         *_text("push_direction", *needed, *design.order_columns, *optional),
     ]
@@ -118,7 +118,7 @@ def _analysis_table(name: str, design: Design, participant_fields: list[StructFi
 EXP1_EXPORT = _export(
     "exp1_export",
     EXP1,
-    needed=("finished", *PET_ATTITUDE.columns, "knowledgeable", "experience_rate"),
+    needed=("start_date", "finished", *PET_ATTITUDE.columns, "knowledgeable", "experience_rate"),
     optional=(
         *("b_scenario", "r_scenario", "e_scenario", "c_scenario"),
         *("fl_2000_do", "fl_2710_do", "fl_2720_do", "fl_2730_do", "fl_2740_do"),
@@ -127,7 +127,7 @@ EXP1_EXPORT = _export(
 )
 
 _EXP2_NEEDED = ("exclude_flag", "agent", "experience", "knowledge")
-_EXP2_OPTIONAL = ("b", "r", "e", "t", "c", "feedback")
+_EXP2_OPTIONAL = ("start_date", "b", "r", "e", "t", "c", "feedback")
 EXP2_EXPORT = _export("exp2_export", EXP2, (*_EXP2_NEEDED, "t_scenario"), (*_EXP2_OPTIONAL, "reviewer_note"))
 EXP2_REPLACEMENT = _export("exp2_replacement", EXP2, _EXP2_NEEDED, ("t_scenario", *_EXP2_OPTIONAL, "device"))
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ratingshift.operators import joins, ranks
-from ratingshift.session import build_session
+from ratingshift.session import build_session, default_settings
 from ratingshift.stats.mixed import moments
 
 
@@ -50,9 +50,5 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEYS", 5)
     monkeypatch.setattr(ranks, "WINDOW_ROWS", 2)
     monkeypatch.setattr(moments, "UNROLLED_CELLS", 0)
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.catalog import QUERIES
+from ratingshift.queries.catalog import QUERIES
 from tests.exports import write_folder
 
 # One row per experiment, and one per text column of the three exports.

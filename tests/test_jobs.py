@@ -7,6 +7,7 @@ import pytest
 
 from ratingshift import cli
 from ratingshift.plans import jobs, reports
+from ratingshift.plans.exp2_analysis import Exp2Analysis
 from ratingshift.sources.schemas import EXP1_ARCHIVE, EXP2_ARCHIVE
 from ratingshift.sources.tables import read_table
 from ratingshift.sources.versions import current_version, find_version
@@ -79,3 +80,25 @@ def test_the_command_line_reports_on_what_it_cleaned(spark, exports, tmp_path):
         version = Path(current_version(spark, f"{tmp_path}/report"))
         assert {table.name for table in version.iterdir() if table.is_dir()} == set(sections)
     assert spark.read.parquet(f"{version}/exp2_valence_counts").collect() == [("UP", "negative", 2)]
+
+
+def test_the_command_line_writes_a_single_query(spark, exports, tmp_path, capsys):
+    assert cli.main(["query", "export_change_by_direction", "--input", exports, "--output", f"{tmp_path}/out"]) == 0
+    parts = Path(capsys.readouterr().out.strip()).glob("export_change_by_direction.csv/*.csv")
+    assert "UP,R,1,3.0,NA" in [line for part in parts for line in part.read_text().split()]
+
+
+def test_a_failing_section_publishes_no_report_and_its_input_is_tried_once(spark, small_dir, tmp_path):
+    attempts = []
+
+    class Failing(Exp2Analysis):
+        def summed_scores(self):
+            attempts.append(self)
+            raise InterruptedError
+
+    names = ("exp2_change_chart", "exp2_agent_anova", "exp2_order_anova")
+    sections = {name: reports.EXP2_SECTIONS[name] for name in names}
+    with pytest.raises(InterruptedError):
+        reports.write_report(Failing(read_table(spark, small_dir, EXP2_ARCHIVE)), sections, str(tmp_path))
+    assert len(attempts) == 1
+    assert find_version(spark, str(tmp_path)) is None

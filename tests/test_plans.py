@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tests.catalog import QUERIES
+from ratingshift.queries.catalog import QUERIES
 
 
 def plan_of(spark, folder: str, name: str) -> str:

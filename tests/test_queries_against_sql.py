@@ -5,13 +5,13 @@ import pytest
 from ratingshift.operators.flow import codebook_entries
 from ratingshift.operators.reshape import stack_labelled
 from ratingshift.queries import sql
+from ratingshift.queries.catalog import QUERIES
 from ratingshift.sources.schemas import EXP1_CODEBOOK, EXP2_CODEBOOK
 from ratingshift.sources.tables import read_table
-from tests.catalog import QUERIES, WITH_SQL
 from tests.compare import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.available()])
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql.statement(name))
 

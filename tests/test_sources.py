@@ -8,9 +8,9 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from ratingshift.queries import exp1_responses, sql
-from ratingshift.sources import schemas
+from ratingshift.sources import files, schemas
 from ratingshift.sources.csv_files import read_codebook_csv, read_text_csv, read_typed_csv, write_csv
-from ratingshift.sources.scratch import measure, scratch_path, shared_folder
+from ratingshift.sources.scratch import measure, scratch_path, shared_folder, staged
 from ratingshift.sources.tables import read_table
 from ratingshift.sources.versions import current_version, find_version, new_version
 from tests.compare import assert_matches_sql, assert_same_rows, sql_frame
@@ -109,3 +109,11 @@ def test_measured_size_counts_text_and_arrays(spark):
     assert measured.rows == 10
     assert measured.bytes >= 10 * (1000 + 4 * 100)
     assert measure(spark.range(10).where("false"))[1:] == (0, 0)
+
+
+def test_a_staged_table_lasts_only_as_long_as_its_block(spark):
+    with staged(spark.range(5)) as table:
+        assert table.count() == 5
+        parts = table.inputFiles()
+    assert parts and not any(files.exists(spark, part) for part in parts)
+    assert files.exists(spark, shared_folder(spark))

@@ -7,9 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from ratingshift import cli
 from ratingshift.queries import sql
 from ratingshift.streaming import fieldwork
-from tests.compare import assert_matches_sql, run_sql
+from ratingshift.streaming.arrivals import first_arrivals
+from ratingshift.streaming.sinks import STATE_SETTINGS
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 STREAMS = {
     "stream_fact_rows": (fieldwork.replacement_changes, ["exp2_replacement"]),
@@ -53,3 +56,14 @@ def test_late_files_resent_rows_and_a_replayed_batch_change_nothing(spark, small
         deliver(small_dir, inbox, table, delivery=1)
 
     assert_matches_sql(stream(spark, str(inbox)).catch_up(str(location)), small_dir, sql.statement(name))
+
+
+def test_a_flood_of_copies_leaves_one_row_per_key(spark):
+    copies = spark.range(30_000, numPartitions=3).selectExpr("IF(id % 3 = 0, NULL, 'resent') AS response_id")
+    assert_same_rows(first_arrivals(copies, ["response_id"]), [(None,), ("resent",)])
+
+
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, small_dir, tmp_path):
+    assert cli.main(["stream", "change-means", "--input", small_dir, "--output", str(tmp_path)]) == 0
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert not [name for name in STATE_SETTINGS if spark.conf.get(name, None)]
