@@ -27,7 +27,7 @@ class Ranking(NamedTuple):
     by: Sequence[str] = ()
 
 
-def running_counts(counts: DataFrame, value: str, by: Sequence[str] = (), count: str = "n") -> DataFrame:
+def running_counts(counts: DataFrame, value: str, by: Sequence[str], count: str) -> DataFrame:
     """Add ``below``, the summed count of a group's smaller values, and ``total``, that of all its values.
 
     Args:
@@ -39,8 +39,9 @@ def running_counts(counts: DataFrame, value: str, by: Sequence[str] = (), count:
     measured = measure(counts)
     if _groups_fit_one_task(measured, by):
         return _accumulate(measured.table, value, by, count)
+    n_slices = max(measured.rows // WINDOW_ROWS + 1, counts.sparkSession.sparkContext.defaultParallelism)
     # Range boundaries differ from run to run, so the slices are fixed before both branches below read them.
-    sliced = cut_lineage(derive(measured.table.repartitionByRange(*by, value), _slice="spark_partition_id()"))
+    sliced = cut_lineage(derive(measured.table.repartitionByRange(n_slices, *by, value), _slice="spark_partition_id()"))
     slice_key = [*by, "_slice"]
     slices = _accumulate(sliced.groupBy(*slice_key).agg(*named(_size=f"sum({count})")), "_slice", by, "_size")
     # What lies before a slice reaches its window as one extra row, which spares the values a join.

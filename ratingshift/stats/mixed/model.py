@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from ratingshift.functions.distributions import chi_square_p_value, t_critical, t_p_value
-from ratingshift.functions.sql import derive, literal, named, one_of, quoted
+from ratingshift.functions.sql import array, derive, literal, named, one_of, quoted
 from ratingshift.functions.studentized_range import tukey_p_value
 from ratingshift.operators.joins import join_lookup
 from ratingshift.sources.scratch import cut_lineage
@@ -76,11 +76,11 @@ class MixedModel:
 
         Small fits have Kenward-Roger standard errors and ``df``. For large ones ``df`` is infinite, given as null.
         """
-        means = self._comparisons(factors, None).where("level_b IS NULL")
+        means = self._of_factors("marginal_means", factors)
         return self._select(
             derive(means, margin=f"se * {t_critical('df')}"),
-            *("factor", "level_a AS level", "mean_a AS estimate", "se", "df"),
-            *("mean_a - margin AS ci_low", "mean_a + margin AS ci_high"),
+            *("factor", "level", "estimate", "se", "df"),
+            *("estimate - margin AS ci_low", "estimate + margin AS ci_high"),
         )
 
     def contrasts(self, factors: Sequence[str], within: str | None = None) -> DataFrame:
@@ -88,7 +88,9 @@ class MixedModel:
 
         With ``within``, the second factor of one of the model's interactions, this is done at each of its levels.
         """
-        pairs = self._comparisons(factors, within).where("level_b IS NOT NULL")
+        if within and not {(factor, within) for factor in factors} <= set(self.spec.interactions):
+            raise ValueError(f"The model has no interaction of {', '.join(factors)} with {within}")
+        pairs = self._of_factors("contrasts", factors).where(f"given_factor <=> {literal(within)}")
         tested = derive(pairs, estimate="mean_a - mean_b", t="(mean_a - mean_b) / se")
         return self._select(
             tested.withColumn("p_adj", tukey_p_value("sqrt(2) * abs(t)", "means", "df")),
@@ -97,11 +99,20 @@ class MixedModel:
         )
 
     def interaction_test(self, first: str, second: str) -> DataFrame:
-        """Compare, by likelihood ratio, the additive model with the one that adds the products of two factors.
+        """Compare the ``additive`` model with the one that adds the ``interaction`` of two factors."""
+        additive = replace(self.spec, interactions=())
+        interaction = replace(self.spec, interactions=((first, second),))
+        return self.likelihood_ratio_test(additive, interaction, ("additive", "interaction"))
 
-        Both are refitted by maximum likelihood from the same sufficient statistics.
+    def likelihood_ratio_test(
+        self, smaller: ModelSpec, larger: ModelSpec, names: tuple[str, str] = ("smaller", "larger")
+    ) -> DataFrame:
+        """Compare two nested models of this one's response and factors, with a row per ``variant``.
+
+        Both are fitted by maximum likelihood from this model's sufficient statistics, and so on the same rows.
         """
-        specs = [replace(self.spec, interactions=()), replace(self.spec, interactions=((first, second),))]
+        specs = [smaller, larger]
+        self._require_factors([*smaller.factors, *larger.factors])
         deviances = _for_each_group(lambda group: group.deviances(specs), DEVIANCES_SCHEMA, self.spec, self.cells)
         variants = self.fits.withColumn("variants", deviances).selectExpr("*", "posexplode(variants) AS (step, own)")
         compared = derive(
@@ -111,7 +122,7 @@ class MixedModel:
         )
         return self._select(
             compared,
-            "IF(step = 0, 'additive', 'interaction') AS variant",
+            f"{array(map(literal, names))}[step] AS variant",
             "own.npar",
             "-own.deviance / 2 AS log_lik",
             "own.deviance",
@@ -151,11 +162,14 @@ class MixedModel:
     def _entries(self, field: str) -> DataFrame:
         return self.fits.selectExpr("*", f"inline({field})")
 
-    def _comparisons(self, factors: Sequence[str], within: str | None) -> DataFrame:
-        for factor in factors:
-            if factor not in self.spec.factors or (within and (factor, within) not in self.spec.interactions):
-                raise ValueError(f"The model has no effect {':'.join(filter(None, (factor, within)))}")
-        return self._entries("comparisons").where(f"{one_of('factor', factors)} AND given_factor <=> {literal(within)}")
+    def _of_factors(self, field: str, factors: Sequence[str]) -> DataFrame:
+        self._require_factors(factors)
+        return self._entries(field).where(one_of("factor", factors))
+
+    def _require_factors(self, factors: Sequence[str]) -> None:
+        unknown = [factor for factor in factors if factor not in self.spec.factors]
+        if unknown:
+            raise ValueError(f"The model has no factor {', '.join(unknown)}")
 
     @cached_property
     def _parameters(self) -> DataFrame:

@@ -20,7 +20,8 @@ SUMMARY_SCHEMA = """struct<
     cell_means: array<double>,
     terms: array<struct<term: string, estimate: double, se: double, df: double, covariances: array<double>>>,
     effects: array<struct<effect: string, chisq: double, df: bigint>>,
-    comparisons: array<struct<
+    marginal_means: array<struct<factor: string, level: string, estimate: double, se: double, df: double>>,
+    contrasts: array<struct<
         factor: string, given_factor: string, given_level: string, means: int, level_a: string, level_b: string,
         mean_a: double, mean_b: double, se: double, df: double>>
 >"""
@@ -34,24 +35,9 @@ class Group:
     def __init__(
         self, size_moments: np.ndarray, cell_moments: np.ndarray, factors: Sequence[str], cells: Sequence[Cell]
     ) -> None:
-        sizes, subjects, means, variances, within_squares = size_moments.reshape(-1, 5).T
         cell_rows = cell_moments.reshape(-1, 4 + len(cells))
-        size, cell, deviations, weighted_means = cell_rows[:, :4].T
-        present, row = np.unique(cell.astype(int), return_inverse=True)
-        stratum, together = np.searchsorted(sizes, size), cell_rows[:, 4 + present] / size[:, None]
-        cell_sizes = together.sum(axis=1)
-        centre = np.average(means, weights=sizes * subjects)
-
-        between = np.zeros((len(sizes), len(present) + 1, len(present) + 1))
-        between[stratum, row, :-1] = together
-        between[stratum, row, -1] = between[stratum, -1, row] = weighted_means - centre * cell_sizes
-        between[:, -1, -1] = sizes * subjects * (variances + (means - centre) ** 2)
-        within = np.diag(np.r_[np.bincount(row, cell_sizes), within_squares.sum()])
-        within[:-1, :-1] -= between[:, :-1, :-1].sum(axis=0)
-        within[:-1, -1] = within[-1, :-1] = np.bincount(row, deviations)
-
-        dimensions = np.r_[(sizes - 1) @ subjects, subjects]
-        self._strata = Strata(np.r_[0, sizes], dimensions, np.concatenate([[within], between]), centre)
+        present = np.unique(cell_rows[:, 1]).astype(int)
+        self._strata = _cell_strata(size_moments.reshape(-1, 5), cell_rows, present)
         self._cells = [dict(zip(factors, cells[index], strict=True)) for index in present]
         self._levels = {factor: sorted({cell[factor] for cell in self._cells}) for factor in factors}
 
@@ -71,7 +57,8 @@ class Group:
             "cell_means": coding.rows(level_grid(self._levels)) @ fit.estimates,
             "terms": list(zip(coding.term_names, fit.estimates, errors, df, fit.covariance, strict=True)),
             "effects": _wald_statistics(fit, coding),
-            "comparisons": _comparisons(fit, coding, spec),
+            "marginal_means": _marginal_means(fit, coding),
+            "contrasts": _contrasts(fit, coding, spec),
         }
 
     def deviances(self, specs: Sequence[ModelSpec]) -> list[tuple[int, float]] | None:
@@ -86,6 +73,31 @@ class Group:
         return maximise(self._strata.recoded(design), restricted)
 
 
+def _cell_strata(size_rows: np.ndarray, cell_rows: np.ndarray, present: np.ndarray) -> Strata:
+    """Arrange the sums as cross-products of an indicator per ``present`` cell and, last, the centred response."""
+    sizes, subjects, means, variances, within_squares = size_rows.T
+    size, cell, deviations, summed_means = cell_rows[:, :4].T
+    stratum, row = np.searchsorted(sizes, size), np.searchsorted(present, cell)
+    centre = np.average(means, weights=sizes * subjects)
+    # A subject's counts add up to their size, so each of these rows adds up to the observations in its cell.
+    shared_subjects = cell_rows[:, 4 + present] / size[:, None]
+    observations = shared_subjects.sum(axis=1)
+
+    # Between subjects, every observation is replaced by its subject's mean.
+    between = np.zeros((len(sizes), len(present) + 1, len(present) + 1))
+    between[stratum, row, :-1] = shared_subjects
+    between[stratum, row, -1] = between[stratum, -1, row] = summed_means - centre * observations
+    between[:, -1, -1] = sizes * subjects * (variances + (means - centre) ** 2)
+
+    # Within subjects is what that leaves over.
+    within = np.diag(np.r_[np.bincount(row, observations), within_squares.sum()])
+    within[:-1, :-1] -= between[:, :-1, :-1].sum(axis=0)
+    within[:-1, -1] = within[-1, :-1] = np.bincount(row, deviations)
+
+    dimensions = np.r_[(sizes - 1) @ subjects, subjects]
+    return Strata(np.r_[0, sizes], dimensions, np.concatenate([[within], between]), centre)
+
+
 def _wald_statistics(fit: Fit, coding: SumCoding) -> list[tuple]:
     statistics = []
     for effect in dict.fromkeys(coding.effect_names):
@@ -95,25 +107,32 @@ def _wald_statistics(fit: Fit, coding: SumCoding) -> list[tuple]:
     return statistics
 
 
-def _comparisons(fit: Fit, coding: SumCoding, spec: ModelSpec) -> list[tuple]:
-    """Set each marginal mean against each later one of its factor, and against zero as a null ``level_b``.
+def _marginal_means(fit: Fit, coding: SumCoding) -> list[tuple]:
+    labels = [(factor, level) for factor, levels in coding.levels.items() for level in levels]
+    rows = coding.rows([{factor: level} for factor, level in labels])
+    return _labelled(labels, rows @ fit.estimates, *_errors_and_df(fit, rows))
 
-    A factor is compared overall, and also within each level of a factor that it interacts with.
-    """
+
+def _contrasts(fit: Fit, coding: SumCoding, spec: ModelSpec) -> list[tuple]:
+    """Compare each factor's levels overall, and also within each level of a factor that it interacts with."""
     families = [(factor, None, None) for factor in spec.factors]
     families += [(factor, given, level) for factor, given in spec.interactions for level in coding.levels[given]]
     labels, settings_a, settings_b = [], [], []
     for factor, given, given_level in families:
-        levels = coding.levels[factor]
-        for level_a, level_b in combinations([*levels, None], 2):
+        levels, held = coding.levels[factor], {given: given_level} if given else {}
+        for level_a, level_b in combinations(levels, 2):
             labels.append((factor, given, given_level, len(levels), level_a, level_b))
-            settings_a.append({factor: level_a, given: given_level})
-            settings_b.append({factor: level_b, given: given_level})
-    has_b = np.array([label[-1] is not None for label in labels])
-    rows_a, rows_b = coding.rows(settings_a), coding.rows(settings_b) * has_b[:, None]
+            settings_a.append({factor: level_a, **held})
+            settings_b.append({factor: level_b, **held})
+    rows_a, rows_b = coding.rows(settings_a), coding.rows(settings_b)
+    return _labelled(labels, rows_a @ fit.estimates, rows_b @ fit.estimates, *_errors_and_df(fit, rows_a - rows_b))
+
+
+def _errors_and_df(fit: Fit, contrasts: np.ndarray) -> tuple[Sequence, Sequence]:
     if fit.strata.dimensions.sum() <= KENWARD_ROGER_ROWS:
-        errors, df = kenward_roger(fit, rows_a - rows_b)
-    else:
-        errors, df = np.sqrt(quadratic_forms(rows_a - rows_b, fit.covariance)), [None] * len(labels)
-    values = zip(rows_a @ fit.estimates, rows_b @ fit.estimates, errors, df, strict=True)
-    return [(*label, *value) for label, value in zip(labels, values, strict=True)]
+        return kenward_roger(fit, contrasts)
+    return np.sqrt(quadratic_forms(contrasts, fit.covariance)), [None] * len(contrasts)
+
+
+def _labelled(labels: Sequence[tuple], *columns: Sequence) -> list[tuple]:
+    return [(*label, *values) for label, *values in zip(labels, *columns, strict=True)]

@@ -48,7 +48,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(joins, "HOT_KEYS", 5)
-    monkeypatch.setattr(ranks, "WINDOW_ROWS", 2)
+    monkeypatch.setattr(ranks, "WINDOW_ROWS", 10)
     monkeypatch.setattr(moments, "UNROLLED_CELLS", 0)
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

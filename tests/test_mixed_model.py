@@ -25,6 +25,8 @@ def test_balanced_data_give_the_classical_answers(spark):
     fit = model.fits.select("residual_var", "participant_var", "reml_criterion")
     assert_same_rows(fit, [(29 / 30, 1.4, 58.012782)], margin=1e-6)
     assert_fits(model.wald_tests().where("effect = 'condition'").select("chisq", "df"), [(19.655172, 2)])
+    against_no_effect = model.likelihood_ratio_test(ModelSpec("score", ()), BY_CONDITION)
+    assert_fits(against_no_effect.select("variant", "chisq", "df"), [("smaller", None, None), ("larger", 13.044618, 2)])
     classical_df = [("intercept", 5), ("condition=a", 10), ("condition=b", 10)]
     assert_fits(model.coefficient_tests().select("term", "df"), classical_df)
     assert_same_rows(
@@ -133,6 +135,21 @@ def test_sites_with_levels_of_their_own_do_not_affect_each_other(spark):
     assert_same_rows(fits.select("site", "participant_var"), [(site, 1.4 * site**2) for site in range(1, 401)])
 
 
+def test_a_model_without_factors_splits_the_variance(spark):
+    model = fit_mixed_model(long_scores(spark, SIX_SUBJECTS), ModelSpec("score", ()))
+    within = (19 + 29 / 3) / 12
+    expected = [("intercept", 25 / 6, (155 / 30 - within) / 3, within)]
+    assert_same_rows(model.coefficients().select("term", "estimate", "participant_var", "residual_var"), expected)
+
+
+def test_effects_that_the_model_lacks_are_refused(spark):
+    model = fit_mixed_model(long_scores(spark, SIX_SUBJECTS), BY_CONDITION)
+    with pytest.raises(ValueError, match="no factor arm"):
+        model.marginal_means(["arm"])
+    with pytest.raises(ValueError, match="no interaction"):
+        model.contrasts(["condition"], within="arm")
+
+
 def test_an_id_is_refused_as_a_factor(spark, monkeypatch):
     monkeypatch.setattr(moments, "MOST_CELLS", 5)
     with pytest.raises(ValueError, match="participant_id"):
