@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from ratingshift.plans import jobs
 from ratingshift.plans.reports import write_exp1_report, write_exp2_report
 from ratingshift.queries.catalog import QUERIES
-from ratingshift.session import build_session
+from ratingshift.session import build_session, default_settings, shuffle_settings
+from ratingshift.sources import files
 from ratingshift.sources.csv_files import write_csv
 from ratingshift.sources.schemas import EXP1_ARCHIVE, EXP2_ARCHIVE, ROBOT_STUDY, SchemaError
 from ratingshift.sources.tables import read_table
@@ -27,8 +28,10 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(argv)
+    spark = build_session()
     try:
-        options.command(build_session(), options)
+        with default_settings(spark, _settings(spark, options)):
+            options.command(spark, options)
     except (SchemaError, FileNotFoundError) as error:
         print(f"ratingshift: {error}", file=sys.stderr)
         return 1
@@ -80,6 +83,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     print(version)
 
 
+def _settings(spark: SparkSession, options: argparse.Namespace) -> dict[str, str]:
+    """A stream keeps its number of partitions for life, so what has arrived so far says nothing about that."""
+    if options.command is _stream:
+        return {}
+    return shuffle_settings(spark, files.total_bytes(spark, _data_folder(spark, options)))
+
+
 def _data_folder(spark: SparkSession, options: argparse.Namespace) -> str:
     """Take the input as it is or, if it is the output of an earlier command, that output's current version."""
     return find_version(spark, options.input) or options.input

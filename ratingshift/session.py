@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Ratings compress so well that this much input becomes several hundred megabytes of rows.
+INPUT_BYTES_PER_PARTITION = 32 * 1024 * 1024
+MOST_PARTITIONS = 200_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, which ``settings`` extend or override."""
@@ -27,6 +31,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Size the shuffles of a batch job by its input. Adaptive execution merges partitions, but adds none."""
+    by_size = min(input_bytes // INPUT_BYTES_PER_PARTITION, MOST_PARTITIONS)
+    return {"spark.sql.shuffle.partitions": str(max(by_size, spark.sparkContext.defaultParallelism))}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of some settings that the session does not make itself."""

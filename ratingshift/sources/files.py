@@ -17,6 +17,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(located)]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of everything below a folder; 0 if it does not exist."""
+    file_system, located = locate(spark, path)
+    return file_system.getContentSummary(located).getLength() if file_system.exists(located) else 0
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     file_system, located = locate(spark, path)
