@@ -46,7 +46,7 @@ def running_counts(counts: DataFrame, value: str, by: Sequence[str], count: str)
     slices = _accumulate(sliced.groupBy(*slice_key).agg(*named(_size=f"sum({count})")), "_slice", by, "_size")
     # What lies before a slice reaches its window as one extra row, which spares the values a join.
     offsets = slices.select(*slice_key, *named(_offset="below", total="total"))
-    rows = union_all([derive(sliced, _count=count), offsets])
+    rows = union_all([derive(sliced, _count=count), offsets]).repartitionById(n_slices, "_slice")
     so_far, whole = (over(slice_key, value, frame) for frame in (_SO_FAR, _WHOLE))
     accumulated = derive(
         rows, below=f"max(_offset) {whole} + sum(_count) {so_far} - _count", total=f"max(total) {whole}"
