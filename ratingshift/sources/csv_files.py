@@ -1,7 +1,8 @@
 """Headed UTF-8 CSV files with ``NA`` for null, as questionnaire platforms and statistics packages use them.
 
 Free text can hold line breaks, so a file is read by one task and parallelism comes from the number of files.
-The writer keeps its files small for that reason.
+The writer keeps its files small for that reason. Line ends are detected per file, and where they are CRLF, a CRLF
+inside a cell is read as LF.
 """
 
 from collections.abc import Sequence
@@ -48,12 +49,14 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return _reader(spark).csv(path).columns
 
 
-def read_codebook_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_codebook_csv(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Read one hand-kept file of flow ids and their meanings as ``line_no``, ``flow_id`` and ``flow_key``.
 
-    Whatever a spreadsheet leaves is accepted: any header, a byte order mark, CRLF and half-filled lines.
+    Whatever a spreadsheet leaves is accepted: any header, a byte order mark, CRLF and half-filled lines. Naming the
+    ``line_end`` instead of having it detected keeps line breaks inside cells exactly as they are.
     """
-    lines = map_text_columns(_reader(spark).schema("flow_id STRING, flow_key STRING").csv(path), text)
+    reader = _reader(spark).option("lineSep", line_end) if line_end else _reader(spark)
+    lines = map_text_columns(reader.schema("flow_id STRING, flow_key STRING").csv(path), text)
     # The file is not split, so generated ids follow its lines.
     return lines.select((F.monotonically_increasing_id() + 1).alias("line_no"), "flow_id", "flow_key")
 

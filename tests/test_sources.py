@@ -52,6 +52,13 @@ def test_codebook_saved_by_a_spreadsheet(spark, tmp_path):
     assert lines.collect() == [("FL_1", "01"), (None, "spare"), ("FL_2", None), ("FL_3", "B")]
 
 
+def test_a_named_line_end_keeps_line_breaks_in_cells_exact(spark, tmp_path):
+    path = tmp_path / "codebook.csv"
+    path.write_bytes('flow_id,key\r\nFL_1,"a\r\nb"\r\nFL_2,"a\nb"'.encode("utf-8-sig"))
+    lines = read_codebook_csv(spark, str(path), line_end="\r\n").orderBy("line_no")
+    assert [line.flow_key for line in lines.collect()] == ["a\r\nb", "a\nb"]
+
+
 def test_delivered_csv_files_give_the_same_analysis_table(spark, small_dir, tmp_path):
     export = sql_frame(small_dir, "exp1_export").astype({"site_id": "Int64"}).rename(columns=str.upper)
     delivered = export.rename(columns={"PARTICIPANT_ID": "ParticipantID", "START_DATE": "StartDate"})
