@@ -35,6 +35,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path in full, with the scheme of the file system on which Spark would look for it."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def locate(spark: SparkSession, path: str) -> tuple:
     """Return the Hadoop file system of a path, and the path as that file system takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
