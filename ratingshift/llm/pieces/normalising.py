@@ -1,7 +1,6 @@
 """SentencePiece's text normalisation, recording for every character where in the source it came from."""
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 from sentencepiece import sentencepiece_model_pb2 as proto
@@ -17,6 +16,9 @@ _HAS_VALUE = 0x100
 _WIDE_OFFSET = 0x200
 _VALUE = 0x7FFFFFFF
 
+# By the byte at which a rule applies, where its match ends and what it puts out.
+Matches = dict[int, tuple[int, str]]
+
 
 class CharacterMap:
     """A model's compiled rules: the trie's length, a trie of source bytes, and zero-terminated replacements."""
@@ -27,7 +29,7 @@ class CharacterMap:
         self._offsets = (self._units >> 10) << np.where(self._units & _WIDE_OFFSET, 8, 0)
         self._replacements = compiled[trie_end:]
 
-    def longest_matches(self, source: np.ndarray, starts: np.ndarray) -> dict[int, tuple[int, str]]:
+    def longest_matches(self, source: np.ndarray, starts: np.ndarray) -> Matches:
         """Walk the trie from all starts at once, and give each that has a rule the longest one's end and output."""
         if not len(self._units):
             return {}
@@ -61,7 +63,10 @@ class Normaliser:
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """Return the normalised text, and the source's UTF-8 offset for each of its characters and for its end."""
         source = text.encode()
-        points, origins = self._mapped(text, source)
+        octets = np.frombuffer(source, np.uint8)
+        starts = np.flatnonzero(octets & 0xC0 != 0x80)
+        applied = self._applied(source, self._rules.longest_matches(octets, starts))
+        points, origins = _replaced(code_points(text), starts, applied)
         end, dummy_space = len(source), self._settings.add_dummy_prefix and bool(source)
         if self._settings.remove_extra_whitespaces:
             points, origins = _squeezed(points, origins)
@@ -75,31 +80,40 @@ class Normaliser:
             return normalised, alignment
         if self._mark_ends:
             return normalised + chr(self._space), np.append(alignment, end)
-        return chr(self._space) + normalised, np.append(alignment[0], alignment)
+        start = _after_leading_spaces(source, applied) if self._settings.remove_extra_whitespaces else 0
+        return chr(self._space) + normalised, np.append(start, alignment)
 
-    def _mapped(self, text: str, source: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Return the code points after the character map. All that one rule puts out stems from its start."""
-        octets = np.frombuffer(source, np.uint8)
-        points, origins = code_points(text), np.flatnonzero(octets & 0xC0 != 0x80)
-        replacements = list(self._replacements(source, self._rules.longest_matches(octets, origins)))
-        if not replacements:
-            return points, origins
-        starts, ends, outputs = zip(*replacements, strict=True)
-        untouched = np.searchsorted(starts, origins, "right") == np.searchsorted(ends, origins, "right")
-        points = np.concatenate([points[untouched], code_points("".join(outputs))])
-        origins = np.concatenate([origins[untouched], np.repeat(starts, list(map(len, outputs)))])
-        order = np.argsort(origins, kind="stable")
-        return points[order], origins[order]
-
-    def _replacements(self, source: bytes, matches: dict[int, tuple[int, str]]) -> Iterator[tuple[int, int, str]]:
+    def _applied(self, source: bytes, matches: Matches) -> Matches:
         """Take matches from left to right. A user-defined symbol goes before any rule and stays as it is."""
         if self._protected:
             matches |= {found.start(): (found.end(1), found[1].decode()) for found in self._protected.finditer(source)}
-        consumed = 0
+        applied, consumed = {}, 0
         for start in sorted(matches):
             if start >= consumed:
-                consumed, output = matches[start]
-                yield start, consumed, output
+                consumed, _ = applied[start] = matches[start]
+        return applied
+
+
+def _replaced(points: np.ndarray, origins: np.ndarray, applied: Matches) -> tuple[np.ndarray, np.ndarray]:
+    """Return the code points and their origins after some rules. All that a rule puts out stems from its start."""
+    if not applied:
+        return points, origins
+    starts, (ends, outputs) = list(applied), zip(*applied.values(), strict=True)
+    untouched = np.searchsorted(starts, origins, "right") == np.searchsorted(ends, origins, "right")
+    points = np.concatenate([points[untouched], code_points("".join(outputs))])
+    origins = np.concatenate([origins[untouched], np.repeat(starts, list(map(len, outputs)))])
+    order = np.argsort(origins, kind="stable")
+    return points[order], origins[order]
+
+
+def _after_leading_spaces(source: bytes, applied: Matches) -> int:
+    position = 0
+    while position < len(source):
+        end, output = applied.get(position, (position + 1, chr(source[position])))
+        if output != " ":
+            break
+        position = end
+    return position
 
 
 def _squeezed(points: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
