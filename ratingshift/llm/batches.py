@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from ratingshift.functions.sql import quoted
 from ratingshift.llm.expressions import spare_name
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 TextFunction = Callable[[pa.Array], Iterable[Sequence]]
 
@@ -47,6 +47,8 @@ def with_text_results(
             for results in map(function, slices(batch, slice_bytes)):
                 arrays = [pa.array(values, field.type) for values, field in zip(results, fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker outlives the task, and would keep its peak memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     # Spark would otherwise copy the call into every filter on its results, and so run it twice.
     call = F.arrow_udf(compute, schema).asNondeterministic()

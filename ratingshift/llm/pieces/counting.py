@@ -59,15 +59,15 @@ class TokenCounter:
         scores = {piece.piece: piece.score for piece in parsed.pieces if piece.type == piece.NORMAL}
         self._normaliser = Normaliser(parsed)
         self._byte_fallback = parsed.trainer_spec.byte_fallback
-        self._entries_of = by_word(parsed, self._match)
         self._entry_type = "H" if len(_UTF8_LENGTHS) + len(scores) <= 2**16 else "I"
 
-        self._automaton = ahocorasick.Automaton()
+        automaton = ahocorasick.Automaton()
         self._scores = np.full((max(map(len, scores)), len(_UTF8_LENGTHS) + len(scores)), -np.inf, np.float32)
         for entry, piece in enumerate(scores, len(_UTF8_LENGTHS)):
-            self._automaton.add_word(piece, (len(piece) - 1, entry))
+            automaton.add_word(piece, (len(piece) - 1, entry))
             self._scores[: len(piece), entry] = [scores.get(piece[: last + 1], -np.inf) for last in range(len(piece))]
-        self._automaton.make_automaton()
+        automaton.make_automaton()
+        self._entries_of = by_word(parsed, partial(_longest_matches, automaton, self._entry_type))
         self._unknown = np.isinf(self._scores[0])
         self._scores[0, self._unknown] = np.float32(min(scores.values())) - UNKNOWN_PENALTY
         self._extra_bytes = np.array([*_UTF8_LENGTHS, *(len(piece[0].encode()) for piece in scores)], np.int32) - 1
@@ -81,14 +81,6 @@ class TokenCounter:
             lengths[place] = len(normalised)
         return [self._viterbi(np.asarray(entries), offsets_of(lengths), lengths)]
 
-    def _match(self, normalised: str) -> bytes:
-        entries = [0] * len(normalised)
-        for end, (back, entry) in self._automaton.iter(normalised):
-            entries[end - back] = entry
-        if 0 in entries:
-            entries = [entry or len(letter.encode()) - 1 for entry, letter in zip(entries, normalised, strict=True)]
-        return array(self._entry_type, entries).tobytes()
-
     def _viterbi(self, entries: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Run all texts side by side. ``best`` and ``pieces`` have a row per position and a column per open text."""
         counts = np.zeros(len(lengths), np.int64)
@@ -128,3 +120,13 @@ class TokenCounter:
                 pieces[step + 1] -= ends_unknown & after_unknown
             after_unknown = ends_unknown
         return after_unknown
+
+
+def _longest_matches(automaton: ahocorasick.Automaton, entry_type: str, normalised: str) -> bytes:
+    """Return the entry of each position. Matches come in the order of their ends, so the longest is written last."""
+    entries = [0] * len(normalised)
+    for end, (back, entry) in automaton.iter(normalised):
+        entries[end - back] = entry
+    if 0 in entries:
+        entries = [entry or len(letter.encode()) - 1 for entry, letter in zip(entries, normalised, strict=True)]
+    return array(entry_type, entries).tobytes()

@@ -15,13 +15,15 @@ from ratingshift.llm.batches import list_array, offsets_of, with_text_results
 from ratingshift.llm.pieces.normalising import Normaliser
 from ratingshift.llm.pieces.vocabulary import by_word, parse_model
 
+_ENCODED = "ids ARRAY<INT>, offsets ARRAY<INT>"
+
 
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", add_bounds: bool = True) -> DataFrame:
     """Add ``ids``, which are those of the sentencepiece library without sampling, and ``offsets``.
 
     Piece i stands for the bytes from ``offsets[i]`` up to ``offsets[i + 1]`` of the text in UTF-8, before any
     normalisation. Where several pieces share a source character, as byte pieces do, the last one has its bytes and
-    the others have empty spans. So have the begin and end ids and an added leading space.
+    the others have empty spans. So have the begin and end ids. What normalisation removes goes to the piece before.
 
     A null text is empty, and an empty one has only the begin and end ids. Long texts are encoded whole. Every row is
     encoded on its own, so repeated rows repeat and an empty table stays empty. Columns with the two names are
@@ -33,7 +35,16 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", add_bounds:
         text: The name of the text column.
         add_bounds: Whether to add the begin and the end id, as far as the model has them.
     """
-    return with_text_results(docs, text, "ids ARRAY<INT>, offsets ARRAY<INT>", partial(Encoder, model, add_bounds))
+    return with_text_results(docs, text, _ENCODED, partial(Encoder, model, add_bounds))
+
+
+def round_trip_pieces(docs: DataFrame, model: bytes, text: str = "text", add_bounds: bool = True) -> DataFrame:
+    """Do ``encode_pieces`` and ``decode_pieces`` in one Python worker instead of two, which halves their memory.
+
+    ``packed_ids`` is added or replaced too: the ids as token files hold them, little-endian unsigned 32-bit integers.
+    """
+    columns = f"{_ENCODED}, packed_ids BINARY, decoded STRING"
+    return with_text_results(docs, text, columns, lambda: Encoder(model, add_bounds).round_trip)
 
 
 def decode_pieces(rows: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
@@ -53,13 +64,15 @@ class Encoder:
 
     def __init__(self, model: bytes, add_bounds: bool):
         self._normaliser = Normaliser(parse_model(model))
+        self._decoder = sentencepiece.SentencePieceProcessor(model_proto=model)
         bare = parse_model(model)
         bare.normalizer_spec.ClearField("precompiled_charsmap")
         bare.normalizer_spec.add_dummy_prefix = bare.normalizer_spec.remove_extra_whitespaces = False
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=bare.SerializeToString())
         # Merges depend on nothing outside a word, whereas a unigram model's rounding depends on all text before.
         merges = bare.trainer_spec.model_type == bare.trainer_spec.BPE
-        self._segment = by_word(bare, self._packed_ids) if merges else self._packed_ids
+        segment = partial(_segmented, self._processor)
+        self._segment = by_word(bare, segment) if merges else segment
 
         self._widths = np.array([_width(piece) for piece in bare.pieces])
         bounds = self._processor.bos_id(), self._processor.eos_id()
@@ -69,6 +82,13 @@ class Encoder:
         """Return the ids and the offsets of some texts."""
         return map(list_array, zip(*map(self.encode, texts.to_pylist()), strict=True))
 
+    def round_trip(self, texts: pa.Array) -> tuple:
+        """Return the ids, the offsets, the packed ids and the decoded form of some texts."""
+        ids, offsets = self(texts)
+        rows = [row.values.to_numpy() for row in ids]
+        packed = [row.astype("<u4").tobytes() for row in rows]
+        return ids, offsets, packed, [self._decoder.decode(row.tolist()) for row in rows]
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids and the offsets of one text."""
         normalised, alignment = self._normaliser.normalise(text)
@@ -83,8 +103,9 @@ class Encoder:
         places = np.concatenate([np.zeros_like(self._begin), starts, [len(normalised)] * (len(self._end) + 1)])
         return np.concatenate([self._begin, ids, self._end]), alignment[places].astype(np.int32)
 
-    def _packed_ids(self, normalised: str) -> bytes:
-        return array("i", self._processor.encode(normalised)).tobytes()
+
+def _segmented(processor: sentencepiece.SentencePieceProcessor, normalised: str) -> bytes:
+    return array("i", processor.encode(normalised)).tobytes()
 
 
 def _width(piece) -> int:
