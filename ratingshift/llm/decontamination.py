@@ -20,6 +20,8 @@ from ratingshift.llm.suffix_automaton import SuffixAutomaton
 from ratingshift.operators.joins import join_lookup
 from ratingshift.sources.scratch import cut_lineage
 
+CUT_MARK = "…"
+
 # The test items are searched for in blocks of about this size, each of which needs some 100 MB as an automaton.
 BLOCK_BYTES = 1024 * 1024
 
@@ -76,16 +78,14 @@ def decontaminate(
 ) -> DataFrame:
     """Cut the spans that ``find_contamination`` finds out of the texts. Clean rows are returned as they are.
 
-    A document goes altogether if more than ``max_coverage`` of its words are hit, or if the words that meet at a cut
-    form another overlap. So nothing that is returned is contaminated.
+    A document goes altogether if more than ``max_coverage`` of its words are hit. Each cut leaves ``CUT_MARK``, which
+    counts as a word, so the words on its two sides cannot close up into another overlap.
     """
-    found, cut, left_over = (spare_name(docs, name) for name in ("found", "cut", "left_over"))
+    found = spare_name(docs, "found")
     scanned = _with_findings(docs, benchmark, overlap, text, found)
     usable = scanned.where(f"{_hit_words(found)} <= {max_coverage} * {found}.n_words")
-    shortened = replace_spans(f"make_valid_utf8({quoted(text)})", f"{found}.spans", "")
-    edited = derive(usable, **{cut: f"IF(size({found}.spans) > 0, {shortened}, NULL)"})
-    clean = _with_findings(edited, benchmark, overlap, cut, left_over).where(f"size({left_over}.spans) = 0")
-    return derive(clean, **{text: f"coalesce({cut}, {quoted(text)})"}).drop(found, cut, left_over)
+    shortened = replace_spans(f"make_valid_utf8({quoted(text)})", f"{found}.spans", CUT_MARK)
+    return derive(usable, **{text: f"IF(size({found}.spans) > 0, {shortened}, {quoted(text)})"}).drop(found)
 
 
 def _with_findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, text: str, name: str) -> DataFrame:
