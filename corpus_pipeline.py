@@ -13,7 +13,7 @@ from ratingshift.functions.sql import derive, named
 from ratingshift.llm.decontamination import decontaminate
 from ratingshift.llm.dedup import drop_near_duplicates
 from ratingshift.llm.language_id import fit_language_model, keep_languages
-from ratingshift.llm.pieces import decode_pieces, encode_pieces, read_model
+from ratingshift.llm.pieces import read_model, round_trip_pieces
 from ratingshift.llm.queries import read_corpus_table
 from ratingshift.llm.secret_scan import redact_secrets
 from ratingshift.sources.scratch import staged, stored
@@ -44,8 +44,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``doc_id``, ``ids``, ``offsets``, ``n_tokens`` and whether decoding restores the text (null: empty)."""
-    model = read_model(spark)
-    coded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model), model)
+    coded = round_trip_pieces(docs.select("doc_id", "text"), read_model(spark))
     checks = named(n_tokens="bigint(size(ids))", lossless="decoded = coalesce(text, '')")
     return coded.select("doc_id", "ids", "offsets", *checks)
 
