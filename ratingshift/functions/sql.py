@@ -60,6 +60,14 @@ def over(by: Sequence[str], order: str | None = None, frame: str = "") -> str:
     return f"OVER ({partition} ORDER BY {quoted(order)} {frame})" if order else f"OVER ({partition})"
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """Return a name like ``name`` that no column of the table has, in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def named(**expressions: str) -> list[Column]:
     """Return aliased columns for ``select`` or ``agg``."""
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingshift.functions.sql import derive, quoted
+from ratingshift.functions.sql import derive, named, quoted, spare_name
 from ratingshift.sources.scratch import measure
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -16,12 +16,14 @@ LANES = 1024
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on same-named keys, matching null with null. The result has the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: spare_name(left, f"_right_{key}") for key in keys}
     condition = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_key: str | None = None
+) -> DataFrame:
     """Join ``rows`` to a table with one row per key, however many of them share a key.
 
     The lookup is computed at once and measured. Up to ``BROADCAST_BYTES`` it is broadcast. Beyond that both
@@ -32,25 +34,41 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         lookup: The side with one row per key. Its keys have the same types as those of ``rows``.
         keys: The columns to join on; null matches null.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        rows_per_key: A column of the lookup that tells how many rows each key has, which spares counting them. It is
+            not part of the result. A key that the lookup lacks is then taken to be rare.
     """
     measured = measure(lookup)
+    table = measured.table.drop(rows_per_key) if rows_per_key else measured.table
     if measured.bytes <= BROADCAST_BYTES:
-        return join_null_safe(rows, F.broadcast(measured.table), keys, how)
+        return join_null_safe(rows, F.broadcast(table), keys, how)
     # The hint keeps Spark from broadcasting after all, on an estimate that the measurement has just refuted.
-    shuffled = measured.table.hint("merge")
+    shuffled = table.hint("merge")
     fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
-    hot = _hot_fingerprints(rows, fingerprint)
+    if rows_per_key:
+        hot = _commonest(measured.table.select(*named(fingerprint=fingerprint, count=quoted(rows_per_key))))
+    else:
+        hot = _commonest(rows.groupBy(*named(fingerprint=fingerprint)).count())
     if not hot:
         return join_null_safe(rows, shuffled, keys, how)
     lanes = f"IF({fingerprint} IN ({', '.join(f'{value}L' for value in hot)}), {LANES}, 1)"
+    lane = spare_name(rows, "_lane")
     # A retried task reads the same partition and so picks the same lane, which a random salt would not.
-    spread = derive(rows, _lane=f"pmod(spark_partition_id(), {lanes})")
-    copied = shuffled.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
-    return join_null_safe(spread, copied, [*keys, "_lane"], how).drop("_lane")
+    spread = derive(rows, **{lane: f"pmod(spark_partition_id(), {lanes})"})
+    copied = shuffled.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS {lane}")
+    return join_null_safe(spread, copied, [*keys, lane], how).drop(lane)
 
 
-def _hot_fingerprints(rows: DataFrame, fingerprint: str) -> list[int]:
+def with_group_value(
+    rows: DataFrame, groups: DataFrame, by: Sequence[str], column: str, rows_per_key: str | None = None
+) -> DataFrame:
+    """Give each row one column of its group, or null. Without ``by`` columns there is at most one group."""
+    if not by:
+        return rows.withColumn(column, groups.select(column).scalar())
+    lookup = groups.select(*by, column, *([rows_per_key] if rows_per_key else []))
+    return join_lookup(rows, lookup, by, "left", rows_per_key)
+
+
+def _commonest(counts: DataFrame) -> list[int]:
     """Find the commonest keys. Any other key is small, or holds less than ``1 / HOT_KEYS`` of the rows."""
-    counts = rows.groupBy(F.expr(fingerprint).alias("fingerprint")).count()
     commonest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).take(HOT_KEYS)
     return [row.fingerprint for row in commonest]
