@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratingshift.functions.sql import quoted
-from ratingshift.llm.expressions import spare_name
+from ratingshift.functions.sql import quoted, spare_name
 
 SLICE_BYTES = 1024 * 1024
 
@@ -22,7 +21,8 @@ TextFunction = Callable[[pa.Array], Iterable[Sequence]]
 
 def whole_text(column: str) -> Column:
     """Return a text column as the operators see it: null is empty, and bytes that are no UTF-8 are U+FFFD."""
-    return F.expr(f"coalesce(make_valid_utf8(string({quoted(column)})), '')")
+    # Naming the column twice keeps Spark from inlining it into a Python call, where nested lambdas cannot be planned.
+    return F.expr(f"IF({quoted(column)} IS NULL, '', make_valid_utf8(string({quoted(column)})))")
 
 
 def with_text_results(

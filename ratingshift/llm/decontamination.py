@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingshift.functions.sql import derive, quoted, struct
+from ratingshift.functions.sql import derive, quoted, spare_name, struct
 from ratingshift.llm.batches import TextFunction, whole_text, with_text_results
-from ratingshift.llm.expressions import let, replace_spans, running_max, spare_name
+from ratingshift.llm.expressions import let, replace_spans, running_max
 from ratingshift.llm.suffix_automaton import SuffixAutomaton
 from ratingshift.operators.joins import join_lookup
 from ratingshift.sources.scratch import cut_lineage

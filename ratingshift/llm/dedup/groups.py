@@ -6,11 +6,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingshift.functions.sql import named, quoted
+from ratingshift.functions.sql import named, quoted, spare_name
 from ratingshift.llm.batches import whole_text, with_text_results
 from ratingshift.llm.dedup.linking import IDENTITY, linked_groups
 from ratingshift.llm.dedup.similarity import SKETCH_COLUMNS, Similarity, sketch_texts
-from ratingshift.llm.expressions import spare_name
 from ratingshift.operators.joins import join_lookup
 from ratingshift.sources.scratch import cut_lineage, staged
 

@@ -1,22 +1,12 @@
-"""Expression text for work on arrays within a row, and names for working columns."""
+"""Expression text for work on arrays within a row."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-
 from ratingshift.functions.sql import array, literal, struct
 
 _POWERS_OF_TWO = array(str(2**exponent) for exponent in range(31))
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """Return a name like ``name`` that no column of the table has, in any case."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
-
-
 def let(body: str, /, **values: str) -> str:
     """Evaluate each value once and name it for ``body`` and for the values after it. The names hide columns."""
     for name, value in reversed(values.items()):

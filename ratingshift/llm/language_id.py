@@ -17,9 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingshift.functions.sql import quoted
+from ratingshift.functions.sql import quoted, spare_name
 from ratingshift.llm.batches import code_points, slices, split_words, whole_text, with_text_results
-from ratingshift.llm.expressions import spare_name
 from ratingshift.sources.scratch import cut_lineage
 
 UNDETERMINED = "und"

@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingshift.functions.sql import derive, literal, named, quoted, struct
-from ratingshift.llm.expressions import let, spare_name
+from ratingshift.functions.sql import derive, literal, named, quoted, spare_name, struct
+from ratingshift.llm.expressions import let
 from ratingshift.sources.scratch import cut_lineage
 
 _LEVELS = ("region", "rack", "number")
