@@ -1,17 +1,13 @@
 """Ready-made runs of each operator over a data folder. They return digests, by which two runs can be compared."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratingshift.functions.sql import derive, literal, named, one_of
 from ratingshift.llm.chat_examples import expand_prefix_targets, read_turns, unescape
 from ratingshift.llm.decontamination import find_contamination
 from ratingshift.llm.dedup import Similarity, near_duplicate_groups
 from ratingshift.llm.language_id import fit_language_model, identify_languages
-from ratingshift.llm.pieces import count_tokens, decode_pieces, encode_pieces, read_model
+from ratingshift.llm.pieces import count_tokens, read_model, round_trip_pieces
 from ratingshift.llm.quality import judge_quality
 from ratingshift.llm.secret_scan import SHAPES, find_secrets
 from ratingshift.llm.sharding import assign_shards, even_layout, shard_of
@@ -148,16 +144,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document with the default model. ``source_bytes`` is what its pieces span."""
-    model = read_model(spark)
-    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded, model).select(
+    return round_trip_pieces(read_corpus_table(spark, data_dir, "documents"), read_model(spark)).select(
         "doc_id",
-        *named(n_tokens="bigint(size(ids))"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        *named(decoded_sha256="sha2(decoded, 256)", source_bytes="bigint(element_at(offsets, -1) - offsets[0])"),
+        *named(
+            n_tokens="bigint(size(ids))",
+            ids_sha256="sha2(packed_ids, 256)",
+            decoded_sha256="sha2(decoded, 256)",
+            source_bytes="bigint(element_at(offsets, -1) - offsets[0])",
+        ),
     )
-
-
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    """Hash each list of ids as little-endian unsigned 32-bit integers."""
-    return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
