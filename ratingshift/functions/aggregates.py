@@ -31,6 +31,18 @@ def standard_error(value: str) -> str:
     return f"try_divide(stddev_samp({value}), sqrt(count({value})))"
 
 
+def weighted_mean(value: str, weight: str) -> str:
+    """Aggregate to the mean of non-null values that each stand for ``weight`` observations."""
+    return f"sum({weight} * {value}) / sum(IF({value} IS NULL, NULL, {weight}))"
+
+
+def weighted_squares(value: str, weight: str) -> str:
+    """Aggregate to their sum of squares around that mean. Covariances keep it exactly 0 for equal values."""
+    tilt = f"covar_pop({weight}, {value})"
+    shift = f"avg({value}) + {tilt} / regr_avgx({value}, {weight})"
+    return f"abs(count({value}) * (covar_pop({weight} * {value}, {value}) - {tilt} * ({shift})))"
+
+
 def row_sum(values: Iterable[str], skip_nulls: bool = False) -> str:
     """Add expressions from left to right. A null voids the sum, or counts as 0 with ``skip_nulls``."""
     return "(" + " + ".join(f"coalesce({value}, 0)" if skip_nulls else value for value in values) + ")"

@@ -1,4 +1,4 @@
-"""Exact ranks and quantiles for groups of any size.
+"""Exact ranks for groups of any size.
 
 Rows are first counted per distinct value, so ties cost nothing. A group with too many distinct values for one
 task is then cut into ranges, each of which only needs to know how much lies before it.
@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ratingshift.functions.sql import derive, literal, named, over, quoted
+from ratingshift.functions.sql import derive, named, over
 from ratingshift.operators.joins import join_lookup
 from ratingshift.operators.reshape import union_all
 from ratingshift.sources.scratch import Measured, cut_lineage, measure
@@ -70,23 +70,6 @@ def with_average_ranks(rows: DataFrame, rankings: Mapping[str, Ranking], count:
     return ranked
 
 
-def exact_quantiles(rows: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
-    """Return, per group, ``n_rows`` and a column per share: the linearly interpolated quantile of ``value``."""
-    counts = rows.groupBy(*by, value).agg(*named(_ties=f"count({quoted(value)})"))
-
-    def sorted_value(index: str) -> str:
-        return f"max(IF({index} >= below AND {index} < below + _ties, {quoted(value)}, NULL))"
-
-    def quantile(share: float) -> str:
-        index = f"{literal(float(share))} * (total - 1)"
-        low, high = sorted_value(f"floor({index})"), sorted_value(f"ceil({index})")
-        return f"{low} + max({index} - floor({index})) * ({high} - {low})"
-
-    quantiles = {name: quantile(share) for name, share in shares.items()}
-    summary = running_counts(counts, value, by, "_ties").groupBy(*by).agg(*named(n_rows="sum(_ties)", **quantiles))
-    return summary.where("n_rows > 0")
-
-
 def _groups_fit_one_task(measured: Measured, by: Sequence[str]) -> bool:
     if measured.rows <= WINDOW_ROWS:
         return True

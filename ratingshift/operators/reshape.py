@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 
 from ratingshift.functions.aggregates import row_sum
 from ratingshift.functions.sql import Value, array, literal, named, quoted, struct
-from ratingshift.operators.joins import join_lookup
-from ratingshift.sources.scratch import cut_lineage
 
 
 def spread_rows(rows: DataFrame, keep: Sequence[str], records: Iterable[Mapping[str, str]]) -> DataFrame:
@@ -26,23 +24,6 @@ def stack_labelled(label: str, tables: Mapping[Value, DataFrame]) -> DataFrame:
     return union_all(table.selectExpr(f"{literal(name)} AS {quoted(label)}", "*") for name, table in tables.items())
 
 
-def unpivot_distinct(
-    rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str], names_to: str, values_to: str
-) -> DataFrame:
-    """Return each key's distinct non-null values of some columns in long form, under the names that map to them.
-
-    The columns are expected to be constant for most keys. Those are settled by one aggregation of the wide rows;
-    only the rows of the other keys are unpivoted before they are de-duplicated.
-    """
-    constant = " AND ".join(f"min({quoted(column)}) <=> max({quoted(column)})" for column in columns.values())
-    lowest = {column: f"min({quoted(column)})" for column in columns.values()}
-    by_key = cut_lineage(rows.groupBy(*keys).agg(*named(_constant=constant, **lowest)))
-    varying = join_lookup(rows, by_key.where("NOT _constant").select(*keys), keys, "left_semi")
-    records = [{names_to: literal(name), values_to: quoted(column)} for name, column in columns.items()]
-    values = spread_rows(by_key.where("_constant"), keys, records).union(spread_rows(varying, keys, records).distinct())
-    return values.where(f"{quoted(values_to)} IS NOT NULL")
-
-
 def pivot_unique(
     rows: DataFrame, keys: Sequence[str], names_from: str, values_from: str, columns: Mapping[Value, str]
 ) -> DataFrame:

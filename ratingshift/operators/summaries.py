@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from ratingshift.functions.aggregates import rounded, standard_error
+from ratingshift.functions.aggregates import rounded, standard_error, weighted_mean, weighted_squares
 from ratingshift.functions.sql import array, derive, literal, named, quoted, recode
 
 # Sketches of 2^14 buckets have a standard error of 0.8%, and count small groups almost exactly.
@@ -26,9 +26,15 @@ def mean_and_se(rows: DataFrame, value: str, by: Sequence[str], mean: str = "mea
     return rows.groupBy(*by).agg(*named(n=f"count({value})", **{mean: f"avg({value})"}, se=standard_error(value)))
 
 
-def error_bars(rows: DataFrame, value: str, by: Sequence[str], mean: str = "mean") -> DataFrame:
-    """Return ``mean_and_se`` with the ends of a bar of one standard error either way."""
-    return derive(mean_and_se(rows, value, by, mean), bar_low=f"{quoted(mean)} - se", bar_high=f"{quoted(mean)} + se")
+def pooled_mean_and_sd(parts: DataFrame, by: Sequence[str], n: str, mean: str, squares: str) -> DataFrame:
+    """Return ``mean_and_sd`` of observations that are known by each part's count, mean and sum of squares."""
+    variance = f"try_divide(sum({squares}) + {weighted_squares(mean, n)}, sum({n}) - 1)"
+    return parts.groupBy(*by).agg(*named(n=f"sum({n})", mean=weighted_mean(mean, n), sd=f"sqrt({variance})"))
+
+
+def with_error_bars(means: DataFrame, mean: str) -> DataFrame:
+    """Add the ends of a bar of one standard error ``se`` either way."""
+    return derive(means, bar_low=f"{quoted(mean)} - se", bar_high=f"{quoted(mean)} + se")
 
 
 def without_noise(rows: DataFrame, *columns: str) -> DataFrame:

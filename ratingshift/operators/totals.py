@@ -17,6 +17,13 @@ def in_cohorts(rows: DataFrame, cohorts: Mapping[str, str]) -> DataFrame:
     return labelled.where(" OR ".join(f"(cohort = {literal(name)} AND {rule})" for name, rule in cohorts.items()))
 
 
+def story_rows(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Merge the rows that differ only in what they measure into one, with their ``n_rows`` and summed ``delta``."""
+    of_measure = {"measured_dimension", "delta_name", "delta", "change_magnitude"}.difference(by)
+    story = [quoted(column) for column in facts.columns if column not in of_measure]
+    return facts.groupBy(*story).agg(*named(n_rows="count(*)", delta=strict_sum("delta")))
+
+
 def summed_scores(
     facts: DataFrame,
     baseline: Sequence[str],

@@ -8,9 +8,10 @@ from typing import ClassVar, TypeVar
 
 from pyspark.sql import DataFrame
 
-from ratingshift.operators.ranks import exact_quantiles
+from ratingshift.functions.sql import derive
+from ratingshift.operators.quantiles import exact_quantiles
 from ratingshift.operators.reshape import stack_labelled
-from ratingshift.operators.totals import valence_counts
+from ratingshift.operators.totals import story_rows, valence_counts
 from ratingshift.session import concurrently
 from ratingshift.sources.scratch import cut_lineage
 from ratingshift.stats.mixed import MixedModel, ModelSpec, fit_mixed_model
@@ -22,6 +23,9 @@ Intermediate = TypeVar("Intermediate")
 # The totals that story classes and participant covariates are tested on.
 TESTED_TOTALS = ("baseline_score", "magnitude_change_score")
 
+# The studies report their planned marginal means and contrasts with small-sample corrections only up to this size.
+STUDY_KENWARD_ROGER_ROWS = 3000
+
 FIVE_NUMBERS = {"minimum": 0.0, "q1": 0.25, "median": 0.5, "q3": 0.75, "maximum": 1.0}
 
 
@@ -42,15 +46,18 @@ class Analysis(ABC):
         facts: The experiment's analysis table.
         by: The columns of groups that are analysed apart.
         reuse: Whether to checkpoint shared intermediate results. That pays off when several tables are wanted.
+        condense: Whether to merge the rows of each story first, so that all tables about stories and participants
+            share one pass over ``facts``. That pays off for a whole report.
     """
 
     TOTAL_MODEL: ClassVar[ModelSpec]
     SUBSCALE_MODEL: ClassVar[ModelSpec]
 
-    def __init__(self, facts: DataFrame, by: Sequence[str] = (), reuse: bool = False) -> None:
+    def __init__(self, facts: DataFrame, by: Sequence[str] = (), reuse: bool = False, condense: bool = False) -> None:
         self.facts = facts
         self.by = tuple(by)
         self._reuse = reuse
+        self._condense = condense
         self._intermediates: dict[Callable, Future] = {}
 
     def share(self, build: Callable[["Analysis"], Intermediate]) -> Intermediate:
@@ -67,10 +74,18 @@ class Analysis(ABC):
                 raise
         return self._intermediates[build].result()
 
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """Give rows of the analysis table, or of its stories, the ``by`` columns."""
+        return rows
+
     @property
-    def changes(self) -> DataFrame:
-        """The rows of the analysis table, with the ``by`` columns."""
-        return self.facts
+    def stories(self) -> DataFrame:
+        """The analysis table for work on whole stories. A row stands for ``n_rows`` and has their summed ``delta``."""
+        return self._condensed if self._condense else derive(self.facts, n_rows="1L")
+
+    @shared
+    def _condensed(self) -> DataFrame:
+        return story_rows(self.facts, self.by)
 
     @property
     @abstractmethod
@@ -80,12 +95,12 @@ class Analysis(ABC):
     @shared
     def total_model(self) -> MixedModel:
         """The mixed model of the story totals."""
-        return fit_mixed_model(self.totals, self.TOTAL_MODEL, self.by, levels_from=self.facts)
+        return fit_mixed_model(self.totals, self.TOTAL_MODEL, self.by)
 
     @shared
     def subscale_model(self) -> MixedModel:
         """The mixed model of the changes per subscale."""
-        return fit_mixed_model(self.changes, self.SUBSCALE_MODEL, self.by, levels_from=self.facts)
+        return fit_mixed_model(self.grouped(self.facts), self.SUBSCALE_MODEL, self.by)
 
     def social_t_tests(self) -> DataFrame:
         """Compare the two social classes of stories within participants."""
@@ -93,7 +108,7 @@ class Analysis(ABC):
 
     def valence_counts(self) -> DataFrame:
         """Count the stories that moved up and those that did not, per push direction."""
-        return valence_counts(self.changes, self.by)
+        return valence_counts(self.grouped(self.stories), self.by)
 
     def total_coefficients(self) -> DataFrame:
         """Return the estimates of the model of totals."""

@@ -4,11 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from ratingshift.functions.aggregates import weighted_mean
 from ratingshift.functions.sql import derive, named, relabel
 from ratingshift.operators.reshape import stack_labelled
-from ratingshift.operators.summaries import error_bars, frequencies, grouped_in_ways, mean_and_sd, without_noise
+from ratingshift.operators.summaries import (
+    frequencies,
+    grouped_in_ways,
+    mean_and_sd,
+    mean_and_se,
+    with_error_bars,
+    without_noise,
+)
 from ratingshift.operators.totals import TOTALS, in_cohorts, participant_profile, summed_scores
-from ratingshift.plans.analysis import TESTED_TOTALS, Analysis, shared
+from ratingshift.plans.analysis import STUDY_KENWARD_ROGER_ROWS, TESTED_TOTALS, Analysis, shared
 from ratingshift.stats.anova import additive_anova
 from ratingshift.stats.correlation import covariate_pairs, pearson_test, spearman_test
 from ratingshift.stats.mixed import MixedModel, ModelSpec
@@ -36,6 +44,7 @@ class Exp1Analysis(Analysis):
         robots: The outside study's ratings of robots, which only the species comparison needs.
         cohorts: The condition for each cohort's rows. Cohorts may overlap.
         reuse: Whether to checkpoint shared intermediate results.
+        condense: Whether to merge the rows of each story first.
     """
 
     TOTAL_MODEL = ModelSpec("change_score", ("push_direction", "scenario"))
@@ -47,8 +56,9 @@ class Exp1Analysis(Analysis):
         robots: DataFrame | None = None,
         cohorts: Mapping[str, str] = COHORTS,
         reuse: bool = False,
+        condense: bool = False,
     ) -> None:
-        super().__init__(facts, ["cohort"], reuse)
+        super().__init__(facts, ["cohort"], reuse, condense)
         self._robots = robots
         self._cohorts = cohorts
 
@@ -56,23 +66,22 @@ class Exp1Analysis(Analysis):
     def summed_scores(self) -> DataFrame:
         """The totals of each story, before they are sorted into cohorts."""
         carried = ("push_direction", "original_sample", "scenario_order")
-        totals = summed_scores(self.facts, EXP1_TOTAL, EXP1_TOTAL, EXP1_SOCIAL_CLASS_OF_STORY, carried)
+        totals = summed_scores(self.stories, EXP1_TOTAL, EXP1_TOTAL, EXP1_SOCIAL_CLASS_OF_STORY, carried)
         return totals.selectExpr("participant_id", "scenario", "scenario_num", "social_scenario", *carried, *TOTALS)
 
-    @property
-    def changes(self) -> DataFrame:
-        """The rows of the analysis table in each of their cohorts."""
-        return in_cohorts(self.facts, self._cohorts)
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """Repeat rows in each of their cohorts."""
+        return in_cohorts(rows, self._cohorts)
 
     @property
     def totals(self) -> DataFrame:
         """The story totals in each of their cohorts."""
-        return in_cohorts(self.summed_scores, self._cohorts)
+        return self.grouped(self.summed_scores)
 
     @shared
     def profiles(self) -> DataFrame:
         """Each participant's covariates and mean totals."""
-        covariates = self.changes.select(*self.by, "participant_id", "pas_sum", *SELF_RATINGS)
+        covariates = self.grouped(self.stories).select(*self.by, "participant_id", "pas_sum", *SELF_RATINGS)
         return participant_profile(self.totals, covariates, self.by)
 
     @shared
@@ -85,8 +94,9 @@ class Exp1Analysis(Analysis):
         """Each participant's mean baseline scores for dogs, with the outside study's for robots, in long form."""
         if self._robots is None:
             raise ValueError("The species comparison needs the robot study")
-        participants = self.changes.where("participant_id IS NOT NULL").groupBy("cohort", "participant_id")
-        dogs = participants.agg(*named(**{score: f"avg({score})" for score in ROBOT_STUDY_COLUMNS}))
+        stories = self.grouped(self.stories).where("participant_id IS NOT NULL")
+        means = {score: weighted_mean(score, "n_rows") for score in ROBOT_STUDY_COLUMNS}
+        dogs = stories.groupBy("cohort", "participant_id").agg(*named(**means))
         robots = in_cohorts(
             self._robots.select(*named(participant_id="response_id", **ROBOT_STUDY_COLUMNS)),
             dict.fromkeys(self._cohorts, "true"),
@@ -127,7 +137,7 @@ class Exp1Analysis(Analysis):
     def species_chart(self) -> DataFrame:
         """Give the full sample's mean baseline scores, with error bars, by species and dimension."""
         scores = derive(self.species_scores.where("cohort = 'all'"), dimension="replace(dimension, '_score')")
-        return error_bars(scores, "score", ["species", "dimension"], "mean_score")
+        return with_error_bars(mean_and_se(scores, "score", ["species", "dimension"], "mean_score"), "mean_score")
 
     def attitude_pearson(self) -> DataFrame:
         """Correlate the pet attitude total with participants' mean totals."""
@@ -149,11 +159,15 @@ class Exp1Analysis(Analysis):
 
     def marginal_means(self) -> DataFrame:
         """Estimate the adjusted mean change at each pushed and each measured dimension."""
-        return self._per_model(lambda model: model.marginal_means(_dimensions(model))).drop("model")
+        means = self._per_model(lambda model: model.marginal_means(_dimensions(model), STUDY_KENWARD_ROGER_ROWS))
+        return means.drop("model")
 
     def pairwise_contrasts(self) -> DataFrame:
         """Compare the dimensions' marginal means."""
-        return self._per_model(lambda model: model.contrasts(_dimensions(model))).drop("model", "mean_a", "mean_b")
+        contrasts = self._per_model(
+            lambda model: model.contrasts(_dimensions(model), kenward_roger_rows=STUDY_KENWARD_ROGER_ROWS)
+        )
+        return contrasts.drop("model", "mean_a", "mean_b")
 
 
 def _dimensions(model: MixedModel) -> list[str]:

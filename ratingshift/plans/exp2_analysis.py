@@ -5,13 +5,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from ratingshift.functions.aggregates import rounded
+from ratingshift.functions.aggregates import rounded, standard_error, weighted_mean, weighted_squares
 from ratingshift.functions.sql import level_position, named, one_of, quoted, relabel
-from ratingshift.operators.joins import join_null_safe
-from ratingshift.operators.reshape import stack_labelled, unpivot_distinct
-from ratingshift.operators.summaries import error_bars, frequencies, mean_and_sd, mean_and_se, without_noise
+from ratingshift.operators.reshape import stack_labelled
+from ratingshift.operators.summaries import frequencies, mean_and_sd, pooled_mean_and_sd, with_error_bars, without_noise
 from ratingshift.operators.totals import TOTALS, participant_profile, pooled_over, summed_scores
-from ratingshift.plans.analysis import TESTED_TOTALS, Analysis, shared
+from ratingshift.plans.analysis import STUDY_KENWARD_ROGER_ROWS, TESTED_TOTALS, Analysis, shared
 from ratingshift.stats.anova import OneWayAnova, one_way_anova
 from ratingshift.stats.correlation import covariate_pairs, spearman_test
 from ratingshift.stats.mixed import ModelSpec, fit_mixed_model
@@ -51,7 +50,7 @@ class Exp2Analysis(Analysis):
         identity = ("participant_id", *dict.fromkeys(["site_id", *self.by]))
         conditions = [column for column in ("agent", "push_direction", "scenario_order") if column not in identity]
         totals = summed_scores(
-            self.facts, baseline, EXP2_FINAL_TOTAL, EXP2_SOCIAL_CLASS_OF_STORY, [*identity[1:], *conditions]
+            self.stories, baseline, EXP2_FINAL_TOTAL, EXP2_SOCIAL_CLASS_OF_STORY, [*identity[1:], *conditions]
         )
         return totals.select(*identity, "scenario", "scenario_num", "social_scenario", *conditions, *TOTALS)
 
@@ -63,7 +62,7 @@ class Exp2Analysis(Analysis):
     @shared
     def profiles(self) -> DataFrame:
         """The agent, self-ratings and mean totals of each participant who did not rate a person."""
-        covariates = self.facts.select(*self.by, "participant_id", *SELF_RATINGS)
+        covariates = self.stories.select(*self.by, "participant_id", *SELF_RATINGS)
         return participant_profile(self.totals.where("agent <> 'person'"), covariates, self.by, condition="agent")
 
     @shared
@@ -82,6 +81,20 @@ class Exp2Analysis(Analysis):
         """The repeated-measures tests of presentation order."""
         return repeated_measures(self.totals, ORDER_TESTS, self.by)
 
+    @shared
+    def change_moments(self) -> DataFrame:
+        """The moments of the changes and of their sizes by direction, measured dimension and agent."""
+        return self.facts.groupBy(*self.by, "push_direction", "measured_dimension", "agent").agg(
+            *named(
+                n="count(delta)",
+                mean_delta="avg(delta)",
+                se=standard_error("delta"),
+                n_sizes="count(change_magnitude)",
+                mean_size="avg(change_magnitude)",
+                size_squares="count(change_magnitude) * var_pop(change_magnitude)",
+            )
+        )
+
     def agent_anova(self) -> DataFrame:
         """Test whether baseline totals differ between agents."""
         return self.agent_comparison.table()
@@ -104,11 +117,15 @@ class Exp2Analysis(Analysis):
         def describe(rows: DataFrame, value: str, factor: str) -> DataFrame:
             return mean_and_sd(rows, value, [*self.by, factor]).withColumnRenamed(factor, "level")
 
+        def describe_sizes(factor: str) -> DataFrame:
+            sizes = pooled_mean_and_sd(self.change_moments, [*self.by, factor], "n_sizes", "mean_size", "size_squares")
+            return sizes.withColumnRenamed(factor, "level")
+
         summaries = {
             "baseline_by_agent": describe(self.mean_baselines, "baseline_score", "agent"),
             "change_by_direction": describe(self.totals, "change_score", "push_direction"),
-            "magnitude_by_agent": describe(self.facts, "change_magnitude", "agent"),
-            "magnitude_by_direction": describe(self.facts, "change_magnitude", "push_direction"),
+            "magnitude_by_agent": describe_sizes("agent"),
+            "magnitude_by_direction": describe_sizes("push_direction"),
         }
         return self._select(stack_labelled("summary", summaries), "summary", "level", "n", "mean", "sd")
 
@@ -118,22 +135,29 @@ class Exp2Analysis(Analysis):
         The analysis table repeats a story's scores on five rows, which makes ``se`` too small. ``se_once`` counts
         each story once.
         """
-        bar = [*self.by, "dimension", "agent"]
         story = [*self.by, "agent", "participant_id", "scenario", "scenario_num"]
         columns = {subscale.name: subscale.score for subscale in EXP2.subscales}
-        scores = self.facts.unpivot([*self.by, "agent"], named(**columns), "dimension", "score")
-        per_story = unpivot_distinct(self.facts, story, columns, "dimension", "score")
-        once = mean_and_se(per_story, "score", bar).select(*bar, *named(se_once="se"))
-        bars = join_null_safe(error_bars(scores, "score", bar, "mean_score"), once, bar)
+        rows = named(n_rows="sum(n_rows)")
+        stories = self.stories.groupBy(*story, *columns.values()).agg(*rows)
+        scores = stories.unpivot([*story, "n_rows"], named(**columns), "dimension", "score").dropna(subset="score")
+        once = scores.groupBy(*story, "dimension", "score").agg(*rows)
+        bars = once.groupBy(*self.by, "dimension", "agent").agg(
+            *named(
+                n="sum(n_rows)",
+                mean_score=weighted_mean("score", "n_rows"),
+                se=f"sqrt(try_divide({weighted_squares('score', 'n_rows')} / sum(n_rows), sum(n_rows) - 1))",
+                se_once=standard_error("score"),
+            )
+        )
         return self._select(
-            bars, "dimension", "agent", _AGENT_POSITION, "n", "mean_score", "se", "bar_low", "bar_high", "se_once"
+            with_error_bars(bars, "mean_score"),
+            *("dimension", "agent", _AGENT_POSITION, "n", "mean_score", "se", "bar_low", "bar_high", "se_once"),
         )
 
     def change_chart(self) -> DataFrame:
         """Give mean changes with error bars by direction, measured dimension and agent."""
         bar = ["push_direction", "measured_dimension", "agent"]
-        pushed = self.facts.where(one_of("push_direction", DIRECTIONS))
-        bars = error_bars(pushed, "delta", [*self.by, *bar], "mean_delta")
+        bars = with_error_bars(self.change_moments.where(one_of("push_direction", DIRECTIONS)), "mean_delta")
         return self._select(
             without_noise(bars, "mean_delta", "bar_low", "bar_high"),
             *bar,
@@ -154,11 +178,12 @@ class Exp2Analysis(Analysis):
 
     def agent_contrasts(self) -> DataFrame:
         """Compare the agents in the size of total change."""
-        return self.total_model.contrasts(["agent"]).drop("factor").withColumnsRenamed(_AGENT_PAIR)
+        contrasts = self.total_model.contrasts(["agent"], kenward_roger_rows=STUDY_KENWARD_ROGER_ROWS)
+        return contrasts.drop("factor").withColumnsRenamed(_AGENT_PAIR)
 
     def conditional_contrasts(self) -> DataFrame:
         """Compare the agents in the size of change within each measured dimension."""
-        contrasts = self.subscale_model.contrasts(["agent"], within="measured_dimension")
+        contrasts = self.subscale_model.contrasts(["agent"], "measured_dimension", STUDY_KENWARD_ROGER_ROWS)
         return contrasts.drop("factor").withColumnsRenamed(_AGENT_PAIR)
 
     def marginal_means(self) -> DataFrame:
@@ -168,7 +193,7 @@ class Exp2Analysis(Analysis):
     def direction_contrasts(self) -> DataFrame:
         """Compare the agents in the size of total change within each direction, by the model with that interaction."""
         spec = replace(self.TOTAL_MODEL, interactions=(("agent", "push_direction"),))
-        model = fit_mixed_model(self.totals, spec, self.by, levels_from=self.facts)
+        model = fit_mixed_model(self.totals, spec, self.by)
         return model.contrasts(["agent"], within="push_direction").drop("factor").withColumnsRenamed(_AGENT_PAIR)
 
     def baseline_variants(self) -> DataFrame:

@@ -13,9 +13,8 @@ from ratingshift.operators.reshape import union_all
 from ratingshift.plans.analysis import Analysis
 from ratingshift.plans.exp1_analysis import Exp1Analysis
 from ratingshift.plans.exp2_analysis import CorrectedExp2Analysis, Exp2Analysis
-from ratingshift.plans.sites import SITE, at_known_sites, reportable_sites
+from ratingshift.plans.sites import SITE, at_reportable_sites
 from ratingshift.session import concurrently
-from ratingshift.sources.scratch import staged
 from ratingshift.sources.versions import new_version
 
 
@@ -77,7 +76,7 @@ EXP2_SECTIONS = {
 
 def write_exp1_report(facts: DataFrame, robots: DataFrame, location: str) -> DataFrame:
     """Store the report of experiment 1 as a new version of ``location``, and return it in long form."""
-    return write_report(Exp1Analysis(facts, robots, reuse=True), EXP1_SECTIONS, location)
+    return write_report(Exp1Analysis(facts, robots, reuse=True, condense=True), EXP1_SECTIONS, location)
 
 
 def write_exp2_report(facts: DataFrame, location: str, by_site: bool = False, corrected: bool = False) -> DataFrame:
@@ -89,15 +88,14 @@ def write_exp2_report(facts: DataFrame, location: str, by_site: bool = False, co
         by_site: Whether to report on every site that has enough participants, instead of on the whole table.
         corrected: Whether baseline totals include the transparent subscale.
     """
-    analyse = partial(CorrectedExp2Analysis if corrected else Exp2Analysis, reuse=True)
+    analyse = partial(CorrectedExp2Analysis if corrected else Exp2Analysis, reuse=True, condense=True)
     if not by_site:
         return write_report(analyse(facts), EXP2_SECTIONS, location)
-    with staged(reportable_sites(facts)) as sites:
-        return write_report(analyse(at_known_sites(facts), SITE), EXP2_SECTIONS, location, sites)
+    return write_report(analyse(at_reportable_sites(facts), SITE), EXP2_SECTIONS, location, SITE)
 
 
 def write_report(
-    analysis: Analysis, sections: Mapping[str, Section], location: str, groups: DataFrame | None = None
+    analysis: Analysis, sections: Mapping[str, Section], location: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Write each section as a Parquet table, all side by side, and read them back as one long table.
 
@@ -105,20 +103,16 @@ def write_report(
         analysis: What the sections are computed from.
         sections: The sections by name.
         location: Where the report's versions are kept.
-        groups: For a report per group, the groups to keep. They are matched against the small result tables,
-            which spares the observations a join.
+        by: For a report per group, the columns that identify a group.
 
     Returns:
-        The columns of ``groups``, then ``section``, ``row_key``, ``statistic`` and ``result``: a row for each
+        The ``by`` columns, then ``section``, ``row_key``, ``statistic`` and ``result``: a row for each
         numeric cell outside a section's key.
     """
     spark = analysis.facts.sparkSession
-    by = [] if groups is None else groups.columns
 
     def publish(name: str, section: Section, folder: str) -> DataFrame:
         table = section.compute(analysis)
-        if groups is not None:
-            table = table.join(groups, by, "left_semi")
         table.write.parquet(f"{folder}/{name}")
         return _long_form(spark.read.schema(table.schema).parquet(f"{folder}/{name}"), name, section.key, by)
 

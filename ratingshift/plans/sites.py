@@ -20,10 +20,14 @@ def at_known_sites(facts: DataFrame) -> DataFrame:
     return facts.where("site_id IS NOT NULL")
 
 
-def reportable_sites(facts: DataFrame) -> DataFrame:
-    """Return the sites that have enough participants for a report of their own."""
-    participants = facts.select(*SITE, "participant_id").dropna().distinct()
-    return participants.groupBy(*SITE).count().where(f"count >= {FEWEST_PARTICIPANTS}").select(*SITE)
+def at_reportable_sites(facts: DataFrame) -> DataFrame:
+    """Keep the rows of sites that have enough participants, so that the other sites cost nothing further."""
+    known = at_known_sites(facts)
+    participants = known.groupBy(*SITE, "participant_id").count()
+    sites = participants.groupBy(*SITE).agg(
+        *named(_reportable=f"count(participant_id) >= {FEWEST_PARTICIPANTS}", _rows="sum(count)")
+    )
+    return join_lookup(known, sites, SITE, rows_per_key="_rows").where("_reportable").drop("_reportable")
 
 
 def change_ranks(facts: DataFrame) -> DataFrame:
@@ -44,8 +48,8 @@ def experience_spearman(facts: DataFrame) -> DataFrame:
 def additive_models(facts: DataFrame) -> DataFrame:
     """Fit the size of change on agent and dimension at every site that has enough participants."""
     spec = replace(Exp2Analysis.SUBSCALE_MODEL, interactions=())
-    fits = fit_mixed_model(at_known_sites(facts), spec, SITE).fits
-    return fits.where(f"n_participants >= {FEWEST_PARTICIPANTS}").selectExpr(
+    complete = facts.dropna(subset=[spec.subject, *spec.factors, spec.response])
+    return fit_mixed_model(at_reportable_sites(complete), spec, SITE).fits.selectExpr(
         *(*SITE, "n_rows", "n_participants", "participant_var", "residual_var"),
         f"bigint(array_size(levels[{spec.factors.index('agent')}]) - 1) AS agent_df",
         "get(filter(effects, entry -> entry.effect = 'agent'), 0).chisq AS agent_chisq",

@@ -197,7 +197,7 @@ def predict_new_wave_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate the subscale model's residual percentiles per agent, to check normality and equal spread."""
-    residuals = _analysis(spark, data_dir).subscale_model.scaled_residuals()
+    residuals = _analysis(spark, data_dir, reuse=True).subscale_model.scaled_residuals()
     return approximate_percentiles(residuals, "residual", ["agent"])
 
 

@@ -1,6 +1,6 @@
 """Linear mixed models with categorical predictors and a random intercept per participant.
 
-``moments`` reduces the observations to sufficient statistics with two Spark aggregations. ``likelihood`` and
+``moments`` reduces the observations to sufficient statistics with Spark aggregations. ``likelihood`` and
 ``summary`` turn one group's statistics, a few kilobytes whatever the data size, into its fit, so no iteration
 reads the data again. ``model`` derives the result tables, residuals and predictions.
 """

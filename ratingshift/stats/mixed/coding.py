@@ -8,7 +8,6 @@ import numpy as np
 
 INTERCEPT = "intercept"
 
-Cell = tuple[str, ...]
 Levels = Mapping[str, Sequence[str]]
 
 

@@ -1,5 +1,6 @@
 """A fitted mixed model, and the tables that follow from it."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -11,20 +12,20 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from ratingshift.functions.distributions import chi_square_p_value, t_critical, t_p_value
-from ratingshift.functions.sql import array, derive, literal, named, one_of, quoted
+from ratingshift.functions.sql import array, derive, literal, named, quoted
 from ratingshift.functions.studentized_range import tukey_p_value
-from ratingshift.operators.joins import join_lookup
+from ratingshift.operators.joins import join_lookup, with_group_value
 from ratingshift.sources.scratch import cut_lineage
-from ratingshift.stats.mixed.coding import Cell, ModelSpec
-from ratingshift.stats.mixed.moments import group_moments, occupied_cells
-from ratingshift.stats.mixed.summary import DEVIANCES_SCHEMA, SUMMARY_SCHEMA, Group
+from ratingshift.stats.mixed.coding import ModelSpec
+from ratingshift.stats.mixed.moments import group_moments, subject_moments
+from ratingshift.stats.mixed.summary import CONTRASTS_SCHEMA, DEVIANCES_SCHEMA, MEANS_SCHEMA, SUMMARY_SCHEMA, Group
 
 _FIT_STATISTICS = ("n_rows", "n_participants", "participant_var", "residual_var", "reml_criterion")
 
 
 @dataclass(frozen=True)
 class MixedModel:
-    """A model fitted by REML to each group.
+    """A model fitted by REML to each group, with the levels that the group has.
 
     A group whose design is rank-deficient, or leaves no residual variation within participants, has no fit. It
     has null estimates in ``fits`` and no rows in the result tables.
@@ -32,20 +33,21 @@ class MixedModel:
     Attributes:
         spec: The model's terms.
         by: The columns that identify a group.
-        cells: The combinations of levels over all groups. A group's own fit codes only the levels that it has.
         observations: The rows that are complete in the model's columns.
+        subjects: One row per group and subject, as ``moments.subject_moments`` gives it.
         fits: One row per group, with its sufficient statistics and the fields of ``SUMMARY_SCHEMA``.
     """
 
     spec: ModelSpec
     by: tuple[str, ...]
-    cells: Sequence[Cell]
     observations: DataFrame
+    subjects: DataFrame
     fits: DataFrame
 
     def checkpointed(self) -> "MixedModel":
         """Compute the fits now, so that several tables share one pass over the data."""
-        return replace(self, fits=cut_lineage(self.fits))
+        subjects = cut_lineage(self.subjects)
+        return replace(self, subjects=subjects, fits=cut_lineage(_fits(subjects, self.spec, self.by)))
 
     def coefficients(self) -> DataFrame:
         """Return each fixed effect's estimate and model-based standard error, with the statistics of its fit."""
@@ -71,26 +73,36 @@ class MixedModel:
         p = chi_square_p_value("chisq", "df")
         return self._select(self._entries("effects"), "effect", "chisq", "df", f"{p} AS p")
 
-    def marginal_means(self, factors: Sequence[str]) -> DataFrame:
+    def marginal_means(self, factors: Sequence[str], kenward_roger_rows: float = math.inf) -> DataFrame:
         """Return the prediction at each level, averaged evenly over the other factors, with its 95% interval.
 
-        Small fits have Kenward-Roger standard errors and ``df``. For large ones ``df`` is infinite, given as null.
+        Standard errors and ``df`` are Kenward and Roger's at every size. If ``kenward_roger_rows`` is given, fits of
+        more rows get model-based standard errors and an infinite ``df`` instead, which is shown as null.
         """
-        means = self._of_factors("marginal_means", factors)
+        self._require_factors(factors)
+        spec = self.spec
+        means = self._computed(lambda group: group.marginal_means(spec, factors, kenward_roger_rows), MEANS_SCHEMA)
         return self._select(
             derive(means, margin=f"se * {t_critical('df')}"),
             *("factor", "level", "estimate", "se", "df"),
             *("estimate - margin AS ci_low", "estimate + margin AS ci_high"),
         )
 
-    def contrasts(self, factors: Sequence[str], within: str | None = None) -> DataFrame:
+    def contrasts(
+        self, factors: Sequence[str], within: str | None = None, kenward_roger_rows: float = math.inf
+    ) -> DataFrame:
         """Compare each factor's marginal means two by two, with Tukey's adjustment.
 
         With ``within``, the second factor of one of the model's interactions, this is done at each of its levels.
+        ``kenward_roger_rows`` is as for ``marginal_means``.
         """
+        self._require_factors(factors)
         if within and not {(factor, within) for factor in factors} <= set(self.spec.interactions):
             raise ValueError(f"The model has no interaction of {', '.join(factors)} with {within}")
-        pairs = self._of_factors("contrasts", factors).where(f"given_factor <=> {literal(within)}")
+        spec = self.spec
+        pairs = self._computed(
+            lambda group: group.contrasts(spec, factors, within, kenward_roger_rows), CONTRASTS_SCHEMA
+        )
         tested = derive(pairs, estimate="mean_a - mean_b", t="(mean_a - mean_b) / se")
         return self._select(
             tested.withColumn("p_adj", tukey_p_value("sqrt(2) * abs(t)", "means", "df")),
@@ -113,7 +125,7 @@ class MixedModel:
         """
         specs = [smaller, larger]
         self._require_factors([*smaller.factors, *larger.factors])
-        deviances = _for_each_group(lambda group: group.deviances(specs), DEVIANCES_SCHEMA, self.spec, self.cells)
+        deviances = _for_each_group(lambda group: group.deviances(specs), DEVIANCES_SCHEMA, self.spec)
         variants = self.fits.withColumn("variants", deviances).selectExpr("*", "posexplode(variants) AS (step, own)")
         compared = derive(
             variants,
@@ -133,15 +145,28 @@ class MixedModel:
 
     def random_intercepts(self) -> DataFrame:
         """Return each participant's predicted intercept: their mean marginal residual, shrunk towards zero."""
-        return self._intercepts(self._marginal_residuals())
+        residuals = f"aggregate(cells, 0D, (sum, cell) -> sum + cell.n * (cell.mean - {self._cell_mean('cell')}))"
+        subject_share = "size * _fit.participant_var"
+        subjects = self._select(
+            self._with_fit(self.subjects, rows_per_group="n_participants").where("_fit.residual_var IS NOT NULL"),
+            quoted(self.spec.subject),
+            "size AS n_rows",
+            f"{residuals} / size AS mean_residual",
+            f"{subject_share} / ({subject_share} + _fit.residual_var) AS shrinkage",
+        )
+        return derive(subjects, intercept="shrinkage * mean_residual")
 
     def scaled_residuals(self) -> DataFrame:
         """Return the observations with their ``residual`` after both kinds of effect, in residual deviations."""
-        marginal = self._marginal_residuals()
         keys = [*self.by, self.spec.subject]
-        rows = join_lookup(marginal, self._intercepts(marginal).select(*keys, "intercept"), keys)
-        residual = "(marginal_residual - intercept) / sqrt(residual_var) AS residual"
-        return rows.selectExpr(*map(quoted, self.observations.columns), residual)
+        fitted = self._with_fit(self.observations, rows_per_group="n_rows").where("_fit.residual_var IS NOT NULL")
+        marginal = fitted.select(
+            *map(quoted, self.observations.columns),
+            *named(_marginal=f"{quoted(self.spec.response)} - {self._cell_mean()}", _scale="sqrt(_fit.residual_var)"),
+        )
+        intercepts = self.random_intercepts().select(*keys, "intercept", "n_rows")
+        rows = join_lookup(marginal, intercepts, keys, rows_per_key="n_rows")
+        return rows.selectExpr(*map(quoted, self.observations.columns), "(_marginal - intercept) / _scale AS residual")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` to new rows, including the intercept of participants who are ``seen_before``.
@@ -149,11 +174,12 @@ class MixedModel:
         The prediction is null for a row with a level that its group's fit does not have.
         """
         keys = [*self.by, self.spec.subject]
-        known = join_lookup(self._with_fit(rows), self.random_intercepts().select(*keys, "intercept"), keys, "left")
+        fitted = derive(self._with_fit(rows), _cell_mean=self._cell_mean()).drop("_fit")
+        known = join_lookup(fitted, self.random_intercepts().select(*keys, "intercept"), keys, "left")
         return known.selectExpr(
             *map(quoted, rows.columns),
             "intercept IS NOT NULL AS seen_before",
-            "cell_mean + coalesce(intercept, 0) AS predicted",
+            "_cell_mean + coalesce(intercept, 0) AS predicted",
         )
 
     def _select(self, rows: DataFrame, *columns: str) -> DataFrame:
@@ -162,9 +188,10 @@ class MixedModel:
     def _entries(self, field: str) -> DataFrame:
         return self.fits.selectExpr("*", f"inline({field})")
 
-    def _of_factors(self, field: str, factors: Sequence[str]) -> DataFrame:
-        self._require_factors(factors)
-        return self._entries(field).where(one_of("factor", factors))
+    def _computed(self, compute: Callable[[Group], object], schema: str) -> DataFrame:
+        """Return a row for each entry of a list that tasks compute from each group's statistics."""
+        lists = self.fits.select(*self.by, _for_each_group(compute, schema, self.spec).alias("_entries"))
+        return self._select(lists, "inline(_entries)")
 
     def _require_factors(self, factors: Sequence[str]) -> None:
         unknown = [factor for factor in factors if factor not in self.spec.factors]
@@ -173,57 +200,39 @@ class MixedModel:
 
     @cached_property
     def _parameters(self) -> DataFrame:
-        return cut_lineage(self._select(self.fits, "struct(levels, cell_means, participant_var, residual_var) AS _fit"))
-
-    def _with_fit(self, rows: DataFrame) -> DataFrame:
-        """Give each row its group's variances and its fixed-effect prediction, ``cell_mean``."""
-        if self.by:
-            fitted = join_lookup(rows, self._parameters, self.by, "left")
-        else:
-            fitted = rows.withColumn("_fit", self._parameters.scalar())
+        fit = "struct(levels, cell_means, participant_var, residual_var) AS _fit"
+        return cut_lineage(self._select(self.fits, fit, "n_rows", "n_participants"))
+
+    def _with_fit(self, rows: DataFrame, rows_per_group: str | None = None) -> DataFrame:
+        return with_group_value(rows, self._parameters, self.by, "_fit", rows_per_group)
+
+    def _cell_mean(self, cell: str | None = None) -> str:
+        """Return the fixed-effect prediction of ``_fit`` for a row, or for one of a subject's cells."""
         index = "0"
         for number, factor in enumerate(self.spec.factors):
+            level = f"{cell}.levels[{number}]" if cell else f"string({quoted(factor)})"
             levels = f"_fit.levels[{number}]"
-            position = f"nullif(array_position({levels}, string({quoted(factor)})), 0)"
-            index = f"({index}) * array_size({levels}) + {position} - 1"
-        cell_mean = f"get(_fit.cell_means, int({index})) AS cell_mean"
-        return fitted.selectExpr("* EXCEPT (_fit)", "_fit.participant_var", "_fit.residual_var", cell_mean)
-
-    def _marginal_residuals(self) -> DataFrame:
-        return derive(self._with_fit(self.observations), marginal_residual=f"{quoted(self.spec.response)} - cell_mean")
-
-    def _intercepts(self, marginal: DataFrame) -> DataFrame:
-        subject_share = "count(*) * max(participant_var)"
-        subjects = marginal.groupBy(*self.by, self.spec.subject).agg(
-            *named(
-                n_rows="count(*)",
-                mean_residual="avg(marginal_residual)",
-                shrinkage=f"{subject_share} / ({subject_share} + max(residual_var))",
-            )
-        )
-        return derive(subjects.where("mean_residual IS NOT NULL"), intercept="shrinkage * mean_residual")
-
+            index = f"({index}) * array_size({levels}) + nullif(array_position({levels}, {level}), 0) - 1"
+        return f"get(_fit.cell_means, int({index}))"
 
-def fit_mixed_model(
-    rows: DataFrame, spec: ModelSpec, by: Sequence[str] = (), levels_from: DataFrame | None = None
-) -> MixedModel:
-    """Fit a model to each group's rows that are complete in its columns.
 
-    Only the combinations of levels are read at once. If ``rows`` are costly to compute, ``levels_from`` can name
-    a cheaper table that has at least the same combinations.
-    """
+def fit_mixed_model(rows: DataFrame, spec: ModelSpec, by: Sequence[str] = ()) -> MixedModel:
+    """Fit a model to each group's rows that are complete in its columns. Nothing is computed until a table is."""
     columns = [spec.subject, *spec.factors, spec.response]
     observations = rows.select(*by, *columns).dropna(subset=columns)
-    cells = occupied_cells(observations if levels_from is None else levels_from, spec.factors)
-    summary = _for_each_group(lambda group: group.summary(spec), SUMMARY_SCHEMA, spec, cells)
-    fits = group_moments(observations, spec, cells, by).withColumn("_fit", summary)
-    return MixedModel(spec, tuple(by), cells, observations, fits.selectExpr("* EXCEPT (_fit)", "_fit.*"))
+    subjects = subject_moments(observations, spec, by)
+    return MixedModel(spec, tuple(by), observations, subjects, _fits(subjects, spec, by))
+
+
+def _fits(subjects: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataFrame:
+    summary = _for_each_group(lambda group: group.summary(spec), SUMMARY_SCHEMA, spec)
+    return group_moments(subjects, by).withColumn("_fit", summary).selectExpr("* EXCEPT (_fit)", "_fit.*")
 
 
-def _for_each_group(compute: Callable[[Group], object], schema: str, spec: ModelSpec, cells: Sequence[Cell]) -> Column:
+def _for_each_group(compute: Callable[[Group], object], schema: str, spec: ModelSpec) -> Column:
     def over_batch(size_moments: pa.Array, cell_moments: pa.Array) -> pa.Array:
         groups = (
-            Group(of_size.values.to_numpy(), of_cell.values.to_numpy(), spec.factors, cells)
+            Group(of_size.values, of_cell.values, spec.factors)
             for of_size, of_cell in zip(size_moments, cell_moments, strict=True)
         )
         return pa.array([compute(group) for group in groups], arrow_type)

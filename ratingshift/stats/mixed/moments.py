@@ -1,122 +1,76 @@
 """The aggregations that reduce a mixed model's observations to sufficient statistics.
 
-A *cell* is a combination of factor levels. First each subject is reduced to their row count in every cell and
-their mean response. Then the cross-products of those are summed per number of rows that a subject has. Every step
-combines on the map side, so neither a dominant group nor a dominant subject lands on one task.
+A *cell* is a combination of factor levels. First each subject is reduced to their row count and mean response in the
+cells that they have. Then the products of a subject's own cells are summed per number of rows that a subject has.
+Cells stay data throughout, so a group pays only for its own. Every step combines on the map side, so neither a
+dominant group nor a dominant subject lands on one task.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ratingshift.functions.sql import array, derive, literal, named, quoted
-from ratingshift.stats.mixed.coding import Cell, ModelSpec
+from ratingshift.functions.sql import array, derive, named, quoted, struct
+from ratingshift.stats.mixed.coding import ModelSpec
 
-MOST_CELLS = 4096
 
-# Up to this many cells get an aggregate each, which compiles to the fastest code. More are summed as vectors.
-UNROLLED_CELLS = 128
+def subject_moments(observations: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataFrame:
+    """Reduce each subject to their ``size``, ``mean`` and sum of ``squares`` around it, and their ``cells``.
 
-
-def occupied_cells(rows: DataFrame, factors: Sequence[str]) -> list[Cell]:
-    """List the combinations of levels that occur, as text and in order.
-
-    Raises:
-        ValueError: If there are more than ``MOST_CELLS``, as when an id is taken for a factor.
+    A cell has its ``levels`` as text, and the subject's ``n`` and ``mean`` there.
     """
-    labels = rows.selectExpr(*(f"string({quoted(factor)}) AS {quoted(factor)}" for factor in factors))
-    cells = labels.dropna().distinct().take(MOST_CELLS + 1)
-    if len(cells) > MOST_CELLS:
-        raise ValueError(f"The levels of {', '.join(factors)} occur in more than {MOST_CELLS} combinations")
-    return sorted(map(tuple, cells))
+    key = [*by, spec.subject]
+    levels = {f"_level_{number}": f"string({quoted(factor)})" for number, factor in enumerate(spec.factors)}
+    labelled = observations.select(*key, *named(**levels, _response=f"double({quoted(spec.response)})"))
+    in_cells = labelled.groupBy(*key, *levels).agg(
+        *named(_n="count(*)", _mean="avg(_response)", _squares="count(*) * var_pop(_response)")
+    )
+    cell = struct(levels=f"CAST({array(levels)} AS ARRAY<STRING>)", n="double(_n)", mean="_mean")
+    subjects = in_cells.groupBy(*key).agg(
+        *named(size="sum(_n)", mean="sum(_n * _mean) / sum(_n)", squares="sum(_squares)", cells=f"collect_list({cell})")
+    )
+    return derive(subjects, squares="aggregate(cells, squares, (sum, cell) -> sum + cell.n * pow(cell.mean - mean, 2))")
 
 
-def group_moments(rows: DataFrame, spec: ModelSpec, cells: Sequence[Cell], by: Sequence[str]) -> DataFrame:
-    """Return one row per group with ``n_rows``, ``n_participants`` and two matrices, flattened row by row.
+def group_moments(subjects: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Return one row per group with ``n_rows``, ``n_participants`` and two lists of sums.
 
-    ``size_moments`` has a row per subject size: that size, the number of such subjects, the mean and variance of
-    their means, and their sum of squares around those means. ``cell_moments`` has a row per size and cell: those
-    two, then sums over the cell's observations of the deviation from the subject's mean, of the subject's mean,
-    and of the subject's row count in each cell.
+    ``size_moments`` has five numbers per subject size: that size, the number of such subjects, the mean and variance
+    of their means, and their sum of squares around those means. ``cell_moments`` has an entry per size and pair of
+    cells that a subject shares: hashes of the two cells, and the summed ``products`` of the subjects' row counts. A
+    cell's entry with itself also has its ``levels`` in JSON, and two sums over its observations: ``deviations`` from
+    the subject's mean, and those ``means``.
     """
-    width = max(len(cells), 1)
-    observations = derive(
-        rows,
-        _cell=_cell_index(spec.factors, {cell: index for index, cell in enumerate(cells)}),
-        _response=f"double({quoted(spec.response)})",
+    # A null cell gives each subject one more row, which adds to the moments of their size.
+    own = subjects.selectExpr(
+        "* EXCEPT (cells)",
+        "transform(cells, cell -> struct(xxhash64(cell.levels) AS id, cell.n)) AS partners",
+        "explode(array_append(cells, NULL)) AS cell",
     )
-    subjects = _subjects(observations, [*by, spec.subject], width)
-
-    # A subject adds to the matrix row of each cell that they have, and to a row without a cell for their size.
-    shares = subjects.selectExpr("*", f"explode(array_append(sequence(0, {width - 1}), int(NULL))) AS cell")
-    matrix_rows = (
-        derive(shares, n="get(counts, cell)")
-        .where("cell IS NULL OR n > 0")
-        .groupBy(*by, "size", "cell")
-        .agg(
-            *named(
-                subjects="IF(cell IS NULL, count(*), 0)",
-                of_size="array(size, count(*), avg(mean), var_pop(mean), sum(squares))",
-                of_cell="array(size, cell, sum(get(sums, cell) - n * mean), sum(n * mean))",
-            ),
-            _cross_products(width).alias("products"),
-        )
+    own = derive(own, one="xxhash64(cell.levels)", label="coalesce(to_json(cell.levels), '')")
+    pairs = own.selectExpr("*", "explode_outer(IF(cell IS NULL, NULL, partners)) AS partner")
+    keyed = derive(
+        pairs.where("cell IS NULL OR one <= partner.id"),
+        whole="cell IS NULL",
+        other="coalesce(partner.id, 0)",
+        levels="IF(one = partner.id, label, '')",
     )
-    groups = matrix_rows.groupBy(*by).agg(
+    sums = keyed.groupBy(*by, "size", "whole", "one", "other", "levels").agg(
         *named(
-            n_rows="sum(size * subjects)",
-            n_participants="sum(subjects)",
-            size_moments="flatten(sort_array(collect_list(IF(cell IS NULL, of_size, NULL))))",
-            cell_moments="flatten(sort_array(collect_list(IF(cell IS NULL, NULL, concat(of_cell, products)))))",
+            subjects="count(*)",
+            of_size="array(size, count(*), avg(mean), var_pop(mean), sum(squares))",
+            products="sum(cell.n * partner.n)",
+            deviations="sum(cell.n * (cell.mean - mean))",
+            means="sum(cell.n * mean)",
         )
     )
-    return groups.where("n_rows > 0")
-
-
-def _cell_index(factors: Sequence[str], indexes: Mapping[Cell, int]) -> str:
-    """Find a row's cell by branching on one factor after the other."""
-    if len(indexes) <= 1:
-        return str(next(iter(indexes.values()), 0))
-    branches: dict[str, dict[Cell, int]] = defaultdict(dict)
-    for cell, index in indexes.items():
-        branches[cell[0]][cell[1:]] = index
-    cases = (f"WHEN {literal(level)} THEN {_cell_index(factors[1:], rest)}" for level, rest in branches.items())
-    return f"CASE string({quoted(factors[0])}) {' '.join(cases)} END"
-
-
-def _subjects(observations: DataFrame, key: Sequence[str], width: int) -> DataFrame:
-    """Reduce each subject to their ``size``, ``mean`` and ``squares``, and their ``counts`` and ``sums`` per cell."""
-    moments = named(size="count(*)", mean="avg(_response)", squares="count(*) * var_pop(_response)")
-    if width <= UNROLLED_CELLS:
-        per_cell = named(
-            counts=array(f"sum(IF(_cell = {cell}, 1D, 0D))" for cell in range(width)),
-            sums=array(f"sum(IF(_cell = {cell}, _response, 0D))" for cell in range(width)),
-        )
-        return observations.groupBy(*key).agg(*moments, *per_cell)
-
-    in_cells = observations.groupBy(*key, "_cell").agg(*moments)
-    subjects = in_cells.groupBy(*key).agg(
+    of_pair = "struct(size, one, other, levels, products, deviations, means)"
+    groups = sums.groupBy(*by).agg(
         *named(
-            parts="map_from_entries(collect_list(struct(_cell, struct(size, mean))))",
-            size="sum(size)",
-            mean="sum(size * mean) / sum(size)",
-            squares="sum(squares)",
+            n_rows="sum(IF(whole, size * subjects, 0))",
+            n_participants="sum(IF(whole, subjects, 0))",
+            size_moments="flatten(sort_array(collect_list(IF(whole, of_size, NULL))))",
+            cell_moments=f"sort_array(collect_list(IF(whole, NULL, {of_pair})))",
         )
     )
-    return derive(
-        subjects,
-        squares="aggregate(map_values(parts), squares, (total, part) -> total + part.size * pow(part.mean - mean, 2))",
-        counts=f"transform(sequence(0, {width - 1}), cell -> coalesce(parts[cell].size, 0D))",
-        sums=f"transform(sequence(0, {width - 1}), cell -> coalesce(parts[cell].size * parts[cell].mean, 0D))",
-    )
-
-
-def _cross_products(width: int) -> Column:
-    """Sum the subjects' ``counts``, each weighted by their count ``n`` in the row's cell."""
-    if width <= UNROLLED_CELLS:
-        return F.expr(array(f"sum(n * counts[{other}])" for other in range(width)))
-    return vector_to_array(Summarizer.sum(array_to_vector(F.col("counts")), F.expr("coalesce(n, 1D)")))
+    return groups.where("n_rows > 0")

@@ -1,16 +1,16 @@
 """What a task does with one group's sufficient statistics: fit the model and lay out its results."""
 
+import json
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
-from ratingshift.stats.mixed.coding import Cell, ModelSpec, SumCoding, level_grid
+from ratingshift.stats.mixed.coding import ModelSpec, SumCoding, level_grid
 from ratingshift.stats.mixed.likelihood import Fit, Strata, kenward_roger, maximise, quadratic_forms, satterthwaite_df
 
-# Marginal means of larger fits get model-based standard errors and infinite degrees of freedom.
-KENWARD_ROGER_ROWS = 3000
-
 # ``levels`` lists those of each factor, and ``cell_means`` holds the prediction for each entry of their grid.
 SUMMARY_SCHEMA = """struct<
     levels: array<array<string>>,
@@ -19,26 +19,27 @@ SUMMARY_SCHEMA = """struct<
     reml_criterion: double,
     cell_means: array<double>,
     terms: array<struct<term: string, estimate: double, se: double, df: double, covariances: array<double>>>,
-    effects: array<struct<effect: string, chisq: double, df: bigint>>,
-    marginal_means: array<struct<factor: string, level: string, estimate: double, se: double, df: double>>,
-    contrasts: array<struct<
-        factor: string, given_factor: string, given_level: string, means: int, level_a: string, level_b: string,
-        mean_a: double, mean_b: double, se: double, df: double>>
+    effects: array<struct<effect: string, chisq: double, df: bigint>>
 >"""
 
+MEANS_SCHEMA = "array<struct<factor: string, level: string, estimate: double, se: double, df: double>>"
+
+CONTRASTS_SCHEMA = """array<struct<
+    factor: string, given_level: string, means: int, level_a: string, level_b: string,
+    mean_a: double, mean_b: double, se: double, df: double
+>>"""
+
 DEVIANCES_SCHEMA = "array<struct<npar: bigint, deviance: double>>"
 
 
 class Group:
-    """The statistics of one group, as ``moments.group_moments`` lays them out, for the cells that it has."""
-
-    def __init__(
-        self, size_moments: np.ndarray, cell_moments: np.ndarray, factors: Sequence[str], cells: Sequence[Cell]
-    ) -> None:
-        cell_rows = cell_moments.reshape(-1, 4 + len(cells))
-        present = np.unique(cell_rows[:, 1]).astype(int)
-        self._strata = _cell_strata(size_moments.reshape(-1, 5), cell_rows, present)
-        self._cells = [dict(zip(factors, cells[index], strict=True)) for index in present]
+    """The statistics of one group, as ``moments.group_moments`` lays them out. It numbers its own cells."""
+
+    def __init__(self, size_moments: pa.Array, cell_moments: pa.StructArray, factors: Sequence[str]) -> None:
+        self._size_rows, self._pairs = size_moments.to_numpy().reshape(-1, 5), cell_moments
+        labels = zip(cell_moments.field("one").to_pylist(), cell_moments.field("levels").to_pylist(), strict=True)
+        cells = sorted({(cell, levels) for cell, levels in labels if levels})
+        self._cells = [dict(zip(factors, json.loads(levels), strict=True)) for _, levels in cells]
         self._levels = {factor: sorted({cell[factor] for cell in self._cells}) for factor in factors}
 
     def summary(self, spec: ModelSpec) -> dict:
@@ -57,10 +58,37 @@ class Group:
             "cell_means": coding.rows(level_grid(self._levels)) @ fit.estimates,
             "terms": list(zip(coding.term_names, fit.estimates, errors, df, fit.covariance, strict=True)),
             "effects": _wald_statistics(fit, coding),
-            "marginal_means": _marginal_means(fit, coding),
-            "contrasts": _contrasts(fit, coding, spec),
         }
 
+    def marginal_means(self, spec: ModelSpec, factors: Sequence[str], corrected_rows: float) -> list[tuple] | None:
+        """Return a value of ``MEANS_SCHEMA``, unless there is no fit."""
+        coding = SumCoding(spec, self._levels)
+        fit = self._fit(coding, restricted=True)
+        if fit is None:
+            return None
+        labels = [(factor, level) for factor in factors for level in self._levels[factor]]
+        rows = coding.rows([{factor: level} for factor, level in labels])
+        return _labelled(labels, rows @ fit.estimates, *_errors_and_df(fit, rows, corrected_rows))
+
+    def contrasts(
+        self, spec: ModelSpec, factors: Sequence[str], within: str | None, corrected_rows: float
+    ) -> list[tuple] | None:
+        """Return a value of ``CONTRASTS_SCHEMA``, overall or at each level of ``within``, unless there is no fit."""
+        coding = SumCoding(spec, self._levels)
+        fit = self._fit(coding, restricted=True)
+        if fit is None:
+            return None
+        labels, settings_a, settings_b = [], [], []
+        for held in level_grid({within: self._levels[within]} if within else {}):
+            for factor in factors:
+                for level_a, level_b in combinations(self._levels[factor], 2):
+                    labels.append((factor, held.get(within), len(self._levels[factor]), level_a, level_b))
+                    settings_a.append({factor: level_a, **held})
+                    settings_b.append({factor: level_b, **held})
+        rows_a, rows_b = coding.rows(settings_a), coding.rows(settings_b)
+        uncertainty = _errors_and_df(fit, rows_a - rows_b, corrected_rows)
+        return _labelled(labels, rows_a @ fit.estimates, rows_b @ fit.estimates, *uncertainty)
+
     def deviances(self, specs: Sequence[ModelSpec]) -> list[tuple[int, float]] | None:
         """Fit each model by maximum likelihood and return a value of ``DEVIANCES_SCHEMA``, unless one has no fit."""
         fits = [self._fit(SumCoding(spec, self._levels), restricted=False) for spec in specs]
@@ -72,27 +100,34 @@ class Group:
             return None
         return maximise(self._strata.recoded(design), restricted)
 
+    @cached_property
+    def _strata(self) -> Strata:
+        return _cell_strata(self._size_rows, self._pairs)
 
-def _cell_strata(size_rows: np.ndarray, cell_rows: np.ndarray, present: np.ndarray) -> Strata:
-    """Arrange the sums as cross-products of an indicator per ``present`` cell and, last, the centred response."""
+
+def _cell_strata(size_rows: np.ndarray, pairs: pa.StructArray) -> Strata:
+    """Arrange the sums as cross-products of an indicator per cell, by its hash, and, last, the centred response."""
     sizes, subjects, means, variances, within_squares = size_rows.T
-    size, cell, deviations, summed_means = cell_rows[:, :4].T
-    stratum, row = np.searchsorted(sizes, size), np.searchsorted(present, cell)
+    size, one, other, products, deviations, summed_means = (
+        pairs.field(name).to_numpy() for name in ("size", "one", "other", "products", "deviations", "means")
+    )
+    cells, alone = np.unique(one), one == other
+    stratum, row, column = np.searchsorted(sizes, size), np.searchsorted(cells, one), np.searchsorted(cells, other)
     centre = np.average(means, weights=sizes * subjects)
-    # A subject's counts add up to their size, so each of these rows adds up to the observations in its cell.
-    shared_subjects = cell_rows[:, 4 + present] / size[:, None]
-    observations = shared_subjects.sum(axis=1)
 
     # Between subjects, every observation is replaced by its subject's mean.
-    between = np.zeros((len(sizes), len(present) + 1, len(present) + 1))
-    between[stratum, row, :-1] = shared_subjects
-    between[stratum, row, -1] = between[stratum, -1, row] = summed_means - centre * observations
+    between = np.zeros((len(sizes), len(cells) + 1, len(cells) + 1))
+    between[stratum, row, column] = between[stratum, column, row] = products / size
+    # A subject's counts add up to their size, so each of these rows adds up to the observations in its cell.
+    stratum, row = stratum[alone], row[alone]
+    observations = between[stratum, row].sum(axis=1)
+    between[stratum, row, -1] = between[stratum, -1, row] = summed_means[alone] - centre * observations
     between[:, -1, -1] = sizes * subjects * (variances + (means - centre) ** 2)
 
     # Within subjects is what that leaves over.
     within = np.diag(np.r_[np.bincount(row, observations), within_squares.sum()])
     within[:-1, :-1] -= between[:, :-1, :-1].sum(axis=0)
-    within[:-1, -1] = within[-1, :-1] = np.bincount(row, deviations)
+    within[:-1, -1] = within[-1, :-1] = np.bincount(row, deviations[alone])
 
     dimensions = np.r_[(sizes - 1) @ subjects, subjects]
     return Strata(np.r_[0, sizes], dimensions, np.concatenate([[within], between]), centre)
@@ -107,29 +142,8 @@ def _wald_statistics(fit: Fit, coding: SumCoding) -> list[tuple]:
     return statistics
 
 
-def _marginal_means(fit: Fit, coding: SumCoding) -> list[tuple]:
-    labels = [(factor, level) for factor, levels in coding.levels.items() for level in levels]
-    rows = coding.rows([{factor: level} for factor, level in labels])
-    return _labelled(labels, rows @ fit.estimates, *_errors_and_df(fit, rows))
-
-
-def _contrasts(fit: Fit, coding: SumCoding, spec: ModelSpec) -> list[tuple]:
-    """Compare each factor's levels overall, and also within each level of a factor that it interacts with."""
-    families = [(factor, None, None) for factor in spec.factors]
-    families += [(factor, given, level) for factor, given in spec.interactions for level in coding.levels[given]]
-    labels, settings_a, settings_b = [], [], []
-    for factor, given, given_level in families:
-        levels, held = coding.levels[factor], {given: given_level} if given else {}
-        for level_a, level_b in combinations(levels, 2):
-            labels.append((factor, given, given_level, len(levels), level_a, level_b))
-            settings_a.append({factor: level_a, **held})
-            settings_b.append({factor: level_b, **held})
-    rows_a, rows_b = coding.rows(settings_a), coding.rows(settings_b)
-    return _labelled(labels, rows_a @ fit.estimates, rows_b @ fit.estimates, *_errors_and_df(fit, rows_a - rows_b))
-
-
-def _errors_and_df(fit: Fit, contrasts: np.ndarray) -> tuple[Sequence, Sequence]:
-    if fit.strata.dimensions.sum() <= KENWARD_ROGER_ROWS:
+def _errors_and_df(fit: Fit, contrasts: np.ndarray, corrected_rows: float) -> tuple[Sequence, Sequence]:
+    if fit.strata.dimensions.sum() <= corrected_rows:
         return kenward_roger(fit, contrasts)
     return np.sqrt(quadratic_forms(contrasts, fit.covariance)), [None] * len(contrasts)
 

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from ratingshift.operators import joins, ranks
+from ratingshift.operators import joins, quantiles, ranks
 from ratingshift.session import build_session, default_settings
-from ratingshift.stats.mixed import moments
 
 
 @pytest.fixture(scope="session")
@@ -44,11 +43,11 @@ def data_dir(request):
 
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
-    """Make small tables take the paths that are meant for very large tables and very wide designs."""
+    """Make small tables take the paths that are meant for very large tables."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
     monkeypatch.setattr(joins, "HOT_KEYS", 5)
     monkeypatch.setattr(ranks, "WINDOW_ROWS", 10)
-    monkeypatch.setattr(moments, "UNROLLED_CELLS", 0)
+    monkeypatch.setattr(quantiles, "SKETCH_ACCURACY", 40)
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

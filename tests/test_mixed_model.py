@@ -11,7 +11,11 @@ import pandas as pd
 import pytest
 
 import ratingshift
-from ratingshift.stats.mixed import ModelSpec, fit_mixed_model, moments
+from ratingshift.plans import sites
+from ratingshift.plans.exp2_analysis import Exp2Analysis
+from ratingshift.sources.schemas import EXP2_ARCHIVE
+from ratingshift.sources.tables import read_table
+from ratingshift.stats.mixed import ModelSpec, fit_mixed_model
 from tests import textbook
 from tests.compare import assert_same_rows
 from tests.scores import SIX_SUBJECTS, long_scores
@@ -129,10 +133,10 @@ def test_prediction_for_known_and_new_participants_and_levels(spark):
 
 
 def test_sites_with_levels_of_their_own_do_not_affect_each_other(spark):
-    copies = long_scores(spark, SIX_SUBJECTS).selectExpr("*", "explode(sequence(1, 400)) AS site")
+    copies = long_scores(spark, SIX_SUBJECTS).selectExpr("*", "explode(sequence(1, 1400)) AS site")
     rows = copies.selectExpr("site", "participant_id", "concat(site, condition) AS condition", "score * site AS score")
     fits = fit_mixed_model(rows, BY_CONDITION, ["site"]).fits
-    assert_same_rows(fits.select("site", "participant_var"), [(site, 1.4 * site**2) for site in range(1, 401)])
+    assert_same_rows(fits.select("site", "participant_var"), [(site, 1.4 * site**2) for site in range(1, 1401)])
 
 
 def test_a_model_without_factors_splits_the_variance(spark):
@@ -150,10 +154,26 @@ def test_effects_that_the_model_lacks_are_refused(spark):
         model.contrasts(["condition"], within="arm")
 
 
-def test_an_id_is_refused_as_a_factor(spark, monkeypatch):
-    monkeypatch.setattr(moments, "MOST_CELLS", 5)
-    with pytest.raises(ValueError, match="participant_id"):
-        fit_mixed_model(long_scores(spark, SIX_SUBJECTS), ModelSpec("score", ("participant_id",)))
+def test_thousands_of_stray_levels_outside_the_fits_change_nothing(spark, small_dir):
+    facts = read_table(spark, small_dir, EXP2_ARCHIVE)
+    strays = spark.range(5000).selectExpr(
+        "-1L AS site_id", "string(id) AS agent", "'R' AS measured_dimension", "double(id % 7) AS change_magnitude"
+    )
+    without_ids = facts.unionByName(strays, allowMissingColumns=True)
+    lone_participant = facts.unionByName(strays.selectExpr("*", "'lone' AS participant_id"), allowMissingColumns=True)
+    assert_same_rows(sites.additive_models(lone_participant), sites.additive_models(facts))
+    assert_same_rows(Exp2Analysis(without_ids).subscale_coefficients(), Exp2Analysis(facts).subscale_coefficients())
+
+
+@pytest.mark.parametrize("subjects", [1000, 1001])
+def test_small_sample_corrections_stop_only_where_the_caller_says(spark, subjects):
+    draw = random.Random(12)
+    scores = [[draw.gauss(number % 5, 1) for _ in range(3)] for number in range(subjects)]
+    model = fit_mixed_model(long_scores(spark, scores), BY_CONDITION).checkpointed()
+    classical_df = 2 * (subjects - 1)
+    assert_fits(model.contrasts(["condition"]).select("df"), [(classical_df,)] * 3)
+    limited = model.contrasts(["condition"], kenward_roger_rows=3000)
+    assert_fits(limited.select("df"), [(classical_df if subjects == 1000 else None,)] * 3)
 
 
 def test_tasks_do_not_need_the_package_installed(small_dir, tmp_path):

@@ -1,6 +1,6 @@
 """The statistical queries agree with brute-force computations on the sample tables.
 
-The smallest tables give fits of fewer than 3,000 rows, which get Kenward-Roger corrections; the others do not.
+The smallest tables give fits of fewer than 3,000 rows, where the studies stop their corrections; others give more.
 """
 
 from functools import cache, partial
@@ -179,19 +179,21 @@ def test_exp1_marginal_means_and_contrasts(spark, folder):
     families = [
         (cohort, factor, fit) for (_, cohort), fit in exp1_models(folder).items() for factor in list(fit.levels)[1:]
     ]
-    means = [(cohort, *row) for cohort, factor, fit in families for row in fit.marginal_means(factor)]
+    means = [(cohort, *row) for cohort, factor, fit in families for row in fit.marginal_means(factor, 3000)]
     assert_fits(exp1_results.exp1_marginal_means(spark, folder), means)
-    pairs = [(cohort, factor, *row[:2], *row[4:]) for cohort, factor, fit in families for row in fit.contrasts(factor)]
+    pairs = [
+        (cohort, factor, *row[:2], *row[4:]) for cohort, factor, fit in families for row in fit.contrasts(factor, 3000)
+    ]
     assert_fits(exp1_results.exp1_pairwise_contrasts(spark, folder), pairs)
 
 
 def test_exp2_contrasts(spark, folder):
     total, subscale = exp2_models(folder).values()
-    assert_fits(exp2_results.exp2_agent_contrasts(spark, folder), total.contrasts("agent"))
+    assert_fits(exp2_results.exp2_agent_contrasts(spark, folder), total.contrasts("agent", 3000))
     conditional = [
         (dimension, *row)
         for dimension in subscale.levels["measured_dimension"]
-        for row in subscale.contrasts("agent", measured_dimension=dimension)
+        for row in subscale.contrasts("agent", 3000, measured_dimension=dimension)
     ]
     assert_fits(exp2_results.exp2_conditional_contrasts(spark, folder), conditional)
 

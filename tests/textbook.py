@@ -229,10 +229,10 @@ class MixedModel:
             table.append((effect, chisq, own.sum(), chi_square_tail(chisq, own.sum())))
         return table
 
-    def _uncertainty(self, contrast):
-        """Follow Kenward and Roger's general formulas for a hypothesis of one row, if the fit is small."""
+    def _uncertainty(self, contrast, corrected_rows):
+        """Follow Kenward and Roger's general formulas for a hypothesis of one row, if the fit is small enough."""
         phi = self.covariance
-        if len(self.y) > 3000:
+        if len(self.y) > corrected_rows:
             return math.sqrt(contrast @ phi @ contrast), None
         pairs = list(itertools.product(range(2), repeat=2))
         p, q, traces = np.zeros((2, *phi.shape)), np.zeros((2, 2, *phi.shape)), np.zeros((2, 2))
@@ -258,20 +258,20 @@ class MixedModel:
         grid = pd.DataFrame(itertools.product(*self.levels.values()), columns=list(self.levels))
         return self.design(grid.assign(**fixed)).mean().to_numpy()
 
-    def marginal_means(self, factor):
+    def marginal_means(self, factor, corrected_rows=math.inf):
         table = []
         for level in self.levels[factor]:
             row = self._average_row(**{factor: level})
-            estimate, (se, df) = row @ self.estimates, self._uncertainty(row)
+            estimate, (se, df) = row @ self.estimates, self._uncertainty(row, corrected_rows)
             margin = se * t_critical(df)
             table.append((factor, level, estimate, se, df, estimate - margin, estimate + margin))
         return table
 
-    def contrasts(self, factor, **given):
+    def contrasts(self, factor, corrected_rows=math.inf, **given):
         table = []
         for pair in itertools.combinations(self.levels[factor], 2):
             a, b = (self._average_row(**{factor: level}, **given) for level in pair)
-            estimate, (se, df) = (a - b) @ self.estimates, self._uncertainty(a - b)
+            estimate, (se, df) = (a - b) @ self.estimates, self._uncertainty(a - b, corrected_rows)
             p = range_tail(math.sqrt(2) * abs(estimate / se), len(self.levels[factor]), df)
             table.append((*pair, a @ self.estimates, b @ self.estimates, estimate, se, df, estimate / se, p))
         return table
