@@ -1,11 +1,11 @@
 """Headed UTF-8 CSV files with ``NA`` for null, as questionnaire platforms and statistics packages use them.
 
-Free text can hold line breaks, so a file is read by one task and parallelism comes from the number of files.
-The writer keeps its files small for that reason. Line ends are detected per file, and where they are CRLF, a CRLF
-inside a cell is read as LF.
+Free text can hold line breaks, so by default a file is read by one task and parallelism comes from the number of
+files. The writer keeps its files small for that reason. A ``CsvLayout`` can say more about delivered files.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,30 @@ CELLS_PER_FILE = 25_000_000
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# The session settings that give the layout of delivered files to jobs which read a whole data folder.
+MULTI_LINE_SETTING = "spark.ratingshift.csv.multiLine"
+LINE_END_SETTING = "spark.ratingshift.csv.lineEnd"
+LINE_ENDS = {"lf": "\n", "crlf": "\r\n", "cr": "\r"}
+
+
+@dataclass(frozen=True)
+class CsvLayout:
+    """What is known about the lines of some files.
+
+    Attributes:
+        multi_line: Whether a cell may hold a line break. If not, a large file is split among many tasks.
+        line_end: What ends a row. If it is left to be detected and is CRLF, a CRLF inside a cell is read as LF.
+    """
+
+    multi_line: bool = True
+    line_end: str | None = None
+
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "CsvLayout":
+        """Return the layout that a session's settings declare, which by default is the safe one."""
+        line_end = spark.conf.get(LINE_END_SETTING, None)
+        return cls(spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false", line_end and LINE_ENDS[line_end])
+
 
 def write_csv(rows: DataFrame, path: str, cells_per_file: int = CELLS_PER_FILE) -> None:
     """Write a table to a new folder with its cells unchanged and all digits of its numbers."""
@@ -26,27 +50,27 @@ def write_csv(rows: DataFrame, path: str, cells_per_file: int = CELLS_PER_FILE)
     rows.write.options(**_DIALECT, nullValue=MISSING, maxRecordsPerFile=rows_per_file).csv(path)
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Read files with declared types. Text is trimmed, and blank cells become null.
 
     The read fails on a file whose header differs from the schema and on a row that does not fit it.
     """
-    return map_text_columns(_read_strictly(spark, path, schema), text)
+    return map_text_columns(_read_strictly(spark, path, schema, layout), text)
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str], layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Read raw exports like ``read_typed_csv``, with every column as text until cleaning decides what it means.
 
     ``filled_cells`` is added: the number of a row's cells that are not blank, which shows how far a response got.
     """
-    raw = _read_strictly(spark, path, StructType([StructField(column, StringType()) for column in columns]))
+    raw = _read_strictly(spark, path, StructType([StructField(column, StringType()) for column in columns]), layout)
     filled = f"filter({array(map(quoted, columns))}, cell -> cell IS NOT NULL AND {text('cell')} IS NOT NULL)"
     return map_text_columns(derive(raw, filled_cells=f"array_size({filled})"), text)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
+def read_header(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> list[str]:
     """Return the column names of the first file."""
-    return _reader(spark).csv(path).columns
+    return _reader(spark, layout).csv(path).columns
 
 
 def read_codebook_csv(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -55,15 +79,17 @@ def read_codebook_csv(spark: SparkSession, path: str, line_end: str | None = Non
     Whatever a spreadsheet leaves is accepted: any header, a byte order mark, CRLF and half-filled lines. Naming the
     ``line_end`` instead of having it detected keeps line breaks inside cells exactly as they are.
     """
-    reader = _reader(spark).option("lineSep", line_end) if line_end else _reader(spark)
+    reader = _reader(spark, CsvLayout(line_end=line_end))
     lines = map_text_columns(reader.schema("flow_id STRING, flow_key STRING").csv(path), text)
     # The file is not split, so generated ids follow its lines.
     return lines.select((F.monotonically_increasing_id() + 1).alias("line_no"), "flow_id", "flow_key")
 
 
-def _read_strictly(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return _reader(spark).options(nullValue=MISSING, enforceSchema=False, mode="FAILFAST").schema(schema).csv(path)
+def _read_strictly(spark: SparkSession, path: str, schema: StructType, layout: CsvLayout) -> DataFrame:
+    strict = _reader(spark, layout).options(nullValue=MISSING, enforceSchema=False, mode="FAILFAST")
+    return strict.schema(schema).csv(path)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=True)
+def _reader(spark: SparkSession, layout: CsvLayout) -> DataFrameReader:
+    reader = spark.read.options(**_DIALECT, multiLine=layout.multi_line)
+    return reader.option("lineSep", layout.line_end) if layout.line_end else reader

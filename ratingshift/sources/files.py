@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(located)]
 
 
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield the files at or below a path that Spark would read. They are listed only as far as they are asked for."""
+    file_system, located = locate(spark, path)
+    if not file_system.exists(located):
+        return
+    top, listing = qualified(spark, path), file_system.listFiles(located, True)
+    while listing.hasNext():
+        file = listing.next().getPath().toString()
+        if not any(part.startswith(("_", ".")) for part in file.removeprefix(top).split("/")):
+            yield file
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Return the size of a file, or of everything below a folder; 0 if it does not exist."""
     file_system, located = locate(spark, path)

@@ -1,11 +1,15 @@
 """Reading the declared tables from a data folder, which holds each as ``<name>.parquet`` or ``<name>.csv``."""
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingshift.functions.sql import derive, quoted
 from ratingshift.sources import files
-from ratingshift.sources.csv_files import read_codebook_csv, read_header, read_text_csv
+from ratingshift.sources.csv_files import CsvLayout, read_codebook_csv, read_header, read_text_csv
+from ratingshift.sources.parquet_files import check_files
 from ratingshift.sources.schemas import Table
+from ratingshift.sources.scratch import staged
 
 # Headers of delivered CSV files that differ from the declared names by more than case.
 HEADER_ALIASES = {
@@ -28,37 +32,44 @@ def csv_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.csv"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema.
+def read_table(spark: SparkSession, data_dir: str, table: Table, layout: CsvLayout | None = None) -> DataFrame:
+    """Read a table with its declared schema. The ``layout`` of CSV files defaults to that of the session.
 
     Raises:
         FileNotFoundError: If the folder does not have it.
-        SchemaError: If a needed column is absent or has another type.
+        SchemaError: If a needed column is absent from any Parquet file, or has another type.
     """
-    found = read_undeclared(spark, data_dir, table)
-    schema = table.checked_schema(found.schema)
-    if files.exists(spark, parquet_path(data_dir, table)):
-        return spark.read.schema(schema).parquet(parquet_path(data_dir, table))
-    return found.to(schema)
+    path = parquet_path(data_dir, table)
+    if files.exists(spark, path):
+        return spark.read.schema(check_files(spark, path, table)).parquet(path)
+    found = read_undeclared(spark, data_dir, table, layout)
+    return found.to(table.checked_schema(found.schema))
+
+
+def read_for_many_passes(spark: SparkSession, data_dir: str, table: Table) -> AbstractContextManager[DataFrame]:
+    """Read a table for the length of a block. CSV is parsed once and kept as Parquet meanwhile."""
+    rows = read_table(spark, data_dir, table)
+    return nullcontext(rows) if files.exists(spark, parquet_path(data_dir, table)) else staged(rows)
 
 
-def read_undeclared(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_undeclared(spark: SparkSession, data_dir: str, table: Table, layout: CsvLayout | None = None) -> DataFrame:
     """Read a table with whatever columns it has."""
     if files.exists(spark, parquet_path(data_dir, table)):
         return spark.read.parquet(parquet_path(data_dir, table))
     if files.exists(spark, csv_path(data_dir, table)):
-        return _read_delivered_csv(spark, csv_path(data_dir, table), table)
+        return _read_delivered_csv(spark, csv_path(data_dir, table), table, layout or CsvLayout.of_session(spark))
     raise FileNotFoundError(f"{data_dir} has neither {table.name}.parquet nor {table.name}.csv")
 
 
-def _read_delivered_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def _read_delivered_csv(spark: SparkSession, path: str, table: Table, layout: CsvLayout) -> DataFrame:
     """Give the columns that the table declares their declared names and types, and leave the others as text."""
     if "line_no" in table.columns:
-        return read_codebook_csv(spark, path)
-    header = read_header(spark, path)
+        return read_codebook_csv(spark, path, layout.line_end)
+    header = read_header(spark, path, layout)
     types = {field.name: field.dataType.simpleString() for field in table.schema}
     declared = {name: known for name in header if (known := HEADER_ALIASES.get(name.lower(), name.lower())) in types}
-    rows = read_text_csv(spark, path, header).drop("filled_cells").toDF(*(declared.get(name, name) for name in header))
+    cells = read_text_csv(spark, path, header, layout).drop("filled_cells")
+    rows = cells.toDF(*(declared.get(name, name) for name in header))
     # An export's extra header rows put text into its optional typed columns. Elsewhere a bad value is an error.
     casts = {
         name: f"{'try_cast' if name in table.optional else 'cast'}({quoted(name)} AS {types[name]})"

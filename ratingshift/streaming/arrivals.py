@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingshift.sources.parquet_files import check_files, refusing_defaults, with_defaults
 from ratingshift.sources.schemas import Table
 from ratingshift.sources.tables import parquet_path
 
@@ -15,15 +16,17 @@ BYTES_PER_BATCH = 256 * 1024**3
 def read_arrivals(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a Parquet table as a stream with its declared schema. Files added to its folder are picked up.
 
+    The folder may still be empty or absent. A later file that lacks a column which the stream uses stops the stream.
+
     Raises:
         SchemaError: If the files that are already there lack a needed column or hold it with another type.
     """
-    schema = table.checked_schema(spark.read.parquet(parquet_path(data_dir, table)).schema)
+    check_files(spark, parquet_path(data_dir, table), table)
     # The file source wants a folder or a pattern, and a pattern also matches a table that is a single file.
     pattern = f"{data_dir}/{{{table.name}.parquet}}"
     # By default a file would be skipped if it is a week older than the newest one seen.
     reader = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
-    return reader.schema(schema).parquet(pattern)
+    return refusing_defaults(reader.schema(with_defaults(table)).parquet(pattern), table)
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -3,13 +3,14 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ratingshift.session import default_settings
 from ratingshift.sources import files
+from ratingshift.sources.versions import find_version, new_version
 
 # State grows with the number of responses, so it is kept off the heap and checkpointed incrementally.
 STATE_SETTINGS = {
@@ -19,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BATCHES_PER_SNAPSHOT = 16
+
 
 @dataclass(frozen=True)
 class StreamedTable(ABC):
@@ -35,7 +38,7 @@ class StreamedTable(ABC):
                 caught up.
         """
         files.create_folder(self.rows.sparkSession, f"{location}/rows")
-        writer = self._writer(f"{location}/rows").option("checkpointLocation", f"{location}/progress")
+        writer = self._writer(location).option("checkpointLocation", f"{location}/progress")
         with default_settings(self.rows.sparkSession, STATE_SETTINGS):
             return writer.trigger(**({"processingTime": every} if every else {"availableNow": True})).start()
 
@@ -49,8 +52,8 @@ class StreamedTable(ABC):
         """Return the stored table as it stands."""
 
     @abstractmethod
-    def _writer(self, path: str) -> DataStreamWriter:
-        """Return the writer that stores the rows in a folder."""
+    def _writer(self, location: str) -> DataStreamWriter:
+        """Return the writer that stores the rows at a location."""
 
 
 @dataclass(frozen=True)
@@ -61,29 +64,46 @@ class AppendedTable(StreamedTable):
         """Return the rows of all committed batches."""
         return self.rows.sparkSession.read.schema(self.rows.schema).parquet(f"{location}/rows")
 
-    def _writer(self, path: str) -> DataStreamWriter:
-        return self.rows.writeStream.format("parquet").option("path", path)
+    def _writer(self, location: str) -> DataStreamWriter:
+        return self.rows.writeStream.format("parquet").option("path", f"{location}/rows")
 
 
 @dataclass(frozen=True)
 class UpdatedTable(StreamedTable):
     """An aggregate with one row per ``key``.
 
-    Each batch appends only the rows that it changed, and a key's newest row counts. A batch that is replayed
-    after a stop writes the same rows again, which changes nothing.
+    Each batch appends only the rows that it changed, and a key's newest row counts. Every so often a batch instead
+    starts a new version of ``snapshots`` with the whole table, and later batches append there. So a read touches one
+    snapshot and fewer than ``BATCHES_PER_SNAPSHOT`` batches. A batch that is replayed after a stop writes the same
+    rows again, which changes nothing.
     """
 
     key: tuple[str, ...]
 
     def read(self, location: str) -> DataFrame:
         """Return each key's newest row."""
+        return self._newest(self._changes(self.rows.sparkSession, location)).drop("batch_id")
+
+    def _writer(self, location: str) -> DataStreamWriter:
+        def store(changed: DataFrame, batch_id: int) -> None:
+            spark, numbered = changed.sparkSession, changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            if (batch_id + 1) % BATCHES_PER_SNAPSHOT:
+                numbered.write.mode("append").parquet(_current_folder(spark, location))
+                return
+            whole = self._newest(self._changes(spark, location).unionByName(numbered))
+            with new_version(spark, f"{location}/snapshots") as version:
+                whole.write.parquet(version)
+
+        return self.rows.writeStream.outputMode("update").foreachBatch(store)
+
+    def _changes(self, spark: SparkSession, location: str) -> DataFrame:
         schema = StructType([*self.rows.schema, StructField("batch_id", LongType())])
-        changes = self.rows.sparkSession.read.schema(schema).parquet(f"{location}/rows")
-        values = (F.max_by(column, "batch_id").alias(column) for column in self.rows.columns if column not in self.key)
-        return changes.groupBy(*self.key).agg(*values).select(*self.rows.columns)
+        return spark.read.schema(schema).parquet(_current_folder(spark, location))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        values = (F.max_by(column, "batch_id").alias(column) for column in changes.columns if column not in self.key)
+        return changes.groupBy(*self.key).agg(*values).select(*changes.columns)
 
-    def _writer(self, path: str) -> DataStreamWriter:
-        def append_changes(changed: DataFrame, batch_id: int) -> None:
-            changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
-        return self.rows.writeStream.outputMode("update").foreachBatch(append_changes)
+def _current_folder(spark: SparkSession, location: str) -> str:
+    return find_version(spark, f"{location}/snapshots") or f"{location}/rows"

@@ -3,17 +3,19 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from ratingshift.queries import exp1_responses, sql
+from ratingshift.session import default_settings
 from ratingshift.sources import files, schemas
-from ratingshift.sources.csv_files import read_codebook_csv, read_text_csv, read_typed_csv, write_csv
+from ratingshift.sources.csv_files import CsvLayout, read_codebook_csv, read_text_csv, read_typed_csv, write_csv
 from ratingshift.sources.scratch import measure, scratch_path, shared_folder, staged
 from ratingshift.sources.tables import read_table
 from ratingshift.sources.versions import current_version, find_version, new_version
-from tests.compare import assert_matches_sql, assert_same_rows, sql_frame
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql, sql_frame
 
 AWKWARD = ['a,"b"', "ends\\", '\\"', '"', '""', "two\nlines", "cr\rlf\r\n", "\n", "#hash", " \tNA", "ü🙂" * 20_000]
 
@@ -59,6 +61,23 @@ def test_a_named_line_end_keeps_line_breaks_in_cells_exact(spark, tmp_path):
     assert [line.flow_key for line in lines.collect()] == ["a\r\nb", "a\nb"]
 
 
+def test_a_line_break_in_a_cell_survives_in_a_table_with_the_same_line_end(spark, tmp_path):
+    header = ",".join(schemas.ROBOT_STUDY.columns)
+    (tmp_path / "robot_study.csv").write_bytes(f'{header}\r\n"a\r\nb",1,2,3,4\r\n"a\nb",1,2,3,4\r\n'.encode())
+    rows = read_table(spark, str(tmp_path), schemas.ROBOT_STUDY, CsvLayout(line_end="\r\n"))
+    assert_same_rows(rows, [("a\r\nb", 1, 2, 3, 4), ("a\nb", 1, 2, 3, 4)])
+
+
+def test_a_file_is_split_only_if_it_is_declared_free_of_line_breaks(spark, tmp_path):
+    lines = [",".join(schemas.ROBOT_STUDY.columns), *(f'"{number},",1,2,3,NA' for number in range(2000))]
+    (tmp_path / "robot_study.csv").write_text("\n".join(lines))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        for layout, tasks in [(None, 1), (CsvLayout(multi_line=False), 5)]:
+            rows = read_table(spark, str(tmp_path), schemas.ROBOT_STUDY, layout)
+            assert rows.selectExpr("spark_partition_id()").distinct().count() == tasks
+            assert_same_rows(rows, [(f"{number},", 1, 2, 3, None) for number in range(2000)])
+
+
 def test_delivered_csv_files_give_the_same_analysis_table(spark, small_dir, tmp_path):
     export = sql_frame(small_dir, "exp1_export").astype({"site_id": "Int64"}).rename(columns=str.upper)
     delivered = export.rename(columns={"PARTICIPANT_ID": "ParticipantID", "START_DATE": "StartDate"})
@@ -85,6 +104,27 @@ def test_absent_and_mistyped_columns_are_named(spark, small_dir, tmp_path):
     assert read_table(spark, f"{tmp_path}/fine", schemas.EXP1_EXPORT).first().feedback is None
 
 
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [(schemas.EXP1_EXPORT, "finished"), *((schemas.EXP2_ARCHIVE, name) for name in ("agent", "delta", "scenario_num"))],
+)
+def test_every_file_of_a_folder_must_have_the_needed_columns(spark, small_dir, tmp_path, table, column):
+    rows, folder = run_sql(small_dir, f"FROM {table.name}"), tmp_path / f"{table.name}.parquet"
+    folder.mkdir()
+    pq.write_table(rows, folder / "a.parquet")
+    pq.write_table(rows.drop_columns("site_id"), folder / "b.parquet")
+    assert read_table(spark, str(tmp_path), table).count() == 2 * len(rows)
+    pq.write_table(rows.drop_columns(column), folder / "last.parquet")
+    with pytest.raises(schemas.SchemaError, match=f"lacks needed columns: {column}, in .*/last.parquet"):
+        read_table(spark, str(tmp_path), table)
+
+
+def test_a_needed_column_may_be_a_partition_of_the_folder(spark, small_dir, tmp_path):
+    facts = read_table(spark, small_dir, schemas.EXP2_ARCHIVE)
+    facts.write.partitionBy("agent").parquet(f"{tmp_path}/exp2_archive.parquet")
+    assert_same_rows(read_table(spark, str(tmp_path), schemas.EXP2_ARCHIVE).select(facts.columns), facts)
+
+
 def test_only_complete_versions_count(spark, tmp_path):
     location = f"{tmp_path}/table"
     assert find_version(spark, location) is None

@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ratingshift import cli
 from ratingshift.queries import sql
-from ratingshift.streaming import fieldwork
+from ratingshift.sources.versions import current_version
+from ratingshift.streaming import arrivals, fieldwork
 from ratingshift.streaming.arrivals import first_arrivals
-from ratingshift.streaming.sinks import STATE_SETTINGS
+from ratingshift.streaming.sinks import BATCHES_PER_SNAPSHOT, STATE_SETTINGS
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 STREAMS = {
@@ -35,29 +37,64 @@ def deliver(source: str, inbox: Path, table: str, delivery: int) -> None:
         os.utime(path, (a_year_ago, a_year_ago))
 
 
-def forget_commits(location: Path) -> None:
+def forget_last_commit(location: Path) -> None:
     """Leave things as if the stream had been stopped after writing its batch but before recording that."""
-    for record in (location / "progress" / "commits").iterdir():
-        record.unlink()
+    commits = location / "progress" / "commits"
+    last = max(int(record.name) for record in commits.glob("[0-9]*"))
+    for record in (commits / str(last), commits / f".{last}.crc"):
+        record.unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_late_files_resent_rows_and_a_replayed_batch_change_nothing(spark, small_dir, tmp_path, name):
+def test_an_empty_start_late_files_resent_rows_and_a_replayed_batch_change_nothing(spark, small_dir, tmp_path, name):
     stream, tables = STREAMS[name]
     inbox, location = tmp_path / "inbox", tmp_path / "stored"
     inbox.mkdir()
     pq.write_table(run_sql(small_dir, "FROM exp2_codebook"), inbox / "exp2_codebook.parquet")
+    (inbox / f"{tables[0]}.parquet").mkdir()
+    assert stream(spark, str(inbox)).catch_up(str(location)).isEmpty()
 
     for table in tables:
         deliver(small_dir, inbox, table, delivery=0)
     stream(spark, str(inbox)).catch_up(str(location))
-    forget_commits(location)
+    forget_last_commit(location)
     for table in tables:
         deliver(small_dir, inbox, table, delivery=1)
 
     assert_matches_sql(stream(spark, str(inbox)).catch_up(str(location)), small_dir, sql.statement(name))
 
 
+def test_a_late_file_without_a_needed_column_stops_a_running_stream(spark, small_dir, tmp_path):
+    deliver(small_dir, tmp_path, "exp1_export", delivery=0)
+    running = fieldwork.daily_attention(spark, str(tmp_path)).start(f"{tmp_path}/stored", every="1 second")
+    try:
+        running.processAllAvailable()
+        pq.write_table(run_sql(small_dir, "SELECT * EXCLUDE finished FROM exp1_export"), tmp_path / "late")
+        (tmp_path / "late").rename(tmp_path / "exp1_export.parquet" / "late.parquet")
+        with pytest.raises(StreamingQueryException, match="lacks needed columns: finished, in late.parquet"):
+            running.awaitTermination(120)
+    finally:
+        running.stop()
+
+
+def test_after_many_batches_a_read_touches_one_snapshot_and_a_short_tail(spark, small_dir, tmp_path, monkeypatch):
+    rows, inbox, location = run_sql(small_dir, "FROM exp2_archive"), tmp_path / "exp2_archive.parquet", tmp_path / "out"
+    inbox.mkdir()
+    monkeypatch.setattr(arrivals, "BYTES_PER_BATCH", 1)
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "1")
+    table = fieldwork.change_means(narrow, str(tmp_path))
+    for batches in (range(3 * BATCHES_PER_SNAPSHOT), range(3 * BATCHES_PER_SNAPSHOT, 50)):
+        for batch in batches:
+            pq.write_table(rows.take(list(range(batch, len(rows), 50))), inbox / f"{batch}.parquet")
+        means = table.catch_up(str(location))
+        forget_last_commit(location)
+
+    assert_matches_sql(means, small_dir, sql.statement("stream_change_means"))
+    snapshot = current_version(spark, f"{location}/snapshots")
+    assert [snapshot in file for file in means.inputFiles()] == [True] * 3
+
+
 def test_a_flood_of_copies_leaves_one_row_per_key(spark):
     copies = spark.range(30_000, numPartitions=3).selectExpr("IF(id % 3 = 0, NULL, 'resent') AS response_id")
     assert_same_rows(first_arrivals(copies, ["response_id"]), [(None,), ("resent",)])
