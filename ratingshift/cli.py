@@ -11,9 +11,9 @@ from ratingshift.plans.reports import write_exp1_report, write_exp2_report
 from ratingshift.queries.catalog import QUERIES
 from ratingshift.session import build_session, default_settings, shuffle_settings
 from ratingshift.sources import files
-from ratingshift.sources.csv_files import write_csv
+from ratingshift.sources.csv_files import LINE_END_SETTING, LINE_ENDS, MULTI_LINE_SETTING, write_csv
 from ratingshift.sources.schemas import EXP1_ARCHIVE, EXP2_ARCHIVE, ROBOT_STUDY, SchemaError
-from ratingshift.sources.tables import read_table
+from ratingshift.sources.tables import read_for_many_passes
 from ratingshift.sources.versions import current_version, find_version, new_version
 from ratingshift.streaming import fieldwork
 
@@ -44,17 +44,27 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     print(current_version(spark, options.output))
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the participants whose rows in the analysis files are doubled, incomplete or contradictory."""
+    findings = jobs.audit_analysis_tables(spark, _data_folder(spark, options), options.output)
+    findings.groupBy("source", "sound").count().show()
+    print(current_version(spark, options.output))
+
+
 def _report_exp1(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write every result table of experiment 1, from a data folder or from the output of clean."""
-    facts = read_table(spark, _data_folder(spark, options), EXP1_ARCHIVE)
-    write_exp1_report(facts, read_table(spark, options.robots or options.input, ROBOT_STUDY), options.output)
+    with (
+        read_for_many_passes(spark, _data_folder(spark, options), EXP1_ARCHIVE) as facts,
+        read_for_many_passes(spark, options.robots or options.input, ROBOT_STUDY) as robots,
+    ):
+        write_exp1_report(facts, robots, options.output)
     print(current_version(spark, options.output))
 
 
 def _report_exp2(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write every result table of experiment 2, from a data folder or from the output of clean."""
-    facts = read_table(spark, _data_folder(spark, options), EXP2_ARCHIVE)
-    write_exp2_report(facts, options.output, options.by_site, options.corrected_baseline)
+    with read_for_many_passes(spark, _data_folder(spark, options), EXP2_ARCHIVE) as facts:
+        write_exp2_report(facts, options.output, options.by_site, options.corrected_baseline)
     print(current_version(spark, options.output))
 
 
@@ -87,7 +97,12 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> dict[str, str
     """A stream keeps its number of partitions for life, so what has arrived so far says nothing about that."""
     if options.command is _stream:
         return {}
-    return shuffle_settings(spark, files.total_bytes(spark, _data_folder(spark, options)))
+    settings = shuffle_settings(spark, files.total_bytes(spark, _data_folder(spark, options)))
+    if options.single_line_cells:
+        settings[MULTI_LINE_SETTING] = "false"
+    if options.line_end:
+        settings[LINE_END_SETTING] = options.line_end
+    return settings
 
 
 def _data_folder(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -103,10 +118,15 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.add_argument("--input", required=True, help="the data folder")
         subparser.add_argument("--output", required=True, help="where the output is kept")
+        if command is not _stream:
+            splitting = "declare CSV input free of line breaks in cells, so that large files are split among tasks"
+            subparser.add_argument("--single-line-cells", action="store_true", help=splitting)
+            subparser.add_argument("--line-end", choices=LINE_ENDS, help="what ends the rows of CSV input")
         subparser.set_defaults(command=command)
         return subparser
 
     add("clean", _clean)
+    add("audit", _audit)
     add("report-exp1", _report_exp1).add_argument("--robots", help="the robot study's folder, if not the input")
     second = add("report-exp2", _report_exp2)
     second.add_argument("--by-site", action="store_true", help="report on every site apart")

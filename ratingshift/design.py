@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 BASELINE = "baseline"
 PUSH = "push"
 
-# The words for the positions at which stories are shown.
+# The words for the first positions at which stories are shown. Later ones are written as 11th, 12th and so on.
 ORDINALS = ("first", "second", "third", "fourth", "fifth", "sixth", "seventh", "eighth", "ninth", "tenth")
 
 
@@ -67,7 +67,7 @@ class Design:
         baseline_block: Template of a baseline block's name, from ``story`` and the lower-case ``letter``.
         push_block: Template of a push block's name, from the lower-case ``letter``.
         rating_column: Template of a rating column's name, from ``block`` and ``item``.
-        order_columns: The randomiser's order strings, one per branch. The first to fill a position wins.
+        branches: The column of the randomiser's order string, by branch. The first to fill a position wins.
         keep_unknown_flow_ids: Whether a piece of an order string that the codebook lacks fills its position.
         renamed_letters: Letters that the analysis table spells differently from the export.
         rating_range: The lowest and the highest rating on offer.
@@ -80,7 +80,7 @@ class Design:
     baseline_block: str
     push_block: str
     rating_column: str
-    order_columns: tuple[str, ...]
+    branches: Mapping[str, str]
     keep_unknown_flow_ids: bool
     renamed_letters: Mapping[str, str] = field(default_factory=dict)
     rating_range: tuple[int, int] = (0, 7)
@@ -96,10 +96,15 @@ class Design:
         """The columns of all blocks."""
         return [column for block in self.blocks for column in block.columns]
 
+    @property
+    def order_columns(self) -> tuple[str, ...]:
+        """The columns of all order strings."""
+        return tuple(self.branches.values())
+
     @property
     def positions(self) -> tuple[str, ...]:
         """The words for the positions at which this experiment shows a story."""
-        return ORDINALS[: len(self.letters)]
+        return tuple(map(_ordinal, range(1, len(self.letters) + 1)))
 
     @property
     def dimension_labels(self) -> dict[str, str]:
@@ -119,3 +124,10 @@ class Design:
         name = template.format(story=story, letter=letter.lower())
         columns = tuple(self.rating_column.format(block=name, item=item) for item in self.items)
         return Block(name, phase, letter, story, columns)
+
+
+def _ordinal(position: int) -> str:
+    if position <= len(ORDINALS):
+        return ORDINALS[position - 1]
+    endings = {} if position % 100 in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}
+    return f"{position}{endings.get(position % 10, 'th')}"

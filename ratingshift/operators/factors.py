@@ -1,5 +1,6 @@
 """Categorical columns as factors: level codes and sum-to-zero design columns."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -28,16 +29,24 @@ def with_sum_coding(
 ) -> DataFrame:
     """Add an ``intercept`` and the columns ``x_<level>`` and ``x_<level>_<level>`` of a sum-to-zero design.
 
-    A factor's last level has no column and is coded -1 in the others. Rows at an unlisted level are dropped.
+    A factor's last level has no column and is coded -1 in the others. Rows at an unlisted level are dropped. Where
+    factors share the name of a level, each of their levels is written as ``<factor>_<level>``.
+
+    Raises:
+        ValueError: If two columns would still have the same name, as for levels that differ only in case.
     """
-    codes = {
-        factor: {level.lower(): recode(quoted(factor), {level: 1, listed[-1]: -1}, "0") for level in listed[:-1]}
-        for factor, listed in levels.items()
-    }
-    columns = {f"x_{level}": code for factor in levels for level, code in codes[factor].items()}
+    uses = Counter(level.lower() for listed in levels.values() for level in listed[:-1])
+
+    def codes(factor: str) -> list[tuple[str, str]]:
+        *coded, last = levels[factor]
+        prefix = f"{factor}_" if any(uses[level.lower()] > 1 for level in coded) else ""
+        return [(f"{prefix}{level}".lower(), recode(quoted(factor), {level: 1, last: -1}, "0")) for level in coded]
+
+    terms = [term for factor in levels for term in codes(factor)]
     for first, second in interactions:
-        for first_level, first_code in codes[first].items():
-            for second_level, second_code in codes[second].items():
-                columns[f"x_{first_level}_{second_level}"] = f"{first_code} * {second_code}"
+        terms += [(f"{one}_{two}", f"{left} * {right}") for one, left in codes(first) for two, right in codes(second)]
+    columns = {f"x_{name}": code for name, code in terms}
+    if len(columns) < len(terms):
+        raise ValueError(f"The levels of {', '.join(levels)} do not give distinct column names")
     coded = rows.where(" AND ".join(one_of(quoted(factor), listed) for factor, listed in levels.items()))
     return derive(coded, intercept="1", **columns)

@@ -1,6 +1,6 @@
 """Decoding the randomiser's flow ids, and with them the order in which the dimensions were shown."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -55,9 +55,11 @@ def decode_cells(responses: DataFrame, columns: Sequence[str], codebook: Codeboo
     return derive(cleaned, **{column: decoded(quoted(column), codebook) for column in columns})
 
 
-def decode_headers(responses: DataFrame, columns: Sequence[str], codebook: Codebook) -> DataFrame:
-    """Name columns after their meaning. One whose meaning is unknown, blank or taken keeps its name."""
-    taken = {column.lower() for column in responses.columns}
+def decode_headers(
+    responses: DataFrame, columns: Sequence[str], codebook: Codebook, reserved: Iterable[str] = ()
+) -> DataFrame:
+    """Name columns after their meaning. One whose meaning is unknown, blank, taken or reserved keeps its name."""
+    taken = {column.lower() for column in (*responses.columns, *reserved)}
     renames = {}
     for column in columns:
         meaning = codebook.get(column)
@@ -76,18 +78,35 @@ def decoded_cell_list(
     return derive(cells, cell=text("cell")).select(*key, "column_name", *meanings)
 
 
-def shown_sequence(design: Design, codebook: Codebook) -> str:
-    """Return the array of what was shown at each position, taken from the first branch that fills it."""
+def branch_sequences(design: Design, codebook: Codebook) -> dict[str, str]:
+    """Return, for each branch, the array of what its order string lists at each position."""
 
-    def branch(column: str) -> str:
+    def sequence(column: str) -> str:
         pieces = f"coalesce(split({text(quoted(column))}, '[|]'), array())"
         meaning = decoded("piece", codebook, design.keep_unknown_flow_ids)
         return f"transform(slice({pieces}, 1, {len(design.letters)}), piece -> {meaning})"
 
+    return {branch: sequence(column) for branch, column in design.branches.items()}
+
+
+def shown_sequence(design: Design, codebook: Codebook) -> str:
+    """Return the array of what was shown at each position, taken from the first branch that fills it."""
+
     def overlay(preferred: str, other: str) -> str:
         return f"zip_with({preferred}, {other}, (preferred, other) -> coalesce(preferred, other))"
 
-    return reduce(overlay, map(branch, design.order_columns))
+    return reduce(overlay, branch_sequences(design, codebook).values())
+
+
+def order_as_columns(design: Design) -> dict[str, str]:
+    """Spread out a struct of ``branches`` and the ``shown`` sequence.
+
+    Each branch gets a column per position, such as ``up_1``, and each letter one with the word for its position.
+    """
+    places = range(len(design.letters))
+    listed = {f"{branch}_{at + 1}": f"get(branches.{branch}, {at})" for branch in design.branches for at in places}
+    words = {name.lower(): position_word(design, shown_position("shown", literal(name))) for name in design.letters}
+    return {**listed, **words}
 
 
 def shown_letters(design: Design, shown: str) -> str:

@@ -19,10 +19,21 @@ def item_score(scale: LikertScale, item: str, answer: str) -> str:
     return f"IF({one_of(item, scale.reversed_items)}, {scale.lowest + scale.highest} - {answer}, {answer})"
 
 
+def scale_scores(scale: LikertScale, answers: str) -> str:
+    """Return the item scores of an array of answers."""
+    return f"transform({answers}, (answer, index) -> {item_score(scale, 'index + 1', 'answer')})"
+
+
 def scale_total(scale: LikertScale, answers: str) -> str:
     """Sum the item scores of an array of answers; null if any is missing."""
-    scores = f"transform({answers}, (answer, index) -> {item_score(scale, 'index + 1', 'answer')})"
-    return f"aggregate({scores}, 0D, (total, score) -> total + score)"
+    return f"aggregate({scale_scores(scale, answers)}, 0D, (total, score) -> total + score)"
+
+
+def scored_answers(responses: DataFrame, scale: LikertScale, key: Sequence[str]) -> DataFrame:
+    """Return one row per distinct response with the ``items``, as text, and their scores as ``answers``."""
+    scores = responses.select(*key, *named(answers=scale_scores(scale, scale_answers(scale))))
+    items = f"CAST(sequence(1, {len(scale.columns)}) AS ARRAY<STRING>) AS items"
+    return scores.dropDuplicates(list(key)).selectExpr(items, "answers")
 
 
 def item_scores(responses: DataFrame, scale: LikertScale, key: Sequence[str], total: str) -> DataFrame:

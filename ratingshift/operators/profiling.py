@@ -16,25 +16,22 @@ BOOLEAN_WORDS = ("TRUE", "FALSE", "True", "False", "true", "false", "T", "F")
 def profile_text_columns(rows: DataFrame) -> DataFrame:
     """Count each text column's blank, unanswered, numeric and other cells, and guess its type from all of them.
 
-    Equal cells are counted first, so each distinct value of a column is trimmed and parsed only once.
+    Cells are classified where they are read, so only a few counters per column are shuffled.
     """
     columns = text_columns(rows)
-    values = _cells(rows, columns).where("cell IS NOT NULL").groupBy("index", "cell").agg(*named(n="count(*)"))
-    # An uncounted cell per column gives it a row even if it is null throughout.
+    # An uncounted cell per column gives it a row even if the table is empty.
     placeholders = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0L")
-    parsed = derive(values.union(placeholders), cell=text("cell"), value=answer_number("cell"))
+    cells = derive(_cells(rows, columns), n="1L").union(placeholders)
+    parsed = derive(cells, cell=text("cell"), value=f"IF(cell IS NULL, NULL, {answer_number('cell')})")
     classes = {
+        "n_cells": "true",
         "n_filled": "cell IS NOT NULL",
         "n_sentinel": f"cell = {literal(UNANSWERED)}",
         "n_number": "value IS NOT NULL",
         "n_boolean": one_of("cell", BOOLEAN_WORDS),
     }
     sizes = {name: f"sum(IF({condition}, n, 0))" for name, condition in classes.items()}
-    counts = (
-        parsed.groupBy("index")
-        .agg(*named(**sizes, min_number="min(value)", max_number="max(value)"))
-        .withColumn("n_cells", rows.groupBy().count().scalar())
-    )
+    counts = parsed.groupBy("index").agg(*named(**sizes, min_number="min(value)", max_number="max(value)"))
     return counts.selectExpr(
         f"{array(map(literal, columns))}[index] AS column_name",
         "n_cells - n_filled AS n_blank",

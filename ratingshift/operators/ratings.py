@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ratingshift.design import Block, Design
 from ratingshift.functions.aggregates import row_mean, row_sum
 from ratingshift.functions.cells import answer_number
-from ratingshift.functions.sql import array, derive, literal, named, quoted
+from ratingshift.functions.sql import array, derive, literal, named, quoted, struct
 from ratingshift.operators.attention import story_passed
 
 
@@ -72,6 +72,20 @@ def long_items(responses: DataFrame, design: Design, key: Sequence[str]) -> Data
     )
 
 
+def subscale_answers(responses: DataFrame, design: Design, key: Sequence[str]) -> DataFrame:
+    """Return a row per distinct response, filled block and ``scale``: its ``phase``, ``items`` and ``answers``."""
+    blocks = _block_rows(responses.select(*key, "ratings").dropDuplicates(list(key)), design, "ratings", "given")
+    scales = (
+        struct(
+            scale=literal(subscale.name),
+            items=array(literal(str(item)) for item in subscale.items),
+            answers=array(f"given[{design.items.index(item)}]" for item in subscale.items),
+        )
+        for subscale in design.subscales
+    )
+    return blocks.selectExpr("phase", f"inline({array(scales)})")
+
+
 def score_blocks(responses: DataFrame, design: Design) -> DataFrame:
     """Replace ``ratings`` by ``scored``: each block's subscale means, or null unless every subscale has an answer."""
     means = array(

@@ -24,11 +24,13 @@ def append_waves(waves: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled("wave", waves)
 
 
-def upsert(stored: DataFrame, new_rows: DataFrame, key: str, retract: str) -> DataFrame:
+def upsert(
+    stored: DataFrame, new_rows: DataFrame, key: str, retract: str, spared: DataFrame | None = None
+) -> DataFrame:
     """Return the stored table after a merge. Applying the same rows again changes nothing.
 
-    All stored rows of a key go if the key has new rows, or if one of its rows satisfies ``retract``. Then the new
-    rows are added. Rows with a null key always stay.
+    All stored rows of a key go if the key has new rows, or if one of its rows satisfies ``retract`` and the key is
+    not among the ``spared`` ones. Then the new rows are added. Rows with a null key always stay.
 
     Raises:
         SchemaError: If the new rows do not have the stored columns and types.
@@ -36,7 +38,10 @@ def upsert(stored: DataFrame, new_rows: DataFrame, key: str, retract: str) -> Da
     differing = sorted({column for column, _ in set(stored.dtypes) ^ set(new_rows.dtypes)})
     if differing:
         raise SchemaError(f"The new rows differ from the stored table in: {', '.join(differing)}")
-    doomed = stored.where(retract).select(key).union(new_rows.select(key)).dropna().distinct()
+    retracted = stored.where(retract).select(key)
+    if spared is not None:
+        retracted = retracted.distinct().join(spared.select(key), key, "left_anti")
+    doomed = retracted.union(new_rows.select(key)).dropna().distinct()
     return join_lookup(stored, doomed, [key], "left_anti").unionByName(new_rows)
 
 

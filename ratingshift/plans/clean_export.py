@@ -6,9 +6,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 
 from ratingshift.design import BASELINE, PUSH, Design
-from ratingshift.functions.sql import named
+from ratingshift.functions.sql import derive, named
 from ratingshift.operators.changes import fact_rows
-from ratingshift.operators.flow import shown_letters
+from ratingshift.operators.flow import order_as_columns, shown_letters
 from ratingshift.operators.identity import attributable_responses, with_id_problem
 from ratingshift.operators.ratings import answer_count, score_blocks, unpack_ratings
 from ratingshift.sources.schemas import Table
@@ -20,9 +20,9 @@ class CleanExport:
     """The kept responses of an experiment, cleaned and masked.
 
     Attributes:
-        responses: All columns of the export, with the ratings packed and the decoded ``shown`` sequence added.
-            Cleaning works row by row, also on a stream. Copies are still there: each table below drops them
-            after it has narrowed the rows.
+        responses: All columns of the export, with the ratings packed, and the decoded ``branches`` and ``shown``
+            sequence added. Cleaning works row by row, also on a stream. Copies are still there: each table below
+            drops them after it has narrowed the rows.
         design: The experiment's design.
         key: The columns that identify a response.
         attributes: The conditions and covariates that go into the analysis table with the participant id.
@@ -36,8 +36,17 @@ class CleanExport:
     analysis_table: Table
 
     def wide_table(self) -> DataFrame:
-        """Return one row per response with every column, the ratings as numbers and masked ones null."""
-        return unpack_ratings(self._distinct(self.responses.drop("shown")), self.design)
+        """Return one row per response with every column, the ratings as numbers and masked ones null.
+
+        The order strings, and any unused marker column named after a letter, give way to ``decoded_order``'s columns.
+        """
+        ordered = derive(self.responses, **order_as_columns(self.design))
+        spent = ("branches", "shown", *self.design.order_columns)
+        return unpack_ratings(self._distinct(ordered.drop(*spent)), self.design)
+
+    def decoded_order(self) -> DataFrame:
+        """Return the wide table's key and order: each branch's entry by position, and each letter's position."""
+        return self.wide_table().select(*self.key, *order_as_columns(self.design))
 
     def overview(self) -> DataFrame:
         """Return one row per response with its attributes, attention totals, answer counts and shown order."""

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame
 
 from ratingshift.design import BASELINE, PUSH
 from ratingshift.functions.cells import answer_number, answer_text, trimmed
-from ratingshift.functions.sql import derive, recode
+from ratingshift.functions.sql import derive, recode, struct
 from ratingshift.operators.attention import strict_attention_total
 from ratingshift.operators.columns import map_text_columns, starting_with
-from ratingshift.operators.flow import Codebook, decode_cells, decode_headers, shown_sequence
+from ratingshift.operators.flow import (
+    Codebook,
+    branch_sequences,
+    decode_cells,
+    decode_headers,
+    order_as_columns,
+    shown_sequence,
+)
 from ratingshift.operators.likert import scale_answers, scale_total
 from ratingshift.operators.ratings import mask_failed_stories, pack_ratings
 from ratingshift.operators.screening import screen
@@ -46,8 +53,10 @@ def clean(export: DataFrame, codebook: Codebook) -> CleanExport:
         experience_rate=answer_number("experience_rate"),
         base_attn=strict_attention_total(EXP1, BASELINE),
         push_attn=strict_attention_total(EXP1, PUSH),
+        branches=struct(**branch_sequences(EXP1, codebook)),
         shown=shown_sequence(EXP1, codebook),
     )
     flow_columns = flow_id_columns(export)
     decoded = map_text_columns(decode_cells(described, flow_columns, codebook), answer_text, leave=KEY)
-    return CleanExport(decode_headers(decoded, flow_columns, codebook), EXP1, KEY, ATTRIBUTES, EXP1_ARCHIVE)
+    headed = decode_headers(decoded, flow_columns, codebook, reserved=order_as_columns(EXP1))
+    return CleanExport(headed, EXP1, KEY, ATTRIBUTES, EXP1_ARCHIVE)

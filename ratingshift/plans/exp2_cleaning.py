@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from ratingshift.design import BASELINE, PUSH
 from ratingshift.functions.cells import answer_number, answer_text, number, text, trimmed
-from ratingshift.functions.sql import derive, literal
+from ratingshift.functions.sql import derive, literal, struct
 from ratingshift.operators.attention import lenient_attention_total
 from ratingshift.operators.columns import map_text_columns
-from ratingshift.operators.flow import Codebook, shown_sequence
+from ratingshift.operators.flow import Codebook, branch_sequences, shown_sequence
 from ratingshift.operators.ratings import mask_failed_stories, pack_ratings
 from ratingshift.operators.screening import screen
 from ratingshift.operators.waves import append_waves
@@ -62,6 +62,7 @@ def clean(waves: Mapping[str, DataFrame], codebook: Codebook) -> CleanExport:
         experience=answer_number("experience"),
         knowledge=answer_number("knowledge"),
         **_ATTENTION_TOTALS,
+        branches=struct(**branch_sequences(EXP2, codebook)),
         shown=shown_sequence(EXP2, codebook),
     )
     return CleanExport(map_text_columns(described, answer_text, leave=KEY), EXP2, KEY, ATTRIBUTES, EXP2_ARCHIVE)

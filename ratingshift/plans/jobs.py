@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingshift.functions.sql import literal, named
+from ratingshift.operators.auditing import audit_participants
 from ratingshift.operators.reshape import stack_labelled, union_all
 from ratingshift.operators.waves import upsert, upsert_outcomes
 from ratingshift.plans import exp1_cleaning, exp2_cleaning
@@ -19,6 +20,7 @@ from ratingshift.plans.reports import write_exp1_report, write_exp2_report
 from ratingshift.session import concurrently
 from ratingshift.sources.csv_files import read_typed_csv, write_csv
 from ratingshift.sources.schemas import (
+    EXP1_ARCHIVE,
     EXP1_CODEBOOK,
     EXP1_EXPORT,
     EXP2_ARCHIVE,
@@ -30,7 +32,9 @@ from ratingshift.sources.schemas import (
 from ratingshift.sources.scratch import staged
 from ratingshift.sources.tables import csv_path, parquet_path, read_table
 from ratingshift.sources.versions import find_version, new_version
-from ratingshift.studies import FAULTY_LETTER, FAULTY_STORY
+from ratingshift.studies import EXP1, EXP2, FAULTY_LETTER, FAULTY_STORY
+
+_REPLACEMENT_IDS = "replacement_ids.parquet"
 
 
 class CleanedFiles(NamedTuple):
@@ -89,12 +93,15 @@ def apply_replacement_wave(spark: SparkSession, data_dir: str, location: str) ->
     """Merge the replacement wave into the analysis table stored at ``location``.
 
     Participants who saw the faulty story go, returning ones are replaced and new ones are added. The first run
-    starts from the archive in the data folder, which is never changed.
+    starts from the archive in the data folder, which is never changed. A replacement shows the corrected story, so
+    the ids of all its deliveries are stored beside the table, and later deliveries spare them.
 
     Returns:
         One row per participant id: its ``outcome``, and its ``n_rows`` and ``magnitude_sum`` afterwards.
     """
-    stored = read_table(spark, find_version(spark, location) or data_dir, EXP2_ARCHIVE)
+    earlier = find_version(spark, location)
+    stored = read_table(spark, earlier or data_dir, EXP2_ARCHIVE)
+    spared = spark.read.parquet(f"{earlier}/{_REPLACEMENT_IDS}") if earlier else None
     replacement = exp2_cleaning.clean(
         {exp2_cleaning.REPLACEMENT: read_table(spark, data_dir, EXP2_REPLACEMENT)},
         read_codebook(spark, data_dir, EXP2_CODEBOOK),
@@ -104,7 +111,10 @@ def apply_replacement_wave(spark: SparkSession, data_dir: str, location: str) ->
     def write_merged(version: str) -> DataFrame:
         replacement.fact_table().write.parquet(f"{version}/added_rows.parquet")
         new_rows = spark.read.parquet(f"{version}/added_rows.parquet")
-        upsert(stored, new_rows, "participant_id", saw_faulty_story).write.parquet(parquet_path(version, EXP2_ARCHIVE))
+        delivered = union_all(rows.select("participant_id") for rows in (new_rows, spared) if rows is not None)
+        delivered.distinct().write.parquet(f"{version}/{_REPLACEMENT_IDS}")
+        table = upsert(stored, new_rows, "participant_id", saw_faulty_story, spared)
+        table.write.parquet(parquet_path(version, EXP2_ARCHIVE))
         return new_rows
 
     with new_version(spark, location) as version:
@@ -115,6 +125,16 @@ def apply_replacement_wave(spark: SparkSession, data_dir: str, location: str) ->
     return outcomes.withColumnRenamed("total", "magnitude_sum")
 
 
+def audit_analysis_tables(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
+    """Publish, and return, what is wrong with each participant's rows in either analysis table."""
+    audited = (EXP1_ARCHIVE, EXP1, exp1_cleaning.ATTRIBUTES), (EXP2_ARCHIVE, EXP2, exp2_cleaning.ATTRIBUTES)
+    by_table = {table.name: audit_participants(read_table(spark, data_dir, table), *rules) for table, *rules in audited}
+    findings = stack_labelled("source", by_table)
+    with new_version(spark, location) as version:
+        findings.write.parquet(f"{version}/findings.parquet")
+    return spark.read.parquet(f"{version}/findings.parquet")
+
+
 def _write_cleaned(export: CleanExport, version: str) -> CleanedFiles:
     steps = {
         "facts": lambda: _through_csv(export.fact_table(), csv_path(version, export.analysis_table)),

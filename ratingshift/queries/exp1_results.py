@@ -40,6 +40,16 @@ def sum_coded_design(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_sum_coding(totals, levels, interactions=[("push_direction", "scenario")]).drop(*levels)
 
 
+def exp1_subscale_design(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the design matrix of the subscale model and its interaction, with columns for both kinds of dimension."""
+    letters = sorted(EXP1.dimension_labels)
+    levels = {"push_direction": DIRECTIONS, "pushed": letters, "measured": letters}
+    identified = _archive(spark, data_dir).where("participant_id IS NOT NULL")
+    changes = identified.withColumnsRenamed({"pushed_dimension": "pushed", "measured_dimension": "measured"})
+    carried = changes.select("participant_id", "scenario_num", "original_sample", "delta", *levels)
+    return with_sum_coding(carried, levels, interactions=[("push_direction", "pushed")]).drop(*levels)
+
+
 def exp1_repeated_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test within participants whether totals differ between stories, or by the order in which they came."""
     return _analysis(spark, data_dir).repeated_anova()

@@ -27,7 +27,7 @@ def exp2_clean_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exp2_masked_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each kept response with all columns of either wave cleaned, and failed stories blanked."""
+    """Give each kept response with all columns of either wave cleaned, its order decoded and failed stories blanked."""
     return clean_exp2(spark, data_dir).wide_table()
 
 

@@ -1,26 +1,31 @@
-"""Checks and accounts of the raw exports of both experiments."""
+"""Checks and accounts of the raw exports and the analysis files of both experiments."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingshift.functions.sql import derive, literal, recode
 from ratingshift.operators.attention import compare_exclusion_rules
+from ratingshift.operators.likert import scored_answers
 from ratingshift.operators.profiling import invalid_ratings, profile_text_columns
+from ratingshift.operators.ratings import subscale_answers
 from ratingshift.operators.reshape import stack_labelled, union_all
 from ratingshift.operators.screening import dispositions
 from ratingshift.operators.waves import append_waves
 from ratingshift.plans import exp1_cleaning, exp2_cleaning, jobs
-from ratingshift.plans.inputs import read_waves
+from ratingshift.plans.inputs import clean_exp1, clean_exp2, read_waves
 from ratingshift.session import concurrently
 from ratingshift.sources.schemas import EXP1_EXPORT, EXP2_EXPORT, EXP2_REPLACEMENT
 from ratingshift.sources.scratch import scratch_path
 from ratingshift.sources.tables import read_table, read_undeclared
-from ratingshift.studies import EXP1, EXP2
+from ratingshift.stats.reliability import item_reliability
+from ratingshift.studies import EXP1, EXP2, PET_ATTITUDE
 
 _EXPORTS = ((EXP1_EXPORT, EXP1), (EXP2_EXPORT, EXP2), (EXP2_REPLACEMENT, EXP2))
 
 # The extra header rows of a delivered file have no time of recording.
 _IS_RESPONSE = "recorded_at IS NOT NULL"
 
+_SOURCE_OF_WAVE = recode("wave", {wave: table.name for wave, table in exp2_cleaning.WAVE_TABLES.items()})
+
 
 def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the cells of every text column and guess its type, as the basis for declaring a schema."""
@@ -48,8 +53,7 @@ def response_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
     def second_experiment() -> DataFrame:
         waves = append_waves(read_waves(spark, data_dir))
         settled = dispositions(waves, EXP2, exp2_cleaning.REQUIREMENTS, exp2_cleaning.KEY)
-        sources = {wave: table.name for wave, table in exp2_cleaning.WAVE_TABLES.items()}
-        return derive(settled, source=recode("wave", sources)).drop("wave")
+        return derive(settled, source=_SOURCE_OF_WAVE).drop("wave")
 
     return union_all(concurrently(spark, {1: first_experiment, 2: second_experiment}).values())
 
@@ -63,3 +67,28 @@ def attention_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_both_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all raw exports into both analysis files, and account for the rows read, kept and written."""
     return jobs.clean_both(spark, data_dir, scratch_path(spark, "cleaned"))
+
+
+def decoded_order_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, from both cleaned wide tables, what each branch lists by position and when each dimension was shown."""
+    first = derive(clean_exp1(spark, data_dir).decoded_order(), source=literal(EXP1_EXPORT.name))
+    second = derive(clean_exp2(spark, data_dir).decoded_order(), source=_SOURCE_OF_WAVE)
+    listed = (f"{branch}_{position + 1}" for branch in ("up", "down") for position in range(len(EXP2.letters)))
+    words = (f"{letter} AS order_{letter}" for letter in map(str.lower, EXP2.letters))
+    return union_all([first, second]).selectExpr("source", "response_id", *listed, *words)
+
+
+def scale_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check by Cronbach's alpha and item statistics that the items which are scored together belong together."""
+    export = read_table(spark, data_dir, EXP1_EXPORT)
+    cleaned = {1: exp1_cleaning.clean(export, {}), 2: exp2_cleaning.clean(read_waves(spark, data_dir), {})}
+    ratings = {number: subscale_answers(kept.responses, kept.design, kept.key) for number, kept in cleaned.items()}
+    attitudes = scored_answers(exp1_cleaning.finished_responses(export), PET_ATTITUDE, exp1_cleaning.KEY)
+    labelled = derive(attitudes, experiment="1", phase="'attitude'", scale="'pas'")
+    observations = union_all([stack_labelled("experiment", ratings), labelled])
+    return item_reliability(observations, ["experiment", "phase", "scale"])
+
+
+def analysis_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the participants whose doubled, incomplete or contradictory rows the reports would silently use."""
+    return jobs.audit_analysis_tables(spark, data_dir, scratch_path(spark, "audit"))

@@ -23,7 +23,7 @@ EXP1 = Design(
     baseline_block="s{story}{letter}",
     push_block="push_{letter}",
     rating_column="{block}_rate_{item}",
-    order_columns=("fl_426_do", "fl_419_do"),
+    branches={"down": "fl_426_do", "up": "fl_419_do"},
     keep_unknown_flow_ids=True,
     renamed_letters={"B": "S"},
 )
@@ -63,7 +63,7 @@ EXP2 = Design(
     baseline_block="base_{story}{letter}",
     push_block="push_rate_{letter}",
     rating_column="{block}_{item}",
-    order_columns=("fl_745_do", "fl_419_do"),
+    branches={"down": "fl_745_do", "up": "fl_419_do"},
     keep_unknown_flow_ids=False,
 )
 

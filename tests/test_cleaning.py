@@ -1,5 +1,7 @@
 """Cleaning cases worked out by hand. All responses are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 
 from ratingshift.operators import flow
@@ -11,7 +13,7 @@ from ratingshift.queries import exp1_responses, exp2_responses, exports
 from ratingshift.sources.schemas import SchemaError
 from ratingshift.studies import EXP1, EXP2
 from tests.compare import assert_same_rows, sql_frame
-from tests.exports import exp1_response, exp1_story, exp2_response, exp2_story, write_folder
+from tests.exports import CODEBOOK, exp1_response, exp1_story, exp2_response, exp2_story, write_folder
 
 
 def test_one_good_story_among_three_spoilt_ones(spark, tmp_path):
@@ -104,6 +106,28 @@ def test_order_strings(spark, up, down, keeping_unknown_ids, dropping_unknown_id
     assert rows.selectExpr(*letters).first() == (keeping_unknown_ids, dropping_unknown_ids)
 
 
+def test_the_wide_tables_have_their_order_cells_and_headers_decoded(spark, tmp_path):
+    up, down = "FL_R|FL_B|FL_C|FL_E|FL_T", "FL_E|FL_404"
+    codebook = [*CODEBOOK, {"line_no": 9, "flow_id": "fl_2000_do", "flow_key": "branch"}]
+    first = exp1_response("a", fl_419_do=up, fl_426_do=down, fl_2000_do=" FL_B")
+    second = exp2_response("b", **exp2_story(2, "b", 3, 5), fl_419_do=up, fl_745_do=down, r="shown", t="shown")
+    folder = write_folder(tmp_path, exp1_export=[first] * 2, exp2_export=[second], exp1_codebook=codebook)
+
+    wide = exp1_responses.exp1_masked_wide_table(spark, folder)
+    columns = "branch up_1 up_2 up_3 up_4 down_1 down_2 down_3 e b c r".split()
+    assert wide.select(columns).collect() == [("B", *"RBCE", "E", "FL_404", None, "first", None, "third", None)]
+    assert not {"fl_419_do", "fl_426_do", "fl_2000_do", "up_5", "shown", "branches"} & set(wide.columns)
+    wide = exp2_responses.exp2_masked_wide_table(spark, folder)
+    columns = "up_5 down_1 down_2 e b c r t".split()
+    assert wide.select(columns).collect() == [("T", "E", None, "first", "second", "third", None, "fifth")]
+
+
+def test_every_position_of_a_long_design_has_a_word(spark):
+    design = replace(EXP2, letters=tuple("ABCDEFGHIJKLMNOPQRSTUVW"))
+    words = spark.range(1, 24).selectExpr(flow.position_word(design, "int(id)")).toPandas().iloc[:, 0].tolist()
+    assert words[9:13] + words[-4:] == ["tenth", "11th", "12th", "13th", "20th", "21st", "22nd", "23rd"]
+
+
 def test_the_first_line_of_a_flow_id_wins_even_if_blank(spark, monkeypatch):
     lines = spark.createDataFrame(
         [(3, "a", "late"), (1, " a ", "NA"), (2, None, "spare"), (4, "b", " x")],

@@ -8,6 +8,7 @@ import pytest
 from ratingshift import cli
 from ratingshift.plans import jobs, reports
 from ratingshift.plans.exp2_analysis import Exp2Analysis
+from ratingshift.plans.inputs import clean_exp1
 from ratingshift.sources.schemas import EXP1_ARCHIVE, EXP2_ARCHIVE
 from ratingshift.sources.tables import read_table
 from ratingshift.sources.versions import current_version, find_version
@@ -70,10 +71,52 @@ def test_merging_a_wave_again_or_after_a_stop_leaves_the_same_table(spark, small
     assert_same_rows(read_table(spark, second, EXP2_ARCHIVE), read_table(spark, first, EXP2_ARCHIVE))
 
 
+def test_a_wave_delivered_in_parts_leaves_the_same_table_as_the_whole_wave(spark, tmp_path):
+    wave = [exp2_response(name, **exp2_story(1, "t", 4, 3)) for name in "abc"]
+    archive = [{"participant_id": "old", "scenario": "T", "scenario_num": 1}, {"participant_id": "fine"}]
+
+    def merged(location: str, responses: list[dict]):
+        folder = write_folder(tmp_path / location / "in", exp2_archive=archive, exp2_replacement=responses)
+        jobs.apply_replacement_wave(spark, folder, f"{tmp_path}/{location}/out")
+        return read_table(spark, current_version(spark, f"{tmp_path}/{location}/out"), EXP2_ARCHIVE)
+
+    whole = merged("whole", wave)
+    assert {row.participant_id for row in whole.collect()} == {"fine", *"abc"}
+    *_, in_parts, again = (merged("parts", [response]) for response in [*wave, wave[-1]])
+    assert_same_rows(in_parts, whole)
+    assert_same_rows(again, whole)
+
+
+def test_the_audit_names_each_kind_of_fault_and_a_rerun_replaces_its_findings(spark, exports, tmp_path):
+    story = [row.asDict() for row in clean_exp1(spark, exports).fact_table().collect()]
+    faults = {
+        "sound": [],
+        "doubled": story[:1],
+        "conflicting": [{**story[0], "sincere_score": 7.0, "measured_dimension": "R"}],
+        "incomplete": [{**story[0], "scenario": "C"}],
+        "sat twice": [{**story[0], "site_id": None}],
+        "wrong": [{**story[0], "measured_dimension": "T"}, {**story[0], "delta": -3.0}, {**story[0], "delta": 3.1}],
+    }
+    rows = [{**row, "participant_id": name} for name, extra in {**faults, None: []}.items() for row in story + extra]
+    assert cli.main(["audit", "--input", exports, "--output", f"{tmp_path}/out"]) == 0
+    findings = jobs.audit_analysis_tables(spark, write_folder(tmp_path / "b", exp1_archive=rows), f"{tmp_path}/out")
+    expected = [
+        ("sound", 4, 0, 1, 0, 0, 1, 0, True),
+        ("doubled", 5, 1, 1, 0, 0, 1, 0, False),
+        ("conflicting", 5, 0, 1, 0, 1, 1, 0, False),
+        ("incomplete", 5, 0, 2, 1, 0, 1, 0, False),
+        ("sat twice", 5, 0, 1, 0, 0, 2, 0, False),
+        ("wrong", 7, 0, 1, 0, 0, 1, 3, False),
+        (None, 4, 0, 1, 0, 0, 1, 0, False),
+    ]
+    assert_same_rows(findings.drop("source"), expected)
+    assert_same_rows(spark.read.parquet(f"{current_version(spark, f'{tmp_path}/out')}/findings.parquet"), findings)
+
+
 def test_the_command_line_reports_on_what_it_cleaned(spark, exports, tmp_path):
     assert cli.main(["clean", "--input", exports, "--output", f"{tmp_path}/cleaned"]) == 0
     for command, sections in [
-        (["report-exp1", "--robots", exports], reports.EXP1_SECTIONS),
+        (["report-exp1", "--robots", exports, "--single-line-cells", "--line-end", "lf"], reports.EXP1_SECTIONS),
         (["report-exp2", "--corrected-baseline"], reports.EXP2_SECTIONS),
     ]:
         assert cli.main([*command, "--input", f"{tmp_path}/cleaned", "--output", f"{tmp_path}/report"]) == 0

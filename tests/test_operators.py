@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ratingshift.operators import joins
-from ratingshift.operators.factors import level_codes
-from ratingshift.operators.ranks import Ranking, exact_quantiles, with_average_ranks
+from ratingshift.operators import joins, quantiles
+from ratingshift.operators.factors import level_codes, with_sum_coding
+from ratingshift.operators.quantiles import exact_quantiles
+from ratingshift.operators.ranks import Ranking, running_counts, with_average_ranks
 from ratingshift.operators.reshape import pivot_unique
 from ratingshift.operators.totals import pooled_over
 from ratingshift.operators.waves import upsert
@@ -55,9 +56,11 @@ def test_lookup_join_matches_null_keys_and_keeps_repeats(spark, any_size, skewed
     assert_same_rows(joins.join_lookup(as_table(spark, skewed), table, ["site"], how), expected[how])
 
 
-def test_a_dominant_key_is_spread_over_tasks(spark, as_if_huge):
+@pytest.mark.parametrize("rows_per_key", [None, "n"])
+def test_a_dominant_key_is_spread_over_tasks(spark, as_if_huge, rows_per_key):
     rows = spark.range(64_000, numPartitions=64).selectExpr("IF(id % 10 < 9, 0, id) AS key")
-    joined = joins.join_lookup(rows, spark.range(64_000).toDF("key"), ["key"])
+    lookup = spark.range(64_000).selectExpr("id AS key", "IF(id = 0, 57600, int(id % 10 = 9)) AS n")
+    joined = joins.join_lookup(rows, lookup, ["key"], rows_per_key=rows_per_key)
     sizes = joined.selectExpr("spark_partition_id() AS task").toPandas().value_counts()
     assert sum(sizes) == 64_000
     assert max(sizes) < 64_000 / 3
@@ -79,6 +82,22 @@ def test_exact_quantiles(spark, any_size, skewed):
     assert_same_rows(exact_quantiles(rows, "x", shares, ["site"]), expected)
 
 
+@pytest.mark.parametrize("value", ["sin(id) * id", "double(floor(3 * sin(id)))"], ids=["all distinct", "heavily tied"])
+def test_quantiles_are_exact_although_few_values_are_ordered(spark, monkeypatch, value):
+    ordered = []
+
+    def counting(runs, *arguments):
+        ordered.append(runs.count())
+        return running_counts(runs, *arguments)
+
+    monkeypatch.setattr(quantiles, "running_counts", counting)
+    rows = spark.range(200_000, numPartitions=16).selectExpr(f"{value} AS x")
+    shares = {"lowest": 0, "third": 1 / 3, "median": 0.5, "highest": 1}
+    expected = np.quantile(rows.toPandas()["x"], list(shares.values()))
+    assert_same_rows(exact_quantiles(rows, "x", shares), [(200_000, *expected)])
+    assert ordered[0] < 2000
+
+
 def test_rank_correlation(spark, any_size, skewed):
     expected = [
         (site, *result)
@@ -96,6 +115,15 @@ def test_levels_are_numbered_by_code_point(spark, any_size):
     assert_same_rows(level_codes(rows, ["id", "agent"], {"agent": ["robot", "dog"]}), expected)
 
 
+def test_factors_that_share_levels_keep_their_own_design_columns(spark):
+    rows = spark.createDataFrame([("C", "E"), ("S", "R")], ["pushed", "measured"])
+    design = with_sum_coding(rows, {"pushed": "CERS", "measured": "CERS"}).drop("pushed", "measured", "intercept")
+    assert design.columns == [f"x_{factor}_{level}" for factor in ("pushed", "measured") for level in "cer"]
+    assert_same_rows(design, [(1, 0, 0, 0, 1, 0), (-1, -1, -1, 0, 0, 1)])
+    with pytest.raises(ValueError, match="distinct column names"):
+        with_sum_coding(rows, {"pushed": "CcS"})
+
+
 def test_pivot_never_combines_values(spark):
     rows = [(1, "A", 2.0), (1, "A", 2.0), (1, "B", 1.0), (1, "B", 3.0), (2, "Z", 9.0)]
     table = spark.createDataFrame(rows, "id INT, name STRING, value DOUBLE")

@@ -49,6 +49,13 @@ def test_each_rating_is_parsed_once(spark, small_dir):
     assert "feedback" not in plan and "pas_rate" not in plan
 
 
+def test_the_profile_shuffles_no_cell_text(spark, small_dir):
+    plan = plan_of(spark, small_dir, "export_column_profile")
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan, re.MULTILINE)
+    assert len(shuffled) == operators(plan).count("Scan") == 3
+    assert set(re.findall(r"(\w+)#", " ".join(shuffled))) == {"index", "sum", "min", "max"}
+
+
 def test_scans_are_pruned_and_filtered(spark, small_dir):
     plan = plan_of(spark, small_dir, "exp2_change_chart")
     assert "ReadSchema: struct<push_direction:string,delta:double,measured_dimension:string,agent:string>" in plan
@@ -58,9 +65,11 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
 
 @pytest.mark.parametrize("name", ["exp1_subscale_model", "exp2_subscale_model", "site_mixed_models"])
 def test_a_model_is_fitted_once_and_only_from_aggregates(spark, small_dir, name):
-    steps = operators(plan_of(spark, small_dir, name))
-    assert steps.count("Scan") == steps.count("ArrowEvalPython") == 1
-    assert steps[: steps.index("ArrowEvalPython")].count("Exchange") == 3
+    plan = plan_of(spark, small_dir, name)
+    steps = operators(plan)
+    assert plan.count(") Scan parquet") == steps.count("ArrowEvalPython") == 1
+    shuffled = [steps[at - 1] for at, step in enumerate(steps[: steps.index("ArrowEvalPython")]) if step == "Exchange"]
+    assert len(shuffled) == 4 and all(step.endswith("Aggregate") for step in shuffled)
 
 
 @pytest.mark.parametrize(
