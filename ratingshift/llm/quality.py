@@ -1,8 +1,9 @@
 """Quality filtering by weak supervision.
 
 Every rule votes that a document is good or bad, or abstains. No labels are needed: expectation-maximisation learns
-from the agreement among the rules how each behaves on good and on bad documents (Dawid and Skene, 1979). A document
-is then judged by its posterior probability of being good, so one weak objection no longer rejects it.
+from the agreement among the rules how accurate each is on good and on bad documents (Dawid and Skene, 1979). A
+document is then judged by its posterior probability of being good, so one weak objection no longer rejects it.
+Abstaining is no evidence. Otherwise a clean corpus would get its bad class from harmless documents that are alike.
 """
 
 from collections.abc import Sequence
@@ -21,8 +22,9 @@ BAD, ABSTAIN, GOOD = -1, 0, 1
 # The fit reads one count for each combination of votes, of which there are at most 3 to this power.
 MOST_RULES = 12
 
-# Before any document is seen, each rule is believed to vote like this on bad documents and on good ones.
-_BELIEF = np.array([[0.4, 0.3, 0.3], [0.02, 0.28, 0.7]])
+# Before any document is seen, each rule is believed to be right this often on bad documents and on good ones, as
+# firmly as if it had voted on so many of each. A rule knows only one way of being bad, so it overlooks many.
+_BELIEVED_ACCURACY = np.array([[0.6], [0.97]])
 _BELIEF_DOCUMENTS = 20
 _TOLERANCE = 1e-9
 _MOST_ITERATIONS = 1000
@@ -34,7 +36,7 @@ class Rule:
 
     name: str
     bad: str
-    good: str = "false"
+    good: str
 
 
 RULES = (
@@ -43,9 +45,13 @@ RULES = (
     Rule("plain_words", bad="n_plain_words < 0.8 * n_words", good="n_plain_words > 0.9 * n_words"),
     Rule("line_ends", bad="n_ended_lines < 0.5 * n_lines", good="n_ended_lines > 0.95 * n_lines"),
     Rule("repeated_words", bad="n_repeat_words > 0.4 * n_words", good="n_repeat_words < 0.1 * n_words"),
-    Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
-    Rule("capitals", bad="n_capitals > 0.4 * n_letters"),
-    Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
+    Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines", good="n_dup_lines < 0.1 * n_lines"),
+    Rule("capitals", bad="n_capitals > 0.4 * n_letters", good="n_capitals < 0.15 * n_letters"),
+    Rule(
+        "word_length",
+        bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
+        good="word_chars > 3.5 * n_words AND word_chars < 8 * n_words",
+    ),
 )
 
 
@@ -55,24 +61,27 @@ class LabelModel:
 
     Attributes:
         rules: The rules.
-        class_shares: The shares of bad and of good documents.
-        vote_shares: By class (bad, good), rule and vote (bad, abstain, good), how often that vote is cast.
+        good_share: The share of good documents.
+        accuracy_on_bad: For each rule, how many of its votes on bad documents are right.
+        accuracy_on_good: The same on good documents.
     """
 
     rules: tuple[Rule, ...]
-    class_shares: np.ndarray
-    vote_shares: np.ndarray
+    good_share: float
+    accuracy_on_bad: np.ndarray
+    accuracy_on_good: np.ndarray
 
     def accuracies(self) -> dict[str, float]:
         """Return for each rule how often it is right when it votes."""
-        on_bad, on_good = self.class_shares[:, None, None] * self.vote_shares
-        right, wrong = on_bad[:, 0] + on_good[:, -1], on_bad[:, -1] + on_good[:, 0]
-        return {rule.name: float(share) for rule, share in zip(self.rules, right / (right + wrong), strict=True)}
+        overall = (1 - self.good_share) * self.accuracy_on_bad + self.good_share * self.accuracy_on_good
+        return dict(zip((rule.name for rule in self.rules), overall.tolist(), strict=True))
 
     def posterior(self, votes: str) -> str:
         """Return the expression for the probability that a document with an array of votes is good."""
-        prior = np.log(self.class_shares[1] / self.class_shares[0])
-        weights = np.log(self.vote_shares[1] / self.vote_shares[0]).tolist()
+        prior = np.log(self.good_share / (1 - self.good_share))
+        against = np.log((1 - self.accuracy_on_good) / self.accuracy_on_bad)
+        in_favour = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
+        weights = np.column_stack([against, np.zeros(len(self.rules)), in_favour]).tolist()
         evidence = [f"{array(map(literal, own))}[{votes}[{place}] + 1]" for place, own in enumerate(weights)]
         return f"1 / (1 + exp(-{row_sum([literal(float(prior)), *evidence])}))"
 
@@ -131,17 +140,20 @@ def fit_label_model(voted: DataFrame, rules: Sequence[Rule], votes: str = "votes
     combinations = voted.groupBy(F.col(quoted(votes)).alias("votes")).count().toArrow()
     counts = combinations["count"].to_numpy()
     ballots = combinations["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(rules))
-    cast = (ballots[:, :, None] == [BAD, ABSTAIN, GOOD]).reshape(len(counts), 3 * len(rules)).astype(float)
+    # By class, combination and rule: whether the vote would be right.
+    right = np.array([ballots == BAD, ballots == GOOD], float)
+    cast = right.sum(axis=0)
 
     # Starting from the verdict that all rules must pass settles which class is the good one.
     good = (ballots != BAD).all(axis=1).astype(float)
     for _ in range(_MOST_ITERATIONS):
         members = np.array([1 - good, good]) * counts
         sizes = members.sum(axis=1) + _BELIEF_DOCUMENTS
-        tallies = (members @ cast).reshape(2, len(rules), 3) + _BELIEF_DOCUMENTS * _BELIEF[:, None, :]
-        vote_shares = tallies / sizes[:, None, None]
-        log_joint = np.log(sizes)[:, None] + np.log(vote_shares).reshape(2, -1) @ cast.T
-        good, before = np.exp(log_joint[1] - np.logaddexp(*log_joint)), good
+        hits = np.einsum("kc,kcr->kr", members, right) + _BELIEF_DOCUMENTS * _BELIEVED_ACCURACY
+        accuracy = hits / (members @ cast + _BELIEF_DOCUMENTS)
+        (on_bad, on_good), (off_bad, off_good) = np.log(accuracy), np.log1p(-accuracy)
+        odds = np.log(sizes[1] / sizes[0]) + right[1] @ (on_good - off_bad) + right[0] @ (off_good - on_bad)
+        good, before = np.exp(-np.logaddexp(0, -odds)), good
         if np.abs(good - before).max(initial=0) < _TOLERANCE:
             break
-    return LabelModel(tuple(rules), sizes / sizes.sum(), vote_shares)
+    return LabelModel(tuple(rules), float(sizes[1] / sizes.sum()), *accuracy)

@@ -22,7 +22,7 @@ from tests.llm.tables import (
 
 def test_statistics_worked_out_by_hand(spark):
     cases = {
-        "A b é.\n \nA b é.\n#1 <x>": (7, 14, 3, 7, 2, 6, 6, 3, 1, 2),
+        "A b é.\n \nA b é.\n#1\u00a0<x>": (7, 14, 3, 7, 2, 6, 6, 3, 1, 2),
         "a a a a": (4, 4, 0, 4, 0, 4, 4, 1, 0, 0),
         "a a a": (3, 3, 0, 3, 0, 3, 0, 1, 0, 0),
         "ab " * 400_000: (400_000, 800_000, 0, 800_000, 0, 400_000, 400_000, 1, 0, 0),
@@ -40,15 +40,27 @@ def test_accuracies_are_learnt_without_labels_and_beat_all_must_pass(spark):
     votes = truth[:, None] * np.where(draw.random(shape) < accuracies, 1, -1) * (draw.random(shape) < vote_rates)
     voted = spark.createDataFrame(list(enumerate(votes.tolist())), "doc_id INT, votes ARRAY<INT>")
 
-    model = fit_label_model(voted, [Rule(f"rule_{number}", "false") for number in range(len(accuracies))])
+    model = fit_label_model(voted, [Rule(f"rule_{number}", "false", "false") for number in range(len(accuracies))])
     assert list(model.accuracies().values()) == pytest.approx(accuracies, abs=0.015)
-    assert model.class_shares == pytest.approx([0.3, 0.7], abs=0.015)
+    assert model.good_share == pytest.approx(0.7, abs=0.015)
     posterior = np.array(column(voted.selectExpr("doc_id", f"{model.posterior('votes')} AS p"), "p"))
-    joint = model.class_shares[:, None] * model.vote_shares[:, range(len(accuracies)), votes + 1].prod(axis=2)
-    assert posterior == pytest.approx(joint[1] / joint.sum(axis=0))
+    good, bad = (
+        share * np.select([votes == right, votes == -right], [accuracy, 1 - accuracy], 1).prod(axis=1)
+        for right, share, accuracy in [
+            (1, model.good_share, model.accuracy_on_good),
+            (-1, 1 - model.good_share, model.accuracy_on_bad),
+        ]
+    )
+    assert posterior == pytest.approx(good / (good + bad))
     assert np.mean((posterior >= 0.5) == (truth > 0)) > 0.9 > np.mean((votes >= 0).all(axis=1) == (truth > 0))
 
 
+def test_harmless_documents_that_are_alike_do_not_become_the_bad_class_of_a_clean_corpus(spark):
+    voted = spark.range(1_000_000).selectExpr("IF(id % 200 = 0, array(0, 0, 1, 1), array(1, 1, 1, 1)) AS votes")
+    model = fit_label_model(voted, [Rule(name, "false", "false") for name in "abcd"])
+    assert voted.distinct().selectExpr(f"min({model.posterior('votes')})").first()[0] > 0.5
+
+
 def test_one_objection_does_not_reject_but_the_base_limits_do(spark):
     draw = random.Random(8)
     sentences = [" ".join(invented_words(draw, 60)) + "." for _ in range(40)]
@@ -68,7 +80,7 @@ def test_one_objection_does_not_reject_but_the_base_limits_do(spark):
 def test_an_empty_table_and_too_many_rules(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="rules"):
-        judge_quality(documents(spark, []), rules=[Rule("same", "false")] * (MOST_RULES + 1))
+        judge_quality(documents(spark, []), rules=[Rule("same", "false", "false")] * (MOST_RULES + 1))
 
 
 def test_the_query_matches_its_sql_and_the_labels(spark, data_dir):
