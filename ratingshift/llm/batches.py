@@ -84,6 +84,13 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Map unsigned 64-bit numbers one to one onto numbers that look random, as the SplitMix64 generator does."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)
+
+
 class Words(NamedTuple):
     """The words of some texts, numbered so that work on a word is done once however often it occurs.
 

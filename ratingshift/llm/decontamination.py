@@ -7,7 +7,7 @@ builds a suffix automaton of the test items and streams its documents through it
 import math
 import re
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +17,9 @@ from ratingshift.functions.sql import derive, quoted, spare_name, struct
 from ratingshift.llm.batches import TextFunction, whole_text, with_text_results
 from ratingshift.llm.expressions import let, replace_spans, running_max
 from ratingshift.llm.suffix_automaton import SuffixAutomaton
+from ratingshift.llm.window_filter import build_window_filter
 from ratingshift.operators.joins import join_lookup
+from ratingshift.operators.reshape import union_all
 from ratingshift.sources.scratch import cut_lineage
 
 CUT_MARK = "…"
@@ -89,24 +91,29 @@ def decontaminate(
 
 
 def _with_findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, text: str, name: str) -> DataFrame:
-    """Add the findings as one struct. Each block of items beyond the first costs a pass that keeps only its hits."""
+    """Add the findings as one struct.
+
+    The first block of items is searched for in every document. Further blocks need to see only the few texts that a
+    filter of all items' windows lets through, so the corpus is read twice however large the benchmark is.
+    """
     items = benchmark.select(whole_text("item_id").alias("item_id"), whole_text("text").alias("text"))
     size = items.selectExpr("sum(octet_length(item_id) + octet_length(text) + 1)").first()[0]
     blocks = math.ceil((size or 1) / BLOCK_BYTES)
 
-    def search(block: int) -> DataFrame:
+    def search(rows: DataFrame, block: int) -> DataFrame:
         chosen = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").distinct()
         prepare = partial(_searcher, [tuple(item) for item in chosen.collect()], overlap)
-        return with_text_results(docs, text, f"{name} {_FINDINGS}", prepare)
+        return with_text_results(rows, text, f"{name} {_FINDINGS}", prepare)
 
-    scanned = search(0)
+    scanned = search(docs, 0)
     if blocks == 1:
         return scanned
     digest, others = spare_name(scanned, "digest"), spare_name(scanned, "others")
     text_digest = F.sha2(whole_text(text), 256)
-    hits = (search(block).where(f"size({name}.spans) > 0") for block in range(1, blocks))
-    stored = [cut_lineage(rows.select(text_digest.alias(digest), name).distinct()) for rows in hits]
-    by_text = reduce(lambda a, b: a.union(b), stored).groupBy(digest).agg(F.collect_list(name).alias(others))
+    suspects = cut_lineage(_suspects(docs.select(whole_text(text).alias("text")), items, overlap).toDF(text))
+    hits = (search(suspects, block).where(f"size({name}.spans) > 0") for block in range(1, blocks))
+    stored = [cut_lineage(rows.select(text_digest.alias(digest), name)) for rows in hits]
+    by_text = union_all(stored).groupBy(digest).agg(F.collect_list(name).alias(others))
     joined = join_lookup(scanned.withColumn(digest, text_digest), by_text, [digest], "left")
     merged = struct(
         n_words="parts[0].n_words",
@@ -117,6 +124,16 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, text
     return derive(joined, **{name: let(merged, parts=parts)}).drop(digest, others)
 
 
+def _suspects(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    windows = build_window_filter(items, _words, overlap.window)
+
+    def screen(part: pa.Array) -> list[list[bool]]:
+        return [[windows.may_share(_words(content)) for content in part.cast(pa.binary()).to_pylist()]]
+
+    screened = with_text_results(texts, "text", "suspect BOOLEAN", lambda: screen)
+    return screened.where("suspect").select("text").distinct()
+
+
 def _merged(spans: str) -> str:
     """Join sorted spans that overlap or have no word between them."""
     last = "reach[coalesce(get(heads, i + 1), size(spans)) - 1]"

@@ -8,23 +8,17 @@ import math
 
 import numpy as np
 
+from ratingshift.llm.batches import scramble
+
 BASE = 1.001
 RATE = 20.0
 REGISTER = np.dtype("<u2")
 
-# The increment and the two multipliers of the SplitMix64 generator.
+# The increment of the SplitMix64 generator.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _REGISTER_BITS = 24
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Map unsigned 64-bit numbers one to one onto numbers that look random."""
-    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
-    values = (values ^ (values >> 27)) * _MULTIPLIERS[1]
-    return values ^ (values >> 31)
-
-
 def sketch(elements: np.ndarray, registers: int) -> np.ndarray:
     """Return the sketch of a set of unsigned 64-bit hashes. That of the empty set is all 0.
 

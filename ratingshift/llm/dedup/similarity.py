@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from ratingshift.llm.batches import offsets_of, run_sums, slices, split_words
-from ratingshift.llm.dedup.setsketch import JointLikelihood, merge, scramble, sketch
+from ratingshift.llm.batches import offsets_of, run_sums, scramble, slices, split_words
+from ratingshift.llm.dedup.setsketch import JointLikelihood, merge, sketch
 
 SKETCH_COLUMNS = "n_shingles BIGINT, fingerprint BINARY, registers BINARY"
 LINK_COLUMNS = "node BIGINT, other BIGINT"

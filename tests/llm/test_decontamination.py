@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratingshift.llm import decontamination, statements
+from ratingshift.llm import decontamination, statements, window_filter
 from ratingshift.llm.decontamination import Overlap, decontaminate, find_contamination
 from ratingshift.llm.queries import benchmark_overlaps
 from ratingshift.llm.suffix_automaton import SuffixAutomaton
@@ -36,15 +36,17 @@ def test_the_automaton_finds_exactly_the_windows(items, text, overlap):
         if text[start : start + width] in item
         for word in range(start, start + width)
     }
-    runs, found = SuffixAutomaton([(str(number), item) for number, item in enumerate(items)], overlap.window).search(text)
+    automaton = SuffixAutomaton([(str(number), item) for number, item in enumerate(items)], overlap.window)
+    runs, found = automaton.search(text)
     assert [word for run in runs for word in range(*run)] == sorted({word for _, word in hits})
     assert found == {item for item, _ in hits}
 
 
 def test_case_punctuation_short_items_nulls_and_repeats(spark):
     items = benchmark(spark, (10, ITEM), (10, ITEM), (9, "Été 42"), (None, "nameless"), (1, None), (2, " ?! "))
+    disguised = "🙂 TWO,three-four_five six\nseven eight nine ten eleven! Été 42 été 42"
     cases = {
-        "🙂 TWO,three-four_five six\nseven eight nine ten eleven! Été 42 été 42": (15, 12, ["10", "9"], [(2, 61, 1, 13)]),
+        disguised: (15, 12, ["10", "9"], [(2, 61, 1, 13)]),
         "one two three four five six seven eight nine": (9, 0, [], []),
         "nameless": (1, 1, [""], [(0, 8, 0, 1)]),
         "x " * 500_000 + ITEM: (500_012, 12, ["10"], [(1_000_000, 1_000_000 + len(ITEM), 500_000, 500_012)]),
@@ -85,11 +87,24 @@ def test_empty_tables(spark):
 def test_a_benchmark_of_several_blocks_gives_the_same_findings(spark, monkeypatch):
     draw = random.Random(5)
     items = benchmark(spark, *((number % 9, " ".join(draw.choices("abc", k=6))) for number in range(12)))
-    docs = with_clashing_columns(documents(spark, [None, *[", ".join(draw.choices("abcé", k=50)) for _ in range(40)] * 2]))
+    texts = [", ".join(draw.choices("abcé", k=50)) for _ in range(40)]
+    docs = with_clashing_columns(documents(spark, [None, *texts, *texts]))
     whole = sorted(find_contamination(docs, items, Overlap(words=4)).collect())
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 60)
     assert sorted(find_contamination(docs, items, Overlap(words=4)).collect()) == whole
 
 
+@pytest.mark.parametrize(("most_bits", "most_passed"), [(window_filter.MOST_BITS, 2), (64, 300)])
+def test_the_window_filter_never_denies_a_shared_window(spark, monkeypatch, most_bits, most_passed):
+    monkeypatch.setattr(window_filter, "MOST_BITS", most_bits)
+    draw = random.Random(6)
+    texts = [[b"%d" % draw.getrandbits(40) for _ in range(draw.randint(1, 40))] for _ in range(600)]
+    items, others = texts[:300], texts[300:]
+    table = documents(spark, [None, *(b" ".join(item).decode() for item in items)])
+    windows = window_filter.build_window_filter(table, bytes.split, Overlap().window)
+    assert all(windows.may_share([b"before", *item[-10:], b"after"]) for item in items)
+    assert sum(map(windows.may_share, [[], *others])) <= most_passed
+
+
 def test_the_query_matches_its_sql(spark, data_dir):
     assert_matches_sql(benchmark_overlaps(spark, data_dir), data_dir, statements.BENCHMARK_OVERLAPS)

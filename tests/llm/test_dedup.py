@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from ratingshift.llm import statements
+from ratingshift.llm.batches import scramble
 from ratingshift.llm.dedup import Similarity, drop_near_duplicates, linking, near_duplicate_groups
 from ratingshift.llm.dedup.components import connected_components
-from ratingshift.llm.dedup.setsketch import JointLikelihood, merge, scramble, sketch
+from ratingshift.llm.dedup.setsketch import JointLikelihood, merge, sketch
 from ratingshift.llm.queries import near_duplicate_components
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.tables import assert_clashing_columns_survive, column, documents, invented_words, with_clashing_columns
