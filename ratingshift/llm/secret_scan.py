@@ -70,11 +70,11 @@ CHARACTER_CLASSES = (
 )
 
 # Candidates that are harmless although their characters vary: a UUID; a spelled-out alphabet; and words, identifiers
-# and paths, whose parts are small letters with an optional capital or, between separators, all capitals or all digits.
+# and paths, in which several capitals stand only at the start of a part and digits only at its end.
 ALLOWED = (
     r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z",
     r"(?i)abcdefghij|0123456789",
-    r"\A(?:[A-Z]?[a-z]++|(?<!\p{Alnum})(?:[A-Z]++|[0-9]++)(?!\p{Alnum})|[+/_-])++\z",
+    r"\A(?:[A-Z]?[a-z]++|(?<!\p{Alnum})[A-Z]++|[0-9]++(?!\p{Alnum})|[+/_-])++\z",
 )
 
 

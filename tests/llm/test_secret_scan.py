@@ -50,7 +50,8 @@ def test_incremental_entropy_equals_counting_every_window(spark, characters):
     alphabets = (draw.sample(characters.alphabet, draw.randint(1, len(characters.alphabet))) for _ in range(60))
     texts = ["".join(draw.choices(alphabet, k=characters.window + draw.choice([0, 1, 300]))) for alphabet in alphabets]
     peaks = documents(spark, texts).selectExpr("doc_id", f"{peak_entropy('text', characters)} AS peak")
-    assert column(peaks, "peak") == pytest.approx([highest_entropy(text, characters.window) for text in texts], abs=1e-9)
+    expected = [highest_entropy(text, characters.window) for text in texts]
+    assert column(peaks, "peak") == pytest.approx(expected, abs=1e-9)
 
 
 def test_all_spans_equal_brute_force(spark):
@@ -77,6 +78,7 @@ def test_random_keys_are_found_and_harmless_strings_are_not(spark):
         "Donaudampfschifffahrtsgesellschaft",
         "thequickbrownfoxjumpsoverthelazydog",
         "getQuickBrownFoxJumpsByLazyDog",
+        "XMLQuickBrownFoxJumps2024",
         "docs/2024/QUICK_brown-fox/jumping",
         "3f2b8c1e-9d47-4a60-b5e3-7c08d1f6a92b",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdef",
