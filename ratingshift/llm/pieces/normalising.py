@@ -1,5 +1,7 @@
 """SentencePiece's text normalisation, recording for every character where in the source it came from."""
 
+from __future__ import annotations
+
 import re
 
 import numpy as np
@@ -51,7 +53,7 @@ class CharacterMap:
 class Normaliser:
     """Applies a model's character map by longest prefix, and then its rules for white space."""
 
-    def __init__(self, model: "proto.ModelProto"):
+    def __init__(self, model: proto.ModelProto):
         self._settings = model.normalizer_spec
         self._rules = CharacterMap(self._settings.precompiled_charsmap)
         self._mark_ends = model.trainer_spec.treat_whitespace_as_suffix

@@ -1,5 +1,7 @@
 """Reading a SentencePiece model, and reusing the work on words that its pieces cannot reach across."""
 
+from __future__ import annotations
+
 import os
 import re
 from collections.abc import Callable
@@ -30,12 +32,12 @@ def read_model(spark: SparkSession, path: str | None = None) -> bytes:
         return file.read()
 
 
-def parse_model(model: bytes) -> "proto.ModelProto":
+def parse_model(model: bytes) -> proto.ModelProto:
     """Return the pieces and settings that a model file holds."""
     return proto.ModelProto.FromString(model)
 
 
-def by_word(model: "proto.ModelProto", compute: Callable[[str], bytes]) -> Callable[[str], bytes]:
+def by_word(model: proto.ModelProto, compute: Callable[[str], bytes]) -> Callable[[str], bytes]:
     """Speed up a function of normalised text whose result is that of the text's words, joined.
 
     Words start at space marks. If any piece reaches from one word into the next, texts are taken whole instead.

@@ -23,7 +23,7 @@ def sha256(text: str) -> str:
 
 
 def test_each_reply_is_an_example_with_all_earlier_turns(spark):
-    said = [("system", "Be 🙂"), ("user", "Hi"), ("assistant", "Héllo"), ("user", "Bye"), ("assistant", ""), ("user", "?")]
+    said = [("system", "🙂"), ("user", "Hi"), ("assistant", "Héllo"), ("user", "Go"), ("assistant", ""), ("user", "?")]
     turns = conversations(spark, [(7, turn, *row) for turn, row in enumerate(said)][::-1])
     written = [f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in said]
 

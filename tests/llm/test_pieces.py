@@ -17,8 +17,9 @@ from tests.compare import assert_same_rows, run_sql, tuples
 from tests.llm.tables import assert_clashing_columns_survive, column, documents, plan_steps, with_clashing_columns
 
 AWKWARD_PARTS = [
-    *("the", "a", "b", "ab", "Straße", "1", "<s>", "<0x41>", " ", " ", "    ", "\n", "\t", "\0", "▁", "�", "﻿"),
-    *("é", "ﬁ", "Ａ", "㍿", "ｶﾞ", " ", "　", "´", "ﷺ", "\x01", "🙂", "𠜎", "日本", "한"),
+    *("the", "a", "b", "ab", "Straße", "1", "<s>", "<0x41>", " ", " ", "    ", "\n", "\t", "\0", "▁"),
+    *("\ufffd", "\ufeff"),
+    *("e\u0301", "ﬁ", "Ａ", "㍿", "ｶﾞ", "\u00a0", "\u3000", "´", "ﷺ", "\x01", "🙂", "𠜎", "日本", "한"),
 ]
 
 
@@ -27,7 +28,7 @@ def awkward_texts(count: int = 600) -> list[str]:
     return ["".join(draw.choices(AWKWARD_PARTS, k=draw.choice([0, 1, 2, 3, 10, 150]))) for _ in range(count)]
 
 
-def variant(model: bytes, unigram=False, rules=None, byte_fallback=True, as_suffix=False, added=(), **settings) -> bytes:
+def variant(model, unigram=False, rules=None, byte_fallback=True, as_suffix=False, added=(), **settings) -> bytes:
     """Return the same vocabulary under other settings."""
     parsed = parse_model(model)
     if unigram:

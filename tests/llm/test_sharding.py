@@ -77,7 +77,8 @@ def test_a_dominant_key_is_numbered_by_many_tasks_and_alike_for_any_partitioning
 
 
 def test_odd_columns_and_empty_tables(spark):
-    docs = documents(spark, [None, "", "é" * 1_000_000]).selectExpr("*", "map(1, 2) AS extra", "'x' AS shard", "1 AS SLOT")
+    docs = documents(spark, [None, "", "é" * 1_000_000])
+    docs = docs.selectExpr("*", "map(1, 2) AS extra", "'x' AS shard", "1 AS SLOT")
     placed = assign_shards(with_clashing_columns(docs), even_layout(1))
     assert_clashing_columns_survive(placed)
     assert_same_rows(placed.selectExpr("length(text)", "shard", "slot"), [(None, 0, 0), (0, 0, 1), (1_000_000, 0, 2)])
