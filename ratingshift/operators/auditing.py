@@ -19,11 +19,9 @@ def audit_participants(facts: DataFrame, design: Design, attributes: Sequence[st
     ``attributes``, which ought to be constant. A *wrong* row measures an unknown dimension, or has a change that does
     not follow from its scores. A participant is ``sound`` if they have an id and none of these faults.
     """
-    changes = " ".join(
-        f"WHEN {literal(subscale.letter)} THEN {subscale.push_score} - {subscale.score}" for subscale in design.subscales
-    )
+    cases = " ".join(f"WHEN {literal(each.letter)} THEN {each.push_score} - {each.score}" for each in design.subscales)
     right = (
-        f"abs(delta - CASE measured_dimension {changes} END) <= {literal(TOLERANCE)}"
+        f"abs(delta - CASE measured_dimension {cases} END) <= {literal(TOLERANCE)}"
         f" AND abs(change_magnitude - abs(delta)) <= {literal(TOLERANCE)}"
     )
     bits = {subscale.letter: 1 << place for place, subscale in enumerate(design.subscales)}

@@ -22,7 +22,9 @@ branches AS (
     GROUP BY ALL
 ),
 words AS (
-    SELECT source, kept.response_id, map(list(scenario ORDER BY scenario), list(scenario_order ORDER BY scenario)) AS word
+    SELECT
+        source, kept.response_id,
+        map(list(scenario ORDER BY scenario), list(scenario_order ORDER BY scenario)) AS word
     FROM kept
     JOIN (FROM exp1_presentation_order UNION ALL BY NAME FROM exp2_presentation_order) AS shown
         ON kept.response_id = shown.response_id AND kept.wave IS NOT DISTINCT FROM shown.wave
