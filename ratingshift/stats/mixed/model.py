@@ -145,7 +145,7 @@ class MixedModel:
 
     def random_intercepts(self) -> DataFrame:
         """Return each participant's predicted intercept: their mean marginal residual, shrunk towards zero."""
-        residuals = f"aggregate(cells, 0D, (sum, cell) -> sum + cell.n * (cell.mean - {self._cell_mean('cell')}))"
+        residuals = "aggregate(cells, 0D, (sum, cell) -> sum + cell.n * (cell.mean - _fit.fitted[cell.id]))"
         subject_share = "size * _fit.participant_var"
         subjects = self._select(
             self._with_fit(self.subjects, rows_per_group="n_participants").where("_fit.residual_var IS NOT NULL"),
@@ -200,19 +200,19 @@ class MixedModel:
 
     @cached_property
     def _parameters(self) -> DataFrame:
-        fit = "struct(levels, cell_means, participant_var, residual_var) AS _fit"
+        fit = "struct(levels, cell_means, fitted, participant_var, residual_var) AS _fit"
         return cut_lineage(self._select(self.fits, fit, "n_rows", "n_participants"))
 
     def _with_fit(self, rows: DataFrame, rows_per_group: str | None = None) -> DataFrame:
         return with_group_value(rows, self._parameters, self.by, "_fit", rows_per_group)
 
-    def _cell_mean(self, cell: str | None = None) -> str:
-        """Return the fixed-effect prediction of ``_fit`` for a row, or for one of a subject's cells."""
+    def _cell_mean(self) -> str:
+        """Return the fixed-effect prediction of ``_fit`` for a row."""
         index = "0"
         for number, factor in enumerate(self.spec.factors):
-            level = f"{cell}.levels[{number}]" if cell else f"string({quoted(factor)})"
             levels = f"_fit.levels[{number}]"
-            index = f"({index}) * array_size({levels}) + nullif(array_position({levels}, {level}), 0) - 1"
+            position = f"nullif(array_position({levels}, string({quoted(factor)})), 0)"
+            index = f"({index}) * array_size({levels}) + {position} - 1"
         return f"get(_fit.cell_means, int({index}))"
 
 

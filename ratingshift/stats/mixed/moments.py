@@ -10,23 +10,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ratingshift.functions.sql import array, derive, named, quoted, struct
+from ratingshift.functions.sql import derive, named, quoted, struct
 from ratingshift.stats.mixed.coding import ModelSpec
 
 
 def subject_moments(observations: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataFrame:
     """Reduce each subject to their ``size``, ``mean`` and sum of ``squares`` around it, and their ``cells``.
 
-    A cell has its ``levels`` as text, and the subject's ``n`` and ``mean`` there.
+    A cell has its ``levels``, in hex and comma-joined, a hash of those as its ``id``, and the subject's ``n`` and
+    ``mean`` there.
     """
-    key = [*by, spec.subject]
+    # Collecting sorts by the key, which is much faster if its first column tells most rows apart.
+    key = [spec.subject, *by]
     levels = {f"_level_{number}": f"string({quoted(factor)})" for number, factor in enumerate(spec.factors)}
     labelled = observations.select(*key, *named(**levels, _response=f"double({quoted(spec.response)})"))
     in_cells = labelled.groupBy(*key, *levels).agg(
         *named(_n="count(*)", _mean="avg(_response)", _squares="count(*) * var_pop(_response)")
     )
-    cell = struct(levels=f"CAST({array(levels)} AS ARRAY<STRING>)", n="double(_n)", mean="_mean")
-    subjects = in_cells.groupBy(*key).agg(
+    spelled = derive(in_cells, _levels=f"concat_ws(',', {', '.join(f'hex({level})' for level in levels) or 'NULL'})")
+    cell = struct(id="xxhash64(_levels)", levels="_levels", n="double(_n)", mean="_mean")
+    subjects = spelled.groupBy(*key).agg(
         *named(size="sum(_n)", mean="sum(_n * _mean) / sum(_n)", squares="sum(_squares)", cells=f"collect_list({cell})")
     )
     return derive(subjects, squares="aggregate(cells, squares, (sum, cell) -> sum + cell.n * pow(cell.mean - mean, 2))")
@@ -37,29 +40,26 @@ def group_moments(subjects: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``size_moments`` has five numbers per subject size: that size, the number of such subjects, the mean and variance
     of their means, and their sum of squares around those means. ``cell_moments`` has an entry per size and pair of
-    cells that a subject shares: hashes of the two cells, and the summed ``products`` of the subjects' row counts. A
-    cell's entry with itself also has its ``levels`` in JSON, and two sums over its observations: ``deviations`` from
+    cells that a subject shares: the ids of the two cells, and the summed ``products`` of the subjects' row counts. A
+    cell's entry with itself also has its ``levels``, and two sums over its observations: ``deviations`` from
     the subject's mean, and those ``means``.
     """
+    listed = derive(subjects, ids="cells.id", counts="cells.n")
     # A null cell gives each subject one more row, which adds to the moments of their size.
-    own = subjects.selectExpr(
-        "* EXCEPT (cells)",
-        "transform(cells, cell -> struct(xxhash64(cell.levels) AS id, cell.n)) AS partners",
-        "explode(array_append(cells, NULL)) AS cell",
-    )
-    own = derive(own, one="xxhash64(cell.levels)", label="coalesce(to_json(cell.levels), '')")
-    pairs = own.selectExpr("*", "explode_outer(IF(cell IS NULL, NULL, partners)) AS partner")
+    own = listed.selectExpr("*", "explode(array_append(cells, NULL)) AS cell")
+    pairs = own.selectExpr("*", "posexplode_outer(IF(cell IS NULL, NULL, ids)) AS (place, partner)")
     keyed = derive(
-        pairs.where("cell IS NULL OR one <= partner.id"),
+        pairs.where("cell IS NULL OR cell.id <= partner"),
         whole="cell IS NULL",
-        other="coalesce(partner.id, 0)",
-        levels="IF(one = partner.id, label, '')",
+        one="coalesce(cell.id, 0)",
+        other="coalesce(partner, 0)",
+        levels="IF(cell.id = partner, cell.levels, '')",
     )
     sums = keyed.groupBy(*by, "size", "whole", "one", "other", "levels").agg(
         *named(
             subjects="count(*)",
             of_size="array(size, count(*), avg(mean), var_pop(mean), sum(squares))",
-            products="sum(cell.n * partner.n)",
+            products="sum(cell.n * counts[place])",
             deviations="sum(cell.n * (cell.mean - mean))",
             means="sum(cell.n * mean)",
         )

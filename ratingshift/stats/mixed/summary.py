@@ -1,6 +1,5 @@
 """What a task does with one group's sufficient statistics: fit the model and lay out its results."""
 
-import json
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import combinations
@@ -12,12 +11,14 @@ from ratingshift.stats.mixed.coding import ModelSpec, SumCoding, level_grid
 from ratingshift.stats.mixed.likelihood import Fit, Strata, kenward_roger, maximise, quadratic_forms, satterthwaite_df
 
 # ``levels`` lists those of each factor, and ``cell_means`` holds the prediction for each entry of their grid.
+# ``fitted`` holds those of the occupied cells again, by their ids.
 SUMMARY_SCHEMA = """struct<
     levels: array<array<string>>,
     participant_var: double,
     residual_var: double,
     reml_criterion: double,
     cell_means: array<double>,
+    fitted: map<bigint, double>,
     terms: array<struct<term: string, estimate: double, se: double, df: double, covariances: array<double>>>,
     effects: array<struct<effect: string, chisq: double, df: bigint>>
 >"""
@@ -37,9 +38,12 @@ class Group:
 
     def __init__(self, size_moments: pa.Array, cell_moments: pa.StructArray, factors: Sequence[str]) -> None:
         self._size_rows, self._pairs = size_moments.to_numpy().reshape(-1, 5), cell_moments
-        labels = zip(cell_moments.field("one").to_pylist(), cell_moments.field("levels").to_pylist(), strict=True)
-        cells = sorted({(cell, levels) for cell, levels in labels if levels})
-        self._cells = [dict(zip(factors, json.loads(levels), strict=True)) for _, levels in cells]
+        pairs = zip(*(cell_moments.field(name).to_pylist() for name in ("one", "other", "levels")), strict=True)
+        self._ids, labels = zip(*sorted({(one, levels) for one, other, levels in pairs if one == other}), strict=True)
+        self._cells = [
+            {factor: bytes.fromhex(level).decode() for factor, level in zip(factors, levels.split(","), strict=False)}
+            for levels in labels
+        ]
         self._levels = {factor: sorted({cell[factor] for cell in self._cells}) for factor in factors}
 
     def summary(self, spec: ModelSpec) -> dict:
@@ -56,6 +60,7 @@ class Group:
             "residual_var": fit.residual_var,
             "reml_criterion": fit.criterion,
             "cell_means": coding.rows(level_grid(self._levels)) @ fit.estimates,
+            "fitted": list(zip(self._ids, coding.rows(self._cells) @ fit.estimates, strict=True)),
             "terms": list(zip(coding.term_names, fit.estimates, errors, df, fit.covariance, strict=True)),
             "effects": _wald_statistics(fit, coding),
         }
