@@ -5,13 +5,13 @@ would be screened out without a word. Here each needed column is given a default
 that no real cell has. It shows exactly where a file lacks the column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from ratingshift.functions.sql import literal, quoted
+from ratingshift.functions.sql import array, literal, quoted
 from ratingshift.sources import files
 from ratingshift.sources.schemas import SchemaError, Table
 
@@ -59,13 +59,13 @@ def with_defaults(table: Table) -> StructType:
     return StructType(fields)
 
 
-def refusing_defaults(rows: DataFrame, table: Table) -> DataFrame:
-    """Make rows read ``with_defaults`` fail as soon as a column is used that their file lacks."""
-    cells = {column: quoted(column) for column in table.columns}
-    for column, test in _absence_tests(table).items():
-        message = literal(f"{table.name} lacks needed columns: {column}, in ")
-        cells[column] = f"IF({test}, raise_error({message} || _metadata.file_name), {cells[column]})"
-    return rows.selectExpr(*(f"{cell} AS {quoted(column)}" for column, cell in cells.items()))
+def refusing_defaults(rows: DataFrame, table: Table, columns: Collection[str]) -> DataFrame:
+    """Make rows read ``with_defaults`` fail if their file lacks a needed one of some columns."""
+    absent = {column: test for column, test in _absence_tests(table).items() if column in columns}
+    place = f"int(array_position({array(absent.values())}, true))"
+    column = f"element_at({array(map(literal, absent))}, {place})"
+    message = f"{literal(f'{table.name} lacks needed columns: ')} || {column} || ', in ' || _metadata.file_name"
+    return rows.where(f"assert_true({place} = 0, {message}) IS NULL")
 
 
 def _absence_tests(table: Table) -> dict[str, str]:

@@ -1,6 +1,6 @@
 """Reading a table's files as they arrive, and letting each response through once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,11 @@ from ratingshift.sources.tables import parquet_path
 BYTES_PER_BATCH = 256 * 1024**3
 
 
-def read_arrivals(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_arrivals(spark: SparkSession, data_dir: str, table: Table, unused: Collection[str] = ()) -> DataFrame:
     """Read a Parquet table as a stream with its declared schema. Files added to its folder are picked up.
 
-    The folder may still be empty or absent. A later file that lacks a column which the stream uses stops the stream.
+    The folder may still be empty or absent. A later file that lacks a needed column stops the stream, unless that
+    column is named as ``unused``, which spares reading it.
 
     Raises:
         SchemaError: If the files that are already there lack a needed column or hold it with another type.
@@ -26,7 +27,8 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
     pattern = f"{data_dir}/{{{table.name}.parquet}}"
     # By default a file would be skipped if it is a week older than the newest one seen.
     reader = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
-    return refusing_defaults(reader.schema(with_defaults(table)).parquet(pattern), table)
+    rows = reader.schema(with_defaults(table)).parquet(pattern)
+    return refusing_defaults(rows, table, set(table.columns).difference(unused))
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -35,13 +35,14 @@ def replacement_changes(spark: SparkSession, data_dir: str) -> AppendedTable:
 def change_means(spark: SparkSession, data_dir: str) -> UpdatedTable:
     """Keep the mean change and its standard error per site, direction and measured dimension."""
     key = ("site_id", "push_direction", "measured_dimension")
-    means = mean_and_se(read_arrivals(spark, data_dir, EXP2_ARCHIVE), "delta", key, "mean_delta")
+    facts = read_arrivals(spark, data_dir, EXP2_ARCHIVE, unused=set(EXP2_ARCHIVE.columns) - {*key, "delta"})
+    means = mean_and_se(facts, "delta", key, "mean_delta")
     return UpdatedTable(without_noise(means, "mean_delta", "se"), key)
 
 
 def daily_attention(spark: SparkSession, data_dir: str) -> UpdatedTable:
     """Keep the share of finished responses that pass each story's checks, by the day on which they started."""
-    finished = exp1_cleaning.finished_responses(read_arrivals(spark, data_dir, EXP1_EXPORT))
+    finished = exp1_cleaning.finished_responses(read_arrivals(spark, data_dir, EXP1_EXPORT, unused=EXP1.rating_columns))
     checks = {f"passed_{story}": story_passed(EXP1, story) for story in EXP1.stories}
     dated = finished.select("response_id", *named(start_day=leading_date("start_date"), **checks))
     responses = first_arrivals(dated.where("start_day IS NOT NULL"), ["response_id"])
@@ -55,7 +56,10 @@ def daily_attention(spark: SparkSession, data_dir: str) -> UpdatedTable:
 def design_cell_counts(spark: SparkSession, data_dir: str) -> UpdatedTable:
     """Keep the usable responses of each wave, and the exact number of participants, per agent and direction."""
     cell = ("agent", "push_direction")
-    waves = {wave: read_arrivals(spark, data_dir, table) for wave, table in exp2_cleaning.WAVE_TABLES.items()}
+    waves = {
+        wave: read_arrivals(spark, data_dir, table, unused=EXP2.rating_columns)
+        for wave, table in exp2_cleaning.WAVE_TABLES.items()
+    }
     # A response is two sightings, one of itself and one of its participant. Counting first sightings gives both
     # distinct counts from one state store, without a set per cell.
     sightings = spread_rows(
