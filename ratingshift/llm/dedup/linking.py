@@ -109,8 +109,9 @@ def _crowded_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _links(tiled: DataFrame, similarity: Similarity) -> DataFrame:
-    tiles = tiled.select("component", "tile", "node", "text", "probe", "target", "core")
-    return tiles.groupBy("component", "tile").applyInArrow(lambda tile: link_tile(similarity, tile), LINK_COLUMNS)
+    # With one compound key Spark cannot reuse a partitioning by component, which would give one task all its tiles.
+    tiles = tiled.selectExpr("struct(component, tile) AS tile", "node", "text", "probe", "target", "core")
+    return tiles.groupBy("tile").applyInArrow(lambda tile: link_tile(similarity, tile), LINK_COLUMNS)
 
 
 def _blocks() -> str:
