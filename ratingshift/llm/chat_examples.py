@@ -36,8 +36,8 @@ def expand_prefix_targets(turns: DataFrame, train_end_marker: bool = True, keep_
             train on, so that every turn is in the output.
 
     Returns:
-        ``conv_id``, ``n_turns`` (how many the example holds), ``text``, and the trainable span as ``loss_start`` and
-        ``loss_end``: code points from 0, the end exclusive.
+        ``conv_id``, ``n_turns`` (how many the example holds), ``complete`` (whether that is all), ``text``, and the
+        trainable span as ``loss_start`` and ``loss_end``: code points from 0, the end exclusive.
     """
     turn = struct(unnumbered="turn IS NULL", turn="turn", role="coalesce(role, '')", text="coalesce(text, '')")
     conversations = turns.groupBy("conv_id").agg(*named(turns=f"sort_array(collect_list({turn}))"))
@@ -58,11 +58,12 @@ def expand_prefix_targets(turns: DataFrame, train_end_marker: bool = True, keep_
 
     opening = len(TURN_START + ASSISTANT + _LINE_BREAK)
     closing = len(_LINE_BREAK if train_end_marker else TURN_END + _LINE_BREAK)
-    examples = _spread_long(transcripts).selectExpr("conv_id", "transcript", "explode(targets) AS target")
+    examples = _spread_long(transcripts).selectExpr("* EXCEPT (targets)", "explode(targets) AS target")
     return examples.select(
         "conv_id",
         "target.n_turns",
         *named(
+            complete="target.n_turns = length",
             text="left(transcript, target.end)",
             loss_start=f"IF(target.reply, target.start + {opening}, target.end)",
             loss_end=f"IF(target.reply, target.end - {closing}, target.end)",
@@ -87,8 +88,10 @@ def _spread_long(transcripts: DataFrame) -> DataFrame:
     """Deal the targets of long conversations out in runs. Short conversations stay where they are."""
     long = transcripts.where(f"length > {TURNS_PER_TASK}")
     runs = derive(long, run=f"explode(sequence(0, size(targets), {TURNS_PER_TASK}))")
-    runs = derive(runs, targets=f"slice(targets, run + 1, {TURNS_PER_TASK})").repartition("conv_id", "run")
-    return transcripts.where(f"length <= {TURNS_PER_TASK}").unionByName(runs.drop("run"))
+    runs = derive(runs, targets=f"slice(targets, run + 1, {TURNS_PER_TASK})")
+    # A run is small but much work. Without a number of tasks, adaptive execution would merge the runs again.
+    spread = runs.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "conv_id", "run")
+    return transcripts.where(f"length <= {TURNS_PER_TASK}").unionByName(spread.drop("run"))
 
 
 def _write_turn(role: str, text: str) -> str:

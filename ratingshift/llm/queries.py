@@ -35,10 +35,11 @@ def chat_example_digests(turns: DataFrame) -> DataFrame:
     examples = expand_prefix_targets(turns, train_end_marker=False, keep_unanswered=True)
     line_break = literal("\n")
     listed = f"transform(turns, turn -> concat(turn.role, {line_break}, turn.text, {line_break}))"
-    read_back = derive(examples, turns=read_turns("text")).select(
+    read_back = derive(examples, turns=f"IF(complete, {read_turns('text')}, NULL)").select(
         "conv_id",
+        "n_turns",
         *named(
-            n_turns="bigint(size(turns))",
+            turns_read="bigint(array_size(turns))",
             turns_sha256=f"sha2(array_join({listed}, ''), 256)",
             trained=unescape("substr(text, loss_start + 1, loss_end - loss_start)"),
             chars="length(text)",
@@ -47,8 +48,8 @@ def chat_example_digests(turns: DataFrame) -> DataFrame:
     trained = "array_join(sort_array(collect_list(struct(n_turns, trained))).trained, '')"
     return read_back.groupBy("conv_id").agg(
         *named(
-            n_turns="max(n_turns)",
-            turns_sha256="max_by(turns_sha256, n_turns)",
+            n_turns="max(turns_read)",
+            turns_sha256="max(turns_sha256)",
             loss_chars=f"bigint(length({trained}))",
             loss_sha256=f"sha2({trained}, 256)",
             formatted_chars="sum(chars)",
