@@ -6,17 +6,18 @@ arithmetic is that of sentencepiece's unigram encoder, because rounding and ties
 different lengths: sums are in single precision, and of equal scores the one whose last piece starts first wins.
 """
 
-from array import array
 from functools import partial
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ratingshift.llm.batches import offsets_of, with_text_results
+from ratingshift.llm.batches import code_points, offsets_of, slices, with_text_results
 from ratingshift.llm.pieces.normalising import Normaliser
-from ratingshift.llm.pieces.vocabulary import by_word, parse_model
+from ratingshift.llm.pieces.vocabulary import cut_into_words, parse_model, stays_within_words
 
 # The tokenizer's own constants: how far an unknown character scores below the worst piece, and the size from which
 # it moves running scores back to zero.
@@ -24,9 +25,11 @@ UNKNOWN_PENALTY = np.float32(10)
 RECENTRE_BEYOND = np.float32(100_000)
 
 # All texts of a slice advance together, a character at a time, so large slices make long vectors.
-_SLICE_BYTES = 16 * 1024 * 1024
+_SLICE_BYTES = 32 * 1024 * 1024
+_WORDS_AT_ONCE = 200_000
 _STRIDE = 64
-_UTF8_LENGTHS = (1, 2, 3, 4)
+# The first code points that take one, two, three and four bytes in UTF-8.
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 
 
 def count_tokens(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
@@ -51,7 +54,8 @@ class TokenCounter:
     """The count-only Viterbi pass for one vocabulary.
 
     The matches that start at a position are the prefixes of the longest one, so one number, the *entry*, stands for
-    them all. Entries 0 to 3 are for positions without a match, by the bytes of their character.
+    them all. Entries 0 to 3 are for positions without a match, by the bytes of their character. The pieces follow,
+    shortest first.
     """
 
     def __init__(self, model: bytes):
@@ -59,27 +63,52 @@ class TokenCounter:
         scores = {piece.piece: piece.score for piece in parsed.pieces if piece.type == piece.NORMAL}
         self._normaliser = Normaliser(parsed)
         self._byte_fallback = parsed.trainer_spec.byte_fallback
-        self._entry_type = "H" if len(_UTF8_LENGTHS) + len(scores) <= 2**16 else "I"
-
-        automaton = ahocorasick.Automaton()
-        self._scores = np.full((max(map(len, scores)), len(_UTF8_LENGTHS) + len(scores)), -np.inf, np.float32)
-        for entry, piece in enumerate(scores, len(_UTF8_LENGTHS)):
-            automaton.add_word(piece, (len(piece) - 1, entry))
+        self._by_word = stays_within_words(parsed)
+
+        pieces = [*map(chr, _UTF8_STEPS), *sorted(scores, key=len)]
+        self._lengths = np.array(list(map(len, pieces)), np.int16)
+        self._extra_bytes = np.array([len(piece[0].encode()) - 1 for piece in pieces], np.int32)
+        # Nearly every position matches a piece of one character, so a table spares the automaton reporting those.
+        self._of_character = np.repeat(np.arange(len(_UTF8_STEPS), dtype=np.int32), np.diff([*_UTF8_STEPS, 0x110000]))
+        self._automaton = ahocorasick.Automaton()
+        self._scores = np.full((self._lengths[-1], len(pieces)), -np.inf, np.float32)
+        for entry, piece in enumerate(pieces[len(_UTF8_STEPS) :], len(_UTF8_STEPS)):
+            if len(piece) == 1:
+                self._of_character[ord(piece)] = entry
+            else:
+                self._automaton.add_word(piece, entry)
             self._scores[: len(piece), entry] = [scores.get(piece[: last + 1], -np.inf) for last in range(len(piece))]
-        automaton.make_automaton()
-        self._entries_of = by_word(parsed, partial(_longest_matches, automaton, self._entry_type))
+        self._automaton.make_automaton()
         self._unknown = np.isinf(self._scores[0])
         self._scores[0, self._unknown] = np.float32(min(scores.values())) - UNKNOWN_PENALTY
-        self._extra_bytes = np.array([*_UTF8_LENGTHS, *(len(piece[0].encode()) for piece in scores)], np.int32) - 1
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """Return the one column of counts."""
-        entries, lengths = array(self._entry_type), np.zeros(len(texts), np.int64)
-        for place, text in enumerate(texts):
-            normalised, _ = self._normaliser.normalise(text.as_py())
-            entries.frombytes(self._entries_of(normalised))
-            lengths[place] = len(normalised)
-        return [self._viterbi(np.asarray(entries), offsets_of(lengths), lengths)]
+        entries, lengths = self._matched(texts)
+        return [self._viterbi(entries, offsets_of(lengths), lengths)]
+
+    def _matched(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return the entries of all normalised texts in turn, and their lengths. Each distinct word is matched once."""
+        normalise = self._normaliser.normalise
+        normalised = pa.concat_arrays([pa.array([normalise(text.as_py())[0]]) for text in texts])
+        lengths = pc.utf8_length(normalised).to_numpy()
+        if not lengths.any():
+            return lengths[:0], lengths
+        words = (cut_into_words(normalised) if self._by_word else normalised).dictionary_encode()
+        of_word = pa.concat_arrays(list(map(self._entries, slices(words.dictionary))))
+        parts = (words.indices.slice(start, _WORDS_AT_ONCE) for start in range(0, len(words), _WORDS_AT_ONCE))
+        return np.concatenate([of_word.take(part).flatten() for part in parts]), lengths
+
+    def _entries(self, words: pa.Array) -> pa.ListArray:
+        """Return the entry of each position of each word."""
+        joined, lengths = "".join(words.to_pylist()), pc.utf8_length(words).to_numpy()
+        matches = self._automaton.iter(joined) if len(self._automaton) else ()
+        ends, found = np.fromiter(chain.from_iterable(matches), np.int32).reshape(-1, 2).T
+        starts, offsets = ends + 1 - self._lengths[found], offsets_of(lengths)
+        in_one_word = starts >= np.repeat(offsets[:-1], lengths)[ends]
+        entries = self._of_character[code_points(joined)]
+        np.maximum.at(entries, starts[in_one_word], found[in_one_word])
+        return pa.ListArray.from_arrays(offsets, entries.astype(np.min_scalar_type(len(self._lengths))))
 
     def _viterbi(self, entries: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Run all texts side by side. ``best`` and ``pieces`` have a row per position and a column per open text."""
@@ -106,13 +135,15 @@ class TokenCounter:
     ) -> np.ndarray:
         """Offer each position's matches to the positions where they end, and tell which paths end in an unknown."""
         unknown, extra_bytes = self._unknown[stride], self._extra_bytes[stride]
-        for step, entries in enumerate(stride):
-            ahead = slice(step + 1, step + 1 + len(self._scores))
-            best[step : ahead.stop] -= best[step] * (np.abs(best[step]) > RECENTRE_BEYOND)
-            offers = self._scores.take(entries, axis=1) + best[step]
+        frontier = len(self._scores)
+        for step, longest in enumerate(self._lengths[stride].max(axis=1).tolist()):
+            here, ahead = best[step], slice(step + 1, step + 1 + longest)
+            frontier = max(frontier, ahead.stop)
+            best[step:frontier] -= here * (np.abs(here) > RECENTRE_BEYOND)
+            offers = self._scores[:longest].take(stride[step], axis=1) + here
             better = offers > best[ahead]
             np.maximum(best[ahead], offers, out=best[ahead])
-            np.copyto(pieces[ahead], pieces[step] + 1, where=better)
+            pieces[ahead] += better * (pieces[step] + 1 - pieces[ahead])
             ends_unknown = better[0] & unknown[step]
             if self._byte_fallback:
                 pieces[step + 1] += ends_unknown * extra_bytes[step]
@@ -120,13 +151,3 @@ class TokenCounter:
                 pieces[step + 1] -= ends_unknown & after_unknown
             after_unknown = ends_unknown
         return after_unknown
-
-
-def _longest_matches(automaton: ahocorasick.Automaton, entry_type: str, normalised: str) -> bytes:
-    """Return the entry of each position. Matches come in the order of their ends, so the longest is written last."""
-    entries = [0] * len(normalised)
-    for end, (back, entry) in automaton.iter(normalised):
-        entries[end - back] = entry
-    if 0 in entries:
-        entries = [entry or len(letter.encode()) - 1 for entry, letter in zip(entries, normalised, strict=True)]
-    return array(entry_type, entries).tobytes()

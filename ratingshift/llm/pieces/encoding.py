@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratingshift.functions.sql import quoted
 from ratingshift.llm.batches import list_array, offsets_of, with_text_results
 from ratingshift.llm.pieces.normalising import Normaliser
-from ratingshift.llm.pieces.vocabulary import by_word, parse_model
+from ratingshift.llm.pieces.vocabulary import by_word, parse_model, stays_within_words
 
 _ENCODED = "ids ARRAY<INT>, offsets ARRAY<INT>"
 
@@ -72,7 +72,7 @@ class Encoder:
         # Merges depend on nothing outside a word, whereas a unigram model's rounding depends on all text before.
         merges = bare.trainer_spec.model_type == bare.trainer_spec.BPE
         segment = partial(_segmented, self._processor)
-        self._segment = by_word(bare, segment) if merges else segment
+        self._segment = by_word(segment) if merges and stays_within_words(bare) else segment
 
         self._widths = np.array([_width(piece) for piece in bare.pieces])
         bounds = self._processor.bos_id(), self._processor.eos_id()

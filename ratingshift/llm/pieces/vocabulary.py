@@ -6,6 +6,8 @@ import os
 import re
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece import sentencepiece_model_pb2 as proto
 
@@ -37,13 +39,25 @@ def parse_model(model: bytes) -> proto.ModelProto:
     return proto.ModelProto.FromString(model)
 
 
-def by_word(model: proto.ModelProto, compute: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    """Speed up a function of normalised text whose result is that of the text's words, joined.
+def stays_within_words(model: proto.ModelProto) -> bool:
+    """Tell whether no piece reaches from one word into the next. A word starts with its run of space marks."""
+    return all(_WORD.fullmatch(piece.piece) for piece in model.pieces)
 
-    Words start at space marks. If any piece reaches from one word into the next, texts are taken whole instead.
-    """
-    if not all(_WORD.fullmatch(piece.piece) for piece in model.pieces):
-        return compute
+
+def cut_into_words(texts: pa.StringArray) -> pa.StringArray:
+    """Return the words of some normalised texts in turn, as another view of the same bytes."""
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+    octets, mark = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], SPACE_MARK.encode()
+    marks = np.flatnonzero(octets == mark[0])
+    marks = marks[(octets[marks + 1] == mark[1]) & (octets[marks + 2] == mark[2])]
+    starts = bounds[0] + marks[np.diff(marks, prepend=0) != len(mark)]
+    cuts = np.sort(np.concatenate([bounds, starts]).astype(np.int32))
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+
+
+def by_word(compute: Callable[[str], bytes]) -> Callable[[str], bytes]:
+    """Speed up a function of normalised text whose result is that of the text's words, joined."""
     recall = _Memory(compute).__getitem__
     return lambda text: b"".join(map(recall, _WORD.findall(text)))
 

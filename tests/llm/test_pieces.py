@@ -72,7 +72,8 @@ SETTINGS = {
     [*SETTINGS.values(), {"unigram": True}, {"rules": "nfkc", "added": [USER_SYMBOL]}],
     ids=[*SETTINGS, "unigram", "user symbol"],
 )
-def test_ids_and_byte_spans_are_those_of_the_library(model, settings):
+def test_ids_and_byte_spans_are_those_of_the_library(model, settings, monkeypatch):
+    monkeypatch.setattr(vocabulary, "REMEMBERED_WORDS", 50)
     changed = variant(model, **settings)
     encoder, processor = Encoder(changed, add_bounds=False), library(changed)
     for text in awkward_texts():
@@ -90,8 +91,7 @@ def test_spans_worked_out_by_hand(spark, model):
 
 
 @pytest.mark.parametrize("settings", SETTINGS.values(), ids=SETTINGS)
-def test_counts_are_those_of_the_unigram_encoder(model, settings, monkeypatch):
-    monkeypatch.setattr(vocabulary, "REMEMBERED_WORDS", 50)
+def test_counts_are_those_of_the_unigram_encoder(model, settings):
     changed, texts = variant(model, unigram=True, **settings), awkward_texts()
     (counts,) = TokenCounter(changed)(pa.array(texts))
     assert counts.tolist() == list(map(len, library(changed).encode(texts)))
