@@ -18,22 +18,29 @@ from ratingshift.llm.queries import read_corpus_table
 from ratingshift.llm.secret_scan import redact_secrets
 from ratingshift.sources.scratch import staged, stored
 
+# A batch of text is buffered off the heap and again in Python, and Spark's default lets it grow to 64 MB.
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_SIZE = "4m"
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages from its labels, and drop the texts that have too little of any of them.
 
     Texts that are null or have no letter go. A null ``lang`` does no harm, but without any label every text goes.
     """
+    _use_small_batches(spark)
     return keep_languages(docs, fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose five-word shingles are at least 80% alike, and of repeated rows, keep one: the lowest id."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what repeats the folder's ``benchmark``, and drop the documents that consist mostly of it."""
+    _use_small_batches(spark)
     return _recounted(decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
@@ -44,6 +51,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``doc_id``, ``ids``, ``offsets``, ``n_tokens`` and whether decoding restores the text (null: empty)."""
+    _use_small_batches(spark)
     coded = round_trip_pieces(docs.select("doc_id", "text"), read_model(spark))
     checks = named(n_tokens="bigint(size(ids))", lossless="decoded = coalesce(text, '')")
     return coded.select("doc_id", "ids", "offsets", *checks)
@@ -73,5 +81,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored(last(spark, docs, sf_dir), "corpus")
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Give the session ``BATCH_SIZE`` unless it has its own. It has to stay, because a stage's result is lazy."""
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, BATCH_SIZE)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return derive(docs, n_chars="bigint(length(text))") if "n_chars" in docs.columns else docs
