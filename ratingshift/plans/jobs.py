@@ -18,6 +18,7 @@ from ratingshift.plans.clean_export import CleanExport
 from ratingshift.plans.inputs import clean_exp1, clean_exp2, read_codebook, read_waves
 from ratingshift.plans.reports import write_exp1_report, write_exp2_report
 from ratingshift.session import concurrently
+from ratingshift.sources import files
 from ratingshift.sources.csv_files import read_typed_csv, write_csv
 from ratingshift.sources.schemas import (
     EXP1_ARCHIVE,
@@ -34,6 +35,7 @@ from ratingshift.sources.tables import csv_path, parquet_path, read_table
 from ratingshift.sources.versions import find_version, new_version
 from ratingshift.studies import EXP1, EXP2, FAULTY_LETTER, FAULTY_STORY
 
+_ADDED_ROWS = "added_rows.parquet"
 _REPLACEMENT_IDS = "replacement_ids.parquet"
 
 
@@ -101,7 +103,7 @@ def apply_replacement_wave(spark: SparkSession, data_dir: str, location: str) ->
     """
     earlier = find_version(spark, location)
     stored = read_table(spark, earlier or data_dir, EXP2_ARCHIVE)
-    spared = spark.read.parquet(f"{earlier}/{_REPLACEMENT_IDS}") if earlier else None
+    spared = _delivered_ids(spark, earlier) if earlier else None
     replacement = exp2_cleaning.clean(
         {exp2_cleaning.REPLACEMENT: read_table(spark, data_dir, EXP2_REPLACEMENT)},
         read_codebook(spark, data_dir, EXP2_CODEBOOK),
@@ -109,8 +111,8 @@ def apply_replacement_wave(spark: SparkSession, data_dir: str, location: str) ->
     saw_faulty_story = f"scenario = {literal(FAULTY_LETTER)} AND scenario_num = {FAULTY_STORY}"
 
     def write_merged(version: str) -> DataFrame:
-        replacement.fact_table().write.parquet(f"{version}/added_rows.parquet")
-        new_rows = spark.read.parquet(f"{version}/added_rows.parquet")
+        replacement.fact_table().write.parquet(f"{version}/{_ADDED_ROWS}")
+        new_rows = spark.read.parquet(f"{version}/{_ADDED_ROWS}")
         delivered = union_all(rows.select("participant_id") for rows in (new_rows, spared) if rows is not None)
         delivered.distinct().write.parquet(f"{version}/{_REPLACEMENT_IDS}")
         table = upsert(stored, new_rows, "participant_id", saw_faulty_story, spared)
@@ -135,6 +137,12 @@ def audit_analysis_tables(spark: SparkSession, data_dir: str, location: str) ->
     return spark.read.parquet(f"{version}/findings.parquet")
 
 
+def _delivered_ids(spark: SparkSession, version: str) -> DataFrame:
+    """Return who came from a replacement. A version without such a list still has the rows of its own delivery."""
+    listed = files.exists(spark, f"{version}/{_REPLACEMENT_IDS}")
+    return spark.read.parquet(f"{version}/{_REPLACEMENT_IDS if listed else _ADDED_ROWS}").select("participant_id")
+
+
 def _write_cleaned(export: CleanExport, version: str) -> CleanedFiles:
     steps = {
         "facts": lambda: _through_csv(export.fact_table(), csv_path(version, export.analysis_table)),

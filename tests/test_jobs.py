@@ -87,6 +87,20 @@ def test_a_wave_delivered_in_parts_leaves_the_same_table_as_the_whole_wave(spark
     assert_same_rows(again, whole)
 
 
+def test_a_stored_table_without_a_list_of_delivered_ids_spares_its_last_delivery(spark, tmp_path, monkeypatch):
+    def deliver(name: str) -> None:
+        wave = [exp2_response(name, **exp2_story(1, "t", 4, 3))]
+        folder = write_folder(tmp_path / name, exp2_archive=[{"participant_id": "fine"}], exp2_replacement=wave)
+        jobs.apply_replacement_wave(spark, folder, f"{tmp_path}/out")
+
+    with monkeypatch.context() as unlisted:
+        unlisted.setattr(jobs, "_REPLACEMENT_IDS", "elsewhere.parquet")
+        deliver("a")
+    deliver("b")
+    merged = read_table(spark, current_version(spark, f"{tmp_path}/out"), EXP2_ARCHIVE)
+    assert {row.participant_id for row in merged.collect()} == {"fine", "a", "b"}
+
+
 def test_the_audit_names_each_kind_of_fault_and_a_rerun_replaces_its_findings(spark, exports, tmp_path):
     story = [row.asDict() for row in clean_exp1(spark, exports).fact_table().collect()]
     faults = {
