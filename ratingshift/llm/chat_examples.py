@@ -37,7 +37,9 @@ def expand_prefix_targets(turns: DataFrame, train_end_marker: bool = True, keep_
 
     Returns:
         ``conv_id``, ``n_turns`` (how many the example holds), ``complete`` (whether that is all), ``text``, and the
-        trainable span as ``loss_start`` and ``loss_end``: code points from 0, the end exclusive.
+        trainable span as ``loss_start`` and ``loss_end``: code points from 0, the end exclusive. ``spread`` tells
+        whether several tasks shared the conversation. The other examples can be grouped by ``conv_id`` without
+        a shuffle.
     """
     turn = struct(unnumbered="turn IS NULL", turn="turn", role="coalesce(role, '')", text="coalesce(text, '')")
     conversations = turns.groupBy("conv_id").agg(*named(turns=f"sort_array(collect_list({turn}))"))
@@ -68,6 +70,7 @@ def expand_prefix_targets(turns: DataFrame, train_end_marker: bool = True, keep_
             loss_start=f"IF(target.reply, target.start + {opening}, target.end)",
             loss_end=f"IF(target.reply, target.end - {closing}, target.end)",
         ),
+        "spread",
     )
 
 
@@ -91,7 +94,9 @@ def _spread_long(transcripts: DataFrame) -> DataFrame:
     runs = derive(runs, targets=f"slice(targets, run + 1, {TURNS_PER_TASK})")
     # A run is small but much work. Without a number of tasks, adaptive execution would merge the runs again.
     spread = runs.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "conv_id", "run")
-    return transcripts.where(f"length <= {TURNS_PER_TASK}").unionByName(spread.drop("run"))
+    short = transcripts.where(f"length <= {TURNS_PER_TASK}")
+    # The flag is a constant on each side, so a filter on it removes the other side from the plan.
+    return derive(short, spread="false").unionByName(derive(spread.drop("run"), spread="true"))
 
 
 def _write_turn(role: str, text: str) -> str:

@@ -33,6 +33,11 @@ def chat_example_digests(turns: DataFrame) -> DataFrame:
     ``formatted_chars`` is the length of all examples of the conversation together.
     """
     examples = expand_prefix_targets(turns, train_end_marker=False, keep_unanswered=True)
+    # Only the conversations that were spread over tasks have to be shuffled together again.
+    return _digests(examples.where("NOT spread")).unionByName(_digests(examples.where("spread")))
+
+
+def _digests(examples: DataFrame) -> DataFrame:
     line_break = literal("\n")
     listed = f"transform(turns, turn -> concat(turn.role, {line_break}, turn.text, {line_break}))"
     read_back = derive(examples, turns=f"IF(complete, {read_turns('text')}, NULL)").select(

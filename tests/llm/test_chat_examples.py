@@ -6,7 +6,7 @@ import random
 from ratingshift.llm.chat_examples import TURN_END, TURN_START, TURNS_PER_TASK, expand_prefix_targets, read_turns
 from ratingshift.llm.queries import chat_example_digests
 from tests.compare import assert_same_rows
-from tests.llm.tables import assert_runs_without_python, with_clashing_columns
+from tests.llm.tables import assert_runs_without_python, plan_steps, with_clashing_columns
 
 
 def conversations(spark, rows):
@@ -74,3 +74,20 @@ def test_a_long_conversation_is_expanded_by_several_tasks(spark):
     examples = expand_prefix_targets(turns, False).selectExpr("*", "spark_partition_id() AS task").collect()
     assert [trained(example) for example in sorted(examples)] == list(map(str, range(length)))
     assert len({example.task for example in examples}) > 2
+
+
+def test_short_conversations_are_shuffled_once_even_if_their_examples_are_grouped_again(spark):
+    examples = expand_prefix_targets(conversations(spark, [(0, 0, "assistant", "Hi")]))
+    regrouped = examples.where("NOT spread").groupBy("conv_id").max("loss_end")
+    assert plan_steps(regrouped).count("Exchange") == 1
+
+
+def test_conversations_on_both_sides_of_the_spreading_limit_read_back_whole(spark):
+    lengths = TURNS_PER_TASK, TURNS_PER_TASK + 1, 2 * TURNS_PER_TASK, 3 * TURNS_PER_TASK + 5
+    said = {length: [f"ä<|{turn}" for turn in range(length)] for length in lengths}
+    rows = [(length, turn, "assistant", text) for length, texts in said.items() for turn, text in enumerate(texts)]
+    expected = [
+        (n, n, sha256("".join(f"assistant\n{text}\n" for text in texts)), sum(map(len, texts)), sha256("".join(texts)))
+        for n, texts in said.items()
+    ]
+    assert_same_rows(chat_example_digests(conversations(spark, rows)).drop("formatted_chars", "n_examples"), expected)
