@@ -26,6 +26,7 @@ from ratingshift.llm.warc.records import (
 )
 from ratingshift.operators.joins import join_lookup
 from ratingshift.sources import files
+from ratingshift.sources.scratch import cut_lineage
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
@@ -42,8 +43,8 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 100, date
     and no payload is cut. A null or empty url is ``about:blank``, and characters that a URI cannot hold are
     percent-encoded. Other columns are ignored. An empty table gives a folder without archives.
 
-    A task writes under a hidden name and renames its file when it is whole, so a lost or repeated task leaves no
-    partial or double records. The folder is marked ``_SUCCESS`` last.
+    Tasks write under hidden names, and only the files of attempts that Spark accepted are renamed afterwards. So a
+    lost, repeated or speculative task leaves no partial or double records. The folder is marked ``_SUCCESS`` last.
 
     Raises:
         FileExistsError: If the folder exists.
@@ -59,8 +60,10 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 100, date
 
     files.create_folder(spark, folder)
     stamp = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_file, files.qualified(spark, folder), stamp)
-    records.mapInArrow(write, "file STRING").write.format("noop").mode("append").save()
+    location = files.qualified(spark, folder)
+    # To a worker, the death of its task looks like the end of its input, so it cannot tell that its file is whole.
+    accepted = cut_lineage(records.mapInArrow(partial(_write_file, location, stamp), "hidden STRING, name STRING"))
+    accepted.mapInArrow(partial(_publish_files, location), accepted.schema).write.format("noop").mode("append").save()
     files.create_marker(spark, f"{folder}/_SUCCESS")
 
 
@@ -70,14 +73,27 @@ def _write_file(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> It
         return
     file_system, path = locate(folder)
     name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
-    pending = f"{path}/_{name}.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(pending, compression=None, buffer_size=_WRITE_BUFFER_BYTES) as file:
+    hidden = f"_{name}.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(f"{path}/{hidden}", compression=None, buffer_size=_WRITE_BUFFER_BYTES) as file:
         for batch in chain([first], batches):
             for page in batch.to_struct_array():
                 compressor = zlib.compressobj(wbits=_GZIP)
                 file.write(compressor.compress(_record(date, **page.as_py())) + compressor.flush())
-    file_system.move(pending, f"{path}/{name}")
-    yield pa.record_batch({"file": [name]})
+    yield pa.record_batch({"hidden": [hidden], "name": [name]})
+
+
+def _publish_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give hidden files their names. Another attempt of the same task may have done so already."""
+    file_system, path = locate(folder)
+    for batch in batches:
+        for file in batch.to_pylist():
+            published = f"{path}/{file['name']}"
+            try:
+                file_system.move(f"{path}/{file['hidden']}", published)
+            except OSError:
+                if not file_system.get_file_info(published).is_file:
+                    raise
+        yield batch
 
 
 def _record(
