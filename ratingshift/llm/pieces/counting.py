@@ -19,9 +19,10 @@ from ratingshift.llm.batches import code_points, offsets_of, slices, with_text_r
 from ratingshift.llm.pieces.normalising import Normaliser
 from ratingshift.llm.pieces.vocabulary import cut_into_words, parse_model, stays_within_words
 
-# The tokenizer's own constants: how far an unknown character scores below the worst piece, and the size from which
-# it moves running scores back to zero.
+# The tokenizer's own constants: how far an unknown character scores below the worst piece, what a user-defined symbol
+# scores for each byte after its first, and the size from which it moves running scores back to zero.
 UNKNOWN_PENALTY = np.float32(10)
+SYMBOL_BONUS = 0.1
 RECENTRE_BEYOND = np.float32(100_000)
 
 # All texts of a slice advance together, a character at a time, so large slices make long vectors.
@@ -37,16 +38,12 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
 
     Begin and end ids are not counted. A character outside the vocabulary counts its bytes if the model falls back on
     bytes; otherwise a run of them is one token. The vocabulary of a BPE model is read as a unigram one too, and then
-    the count is not that of its merges, which ``encode_pieces`` gives.
+    the count is not that of its merges, which ``encode_pieces`` gives. User-defined symbols, such as chat markers,
+    escape normalisation and get the tokenizer's bonus in place of their stored score.
 
     A null or empty text has 0 tokens. Every row is counted on its own, so repeated rows repeat and an empty table
     stays empty. A column named ``n_tokens`` is replaced; all others are kept.
-
-    Raises:
-        ValueError: If the model has user-defined symbols, whose scores are not stored in it.
     """
-    if any(piece.type == piece.USER_DEFINED for piece in parse_model(model).pieces):
-        raise ValueError("Tokens cannot be counted for a model with user-defined symbols")
     return with_text_results(docs, text, "n_tokens BIGINT", partial(TokenCounter, model), _SLICE_BYTES)
 
 
@@ -61,6 +58,9 @@ class TokenCounter:
     def __init__(self, model: bytes):
         parsed = parse_model(model)
         scores = {piece.piece: piece.score for piece in parsed.pieces if piece.type == piece.NORMAL}
+        unknown_score = np.float32(min(scores.values())) - UNKNOWN_PENALTY
+        symbols = (piece.piece for piece in parsed.pieces if piece.type == piece.USER_DEFINED)
+        scores |= {symbol: SYMBOL_BONUS * (len(symbol.encode()) - 1) for symbol in symbols}
         self._normaliser = Normaliser(parsed)
         self._byte_fallback = parsed.trainer_spec.byte_fallback
         self._by_word = stays_within_words(parsed)
@@ -80,7 +80,7 @@ class TokenCounter:
             self._scores[: len(piece), entry] = [scores.get(piece[: last + 1], -np.inf) for last in range(len(piece))]
         self._automaton.make_automaton()
         self._unknown = np.isinf(self._scores[0])
-        self._scores[0, self._unknown] = np.float32(min(scores.values())) - UNKNOWN_PENALTY
+        self._scores[0, self._unknown] = unknown_score
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """Return the one column of counts."""

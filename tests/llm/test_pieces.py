@@ -97,6 +97,16 @@ def test_counts_are_those_of_the_unigram_encoder(model, settings):
     assert counts.tolist() == list(map(len, library(changed).encode(texts)))
 
 
+@pytest.mark.parametrize("settings", SETTINGS.values(), ids=SETTINGS)
+def test_counts_follow_the_encoder_where_user_defined_symbols_overlap(model, settings):
+    spellings = "Ａﬁ", "𠜎", "𠜎🙂", "🙂𠜎", "🙂日本", "Straße1", "abthe", "theab", "<s>a"
+    symbols = [{"piece": spelling, "type": "USER_DEFINED", "score": -7.0} for spelling in spellings]
+    changed = variant(model, unigram=True, **{**settings, "added": [*settings.get("added", ()), *symbols]})
+    texts = awkward_texts()
+    (counts,) = TokenCounter(changed)(pa.array(texts))
+    assert counts.tolist() == list(map(len, library(changed).encode(texts)))
+
+
 @pytest.mark.parametrize("score_per_character", [-1.0, -0.1, -3333.3], ids=["exact ties", "rounding", "recentring"])
 def test_counts_follow_the_encoder_where_all_segmentations_score_alike(model, score_per_character):
     parsed = parse_model(variant(model, unigram=True))
@@ -124,9 +134,9 @@ def test_empty_tables_null_ids_and_model_files(spark, model, tmp_path):
     assert count_tokens(decode_pieces(encode_pieces(nothing, model), model), model).collect() == []
     odd = spark.createDataFrame([(0, None), (1, []), (2, [None, *library(model).encode("a")])], ["doc_id", "ids"])
     assert column(decode_pieces(odd, model), "decoded") == ["", "", "a"]
-    (tmp_path / "other.model").write_bytes(variant(model, added=[USER_SYMBOL]))
-    with pytest.raises(ValueError, match="user-defined"):
-        count_tokens(nothing, read_model(spark, f"{tmp_path}/other.model"))
+    (tmp_path / "other.model").write_bytes(variant(model, added=[USER_SYMBOL], add_dummy_prefix=False))
+    symbols = documents(spark, [3 * USER_SYMBOL["piece"]])
+    assert count_tokens(symbols, read_model(spark, f"{tmp_path}/other.model")).first().n_tokens == 3
 
 
 def test_the_queries_agree_with_the_library(spark, model, data_dir):
