@@ -95,7 +95,10 @@ def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as ``kind:start:end``, with counts and a digest of those of a known shape."""
+    """List each document's secrets as ``kind:start:end``, with counts and a digest of those of a known shape.
+
+    A span is the whole match, so that of an assignment starts at its keyword.
+    """
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
@@ -104,7 +107,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"filter(secrets, span -> {one_of('span.kind', kinds)})"
 
     kinds = [shape.kind for shape in SHAPES]
-    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_corpus_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *named(**{f"n_{kind}": f"bigint(size({of_kinds(kind)}))" for kind in kinds}),
         *named(base_sha256=f"sha2({listed(of_kinds(*kinds))}, 256)", spans=listed("secrets")),

@@ -83,6 +83,7 @@ def find_secrets(
     text: str = "text",
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allowed: Sequence[str] = ALLOWED,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, an array of ``kind``, ``start`` and ``end``: code points from 0, the end exclusive.
 
@@ -96,8 +97,10 @@ def find_secrets(
         classes: The alphabets to look for random strings in. A candidate with one random window is reported whole.
         allowed: Java regular expressions. A candidate in which one of them finds a match is suppressed. The known
             shapes are never suppressed.
+        whole_matches: Whether the span of a known shape is all that its pattern matches, such as an assignment from
+            its keyword on, instead of the secret alone.
     """
-    return derive(docs, secrets=let(_secrets(classes, allowed), content=f"coalesce({quoted(text)}, '')"))
+    return derive(docs, secrets=let(_secrets(classes, allowed, whole_matches), content=f"coalesce({quoted(text)}, '')"))
 
 
 def redact_secrets(
@@ -142,7 +145,7 @@ def peak_entropy(candidate: str, characters: CharacterClass) -> str:
     )
 
 
-def _secrets(classes: Sequence[CharacterClass], allowed: Sequence[str]) -> str:
+def _secrets(classes: Sequence[CharacterClass], allowed: Sequence[str], whole_matches: bool = False) -> str:
     """Return the expression for all spans in ``content``."""
     searches = [(shape.kind, shape.pattern, shape.group, f"length(found) >= {shape.shortest}") for shape in SHAPES]
     suppressed = " OR ".join(["false", *(f"found RLIKE {literal(pattern)}" for pattern in allowed)])
@@ -151,17 +154,19 @@ def _secrets(classes: Sequence[CharacterClass], allowed: Sequence[str]) -> str:
         random = f"{peak_entropy('found', characters)} >= {literal(characters.bits)}"
         run = f"(?<!{member}){member}{{{characters.window},}}"
         searches.append((characters.kind, run, 0, f"NOT ({suppressed}) AND {random}"))
-    ranked = f"sort_array(flatten({array(_matches(rank, *search) for rank, search in enumerate(searches))}))"
+    by_kind = array(_matches(rank, *search, whole_matches) for rank, search in enumerate(searches))
+    ranked = f"sort_array(flatten({by_kind}))"
     return f"transform({ranked}, span -> {struct(kind='span.kind', start='span.start', end='span.end')})"
 
 
-def _matches(rank: int, kind: str, pattern: str, group: int, condition: str) -> str:
+def _matches(rank: int, kind: str, pattern: str, group: int, condition: str, whole_matches: bool) -> str:
     """Locate the matches in ``content`` whose group, named ``found``, meets a condition.
 
     Spark tells the text of every match but not its place, which follows from the lengths of matches and gaps.
     """
     regex = literal(pattern)
-    span = struct(start="ends[place] - length(found)", rank=str(rank), end="ends[place]", kind=literal(kind))
+    spanned = "whole[place]" if whole_matches else "found"
+    span = struct(start=f"ends[place] - length({spanned})", rank=str(rank), end="ends[place]", kind=literal(kind))
     located = let(
         f"array_compact(transform(secrets, (found, place) -> IF(wanted[place], {span}, NULL)))",
         whole=f"regexp_extract_all(content, {regex}, 0)" if group else "secrets",

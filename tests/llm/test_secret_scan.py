@@ -29,9 +29,9 @@ KNOWN_SHAPES = [
 ]
 
 
-def known_spans(text: str) -> list[tuple]:
+def known_spans(text: str, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in KNOWN_SHAPES
         for found in re.finditer(pattern, text)
         if len(found[group]) >= shortest
@@ -116,10 +116,24 @@ def test_a_long_text_full_of_secrets_is_scanned_to_its_end(spark):
     assert column(redact_secrets(docs), "text") == [text.replace("made.up", "[REDACTED]")]
 
 
+def test_a_listed_assignment_starts_at_its_keyword_and_only_its_value_must_be_long_enough(spark, tmp_path):
+    cases = {
+        "🙂 my_Token = 'made.up'": "assign:5:21",
+        f"API_KEY:{'0' * 24}": "assign:0:32,hex:8:32",
+        f"AKIA{'A' * 11}TOKEN=made.up": "access:0:20,assign:15:28",
+        "password = short": "",
+        None: "",
+    }
+    documents(spark, cases).write.parquet(f"{tmp_path}/documents.parquet")
+    result = secret_spans(spark, str(tmp_path))
+    assert column(result, "spans") == list(cases.values())
+    assert column(result, "base_sha256") == [hashlib.sha256(spans.encode()).hexdigest() for spans in cases.values()]
+
+
 def test_the_query_reports_the_known_shapes_in_one_native_pass(spark, data_dir):
     expected = []
     for doc_id, text in tuples(run_sql(data_dir, "SELECT doc_id, coalesce(text, '') FROM documents")):
-        spans = known_spans(text)
+        spans = known_spans(text, whole_matches=True)
         counts = (sum(span[0] == shape[0] for span in spans) for shape in KNOWN_SHAPES)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
