@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ratingshift.design import Design
-from ratingshift.functions.sql import derive, literal, named, quoted, recode
+from ratingshift.functions.sql import derive, literal, named, over, quoted, recode
 
 # Stored changes may differ from recomputed ones by this much.
 TOLERANCE = 1e-9
 
+# A task compares about this many whole rows, which it can do in memory.
+ROWS_PER_TASK = 250_000
+
 
 def audit_participants(facts: DataFrame, design: Design, attributes: Sequence[str]) -> DataFrame:
     """Return one row per participant id, null included, with counts of what is wrong with their rows.
@@ -18,6 +21,8 @@ def audit_participants(facts: DataFrame, design: Design, attributes: Sequence[st
     row, and *conflicting* if its rows disagree on a score. ``attribute_sets`` counts the combinations of the
     ``attributes``, which ought to be constant. A *wrong* row measures an unknown dimension, or has a change that does
     not follow from its scores. A participant is ``sound`` if they have an id and none of these faults.
+
+    The table is counted at once, to size the only shuffle of whole rows. Later shuffles carry no scores.
     """
     cases = " ".join(f"WHEN {literal(each.letter)} THEN {each.push_score} - {each.score}" for each in design.subscales)
     right = (
@@ -26,21 +31,33 @@ def audit_participants(facts: DataFrame, design: Design, attributes: Sequence[st
     )
     bits = {subscale.letter: 1 << place for place, subscale in enumerate(design.subscales)}
     scores = [column for subscale in design.subscales for column in (subscale.score, subscale.push_score)]
-    disagree = " OR ".join(f"min({score}) < max({score}) OR count({score}) NOT IN (0, count(*))" for score in scores)
-
     story = ["scenario", "scenario_num"]
-    distinct = facts.groupBy(*map(quoted, facts.columns)).agg(*named(copies="count(*)"))
-    ways = [["participant_id", *story], ["participant_id", *attributes]]
-    parts = distinct.groupingSets(ways, "participant_id", *story, *attributes).agg(
+    score_set = ["participant_id", *story, *scores]
+
+    # The hash only picks a task, where the values themselves are compared. The scores spread a dominant id.
+    tasks = max(facts.count() // ROWS_PER_TASK + 1, facts.sparkSession.sparkContext.defaultParallelism)
+    routed = derive(facts, _route=f"hash({', '.join(score_set)})").repartition(tasks, "_route")
+    distinct = routed.groupBy("_route", *map(quoted, facts.columns)).agg(*named(copies="count(*)"))
+    sittings = distinct.groupBy("_route", *score_set, *attributes).agg(
         *named(
-            is_story="grouping(scenario) = 0",
             n_rows="sum(copies)",
             repeated="sum(copies - 1)",
-            incomplete=f"bit_or({recode('measured_dimension', bits, '0')}) != {sum(bits.values())}",
-            conflicting=disagree,
+            measured=f"bit_or({recode('measured_dimension', bits, '0')})",
             wrong=f"sum(IF({right}, 0, copies))",
         )
     )
+    marked = derive(sittings, new_scores=f"row_number() {over(['_route', *score_set], 'n_rows')} = 1")
+    ways = [["participant_id", *story], ["participant_id", *attributes]]
+    parts = marked.groupingSets(ways, "participant_id", *story, *attributes).agg(
+        *named(
+            is_story="grouping(scenario) = 0",
+            n_rows="sum(n_rows)",
+            repeated="sum(repeated)",
+            incomplete=f"bit_or(measured) != {sum(bits.values())}",
+            conflicting="count_if(new_scores) > 1",
+            wrong="sum(wrong)",
+        )
+    )
     findings = parts.groupBy("participant_id").agg(
         *named(
             n_rows="sum(n_rows) FILTER (WHERE is_story)",

@@ -4,6 +4,7 @@ Each takes a data folder and an output location, and publishes a new version the
 written. A job can therefore be stopped anywhere and simply started again.
 """
 
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -31,7 +32,7 @@ from ratingshift.sources.schemas import (
     Table,
 )
 from ratingshift.sources.scratch import staged
-from ratingshift.sources.tables import csv_path, parquet_path, read_table
+from ratingshift.sources.tables import csv_path, parquet_path, read_for_many_passes, read_table
 from ratingshift.sources.versions import find_version, new_version
 from ratingshift.studies import EXP1, EXP2, FAULTY_LETTER, FAULTY_STORY
 
@@ -130,10 +131,12 @@ def apply_replacement_wave(spark: SparkSession, data_dir: str, location: str) ->
 def audit_analysis_tables(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
     """Publish, and return, what is wrong with each participant's rows in either analysis table."""
     audited = (EXP1_ARCHIVE, EXP1, exp1_cleaning.ATTRIBUTES), (EXP2_ARCHIVE, EXP2, exp2_cleaning.ATTRIBUTES)
-    by_table = {table.name: audit_participants(read_table(spark, data_dir, table), *rules) for table, *rules in audited}
-    findings = stack_labelled("source", by_table)
-    with new_version(spark, location) as version:
-        findings.write.parquet(f"{version}/findings.parquet")
+    with ExitStack() as inputs, new_version(spark, location) as version:
+        by_table = {
+            table.name: audit_participants(inputs.enter_context(read_for_many_passes(spark, data_dir, table)), *rules)
+            for table, *rules in audited
+        }
+        stack_labelled("source", by_table).write.parquet(f"{version}/findings.parquet")
     return spark.read.parquet(f"{version}/findings.parquet")
 
 
