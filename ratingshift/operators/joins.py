@@ -12,6 +12,7 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 500_000
 HOT_KEYS = 1000
 LANES = 1024
+ROWS_PER_TASK = 1_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,8 +43,10 @@ def join_lookup(
     if measured.bytes <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(table), keys, how)
     # The hint keeps Spark from broadcasting after all, on an estimate that the measurement has just refuted.
-    shuffled = table.hint("merge")
-    fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
+    # Where a task's share of the lookup is small enough to hash, the large side need not be sorted.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shuffled = table.hint("shuffle_hash" if measured.bytes <= BROADCAST_BYTES * tasks else "merge")
+    fingerprint = key_fingerprint(keys)
     if rows_per_key:
         hot = _commonest(measured.table.select(*named(fingerprint=fingerprint, count=quoted(rows_per_key))))
     else:
@@ -68,6 +71,19 @@ def with_group_value(
     return join_lookup(rows, lookup, by, "left", rows_per_key)
 
 
+def key_fingerprint(keys: Sequence[str]) -> str:
+    """Return the expression for a number that rows with the same key share, and others only by rare chance."""
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
+def tasks_for_whole_keys(rows: DataFrame, keys: Sequence[str]) -> int | None:
+    """Count over how many tasks to partition a table by its keys; ``None`` if a key is too common for one task."""
+    counts = rows.groupBy(*named(fingerprint=key_fingerprint(keys))).count()
+    total, largest = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * (total // (cores * ROWS_PER_TASK) + 1) if largest <= HOT_KEY_ROWS else None
+
+
 def _commonest(counts: DataFrame) -> list[int]:
     """Find the commonest keys. Any other key is small, or holds less than ``1 / HOT_KEYS`` of the rows."""
     commonest = counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).take(HOT_KEYS)

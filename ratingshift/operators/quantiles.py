@@ -8,18 +8,48 @@ from ratingshift.functions.aggregates import row_sum
 from ratingshift.functions.sql import array, derive, literal, named, quoted
 from ratingshift.operators.joins import with_group_value
 from ratingshift.operators.ranks import running_counts
+from ratingshift.operators.reshape import union_all
+from ratingshift.session import concurrently
+from ratingshift.sources.scratch import cached, cut_lineage
 
 # The sketch misplaces a rank by at most one row in this many. Each bracket reaches twice as far to either side.
 SKETCH_ACCURACY = 2000
 
+# A sketch keeps much of a group that is not this many times larger than its accuracy, so sorting is cheaper.
+_SKETCH_GAIN = 10
+
 
 def exact_quantiles(rows: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Return, per group, ``n_rows`` and a column per share: the linearly interpolated quantile of ``value``.
 
-    The rows are read twice and never shuffled or stored whole: the first pass finds the brackets, and the second
-    counts each distinct value inside them and each gap between them.
+    The values are computed once and cached. Those of a small group are sorted. A large group is never shuffled whole:
+    one pass finds the brackets, and another counts each distinct value inside them and each gap between them.
     """
+    with cached(rows.select(*by, *named(_value=quoted(value)))) as computed:
+        values = computed.where("_value IS NOT NULL")
+        if not by:
+            return _by_selection(values, shares, by)
+        sizes = values.groupBy(*by).agg(*named(_rows="count(*)", _large="true"))
+        large = sizes.where(f"_rows > {_SKETCH_GAIN * SKETCH_ACCURACY}")
+        marked = with_group_value(values, large, by, "_large", rows_per_key="_rows")
+        steps = {
+            "large": lambda: _by_selection(marked.where("_large"), shares, by),
+            "small": lambda: cut_lineage(_by_sorting(marked.where("_large IS NULL"), shares, by)),
+        }
+        return union_all(concurrently(rows.sparkSession, steps).values())
+
+
+def _by_sorting(values: DataFrame, shares: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    def quantile(share: float) -> str:
+        index = f"{literal(float(share))} * (n_rows - 1)"
+        low, high = f"_sorted[int(floor({index}))]", f"_sorted[int(ceil({index}))]"
+        return f"{low} + ({index} - floor({index})) * ({high} - {low})"
+
+    groups = values.groupBy(*by).agg(*named(n_rows="count(*)", _sorted="sort_array(collect_list(_value))"))
+    return groups.select(*by, "n_rows", *named(**{name: quantile(share) for name, share in shares.items()}))
+
 
+def _by_selection(values: DataFrame, shares: Mapping[str, float], by: Sequence[str]) -> DataFrame:
     def sorted_value(index: str) -> str:
         # Interpolation can need the value just outside a bracket, which is an end of the gap.
         found = f"CASE WHEN {index} = below THEN _low WHEN {index} = below + _n - 1 OR _low = _high THEN _high"
@@ -31,7 +61,6 @@ def exact_quantiles(rows: DataFrame, value: str, shares: Mapping[str, float], by
         low, high = sorted_value(f"floor({index})"), sorted_value(f"ceil({index})")
         return f"{low} + max({index} - floor({index})) * ({high} - {low})"
 
-    values = rows.select(*by, *named(_value=quoted(value))).where("_value IS NOT NULL")
     runs = running_counts(_bracketed_runs(values, list(shares.values()), by), "_low", by, "_n")
     quantiles = {name: quantile(share) for name, share in shares.items()}
     return runs.groupBy(*by).agg(*named(n_rows="sum(_n)", **quantiles)).where("n_rows > 0")

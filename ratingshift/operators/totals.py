@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ratingshift.functions.aggregates import rounded, row_sum, strict_mean, strict_sum
 from ratingshift.functions.sql import array, derive, literal, named, over, quoted, relabel
-from ratingshift.operators.joins import join_null_safe
+from ratingshift.operators.joins import join_lookup, join_null_safe, key_fingerprint
 
 TOTALS = ("baseline_score", "final_score", "change_score", "magnitude_change_score")
 
@@ -24,6 +24,21 @@ def story_rows(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return facts.groupBy(*story).agg(*named(n_rows="count(*)", delta=strict_sum("delta")))
 
 
+def each_value_once(rows: DataFrame, keys: Sequence[str], values: Sequence[str], weight: str) -> DataFrame:
+    """Let a key have each distinct value of each column once, with the summed ``weight`` of the rows that hold it.
+
+    A row that is alone with its key stays as it is. Only the others are taken apart, into a row per column and
+    value that is null in the other columns. The rows are read three times.
+    """
+    keyed = rows.select(*keys, weight, *values, *named(_key=key_fingerprint(keys)))
+    shared = keyed.groupBy("_key").agg(*named(_rows="count(*)", _shared="true")).where("_rows > 1")
+    marked = join_lookup(keyed, shared, ["_key"], "left", rows_per_key="_rows")
+    cells = marked.where("_shared").unpivot([*keys, weight], list(values), "_column", "_value")
+    merged = cells.groupBy(*keys, "_column", "_value").agg(*named(**{weight: f"sum({quoted(weight)})"}))
+    spread = named(**{value: f"IF(_column = {literal(value)}, _value, NULL)" for value in values})
+    return marked.where("_shared IS NULL").drop("_key", "_shared").unionByName(merged.select(*keys, weight, *spread))
+
+
 def summed_scores(
     facts: DataFrame,
     baseline: Sequence[str],

@@ -1,19 +1,21 @@
 """What the analyses of both experiments have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
+from contextlib import ExitStack, contextmanager
 from functools import wraps
 from typing import ClassVar, TypeVar
 
 from pyspark.sql import DataFrame
 
 from ratingshift.functions.sql import derive
+from ratingshift.operators.joins import tasks_for_whole_keys
 from ratingshift.operators.quantiles import exact_quantiles
 from ratingshift.operators.reshape import stack_labelled
 from ratingshift.operators.totals import story_rows, valence_counts
 from ratingshift.session import concurrently
-from ratingshift.sources.scratch import cut_lineage
+from ratingshift.sources.scratch import cached, cut_lineage
 from ratingshift.stats.mixed import MixedModel, ModelSpec, fit_mixed_model
 from ratingshift.stats.paired import paired_t_tests
 from ratingshift.studies import SOCIAL_CLASSES
@@ -59,6 +61,21 @@ class Analysis(ABC):
         self._reuse = reuse
         self._condense = condense
         self._intermediates: dict[Callable, Future] = {}
+        self._caches: ExitStack | None = None
+
+    @contextmanager
+    def caching(self) -> Iterator[None]:
+        """Cache the shared tables of stories for the length of a block, instead of checkpointing them.
+
+        Condensed stories then stay partitioned by participant, unless one has too many rows for a task, so that
+        the tables about stories and participants do not each shuffle them again.
+        """
+        try:
+            with ExitStack() as self._caches:
+                yield
+        finally:
+            self._caches = None
+            self._intermediates.clear()
 
     def share(self, build: Callable[["Analysis"], Intermediate]) -> Intermediate:
         """Return an intermediate result. The first caller builds it; the others wait and share its result or error."""
@@ -67,13 +84,17 @@ class Analysis(ABC):
             try:
                 result = build(self)
                 if self._reuse:
-                    result = cut_lineage(result) if isinstance(result, DataFrame) else result.checkpointed()
+                    result = self._keep(result) if isinstance(result, DataFrame) else result.checkpointed()
                 own.set_result(result)
             except BaseException as error:
                 own.set_exception(error)
                 raise
         return self._intermediates[build].result()
 
+    def _keep(self, rows: DataFrame) -> DataFrame:
+        of_stories = {"participant_id", "scenario_num"} <= set(rows.columns)
+        return self._caches.enter_context(cached(rows)) if self._caches and of_stories else cut_lineage(rows)
+
     def grouped(self, rows: DataFrame) -> DataFrame:
         """Give rows of the analysis table, or of its stories, the ``by`` columns."""
         return rows
@@ -85,7 +106,13 @@ class Analysis(ABC):
 
     @shared
     def _condensed(self) -> DataFrame:
-        return story_rows(self.facts, self.by)
+        stories = story_rows(self.facts, self.by)
+        participant = [column for column in (*self.by, "participant_id") if column in self.facts.columns]
+        tasks = tasks_for_whole_keys(self.facts, participant) if self._caches else None
+        if tasks is None:
+            return stories
+        # Ranges keep a small group in one task, where its sums combine, and still spread a large one.
+        return stories.repartitionByRange(tasks, *participant).sortWithinPartitions(*participant, "scenario_num")
 
     @property
     @abstractmethod

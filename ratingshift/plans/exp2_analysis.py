@@ -6,11 +6,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from ratingshift.functions.aggregates import rounded, standard_error, weighted_mean, weighted_squares
-from ratingshift.functions.sql import level_position, named, one_of, quoted, relabel
+from ratingshift.functions.sql import array, level_position, literal, named, one_of, quoted, relabel, struct
 from ratingshift.operators.reshape import stack_labelled
 from ratingshift.operators.summaries import frequencies, mean_and_sd, pooled_mean_and_sd, with_error_bars, without_noise
-from ratingshift.operators.totals import TOTALS, participant_profile, pooled_over, summed_scores
+from ratingshift.operators.totals import TOTALS, each_value_once, participant_profile, pooled_over, summed_scores
 from ratingshift.plans.analysis import STUDY_KENWARD_ROGER_ROWS, TESTED_TOTALS, Analysis, shared
+from ratingshift.sources.scratch import cut_lineage
 from ratingshift.stats.anova import OneWayAnova, one_way_anova
 from ratingshift.stats.correlation import covariate_pairs, spearman_test
 from ratingshift.stats.mixed import ModelSpec, fit_mixed_model
@@ -137,18 +138,24 @@ class Exp2Analysis(Analysis):
         """
         story = [*self.by, "agent", "participant_id", "scenario", "scenario_num"]
         columns = {subscale.name: subscale.score for subscale in EXP2.subscales}
-        rows = named(n_rows="sum(n_rows)")
-        stories = self.stories.groupBy(*story, *columns.values()).agg(*rows)
-        scores = stories.unpivot([*story, "n_rows"], named(**columns), "dimension", "score").dropna(subset="score")
-        once = scores.groupBy(*story, "dimension", "score").agg(*rows)
-        bars = once.groupBy(*self.by, "dimension", "agent").agg(
-            *named(
-                n="sum(n_rows)",
-                mean_score=weighted_mean("score", "n_rows"),
-                se=f"sqrt(try_divide({weighted_squares('score', 'n_rows')} / sum(n_rows), sum(n_rows) - 1))",
-                se_once=standard_error("score"),
+        stories = self.stories.select(*story, "n_rows", *named(**columns))
+        if not self._condense:
+            stories = cut_lineage(stories.groupBy(*story, *columns).agg(*named(n_rows="sum(n_rows)")))
+
+        def bar(dimension: str) -> str:
+            score = f"nanvl({quoted(dimension)}, NULL)"
+            n = f"sum(IF({score} IS NULL, NULL, n_rows))"
+            return struct(
+                dimension=literal(dimension),
+                n=n,
+                mean_score=weighted_mean(score, "n_rows"),
+                se=f"sqrt(try_divide({weighted_squares(score, 'n_rows')} / {n}, {n} - 1))",
+                se_once=standard_error(score),
             )
-        )
+
+        once = each_value_once(stories, story, list(columns), "n_rows")
+        groups = once.groupBy(*self.by, "agent").agg(*named(bars=array(map(bar, columns))))
+        bars = groups.selectExpr("*", "inline_outer(bars)").where("n > 0")
         return self._select(
             with_error_bars(bars, "mean_score"),
             *("dimension", "agent", _AGENT_POSITION, "n", "mean_score", "se", "bar_low", "bar_high", "se_once"),

@@ -116,7 +116,7 @@ def write_report(
         table.write.parquet(f"{folder}/{name}")
         return _long_form(spark.read.schema(table.schema).parquet(f"{folder}/{name}"), name, section.key, by)
 
-    with new_version(spark, location) as version:
+    with new_version(spark, location) as version, analysis.caching():
         steps = {name: partial(publish, name, section, version) for name, section in sections.items()}
         tables = concurrently(spark, steps)
     return union_all(tables.values())
@@ -128,10 +128,11 @@ def _long_form(table: DataFrame, section: str, key: Sequence[str], by: Sequence[
         for field in table.schema
         if isinstance(field.dataType, NumericType) and field.name not in (*by, *key)
     ]
-    return table.selectExpr(
+    spelled = ", ".join(_key_text(table.schema[column]) for column in key)
+    return table.selectExpr("*", f"concat_ws('|', {spelled}) AS row_key").selectExpr(
         *map(quoted, by),
         f"{literal(section)} AS section",
-        f"concat_ws('|', {', '.join(_key_text(table.schema[column]) for column in key)}) AS row_key",
+        "row_key",
         f"stack({len(statistics)}, {', '.join(statistics)}) AS (statistic, result)",
     )
 

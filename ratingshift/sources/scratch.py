@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
@@ -73,6 +74,20 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(written_here, True)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a table once and keep it on the executors' disks for the length of a block.
+
+    Unlike a checkpoint it is read by column and keeps its partitioning. What an executor loses is computed again.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint a table and take its actual size, so that a plan can be chosen by that and not by an estimate."""
     table = cut_lineage(rows)

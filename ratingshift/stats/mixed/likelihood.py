@@ -59,7 +59,6 @@ class Fit(NamedTuple):
 
 class _Profile(NamedTuple):
     criterion: np.ndarray
-    slope: np.ndarray
     estimates: np.ndarray
     unscaled_covariance: np.ndarray
     residual_var: np.ndarray
@@ -77,6 +76,11 @@ def maximise(strata: Strata, restricted: bool) -> Fit | None:
         return None
     # If the fixed effects absorb every subject's mean, the data say nothing about the subject variance.
     ratio = _best_ratio(strata, restricted) if n_subjects > np.sum(~varying) else 0.0
+    return fit_at(strata, ratio, restricted)
+
+
+def fit_at(strata: Strata, ratio: float, restricted: bool) -> Fit:
+    """Fit a design of full rank whose ratio of subject variance to residual variance is known."""
     best = _Profile(*(values[0] for values in _profile(strata, np.array([ratio]), restricted)))
     estimates = np.r_[best.estimates[0] + strata.centre, best.estimates[1:]]
     covariance = best.residual_var * best.unscaled_covariance
@@ -111,27 +115,40 @@ def quadratic_forms(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
 def _profile(strata: Strata, ratios: np.ndarray, restricted: bool) -> _Profile:
     """Maximise over everything else at each given ratio of subject variance to residual variance."""
     inflation = 1 + ratios[:, None] * strata.sizes
-    products, decline = strata.weighted(1 / inflation), strata.weighted(strata.sizes / inflation**2)
+    products = strata.weighted(1 / inflation)
     inverse = np.linalg.inv(products[:, :-1, :-1])
     estimates = np.einsum("rij,rj->ri", inverse, products[:, :-1, -1])
     residual = np.hstack([-estimates, np.ones((len(ratios), 1))])
     df = strata.dimensions.sum() - (estimates.shape[1] if restricted else 0)
     variance = np.einsum("ri,rij,rj->r", residual, products, residual) / df
     criterion = np.log(inflation) @ strata.dimensions + df * (1 + np.log(2 * np.pi * variance))
-    slope = (strata.sizes / inflation) @ strata.dimensions
-    slope -= np.einsum("ri,rij,rj->r", residual, decline, residual) / variance
     if restricted:
         criterion += np.linalg.slogdet(products[:, :-1, :-1]).logabsdet
-        slope -= np.einsum("rij,rji->r", inverse, decline[:, :-1, :-1])
-    return _Profile(criterion, slope, estimates, inverse, variance)
+    return _Profile(criterion, estimates, inverse, variance)
 
 
-def _best_ratio(strata: Strata, restricted: bool) -> float:
-    """Find every local optimum on a wide grid, since unbalanced data can have several, and take the best."""
+def _criterion_slope(strata: Strata, restricted: bool) -> Callable[[np.ndarray | float], np.ndarray]:
+    """Return the derivative of the profiled criterion, at one ratio or many. The search needs nothing else."""
+    sizes, dimensions = strata.sizes, strata.dimensions
+    df = dimensions.sum() - (strata.products.shape[1] - 1 if restricted else 0)
 
     def slope(ratios: np.ndarray | float) -> np.ndarray:
-        return _profile(strata, np.atleast_1d(ratios), restricted).slope
+        weights = 1 / (1 + np.multiply.outer(ratios, sizes))
+        rates = sizes * weights
+        products, decline = strata.weighted(weights), strata.weighted(rates * weights)
+        inverse = np.linalg.inv(products[..., :-1, :-1])
+        residual = products[..., -1:].copy()
+        residual[..., :-1, :], residual[..., -1, :] = inverse @ residual[..., :-1, :], -1
+        fall = (residual.mT @ decline @ residual) / (residual.mT @ products @ residual)
+        total = rates @ dimensions - df * fall[..., 0, 0]
+        return total - (inverse * decline[..., :-1, :-1]).sum((-2, -1)) if restricted else total
 
+    return slope
+
+
+def _best_ratio(strata: Strata, restricted: bool) -> float:
+    """Find every local optimum on a wide grid, since unbalanced data can have several, and take the best."""
+    slope = _criterion_slope(strata, restricted)
     grid = np.r_[0, 3.0 ** np.arange(-9, 7)]
     slopes = slope(grid)
     while slopes[-1] < 0 and grid[-1] < _LARGEST_RATIO:
@@ -149,7 +166,7 @@ def _root(function: Callable[[float], np.ndarray], old: float, new: float, at_ol
         step = at_new * (new - old) / (at_old - at_new)
         if abs(step) <= 1e-12 * new:
             break
-        (value,) = function(new + step)
+        value = function(new + step)
         old, at_old = (new, at_new) if value * at_new < 0 else (old, at_old * at_new / (at_new + value))
         new, at_new = new + step, value
     return new

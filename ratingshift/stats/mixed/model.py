@@ -47,7 +47,9 @@ class MixedModel:
     def checkpointed(self) -> "MixedModel":
         """Compute the fits now, so that several tables share one pass over the data."""
         subjects = cut_lineage(self.subjects)
-        return replace(self, subjects=subjects, fits=cut_lineage(_fits(subjects, self.spec, self.by)))
+        # Scattered over all tasks, the subjects of many small groups would hardly combine before the shuffle.
+        together = subjects.repartitionByRange(*self.by, self.spec.subject) if self.by else subjects
+        return replace(self, subjects=subjects, fits=cut_lineage(_fits(together, self.spec, self.by)))
 
     def coefficients(self) -> DataFrame:
         """Return each fixed effect's estimate and model-based standard error, with the statistics of its fit."""
@@ -190,7 +192,8 @@ class MixedModel:
 
     def _computed(self, compute: Callable[[Group], object], schema: str) -> DataFrame:
         """Return a row for each entry of a list that tasks compute from each group's statistics."""
-        lists = self.fits.select(*self.by, _for_each_group(compute, schema, self.spec).alias("_entries"))
+        entries = _for_each_group(compute, schema, self.spec, ratio="participant_var / residual_var")
+        lists = self.fits.select(*self.by, entries.alias("_entries"))
         return self._select(lists, "inline(_entries)")
 
     def _require_factors(self, factors: Sequence[str]) -> None:
@@ -229,15 +232,16 @@ def _fits(subjects: DataFrame, spec: ModelSpec, by: Sequence[str]) -> DataFrame:
     return group_moments(subjects, by).withColumn("_fit", summary).selectExpr("* EXCEPT (_fit)", "_fit.*")
 
 
-def _for_each_group(compute: Callable[[Group], object], schema: str, spec: ModelSpec) -> Column:
-    def over_batch(size_moments: pa.Array, cell_moments: pa.Array) -> pa.Array:
+def _for_each_group(compute: Callable[[Group], object], schema: str, spec: ModelSpec, ratio: str = "NULL") -> Column:
+    def over_batch(size_moments: pa.Array, cell_moments: pa.Array, ratios: pa.Array) -> pa.Array:
         groups = (
-            Group(of_size.values, of_cell.values, spec.factors)
-            for of_size, of_cell in zip(size_moments, cell_moments, strict=True)
+            Group(of_size.values, of_cell.values, spec.factors, known)
+            for of_size, of_cell, known in zip(size_moments, cell_moments, ratios.to_pylist(), strict=True)
         )
         return pa.array([compute(group) for group in groups], arrow_type)
 
     result_type = DataType.fromDDL(schema)
     arrow_type = to_arrow_type(result_type)
     # Spark would otherwise copy the call into every filter on its result and fit the model again there.
-    return F.arrow_udf(over_batch, result_type).asNondeterministic()("size_moments", "cell_moments")
+    once = F.arrow_udf(over_batch, result_type).asNondeterministic()
+    return once("size_moments", "cell_moments", F.expr(f"double({ratio})"))

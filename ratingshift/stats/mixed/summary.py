@@ -8,7 +8,15 @@ import numpy as np
 import pyarrow as pa
 
 from ratingshift.stats.mixed.coding import ModelSpec, SumCoding, level_grid
-from ratingshift.stats.mixed.likelihood import Fit, Strata, kenward_roger, maximise, quadratic_forms, satterthwaite_df
+from ratingshift.stats.mixed.likelihood import (
+    Fit,
+    Strata,
+    fit_at,
+    kenward_roger,
+    maximise,
+    quadratic_forms,
+    satterthwaite_df,
+)
 
 # ``levels`` lists those of each factor, and ``cell_means`` holds the prediction for each entry of their grid.
 # ``fitted`` holds those of the occupied cells again, by their ids.
@@ -34,12 +42,19 @@ DEVIANCES_SCHEMA = "array<struct<npar: bigint, deviance: double>>"
 
 
 class Group:
-    """The statistics of one group, as ``moments.group_moments`` lays them out. It numbers its own cells."""
+    """The statistics of one group, as ``moments.group_moments`` lays them out. It numbers its own cells.
 
-    def __init__(self, size_moments: pa.Array, cell_moments: pa.StructArray, factors: Sequence[str]) -> None:
+    ``ratio`` is that of the two variances in the model's REML fit. Where it is given, it is not searched for again.
+    """
+
+    def __init__(
+        self, size_moments: pa.Array, cell_moments: pa.StructArray, factors: Sequence[str], ratio: float | None = None
+    ) -> None:
+        self._ratio = ratio
         self._size_rows, self._pairs = size_moments.to_numpy().reshape(-1, 5), cell_moments
-        pairs = zip(*(cell_moments.field(name).to_pylist() for name in ("one", "other", "levels")), strict=True)
-        self._ids, labels = zip(*sorted({(one, levels) for one, other, levels in pairs if one == other}), strict=True)
+        one, other, spelled = (cell_moments.field(name).to_numpy(False) for name in ("one", "other", "levels"))
+        alone = one == other
+        self._ids, labels = zip(*sorted(set(zip(one[alone].tolist(), spelled[alone], strict=True))), strict=True)
         self._cells = [
             {factor: bytes.fromhex(level).decode() for factor, level in zip(factors, levels.split(","), strict=False)}
             for levels in labels
@@ -101,6 +116,8 @@ class Group:
 
     def _fit(self, coding: SumCoding, restricted: bool) -> Fit | None:
         design = coding.rows(self._cells)
+        if restricted and self._ratio is not None:
+            return fit_at(self._strata.recoded(design), self._ratio, restricted)
         if np.linalg.matrix_rank(design) < design.shape[1]:
             return None
         return maximise(self._strata.recoded(design), restricted)
